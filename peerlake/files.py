@@ -1,4 +1,4 @@
-"""Folder look-ups through Hadoop, so that any location Spark can read works here too."""
+"""Folder operations through Hadoop, so that any location Spark can read works here too."""
 
 from collections.abc import Iterator
 
@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -16,6 +16,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with its scheme, so that it means the same on every machine."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = resolve(spark, location)
+    file_system.mkdirs(path)
+
+
 def children(spark: SparkSession, folder: str, prefix: str = "") -> Iterator[str]:
     """The names in the folder that start with the prefix; none if there is no such folder."""
     file_system, path = resolve(spark, folder)

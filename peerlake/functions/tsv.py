@@ -52,6 +52,12 @@ def split_unescaped(text: Column, separator: str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(separator), text), F.lit(piece), 1)
 
 
+def split_fields(record: Column) -> Column:
+    """The fields of a record, escapes kept. Most have no escaped tab, and a plain split will do."""
+    plain = F.split(record, "\t")
+    return F.when(record.contains("\\\t"), split_unescaped(record, "\t")).otherwise(plain)
+
+
 def count_records(text: Column) -> Column:
     """The number of line feeds that end a record, counted without splitting the text."""
     bare = F.replace(F.replace(text, F.lit("\\\\")), F.lit("\\\n"))

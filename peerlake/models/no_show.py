@@ -57,13 +57,16 @@ def no_show_risk(sources: Sources, split: datetime, until: datetime) -> DataFram
             written=F.count_if(past & ~F.col("unwritten")),
         )
 
-    missed, written = F.col("missed") + PRIOR_MISSED, F.col("written") + PRIOR_WRITTEN
+    evidence = [F.ln(F.col("missed") + PRIOR_MISSED), F.ln(F.col("written") + PRIOR_WRITTEN)]
+    # With only one outcome on record there is nothing to fit, and the smoothed share is used.
+    intercept, weights = 0.0, [1.0, -1.0]
     if all(seen.values()):
-        reviews = reviews.withColumn("features", array_to_vector(F.array(F.ln(missed), F.ln(written))))
-        examples = reviews.where(past).withColumn("label", F.col("unwritten").cast("int"))
+        examples = reviews.where(past).select(
+            array_to_vector(F.array(*evidence)).alias("features"),
+            F.col("unwritten").cast("int").alias("label"),
+        )
         model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
-        reviews, risk = model.transform(reviews), vector_to_array("probability")[1]
-    else:
-        # With only one outcome on record there is nothing to fit: use the smoothed share itself.
-        risk = missed / (missed + written)
+        intercept, weights = model.intercept, model.coefficients.toArray().tolist()
+    log_odds = sum((term * weight for term, weight in zip(evidence, weights)), F.lit(intercept))
+    risk = 1 / (1 + F.exp(-log_odds))
     return reviews.where(~past).select("review_id", "reviewer_id", "unwritten", risk.alias("risk"))

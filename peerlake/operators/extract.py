@@ -56,6 +56,19 @@ def flat_comments(sources: Sources, courses: DataFrame | None = None) -> DataFra
     return in_context(sources.comments, review_context(sources, courses), sources.criteria)
 
 
+def comments_of(sources: Sources, courses: DataFrame, workspace: Workspace) -> DataFrame:
+    """The ``flat_comments`` of the courses, for jobs that usually need a small share of all.
+
+    Their reviews are staged first. The planner then knows their true size and need not shuffle
+    any comment if they are few, and the range of their ids lets the scan skip older comments.
+    """
+    context, ids = workspace.stage_and_measure(
+        review_context(sources, courses), least=F.min("review_id"), greatest=F.max("review_id")
+    )
+    comments = sources.comments.where(F.col("review_id").between(ids["least"], ids["greatest"]))
+    return in_context(comments, context, sources.criteria)
+
+
 def flat_rows(comments: DataFrame) -> DataFrame:
     """Turn ``flat_comments`` into warehouse rows by spelling out the rubric copies."""
     return repeat_rows(comments, F.col("copies")).select(*WAREHOUSE.columns)
@@ -85,10 +98,13 @@ class Extractor(Protocol):
     """What the sync and the export ask of the source."""
 
     def courses(self, window: CourseWindow) -> DataFrame:
-        """One row per course in the window: ``course_id``, ``course`` and ``comment_count``."""
+        """One row per course in the window: ``course_id`` and ``course``."""
 
-    def comments(self, courses: DataFrame) -> DataFrame:
-        """The comments of those courses, shaped like ``flat_comments``."""
+    def counted(self, courses: DataFrame) -> DataFrame:
+        """The courses with their number of flat rows as ``comment_count``."""
+
+    def comments(self, courses: DataFrame, workspace: Workspace) -> DataFrame:
+        """The comments of the courses, shaped like ``flat_comments``."""
 
 
 class TableExtractor:
@@ -98,8 +114,10 @@ class TableExtractor:
         self.sources = sources
 
     def courses(self, window: CourseWindow) -> DataFrame:
-        courses = active_courses(self.sources, window).select("course_id", "course")
+        return active_courses(self.sources, window).select("course_id", "course")
+
+    def counted(self, courses: DataFrame) -> DataFrame:
         return with_row_counts(courses, flat_row_counts(self.sources, courses, "course_id"))
 
-    def comments(self, courses: DataFrame) -> DataFrame:
-        return flat_comments(self.sources, courses)
+    def comments(self, courses: DataFrame, workspace: Workspace) -> DataFrame:
+        return comments_of(self.sources, courses, workspace)

@@ -7,14 +7,16 @@ a choice of courses shrinks each step and the comments, by far the largest table
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.operators.rows import of_courses
+from peerlake.operators.rows import join_summary
 from peerlake.sources.review_data import Sources
 
 
 def linked_prompts(sources: Sources, courses: DataFrame | None = None) -> DataFrame:
     """The assignments of existing courses, or of those among ``courses``, with the course name."""
-    known = sources.courses if courses is None else of_courses(sources.courses, courses)
-    return sources.assignments.join(known, "course_id")
+    if courses is None:
+        return sources.assignments.join(sources.courses, "course_id")
+    chosen = sources.courses.join(courses.select("course_id"), "course_id", "left_semi")
+    return join_summary(sources.assignments, chosen, "course_id")
 
 
 def linked_reviews(sources: Sources, prompts: DataFrame | None = None) -> DataFrame:

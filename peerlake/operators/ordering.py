@@ -29,6 +29,11 @@ _COMBINE = {
 }
 
 
+def range_number(value: Column, cuts: list[int]) -> Column:
+    """The number, from 0, of the range that a value lies in. Each cut ends a range."""
+    return sum(((value > cut).cast("int") for cut in cuts), F.lit(0))
+
+
 def with_position(
     rows: DataFrame,
     order: list[Column | str],

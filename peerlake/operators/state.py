@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.functions.times import iso_text
+from peerlake.operators.extract import Extractor
+from peerlake.operators.window import CourseWindow
 
 NEW, CHANGED, UNCHANGED = "new", "changed", "unchanged"
 
@@ -31,6 +33,11 @@ def classify(courses: DataFrame, current: DataFrame) -> DataFrame:
     return courses.join(current, "course_id", "left").withColumn("action", action)
 
 
+def plan_sync(extractor: Extractor, window: CourseWindow, state: DataFrame) -> DataFrame:
+    """The courses in the window, counted and classified against the state."""
+    return classify(extractor.counted(extractor.courses(window)), current_state(state))
+
+
 def next_state(plan: DataFrame, run_time: datetime) -> DataFrame:
     """The state after classified courses are stored. Unchanged ones keep their row whole."""
     fresh = {

@@ -15,7 +15,6 @@ from peerlake.operators import extract, records
 from peerlake.operators.ordering import with_earlier
 from peerlake.operators.rows import join_summary
 from peerlake.operators.window import CourseWindow, active_courses
-from peerlake.plans.isolation import MAX_FAILURES, write_courses
 from peerlake.schemas import WAREHOUSE
 from peerlake.sources.bucket import Bucket, ObjectStore
 from peerlake.sources.review_data import Sources
@@ -27,14 +26,25 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ExportReport:
-    """``courses`` has one row per active course; ``failed`` lists those whose object was not saved."""
+    """``courses`` has one row per course, with its ``object_name`` and whether it is ``saved``."""
 
     courses: DataFrame
-    failed: list[int]
+    unsaved: int
 
     @property
     def all_saved(self) -> bool:
-        return not self.failed
+        return not self.unsaved
+
+    def warn_of_unsaved(self) -> None:
+        if self.unsaved:
+            name, error = self.courses.where("NOT saved").select("object_name", "error").first()
+            log.warning("%d objects were not saved, such as %s: %s", self.unsaved, name, error)
+
+
+def nothing_exported(courses: DataFrame) -> ExportReport:
+    """The report of an export that had no course to write."""
+    outcome = ["string(NULL) AS object_name", "string(NULL) AS error", "true AS saved"]
+    return ExportReport(courses.limit(0).selectExpr("*", *outcome), 0)
 
 
 def _require(bucket: Bucket) -> None:
@@ -43,32 +53,21 @@ def _require(bucket: Bucket) -> None:
 
 
 def write_objects(
-    bucket: Bucket,
-    courses: DataFrame,
-    rows: DataFrame,
-    written_at: datetime,
-    max_failures: int = MAX_FAILURES,
-) -> list[int]:
-    """Write each course's header and ``indexed_rows`` as its object; return the ids that failed."""
-
-    def write(some_courses: DataFrame, their_rows: DataFrame) -> None:
-        objects = some_courses.select(
-            "course_id",
-            object_name().alias("object_name"),
-            F.lit(tsv.CONTENT_TYPE).alias("content_type"),
-            time_literal(written_at).alias("updated_at_utc"),
-        )
-        headers = some_courses.select("course_id", F.lit(-1), F.lit(tsv.HEADER))
-        data = their_rows.select("course_id", "row_index", tsv.format_record())
-        lines = data.union(headers).toDF("course_id", "line_no", "line")
-        bucket.put_lines(objects, lines, "course_id")
-
-    return write_courses(courses, rows, write, max_failures)
-
-
-def warn_of_unsaved(failed: list[int]) -> None:
-    if failed:
-        log.warning("not all objects were saved; courses without a fresh one: %s", failed)
+    bucket: Bucket, courses: DataFrame, rows: DataFrame, written_at: datetime
+) -> ExportReport:
+    """Write each course's header and ``indexed_rows`` as its object. Each may fail on its own."""
+    courses = courses.withColumn("object_name", object_name())
+    objects = courses.select(
+        "course_id",
+        "object_name",
+        F.lit(tsv.CONTENT_TYPE).alias("content_type"),
+        time_literal(written_at).alias("updated_at_utc"),
+        F.lit(tsv.HEADER).alias("header"),
+    )
+    lines = rows.select("course_id", "row_index", tsv.format_record())
+    failed = bucket.put_lines(objects, lines.toDF("course_id", "line_no", "line"), "course_id")
+    courses = courses.join(failed, "object_name", "left")
+    return ExportReport(courses.withColumn("saved", F.isnull("error")), failed.count())
 
 
 def export_courses(
@@ -76,12 +75,12 @@ def export_courses(
 ) -> ExportReport:
     """Write one object for every active course, changed or not."""
     _require(bucket)
-    courses = stage(extractor.courses(window).withColumn("object_name", object_name()))
+    courses = stage(extractor.courses(window))
     with Workspace(bucket.spark) as workspace:
-        rows = extract.indexed_rows(extractor.comments(courses), workspace)
-        failed = write_objects(bucket, courses, rows, written_at)
-    warn_of_unsaved(failed)
-    return ExportReport(courses.withColumn("saved", ~F.col("course_id").isin(failed)), failed)
+        rows = extract.indexed_rows(extractor.comments(courses, workspace), workspace)
+        report = write_objects(bucket, courses, rows, written_at)
+    report.warn_of_unsaved()
+    return report
 
 
 def export_changed_courses(
@@ -94,39 +93,47 @@ def export_changed_courses(
     _require(bucket)
     with Workspace(bucket.spark) as workspace:
         courses = active_courses(sources, window)
-        prompts = workspace.stage(extract.flat_row_counts(sources, courses, "course_id", "prompt_id"))
+        prompts = extract.flat_row_counts(sources, courses, "course_id", "prompt_id")
+        prompts = workspace.stage(prompts)
         counts = prompts.groupBy("course_id").agg(F.sum("comment_count").alias("comment_count"))
         plan = workspace.stage(_plan_export(extract.with_row_counts(courses, counts), bucket))
 
         to_write = plan.where("action != 'skip'")
-        rows = extract.indexed_rows(extract.flat_comments(sources, to_write), workspace)
+        rows = extract.indexed_rows(extract.comments_of(sources, to_write, workspace), workspace)
         rows = _leave_room_for_skipped(rows, prompts, plan)
-        failed = write_objects(bucket, to_write, rows, written_at)
-
-        plan = plan.withColumn("saved", ~F.col("course_id").isin(failed))
-        present = plan.where("saved").selectExpr("course_id", "object_name AS present_name")
-        former = records.course_objects(bucket.objects()).join(present, "course_id")
-        former = former.where("object_name != present_name")
-        deleted = former.groupBy("course_id").agg(F.count("*").alias("objects_deleted"))
-        report = stage(plan.join(deleted, "course_id", "left").fillna(0, ["objects_deleted"]))
+        written = write_objects(bucket, to_write, rows, written_at)
+
+        skipped = plan.where("action = 'skip'").withColumn("saved", F.lit(True))
+        courses = written.courses.unionByName(skipped, allowMissingColumns=True)
+        report = ExportReport(_delete_former_names(bucket, courses), written.unsaved)
+    report.warn_of_unsaved()
+    return report
+
+
+def _delete_former_names(bucket: Bucket, courses: DataFrame) -> DataFrame:
+    """Delete the other objects of the saved courses, and add their number as ``objects_deleted``."""
+    present = courses.where("saved").selectExpr("course_id", "object_name AS present_name")
+    former = records.course_objects(bucket.objects()).join(present, "course_id")
+    former = former.where("object_name != present_name")
+    deleted = former.groupBy("course_id").agg(F.count("*").alias("objects_deleted"))
+    courses, totals = Workspace(bucket.spark).stage_and_measure(
+        courses.join(deleted, "course_id", "left").fillna(0, ["objects_deleted"]),
+        deleted=F.sum("objects_deleted"),
+    )
+    if totals["deleted"]:
         bucket.delete(former)
-    warn_of_unsaved(failed)
-    return ExportReport(report, failed)
+    return courses
 
 
 def _plan_export(courses: DataFrame, bucket: Bucket) -> DataFrame:
     """Add ``object_name`` and ``action``: create, rewrite or skip."""
-    kept = records.kept_objects(bucket.objects()).selectExpr("course_id", "object_name AS kept_name")
+    kept = records.kept_objects(bucket.objects())
+    kept = kept.selectExpr("course_id", "object_name AS kept_name")
     courses = courses.withColumn("object_name", object_name()).join(kept, "course_id", "left")
-
-    parts = bucket.parts(courses.where("object_name = kept_name"))
-    readable = parts.where("has_header").selectExpr("object_name", "0 AS good")
-    good = records.parse_records(parts).where("reason IS NULL").selectExpr("object_name", "1 AS good")
-    lengths = readable.union(good).groupBy("object_name").agg(F.sum("good").alias("good"))
-
+    lengths = records.good_record_counts(bucket.parts(courses.where("object_name = kept_name")))
     action = (
         F.when(F.col("kept_name").isNull(), "create")
-        .when(F.col("good") == F.col("comment_count"), "skip")
+        .when(F.col("good_records") == F.col("comment_count"), "skip")
         .otherwise("rewrite")
     )
     return courses.join(lengths, "object_name", "left").select(

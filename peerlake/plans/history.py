@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from peerlake.functions.times import time_literal
 from peerlake.operators.compare import with_stored_rows
 from peerlake.operators.extract import TableExtractor, flat_comments, flat_rows
+from peerlake.operators.ordering import range_number
 from peerlake.operators.window import DEFAULT_MONTHS
-from peerlake.plans.sync import Targets, run_sync
+from peerlake.plans.sync import run_sync
+from peerlake.plans.targets import Targets
 from peerlake.schemas import LONG, TableSpec, struct
 from peerlake.sources.review_data import Sources
 from peerlake.sources.tables import Table
@@ -42,7 +44,7 @@ def backfill(
         if measures["ends"] is None:
             return True
         cuts = sorted(set(measures["ends"]))[:-1]
-        batch = sum(((F.col("course_id") > cut).cast("int") for cut in cuts), F.lit(0))
+        batch = range_number(F.col("course_id"), cuts)
         due = len(cuts) + 1 if stop_after is None else min(stop_after, len(cuts) + 1)
 
         comments = flat_comments(sources, pending.where(batch < due)).withColumn("batch", batch)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.functions.times import time_literal
-from peerlake.operators.extract import flat_comments, flat_rows
+from peerlake.operators.extract import comments_of, flat_comments, flat_rows
 from peerlake.operators.links import rubric_counts
 from peerlake.operators.rows import join_summary, of_courses, repeat_rows
 from peerlake.operators.state import classify, current_state, next_state
 from peerlake.operators.window import CourseWindow, last_deadlines, review_deadlines
-from peerlake.plans.sync import Targets, forget_unfinished_run
+from peerlake.plans.targets import Targets
 from peerlake.schemas import WAREHOUSE
 from peerlake.sources.review_data import Sources
 from peerlake.sources.tables import Table
@@ -22,7 +22,8 @@ from peerlake.workspace import Workspace, stage
 def refresh_course(sources: Sources, warehouse: Table, course_id: int) -> None:
     """Reload one course, whatever the window and the state say. The state is left alone."""
     course = warehouse.spark.sql("VALUES bigint(:id) AS course(course_id)", {"id": course_id})
-    warehouse.replace(course, flat_rows(flat_comments(sources, course)))
+    with Workspace(warehouse.spark) as workspace:
+        warehouse.replace(course, flat_rows(comments_of(sources, course, workspace)))
 
 
 def upsert_comments(sources: Sources, warehouse: Table, window: CourseWindow) -> None:
@@ -120,7 +121,7 @@ def rebuild_state(targets: Targets, run_time: datetime) -> None:
     )
     plan = classify(courses, current_state(targets.state.read_or_empty()))
     targets.state.overwrite(next_state(plan, run_time))
-    forget_unfinished_run(targets)
+    targets.journal.clear()
 
 
 def reset(targets: Targets) -> tuple[int, int]:
@@ -132,5 +133,5 @@ def reset(targets: Targets) -> tuple[int, int]:
     held = targets.warehouse.read().count(), targets.state.read().count()
     targets.state.truncate()
     targets.warehouse.truncate()
-    forget_unfinished_run(targets)
+    targets.journal.clear()
     return held

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from peerlake.operators.compare import stored_totals, with_stored_rows
 from peerlake.operators.extract import TableExtractor
-from peerlake.operators.state import UNCHANGED, classify, current_state
+from peerlake.operators.state import UNCHANGED, current_state, plan_sync
 from peerlake.operators.window import CourseWindow
-from peerlake.plans.sync import Targets, run_sync
+from peerlake.plans.sync import run_sync
+from peerlake.plans.targets import Targets
 from peerlake.queries.snapshot import AS_OF, RUN_TIME, Snapshot
 from peerlake.schemas import SYNC_STATE, WAREHOUSE
 from peerlake.sources.tables import ParquetTable
@@ -68,7 +69,7 @@ def warehouse_sync_failed_load(spark: SparkSession, folder: str) -> DataFrame:
     """Two syncs: the first cannot load its largest course, and the second makes up for it."""
     snapshot = Snapshot(spark, folder)
     extractor, targets = TableExtractor(snapshot.checked_sources), snapshot.copy_targets()
-    plan = classify(extractor.courses(CourseWindow(AS_OF)), current_state(snapshot.state))
+    plan = plan_sync(extractor, CourseWindow(AS_OF), snapshot.state)
     largest = F.min_by("course_id", F.struct(-F.col("comment_count"), "course_id"))
     refused = plan.where(F.col("action") != UNCHANGED).agg(largest).first()[0]
 

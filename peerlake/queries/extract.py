@@ -51,4 +51,4 @@ def templated_sql_extract(
     period = CourseWindow(as_of, months)
     texts = templates.SqlTemplates(query_folder, course_template, comments_template)
     extractor = templates.TemplateExtractor(Snapshot(spark, folder).sources, texts)
-    return extractor.rows(extractor.selected_courses(period))
+    return extractor.rows(extractor.courses(period))

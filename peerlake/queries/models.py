@@ -17,7 +17,7 @@ OUTCOMES_KNOWN_UNTIL = datetime(2025, 3, 15)
 def feedback_level_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Train and save the feedback-level model, and return its predictions for later terms."""
     snapshot = Snapshot(spark, folder)
-    model_path = model_path or snapshot.workspace.new_path("model")
+    model_path = model_path or snapshot.new_path("model")
     tested, _ = feedback_level.train_and_test(
         snapshot.sources, snapshot.labels, HELD_OUT_FROM, model_path
     )

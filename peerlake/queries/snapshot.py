@@ -6,9 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from peerlake.plans.sync import Targets
+from peerlake.plans.targets import Targets
 from peerlake.schemas import BUCKET_OBJECTS, COMMENT_LABELS, SYNC_STATE, WAREHOUSE, TableSpec
-from peerlake.session import tune
+from peerlake.session import concurrently, tune
 from peerlake.sources.bucket import ScratchBucket, WholeObjects
 from peerlake.sources.review_data import Sources, parquet_sources
 from peerlake.sources.tables import ParquetTable
@@ -49,13 +49,12 @@ class Snapshot:
     def labels(self) -> DataFrame:
         return self._read("comment_labels", COMMENT_LABELS)
 
-    @cached_property
-    def workspace(self) -> Workspace:
-        return Workspace(self.spark)
+    def new_path(self, label: str) -> str:
+        return Workspace(self.spark).new_path(label)
 
     def new_table(self, spec: TableSpec) -> ParquetTable:
         """A place for a table, which does not exist yet."""
-        return ParquetTable(self.spark, self.workspace.new_path("table"), spec)
+        return ParquetTable(self.spark, self.new_path("table"), spec)
 
     def empty_warehouse(self) -> ParquetTable:
         return self.new_table(WAREHOUSE).create(sized_for=self.sources.courses)
@@ -67,11 +66,12 @@ class Snapshot:
         return self.new_table(SYNC_STATE).create(self.state)
 
     def copy_targets(self) -> Targets:
-        return Targets(self.copy_warehouse(), self.copy_state())
+        return Targets(*concurrently(self.spark, self.copy_warehouse, self.copy_state))
 
     def copy_bucket(self) -> ScratchBucket:
         bucket = ScratchBucket(self.spark)
-        bucket.put_whole(self.bucket.rows)
+        if failure := bucket.put_whole(self.bucket.rows).first():
+            raise OSError(f"could not copy the object {failure.object_name}: {failure.error}")
         return bucket
 
     def _read(self, table: str, schema: StructType) -> DataFrame:

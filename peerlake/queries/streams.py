@@ -1,6 +1,7 @@
 """The streaming jobs, fed with a snapshot's whole history and stopped twice along the way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerlake.operators.records import RECORD_COLUMNS
 from peerlake.operators.window import CourseWindow
@@ -9,21 +10,19 @@ from peerlake.schemas import WAREHOUSE
 from peerlake.sources.review_data import Sources
 from peerlake.streaming import comments, objects
 from peerlake.streaming.arrivals import Replay
+from peerlake.streaming.totals import read_totals
 
 
-def _arriving(snapshot: Snapshot, replay: Replay, *more_tables: str) -> Sources:
-    """The sources with the comments, and any more tables, turned into streams."""
-    streams = {
-        name: replay.stream_of(snapshot.sources.table(name), "id")
-        for name in ("peer_review_comments", *more_tables)
-    }
-    return snapshot.sources.with_tables(**streams)
+def _arriving(snapshot: Snapshot, replay: Replay) -> Sources:
+    """The sources with the comments turned into a stream, in the order in which they arrived."""
+    stream = replay.stream_of(snapshot.sources.table("peer_review_comments"), F.col("id"))
+    return snapshot.sources.with_tables(peer_review_comments=stream)
 
 
 def stream_comments_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The table to which the flat rows of arriving comments were appended exactly once."""
     snapshot, replay = Snapshot(spark, folder), Replay(spark)
-    table = snapshot.workspace.new_path("table")
+    table = snapshot.new_path("table")
     replay.run(comments.append_flat_rows(_arriving(snapshot, replay), CourseWindow(AS_OF), table))
     return spark.read.schema(WAREHOUSE.schema).parquet(table)
 
@@ -34,7 +33,7 @@ def stream_course_change_monitor(spark: SparkSession, folder: str) -> DataFrame:
     table = snapshot.new_table(comments.COURSE_CHANGES)
     sources = _arriving(snapshot, replay)
     replay.run(comments.monitor_course_changes(sources, snapshot.state, CourseWindow(AS_OF), table))
-    return table.read_or_empty()
+    return read_totals(table)
 
 
 def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,15 +41,15 @@ def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
     snapshot, replay = Snapshot(spark, folder), Replay(spark)
     table = snapshot.new_table(comments.HOURLY_ACTIVITY)
     replay.run(comments.count_by_hour(_arriving(snapshot, replay), table))
-    return table.read_or_empty()
+    return read_totals(table)
 
 
 def stream_reviewer_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's arriving comments, grouped into working sessions."""
     snapshot, replay = Snapshot(spark, folder), Replay(spark)
-    table = snapshot.new_table(comments.SESSIONS)
+    table = snapshot.new_table(comments.SESSION_REVIEWS)
     replay.run(comments.track_sessions(_arriving(snapshot, replay), table))
-    return table.read_or_empty()
+    return comments.read_sessions(table)
 
 
 def stream_latest_comment(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,20 +57,24 @@ def stream_latest_comment(spark: SparkSession, folder: str) -> DataFrame:
     snapshot, replay = Snapshot(spark, folder), Replay(spark)
     table = snapshot.new_table(comments.LATEST_COMMENTS)
     replay.run(comments.keep_latest_comments(_arriving(snapshot, replay), table))
-    return table.read_or_empty()
+    return read_totals(table)
 
 
 def stream_review_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Which reviews have been started, even when their comments arrive before they do."""
     snapshot, replay = Snapshot(spark, folder), Replay(spark)
     table = snapshot.new_table(comments.REVIEW_PROGRESS)
-    replay.run(comments.track_review_progress(_arriving(snapshot, replay, "peer_reviews"), table))
-    return table.read_or_empty()
+    # The newest reviews are delivered first, so either stream is at times ahead of the other.
+    reviews = replay.stream_of(snapshot.sources.table("peer_reviews"), F.bitwise_not("id"))
+    sources = _arriving(snapshot, replay).with_tables(peer_reviews=reviews)
+    replay.run(comments.track_review_progress(sources, table))
+    return comments.read_review_progress(table)
 
 
 def stream_bucket_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The records of each course's latest object, as the objects land in any order."""
     snapshot, replay = Snapshot(spark, folder), Replay(spark)
     table = snapshot.new_table(objects.INGESTED_RECORDS)
-    replay.run(objects.ingest_objects(replay.stream_of(snapshot.bucket.rows, "object_name"), table))
+    landing = replay.stream_of(snapshot.bucket.rows, F.hash("object_name"))
+    replay.run(objects.ingest_objects(landing, table))
     return table.read_or_empty().select(*RECORD_COLUMNS)

@@ -1,18 +1,17 @@
 """The scheduled sync in its several forms."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.functions import tsv
-from peerlake.functions.object_names import object_name
 from peerlake.operators.compare import stored_totals, with_stored_rows
 from peerlake.operators.extract import TableExtractor
 from peerlake.operators.window import DEFAULT_MONTHS, CourseWindow
 from peerlake.plans.history import replay_schedule
-from peerlake.plans.sync import Targets, run_content_sync, run_sync
+from peerlake.plans.sync import run_content_sync, run_sync
+from peerlake.plans.targets import Targets
 from peerlake.queries.snapshot import AS_OF, RUN_TIME, Snapshot
 from peerlake.schemas import SYNC_STATE
 from peerlake.sources.bucket import ScratchBucket
@@ -60,18 +59,18 @@ def warehouse_sync_with_export(spark: SparkSession, folder: str) -> DataFrame:
     """A sync with uploads switched on, and what it left in the bucket and the warehouse."""
     snapshot = Snapshot(spark, folder)
     extractor = TableExtractor(snapshot.checked_sources)
-    targets = replace(snapshot.copy_targets(), bucket=ScratchBucket(spark))
-    report = run_sync(extractor, targets, AS_OF, run_time=RUN_TIME, upload=True)
+    targets = snapshot.copy_targets().with_bucket(ScratchBucket(spark))
+    export = run_sync(extractor, targets, AS_OF, run_time=RUN_TIME, upload=True).export
 
-    data_records = F.sum(tsv.count_records(F.col("content"))) - 1
-    exported = targets.bucket.parts().groupBy("object_name").agg(data_records.alias("exported_rows"))
-    courses = report.plan.withColumn("object_name", object_name()).join(exported, "object_name", "left")
-    return with_stored_rows(courses.fillna(0, ["exported_rows"]), targets.warehouse.read()).select(
+    data_records = (F.sum(tsv.count_records(F.col("content"))) - 1).alias("exported_rows")
+    exported = targets.bucket.parts().groupBy("object_name").agg(data_records)
+    courses = export.courses.join(exported, "object_name", "left").fillna(0, ["exported_rows"])
+    return with_stored_rows(courses, targets.warehouse.read()).select(
         "course_id",
         "object_name",
         "exported_rows",
-        (~F.col("course_id").isin(report.failed_objects)).alias("saved"),
-        F.lit(not report.failed_objects).alias("all_saved"),
+        "saved",
+        F.lit(export.all_saved).alias("all_saved"),
         "action",
         "warehouse_rows",
     )

@@ -8,7 +8,14 @@ from peerlake.operators import links
 from peerlake.operators.compare import DRIFT_COUNTS, content_drift, with_stored_rows
 from peerlake.operators.extract import Extractor, flat_comments, reviews_with_copies
 from peerlake.operators.rows import join_summary, of_courses, repeat_rows
-from peerlake.operators.state import CHANGED, PRECEDENCE, UNCHANGED, classify, current_state
+from peerlake.operators.state import (
+    CHANGED,
+    PRECEDENCE,
+    UNCHANGED,
+    classify,
+    current_state,
+    plan_sync,
+)
 from peerlake.operators.window import CourseWindow, last_deadlines
 from peerlake.schemas import SYNC_STATE, WAREHOUSE
 from peerlake.sources.review_data import Sources
@@ -22,8 +29,7 @@ def dry_run(
     extractor: Extractor, warehouse: DataFrame, state: DataFrame, window: CourseWindow
 ) -> DataFrame:
     """What a sync would do with each active course, and how many rows it would delete and write."""
-    plan = classify(extractor.courses(window), current_state(state))
-    return with_stored_rows(plan, warehouse).selectExpr(
+    return with_stored_rows(plan_sync(extractor, window, state), warehouse).selectExpr(
         "course_id",
         "course",
         "comment_count",

@@ -1,5 +1,9 @@
-"""Spark settings that the jobs count on."""
+"""Spark settings that the jobs count on, and running independent steps side by side."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SQL_SETTINGS = {
@@ -9,8 +13,18 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These only shorten planning, and take effect only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+MAX_THREADS = 16
+
 
 def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on one machine."""
     return spark.conf.get("spark.master", "").startswith("local")
 
 
@@ -18,14 +32,29 @@ def tune(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults, leaving alone whatever the session has set itself."""
     settings = dict(SQL_SETTINGS)
     if is_local(spark):
-        cores = str(spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = cores
-        settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+        cores = spark.sparkContext.defaultParallelism
+        settings["spark.sql.shuffle.partitions"] = str(2 * cores)
+        settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
-def build_session(app_name: str = "peerlake") -> SparkSession:
-    return tune(SparkSession.builder.appName(app_name).getOrCreate())
+def build_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """A tuned session. The master and its resources come from ``settings`` or spark-submit."""
+    defaults = {"spark.app.name": "peerlake", "spark.ui.enabled": "false", **STARTUP_SETTINGS}
+    return tune(SparkSession.builder.config(map=defaults | (settings or {})).getOrCreate())
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to cut work into when Spark cannot tell its size from the rows."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, in the caller's job group; return their results."""
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,22 +1,32 @@
 """The export bucket: named text objects, each with a content type and a time of last write."""
 
+from collections.abc import Iterator
+from contextlib import suppress
 from typing import Protocol, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerlake import files
 from peerlake.functions import tsv
-from peerlake.operators.rows import join_summary
-from peerlake.schemas import BUCKET_OBJECTS, FLAG, TEXT, TIME, TableSpec, struct
+from peerlake.operators.rows import spread
+from peerlake.schemas import BUCKET_OBJECTS, LONG, TEXT, TIME, TableSpec, struct
+from peerlake.sources.named_files import open_folder, read_files, write_files
 from peerlake.sources.tables import ParquetTable
 from peerlake.workspace import Workspace
 
 METADATA = ("object_name", "content_type", "updated_at_utc")
 
-# ``padded`` marks an object that does not end in the line feed that the text writer always adds.
+# One row per file of each object.
 INDEX = TableSpec(
-    struct(object_name=TEXT, content_type=TEXT, updated_at_utc=TIME, folder=TEXT, padded=FLAG)
+    struct(
+        object_name=TEXT,
+        content_type=TEXT,
+        updated_at_utc=TIME,
+        file=TEXT,
+        first_record=LONG,
+        size_bytes=LONG,
+    )
 )
 
 
@@ -32,15 +42,11 @@ class ObjectStore(Protocol):
     def parts(self, names: DataFrame | None = None) -> DataFrame:
         """The ``content`` of the named objects, or of all, in pieces that end between records.
 
-        Each piece has its ``object_name``, the number of its ``first_record``, and whether its
-        object ``has_header``.
+        Each piece has its ``object_name`` and the number of its ``first_record``. Only an object
+        that starts with the export's header can have more than one piece.
         """
 
 
-def _starts_with_header(content: Column) -> Column:
-    return content.startswith(tsv.HEADER + "\n")
-
-
 def _named(objects: DataFrame, names: DataFrame | None) -> DataFrame:
     if names is None:
         return objects
@@ -55,7 +61,7 @@ class WholeObjects:
 
     @classmethod
     def from_files(cls, spark: SparkSession, folder: str) -> Self:
-        """A bucket that holds each object as one plain file, named by its path in the folder."""
+        """A bucket that other software filled: one plain file per object, named by its path."""
         file_system, path = files.resolve(spark, folder)
         root = file_system.makeQualified(path).toString()
         found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
@@ -72,28 +78,35 @@ class WholeObjects:
         return self.rows.selectExpr(*METADATA, "bigint(octet_length(content)) AS size_bytes")
 
     def parts(self, names: DataFrame | None = None) -> DataFrame:
-        return _named(self.rows, names).select(
-            "object_name",
-            F.lit(0).cast("long").alias("first_record"),
-            _starts_with_header(F.col("content")).alias("has_header"),
-            "content",
-        )
+        whole = self.rows.selectExpr("object_name", "0L AS first_record", "content")
+        return _named(spread(whole, "object_name"), names)
 
 
-class Bucket:
-    """A bucket folder in which each object is a folder of numbered text files.
+def file_name(object_name: Column, part: Column) -> Column:
+    """The name that a part of an object is stored under, on any file system.
 
-    Joined in order, the files are the object's exact text. Most objects have one; a large course
-    has many, so no single task writes or reads it. Object names can hold any character, so the
-    folders get safe names and an index table maps between the two.
+    That is the object's own name with unusual characters percent-encoded. A name that is then too
+    long ends in a hash, and the parts after the first end in their number.
     """
+    encoded = F.translate(F.url_encode(object_name), "+", " ")
+    visible = F.regexp_replace(F.regexp_replace(encoded, r"^\.", "%2E"), "^_", "%5F")
+    shortened = F.concat_ws("~", F.left(visible, F.lit(160)), F.sha2(object_name, 224))
+    first = F.when(F.length(visible).between(1, 220), visible).otherwise(shortened)
+    return F.when(part == 0, first).otherwise(F.format_string("%s~%08d", first, part))
 
-    RECORDS_PER_FILE = 20_000
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark, self.location = spark, location
+class Bucket:
+    """A folder with a plain file for each object, and a table that lists those files.
+
+    A large object continues in numbered files, so that no single task writes or reads it. Joined
+    in order, they are its exact text. Tasks find their files in the index, and the folder itself
+    is never listed.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, lines_per_file: int = 20_000):
+        self.spark, self.location, self.lines_per_file = spark, location, lines_per_file
+        self.folder = f"{location}/objects"
         self._index = ParquetTable(spark, f"{location}/index", INDEX)
-        self._data = f"{location}/objects"
 
     def exists(self) -> bool:
         return self._index.exists()
@@ -102,98 +115,83 @@ class Bucket:
         return [] if self.exists() else [f"bucket {self.location} is missing"]
 
     def create(self) -> Self:
-        file_system, path = files.resolve(self.spark, self._data)
-        file_system.mkdirs(path)
         self._index.create()
+        files.make_folder(self.spark, self.folder)
         return self
 
-    @staticmethod
-    def folder_of(name: Column) -> Column:
-        """A short, portable folder name that shows which object it holds and that no other has."""
-        readable = F.left(F.regexp_replace(name, "[^A-Za-z0-9.]+", "-"), F.lit(80))
-        return F.concat_ws("_", readable, F.sha2(name, 224))
+    def objects(self) -> DataFrame:
+        return self._index.read().where("first_record = 0").select(*METADATA)
 
-    def put_lines(self, objects: DataFrame, lines: DataFrame, key: str) -> None:
-        """Store objects, overwriting those of the same name and leaving all others.
+    def listing(self) -> DataFrame:
+        return self._index.read().groupBy(*METADATA).agg(F.sum("size_bytes").alias("size_bytes"))
 
-        ``objects`` has the ``METADATA`` and a unique ``key``. ``lines`` has at least one row for
-        each, with that ``key``, the ``line`` without its line feed, and an ascending ``line_no``.
-        """
-        entries = objects.withColumns(
-            {"folder": self.folder_of(F.col("object_name")), "padded": F.lit(False)}
-        )
-        placed = join_summary(lines, entries.select(key, "folder"), key)
-        ordered = placed.repartitionByRange(key, "line_no").sortWithinPartitions("folder", "line_no")
-        self._store(entries, ordered.select("folder", "line"))
-
-    def put_whole(self, objects: DataFrame) -> None:
-        """Store rows of ``BUCKET_OBJECTS`` byte for byte, whatever their content."""
-        entries = objects.withColumns(
-            {
-                "folder": self.folder_of(F.col("object_name")),
-                "padded": ~F.col("content").endswith("\n"),
-            }
+    def parts(self, names: DataFrame | None = None) -> DataFrame:
+        entries = _named(self._index.read(), names).select("object_name", "first_record", "file")
+        return read_files(self.folder, entries).drop("file")
+
+    def put_whole(self, objects: DataFrame) -> DataFrame:
+        """Store rows of ``BUCKET_OBJECTS`` byte for byte. Returns the failures, as ``put_lines``."""
+        parts = objects.withColumns(
+            {"file": file_name(F.col("object_name"), F.lit(0)), "first_record": F.lit(0)}
         )
-        text = F.expr("IF(padded, content, left(content, length(content) - 1))")
-        self._store(entries, entries.select("folder", text).hint("rebalance"))
+        return self._store(parts, parts.withColumnRenamed("content", "text"))
 
-    def delete(self, names: DataFrame) -> None:
-        """Take objects out of the bucket. Their files stay until the storage's owner expires them."""
-        self._index.delete(names.select("object_name"))
+    def put_lines(self, objects: DataFrame, lines: DataFrame, key: str) -> DataFrame:
+        """Store objects line by line, overwriting those of the same name and leaving all others.
 
-    def unlisted_folders(self) -> DataFrame:
-        """The locations that hold files of deleted objects, and can be expired."""
-        unlisted = self._sizes().join(self._index.read(), "folder", "left_anti")
-        return unlisted.select(F.concat(F.lit(f"{self._data}/folder="), "folder").alias("location"))
+        ``objects`` has the ``METADATA``, a unique ``key`` and the ``header`` line. ``lines`` has
+        that ``key``, the ``line`` and a ``line_no`` from 0 up, which may have gaps. Both are read
+        more than once. Returns the ``object_name`` and ``error`` of the objects that failed.
+        """
+        size = self.lines_per_file
+        # A stretch of line numbers has at most that many lines, and files end between stretches.
+        lines = lines.withColumn("stretch", F.expr(f"line_no div {size}"))
+        before = F.sum("count").over(Window.partitionBy(key).orderBy("stretch")) - F.col("count")
+        stretches = lines.groupBy(key, "stretch").count().withColumn("before", before)
 
-    def objects(self) -> DataFrame:
-        return self._index.read().select(*METADATA)
+        with Workspace(self.spark) as workspace:
+            overflow = workspace.stage(
+                stretches.withColumn("part", F.expr(f"before div {size}")).where("part > 0")
+            )
+            later = overflow.groupBy(key, "part").agg(F.expr("min(before) + 1 AS first_record"))
+            parts = (
+                objects.withColumns({"part": F.lit(0), "first_record": F.lit(0)})
+                .unionByName(later.join(objects, key))
+                .withColumn("file", file_name(F.col("object_name"), F.col("part")))
+            )
+            openings = parts.selectExpr(
+                key, "part", "-1 AS line_no", "file", "IF(part = 0, header || '\n', '') AS text"
+            )
+            body = lines.join(overflow, [key, "stretch"], "left").selectExpr(
+                key, "coalesce(part, 0) AS part", "line_no", "NULL AS file", "line || '\n' AS text"
+            )
+            pieces = openings.unionByName(body).repartition(key, "part")
+            return self._store(parts, pieces.sortWithinPartitions(key, "part", "line_no"))
 
-    def listing(self) -> DataFrame:
-        sized = self._index.read().join(self._sizes(), "folder")
-        return sized.selectExpr(*METADATA, "file_bytes - int(padded) AS size_bytes")
+    def delete(self, names: DataFrame) -> None:
+        """Take objects out of the bucket. Their files stay until the folder's owner expires them."""
+        self._index.delete(names.select("object_name"))
 
-    def parts(self, names: DataFrame | None = None) -> DataFrame:
-        stored = self.spark.read.schema("content string, folder string").text(
-            self._data, wholetext=True
-        )
-        # Files are named part-<task>-<job>.c<file of that task>.txt.
-        numbers = [
-            F.regexp_extract("_metadata.file_name", r"part-([0-9]+)-.*\.c([0-9]+)\.", group)
-            for group in (1, 2)
-        ]
-        stored = stored.withColumn("part", F.array(*numbers).cast("array<int>"))
-
-        so_far = Window.partitionBy("folder").orderBy("part")
-        layout = stored.select(
-            "folder",
-            "part",
-            tsv.count_records(F.col("content")).alias("records"),
-            _starts_with_header(F.col("content")).alias("has_header"),
-        ).select(
-            "folder",
-            "part",
-            (F.sum("records").over(so_far) - F.col("records")).alias("first_record"),
-            F.first("has_header").over(so_far).alias("has_header"),
+    def expired_files(self) -> DataFrame:
+        """The ``path`` of each file that no longer belongs to an object."""
+        found = self.spark.read.load(self.folder, format="binaryFile")
+        found = found.select("path", F.substring_index("path", "/", -1).alias("file"))
+        return found.join(self._index.read(), "file", "left_anti").select("path")
+
+    def _store(self, parts: DataFrame, pieces: DataFrame) -> DataFrame:
+        """Write the files, then list them. Returns the objects of which any file failed."""
+        workspace = Workspace(self.spark)
+        receipts, outcome = workspace.stage_and_measure(
+            write_files(self.folder, pieces), failures=F.count("error")
         )
-        layout = layout.join(_named(self._index.read(), names), "folder")
-        return stored.join(layout, ["folder", "part"]).selectExpr(
-            "object_name",
-            "first_record",
-            "has_header",
-            "IF(padded, left(content, length(content) - 1), content) AS content",
-        )
-
-    def _sizes(self) -> DataFrame:
-        found = self.spark.read.load(self._data, format="binaryFile", recursiveFileLookup=True)
-        folder = F.regexp_extract("path", "/folder=([^/]+)/[^/]+$", 1).alias("folder")
-        return found.groupBy(folder).agg(F.sum("length").alias("file_bytes"))
-
-    def _store(self, entries: DataFrame, text: DataFrame) -> None:
-        writer = text.write.partitionBy("folder").mode("overwrite")
-        writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.RECORDS_PER_FILE)
-        writer.text(self._data, lineSep="\n")
-        self._index.replace(entries.select("object_name"), entries)
+        entries = parts.select(*METADATA, "file", "first_record").join(receipts, "file")
+        failed = entries.where("error IS NOT NULL").groupBy("object_name")
+        failed = failed.agg(F.min("error").alias("error"))
+        failed = workspace.stage(failed) if outcome["failures"] else failed.limit(0)
+        # A failed object keeps its former content, unless some of its files were replaced.
+        replaced = entries.where("error IS NULL").select("object_name")
+        self._index.replace(replaced, entries.join(failed, "object_name", "left_anti"))
+        return failed
 
 
 class ScratchBucket(Bucket):
@@ -207,9 +205,15 @@ class ScratchBucket(Bucket):
         self.create()
 
     def delete(self, names: DataFrame) -> None:
+        own_folder = files.full_uri(self.spark, self.folder)
+
+        def remove(entries: Iterator[Row]) -> None:
+            file_system, folder = open_folder(own_folder)
+            for entry in entries:
+                with suppress(FileNotFoundError):
+                    file_system.delete_file(f"{folder}/{entry.file}")
+
         with Workspace(self.spark) as workspace:
             doomed = workspace.stage(_named(self._index.read(), names))
             super().delete(doomed)
-            for entry in doomed.select("folder").toLocalIterator():
-                file_system, path = files.resolve(self.spark, f"{self._data}/folder={entry.folder}")
-                file_system.delete(path, True)
+            doomed.select("file").foreachPartition(remove)

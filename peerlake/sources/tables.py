@@ -1,7 +1,8 @@
 """Target tables: the operations that the jobs need, and their form for Parquet folders."""
 
 from abc import ABC, abstractmethod
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -12,6 +13,7 @@ from peerlake import files
 from peerlake.errors import PreflightError
 from peerlake.operators.rows import join_summary
 from peerlake.schemas import INT, TableSpec, no_rows, schema_problems
+from peerlake.session import concurrently
 
 
 class Table(ABC):
@@ -52,9 +54,13 @@ class Table(ABC):
         """Make the rows the table's whole content, creating it if need be."""
 
     @abstractmethod
-    def sibling(self, suffix: str, spec: TableSpec) -> "Table":
+    def sibling(self, suffix: str, spec: TableSpec) -> Self:
         """A table of the same kind, named after this one."""
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """Read all rows that have one of the ``keys``, and no more others than is unavoidable."""
+        return self.read()
+
     def merge(self, keys: DataFrame, rows: DataFrame) -> None:
         """Like ``replace``, but a table that does not exist yet is created from the rows."""
         if self.exists():
@@ -87,10 +93,11 @@ class Table(ABC):
 class ParquetTable(Table):
     """A Parquet folder, partitioned by blocks of neighbouring key values.
 
-    Ids grow with time, so the courses that still change share a few blocks and a sync leaves the
-    others unread. The block width is part of the partition column's name (``block_of_200=17``),
-    so later runs find it in the folder. Changes use Spark's dynamic partition overwrite, which
-    swaps partitions in only after all tasks have succeeded.
+    A folder per course would make far too many small files. Ids grow with time, so the courses
+    that still change share a few blocks and a sync leaves the others unread. The block width is
+    part of the partition column's name (``block_of_200=17``), so later runs find it in the folder.
+    Changes use Spark's dynamic partition overwrite, which swaps partitions in only after all tasks
+    have succeeded. Only one job may write to a table at a time.
     """
 
     PREFIX = "block_of_"
@@ -109,8 +116,8 @@ class ParquetTable(Table):
 
     def create(self, rows: DataFrame | None = None, *, sized_for: DataFrame | None = None) -> Self:
         """The block width is fitted to the keys in ``sized_for``, or else to those in ``rows``."""
-        if self.exists():
-            raise PreflightError(f"table {self.location} already exists")
+        if any(files.children(self.spark, self.location)):
+            raise PreflightError(f"cannot create a table in {self.location}, which is not empty")
         column = f"{self.PREFIX}{self._fit_width(rows if sized_for is None else sized_for)}"
         if rows is not None:
             self._writer(rows, column, self._block(column)).mode("append").parquet(self.location)
@@ -119,35 +126,50 @@ class ParquetTable(Table):
         return self
 
     def read(self) -> DataFrame:
-        column = self._partition_column()
-        return self._scan(column).drop(column)
+        return self._scan(self._partition_column())
 
     def append(self, rows: DataFrame) -> None:
         column = self._partition_column()
         self._writer(rows, column, self._block(column)).mode("append").parquet(self.location)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    def read_around(self, keys: DataFrame) -> DataFrame:
         column = self._partition_column()
-        block = self._block(column)
-        # At most MAX_PARTITIONS numbers.
-        touched = keys.agg(F.collect_set(block)).first()[0] if self.spec.key else [0]
+        return self._scan(column, self._blocks_of(keys, column))
+
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows of the blocks that ``keys`` fall in through ``change``, and store them."""
+        column = self._partition_column()
+        touched = self._blocks_of(keys, column)
         if not touched:
             return
-        stored = self._scan(column).where(F.col(column).isin(touched)).drop(column)
-        kept = join_summary(stored, keys, keys.columns, "left_anti")
         # A stray row would replace a partition whose other rows were never read.
         stray = F.raise_error("a new row matches none of the keys being replaced")
-        checked_block = F.when(block.isin(touched), block).otherwise(stray)
-        writer = self._writer(kept.unionByName(self._typed(rows)), column, checked_block)
-        self._swap([f"{column}={number}" for number in touched], writer)
+        block = F.when(self._block(column).isin(touched), self._block(column)).otherwise(stray)
+        writer = self._writer(change(self._scan(column, touched)), column, block)
+        self._swap([f"{self.location}/{column}={number}" for number in touched], writer)
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        def change(stored: DataFrame) -> DataFrame:
+            kept = join_summary(stored, keys, keys.columns, "left_anti")
+            return kept.unionByName(self._typed(rows))
+
+        self.rewrite(keys, change)
+
+    def merge(self, keys: DataFrame, rows: DataFrame) -> None:
+        if self.exists():
+            self.replace(keys, rows)
+        else:
+            self.create(rows, sized_for=keys)
 
     def overwrite(self, rows: DataFrame) -> None:
-        if not self.exists():
+        if self.exists():
+            column = self._partition_column()
+            self._swap(self._partitions(), self._writer(rows, column, self._block(column)))
+        else:
             self.create(rows)
-            return
-        column = self._partition_column()
-        partitions = list(files.children(self.spark, self.location, self.PREFIX))
-        self._swap(partitions, self._writer(rows, column, self._block(column)))
+
+    def truncate(self) -> None:
+        self._empty(self._partitions())
 
     def sibling(self, suffix: str, spec: TableSpec) -> "ParquetTable":
         return ParquetTable(self.spark, f"{self.location.rstrip('/')}_{suffix}", spec)
@@ -164,6 +186,10 @@ class ParquetTable(Table):
         blocks = min(max(count // self.ROWS_PER_BLOCK, self.FEWEST_BLOCKS), self.MOST_BLOCKS)
         return (bounds[1] - bounds[0]) // blocks + 1
 
+    def _partitions(self) -> list[str]:
+        names = files.children(self.spark, self.location, self.PREFIX)
+        return [f"{self.location}/{name}" for name in names]
+
     def _partition_column(self) -> str:
         for folder in files.children(self.spark, self.location, self.PREFIX):
             return folder.partition("=")[0]
@@ -175,9 +201,14 @@ class ParquetTable(Table):
         width = column.removeprefix(self.PREFIX)
         return F.expr(f"int(pmod({self.spec.key} div {width}, {self.MAX_PARTITIONS}))")
 
-    def _scan(self, column: str) -> DataFrame:
+    def _blocks_of(self, keys: DataFrame, column: str) -> list[int]:
+        """The blocks that the keys fall in: at most ``MAX_PARTITIONS`` numbers."""
+        return keys.agg(F.collect_set(self._block(column))).first()[0] if self.spec.key else [0]
+
+    def _scan(self, column: str, blocks: list[int] | None = None) -> DataFrame:
         schema = StructType(list(self.spec.schema)).add(column, INT)
-        return self.spark.read.schema(schema).parquet(self.location)
+        rows = self.spark.read.schema(schema).parquet(self.location)
+        return (rows if blocks is None else rows.where(F.col(column).isin(blocks))).drop(column)
 
     def _writer(self, rows: DataFrame, column: str, block: Column) -> DataFrameWriter:
         rows = self._typed(rows).withColumn(column, block)
@@ -191,15 +222,16 @@ class ParquetTable(Table):
 
         Dynamic overwrite passes over the latter. They are told by an old file that is still there.
         """
-        folders = [f"{self.location}/{name}" for name in partitions]
-        old_file = {f: next(files.children(self.spark, f, "part-"), None) for f in folders}
+        old_file = {p: next(files.children(self.spark, p, "part-"), None) for p in partitions}
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
-        passed_over = [
-            folder
-            for folder, name in old_file.items()
-            if name and files.exists(self.spark, f"{folder}/{name}")
-        ]
-        if passed_over:
-            nothing = self.no_rows()
-            with ThreadPoolExecutor(8) as pool:
-                list(pool.map(lambda f: nothing.write.parquet(f, mode="overwrite"), passed_over))
+        self._empty(
+            [p for p, name in old_file.items() if name and files.exists(self.spark, f"{p}/{name}")]
+        )
+
+    def _empty(self, partitions: list[str]) -> None:
+        """Overwrite the partitions with no rows, which keeps the table's schema readable."""
+
+        def overwrite(partition: str) -> None:
+            self.no_rows().write.parquet(partition, mode="overwrite")
+
+        concurrently(self.spark, *[partial(overwrite, partition) for partition in partitions])

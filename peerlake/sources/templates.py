@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from peerlake.errors import PreflightError
 from peerlake.functions.times import time_literal
 from peerlake.operators.extract import with_row_counts
+from peerlake.operators.rows import of_courses
 from peerlake.operators.window import CourseWindow
 from peerlake.schemas import SOURCE_SCHEMAS, WAREHOUSE
 from peerlake.sources.review_data import Sources
+from peerlake.workspace import Workspace
 
 DEFAULT_FOLDER = Path(__file__).parent / "default_templates"
 COURSE_TEMPLATE = "courses_in_window.sql"
@@ -52,7 +54,7 @@ class TemplateExtractor:
     def __init__(self, sources: Sources, templates: SqlTemplates):
         self.sources, self.templates = sources, templates
 
-    def selected_courses(self, window: CourseWindow) -> DataFrame:
+    def courses(self, window: CourseWindow) -> DataFrame:
         text = self.templates.courses.replace("{}", str(window.months))
         found = self._run(text, {"months": window.months, "as_of": time_literal(window.as_of)})
         named = found.toDF("course_id", "course").where("course_id IS NOT NULL")
@@ -63,15 +65,14 @@ class TemplateExtractor:
         found = self._run(text, {}, selected_courses=courses.select("course_id", "course"))
         return found.toDF(*WAREHOUSE.columns).to(WAREHOUSE.schema)
 
-    def courses(self, window: CourseWindow) -> DataFrame:
-        courses = self.selected_courses(window)
+    def counted(self, courses: DataFrame) -> DataFrame:
         counts = self.rows(courses).groupBy("course_id").agg(F.count("*").alias("comment_count"))
         return with_row_counts(courses, counts)
 
-    def comments(self, courses: DataFrame) -> DataFrame:
-        return self.rows(courses).withColumns(
-            {"own_criterion_id": F.col("criterion_id"), "copies": F.lit(1)}
-        )
+    def comments(self, courses: DataFrame, workspace: Workspace) -> DataFrame:
+        # A template may return more than it was asked for; only the chosen courses are stored.
+        rows = of_courses(self.rows(courses), courses)
+        return rows.withColumns({"own_criterion_id": F.col("criterion_id"), "copies": F.lit(1)})
 
     def _run(self, text: str, args: dict, **more_tables: DataFrame) -> DataFrame:
         """Bind the table names for this statement only, leaving the session's views alone."""

@@ -1,22 +1,25 @@
 """Read files as they land in a folder, and run a streaming job over what has arrived."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from peerlake import files
+from peerlake.operators.ordering import range_number
 from peerlake.workspace import Workspace
 
-# A backlog is worked off in batches of this size, which also bounds what one hot key can bring.
-BATCH_BYTES = 4 << 30
-
 
 def arriving_files(
-    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land anywhere below the folder, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+    """The Parquet files that land anywhere below the folder, as a stream.
+
+    A batch takes all that has arrived, unless ``batch_bytes`` sets a limit.
+    """
+    reader = spark.readStream.schema(schema)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
@@ -32,8 +35,8 @@ def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
 class Replay:
     """Feeds whole stored tables to a streaming job, to rebuild its output from history.
 
-    The rows land in several deliveries, in no order of time. The job stops after each delivery
-    and resumes from its checkpoint for the next, as it does when it runs on a schedule.
+    The rows land in several deliveries of similar size. The job stops after each delivery and
+    resumes from its checkpoint for the next, as it does when it runs on a schedule.
     """
 
     def __init__(self, spark: SparkSession, deliveries: int = 3):
@@ -41,12 +44,14 @@ class Replay:
         self._workspace = Workspace(spark)
         self._routes: list[tuple[str, str]] = []
 
-    def stream_of(self, rows: DataFrame, id_column: str) -> DataFrame:
+    def stream_of(self, rows: DataFrame, arrival: Column) -> DataFrame:
+        """The rows as a stream, delivered in the order of the number ``arrival``."""
+        shares = [(n + 1) / self.deliveries for n in range(self.deliveries)]
+        ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
         waiting, landed = self._workspace.new_path("waiting"), self._workspace.new_path("landed")
-        delivery = F.pmod(F.xxhash64(id_column), F.lit(self.deliveries))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-        file_system, path = files.resolve(self.spark, landed)
-        file_system.mkdirs(path)
+        numbered = rows.withColumn("delivery", range_number(arrival, ends[:-1]))
+        numbered.write.partitionBy("delivery").parquet(waiting)
+        files.make_folder(self.spark, landed)
         self._routes.append((waiting, landed))
         return arriving_files(self.spark, landed, rows.schema)
 

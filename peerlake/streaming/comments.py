@@ -2,16 +2,9 @@
 
 Each takes ``Sources`` whose comments are a stream and returns a writer that is ready to start.
 The other tables are read once, when the job is built; build it anew for each scheduled run.
-A job creates its table with the first batch.
-
-Comments may arrive months late and must still count, so no job sets a watermark. Running totals
-live in Spark's state store, and a batch stores the totals that it changed. Those are absolute
-values, so a batch that is repeated after a failure does no harm.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,63 +12,50 @@ from peerlake.operators import extract, links
 from peerlake.operators.rows import join_summary
 from peerlake.operators.state import classify, current_state
 from peerlake.operators.window import CourseWindow, last_deadlines
-from peerlake.schemas import LONG, TEXT, TIME, TableSpec, struct
+from peerlake.schemas import FLAG, LONG, TEXT, TIME
 from peerlake.sources.review_data import Sources
-from peerlake.sources.tables import Table
-from peerlake.workspace import Workspace, stage
+from peerlake.sources.tables import ParquetTable
+from peerlake.streaming.totals import keep_totals, read_totals, totals_spec
+from peerlake.workspace import stage
 
 _SPAN = {"first_comment_utc": TIME, "last_comment_utc": TIME}
 
-COURSE_CHANGES = TableSpec(
-    struct(course_id=LONG, comment_count=LONG, last_comment_utc=TIME, action=TEXT), key="course_id"
-)
-HOURLY_ACTIVITY = TableSpec(
-    struct(course_id=LONG, hour_start=TIME, comment_count=LONG, char_count=LONG), key="course_id"
-)
-LATEST_COMMENTS = TableSpec(
-    struct(
-        peer_review_id=LONG,
-        criterion_id=LONG,
-        comment_id=LONG,
-        comment=TEXT,
-        commented_at_utc=TIME,
-        versions=LONG,
-    ),
-    key="peer_review_id",
+COURSE_CHANGES = totals_spec(course_id=LONG, comment_count=LONG, last_comment_utc=TIME, action=TEXT)
+HOURLY_ACTIVITY = totals_spec(course_id=LONG, hour_start=TIME, comment_count=LONG, char_count=LONG)
+LATEST_COMMENTS = totals_spec(
+    peer_review_id=LONG,
+    criterion_id=LONG,
+    comment_id=LONG,
+    comment=TEXT,
+    commented_at_utc=TIME,
+    versions=LONG,
 )
-REVIEW_PROGRESS = TableSpec(
-    struct(review_id=LONG, submission_id=LONG, reviewer_id=LONG, comment_count=LONG, **_SPAN),
-    key="review_id",
-)
-SESSIONS = TableSpec(
-    struct(reviewer_id=LONG, **_SPAN, comment_count=LONG, review_count=LONG), key="reviewer_id"
-)
-SESSION_SLOTS = TableSpec(
-    struct(reviewer_id=LONG, slot=TIME, review_id=LONG, **_SPAN, comment_count=LONG),
-    key="reviewer_id",
+REVIEW_PROGRESS = totals_spec(
+    review_id=LONG, submission_id=LONG, reviewer_id=LONG, comment_count=LONG, **_SPAN, assigned=FLAG
 )
+# One row for each review that a session has worked on, with the span of the whole session.
+SESSION_REVIEWS = totals_spec(reviewer_id=LONG, **_SPAN, review_id=LONG, comment_count=LONG)
 
 
-def _on_update(totals: DataFrame, store: Callable[[DataFrame], None]) -> DataStreamWriter:
-    """Hand each batch's changed totals to ``store``, staged so that it can read them twice."""
-    spark = totals.sparkSession
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
-    def handle(batch: DataFrame, _: int) -> None:
-        with Workspace(spark) as workspace:
-            store(workspace.stage(batch))
 
-    return totals.writeStream.outputMode("update").foreachBatch(handle)
+def _greatest(*names: str) -> list[Column]:
+    return [F.max(name).alias(name) for name in names]
 
 
-def _upsert(totals: DataFrame, table: Table, *key: str) -> DataStreamWriter:
-    return _on_update(totals, lambda rows: table.merge(rows.select(*key), rows))
+def _span() -> list[Column]:
+    return [F.min("first_comment_utc").alias("first_comment_utc"), *_greatest("last_comment_utc")]
 
 
-def _activity():
-    return (
-        F.count("comment_id").alias("comment_count"),
-        F.min("comment_time_utc").alias("first_comment_utc"),
-        F.max("comment_time_utc").alias("last_comment_utc"),
+def _activity(comments: DataFrame) -> DataFrame:
+    """Each comment as a total of its review: a count of one, and a span of one moment."""
+    return comments.where("review_id IS NOT NULL").selectExpr(
+        "review_id",
+        "1L AS comment_count",
+        "comment_time_utc AS first_comment_utc",
+        "comment_time_utc AS last_comment_utc",
     )
 
 
@@ -87,120 +67,122 @@ def append_flat_rows(sources: Sources, window: CourseWindow, folder: str) -> Dat
 
 
 def monitor_course_changes(
-    sources: Sources, state: DataFrame, window: CourseWindow, table: Table
+    sources: Sources, state: DataFrame, window: CourseWindow, table: ParquetTable
 ) -> DataStreamWriter:
     """Keep ``COURSE_CHANGES``: each active course's row count and what a sync would do with it."""
     reviews = extract.reviews_with_copies(sources, last_deadlines(sources, window))
     reviews = stage(reviews.select("review_id", "course_id", "copies"))
-    recorded = stage(current_state(state))
-    totals = (
-        sources.comments.join(reviews, "review_id")
-        .groupBy("course_id")
-        .agg(F.expr("sum(copies) AS comment_count"), F.expr("max(comment_time_utc) AS last_comment_utc"))
-    )
-    return _on_update(
-        totals, lambda rows: table.merge(rows.select("course_id"), classify(rows, recorded))
-    )
+    totals = [*_sums("comment_count"), *_greatest("last_comment_utc")]
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        counted = batch.groupBy("review_id").agg(*totals).join(reviews, "review_id")
+        counted = counted.withColumn("comment_count", F.expr("comment_count * copies"))
+        return counted.groupBy("course_id").agg(*totals)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return classify(rows.groupBy("course_id").agg(*totals), current_state(state))
+
+    return keep_totals(_activity(sources.comments), table, summarise, combine)
 
 
-def count_by_hour(sources: Sources, table: Table) -> DataStreamWriter:
+def count_by_hour(sources: Sources, table: ParquetTable) -> DataStreamWriter:
     """Keep ``HOURLY_ACTIVITY``: comments and characters per course and hour of writing."""
     reviews = stage(links.linked_reviews(sources).select("review_id", "course_id"))
-    lengths = sources.comments.selectExpr(
-        "review_id", "comment_time_utc", "coalesce(length(comment), 0) AS chars"
+    totals = _sums("comment_count", "char_count")
+    comments = sources.comments.where("comment_time_utc IS NOT NULL").select(
+        "review_id",
+        F.window("comment_time_utc", "1 hour")["start"].alias("hour_start"),
+        F.expr("1L AS comment_count"),
+        F.expr("coalesce(length(comment), 0) AS char_count"),
     )
-    totals = (
-        lengths.join(reviews, "review_id")
-        .groupBy("course_id", F.window("comment_time_utc", "1 hour"))
-        .agg(F.expr("count(*) AS comment_count"), F.expr("sum(chars) AS char_count"))
-        .selectExpr("course_id", "window.start AS hour_start", "comment_count", "char_count")
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("course_id", "hour_start").agg(*totals)
+
+    return keep_totals(
+        comments, table, lambda batch: combine(batch.join(reviews, "review_id")), combine
     )
-    return _upsert(totals, table, "course_id", "hour_start")
-
-
-def keep_latest_comments(sources: Sources, table: Table) -> DataStreamWriter:
-    """Keep ``LATEST_COMMENTS``: each review's newest answer per criterion; a null time is oldest."""
-    newest = F.max(F.struct("comment_time_utc", "comment_id", "comment")).alias("newest")
-    totals = (
-        sources.comments.where("review_id IS NOT NULL AND criterion_id IS NOT NULL")
-        .groupBy("review_id", "criterion_id")
-        .agg(newest, F.count("*").alias("versions"))
-        .selectExpr(
-            "review_id AS peer_review_id",
-            "criterion_id",
-            "newest.comment_id",
-            "newest.comment",
-            "newest.comment_time_utc AS commented_at_utc",
-            "versions",
-        )
+
+
+def keep_latest_comments(sources: Sources, table: ParquetTable) -> DataStreamWriter:
+    """Keep ``LATEST_COMMENTS``: each review's newest answer per criterion. No time is oldest."""
+    answers = sources.comments.where("review_id IS NOT NULL AND criterion_id IS NOT NULL")
+    answers = answers.withColumn("versions", F.expr("1L")).withColumnsRenamed(
+        {"review_id": "peer_review_id", "comment_time_utc": "commented_at_utc"}
     )
-    return _upsert(totals, table, "peer_review_id", "criterion_id")
+    key = ["peer_review_id", "criterion_id"]
+    newest = F.max(F.struct("commented_at_utc", "comment_id", "comment")).alias("newest")
+
+    def combine(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*key).agg(newest, *_sums("versions"))
+        return totals.select(*key, "newest.*", "versions")
 
+    return keep_totals(answers, table, None, combine)
 
-def track_review_progress(sources: Sources, table: Table) -> DataStreamWriter:
+
+def track_review_progress(sources: Sources, table: ParquetTable) -> DataStreamWriter:
     """Keep ``REVIEW_PROGRESS`` from two streams, the reviews and their comments.
 
     A stream-to-stream join would hold every comment for ever. Grouping both streams by review
-    holds one row of totals instead, which is stored as soon as the review itself has arrived.
+    holds one row of totals instead, which is marked ``assigned`` once the review itself arrives.
     """
-    assigned = sources.reviews.withColumn("assigned", F.lit(True))
-    comments = sources.comments.where("review_id IS NOT NULL")
-    totals = (
-        assigned.unionByName(comments, allowMissingColumns=True)
-        .groupBy("review_id")
-        .agg(
-            *[F.max(name).alias(name) for name in ("assigned", "submission_id", "reviewer_id")],
-            *_activity(),
-        )
-    )
-    return _upsert(totals.where("assigned"), table, "review_id")
+    assigned = sources.reviews.selectExpr("*", "true AS assigned", "0L AS comment_count")
+    events = assigned.unionByName(_activity(sources.comments), allowMissingColumns=True)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        review = _greatest("assigned", "submission_id", "reviewer_id")
+        return rows.groupBy("review_id").agg(*review, *_sums("comment_count"), *_span())
+
+    return keep_totals(events, table, None, combine)
+
 
+def read_review_progress(table: ParquetTable) -> DataFrame:
+    """The reviews that have arrived, without the comments that are still waiting for theirs."""
+    return read_totals(table).where("assigned").drop("assigned")
 
-def track_sessions(sources: Sources, table: Table, gap_minutes: int = 30) -> DataStreamWriter:
-    """Keep ``SESSIONS``: each student's runs of comments with no pause longer than the gap.
 
-    Spark's session windows can update a table only behind a watermark. Comments are therefore
-    totalled in slots as long as the gap, within which no session can end, and each batch chains
-    the slots of the students it has touched anew.
+def track_sessions(sources: Sources, table: ParquetTable, gap_minutes: int = 30) -> DataStreamWriter:
+    """Keep ``SESSION_REVIEWS``: each student's runs of comments with no pause longer than the gap.
+
+    Spark's session windows can update a table only behind a watermark. Here a batch is totalled
+    in slots as long as the gap, within which no session can end, and chained to what is stored.
     """
-    reviews = sources.reviews.where("reviewer_id IS NOT NULL")
-    slots = table.sibling("slots", SESSION_SLOTS)
-    key = ["reviewer_id", "slot", "review_id"]
-    totals = (
-        sources.comments.join(reviews, "review_id")
-        .groupBy("reviewer_id", F.window("comment_time_utc", f"{gap_minutes} minutes"), "review_id")
-        .agg(*_activity())
-        .withColumn("slot", F.col("window.start"))
-        .drop("window")
-    )
+    reviews = sources.reviews.where("reviewer_id IS NOT NULL").select("review_id", "reviewer_id")
 
-    def store(changed: DataFrame) -> None:
-        slots.merge(changed.select(*key), changed)
-        students = changed.select("reviewer_id").distinct()
-        theirs = join_summary(slots.read(), students, "reviewer_id", "left_semi")
-        table.merge(students, chain_slots(theirs, gap_minutes))
+    def summarise(batch: DataFrame) -> DataFrame:
+        slots = batch.groupBy("review_id", F.window("first_comment_utc", f"{gap_minutes} minutes"))
+        slots = slots.agg(*_sums("comment_count"), *_span()).drop("window")
+        return slots.join(reviews, "review_id")
 
-    return _on_update(totals, store)
+    timed = _activity(sources.comments.where("comment_time_utc IS NOT NULL"))
+    return keep_totals(timed, table, summarise, lambda rows: chain_spans(rows, gap_minutes))
 
 
-def chain_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    """Join ``SESSION_SLOTS`` into ``SESSIONS``. A student's window has one row per slot at most."""
+def chain_spans(rows: DataFrame, gap_minutes: int) -> DataFrame:
+    """Widen each row's span to its whole session, and merge the rows of one session and review.
+
+    Spans that start in the same slot are merged first, which bounds a window by the calendar.
+    """
     first, last = F.col("first_comment_utc"), F.col("last_comment_utc")
-    spans = slots.groupBy("reviewer_id", "slot").agg(
-        F.min(first).alias("first_comment_utc"), F.max(last).alias("last_comment_utc")
-    )
+    rows = rows.withColumn("slot", F.window(first, f"{gap_minutes} minutes")["start"])
     in_order = Window.partitionBy("reviewer_id").orderBy("slot")
-    continues = first - F.lag(last).over(in_order) <= F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    starts = spans.withColumn("opens", F.when(continues, None).otherwise(first)).select(
-        "reviewer_id", "slot", F.max("opens").over(in_order).alias("session_start")
+    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = first - reached <= F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    sessions = (
+        rows.groupBy("reviewer_id", "slot")
+        .agg(*_span())
+        .withColumn("opens", F.when(continues, None).otherwise(first))
+        .withColumn("first_comment_utc", F.max("opens").over(in_order))
+        .withColumn("last_comment_utc", F.max(last).over(Window.partitionBy("reviewer_id", first)))
     )
     return (
-        join_summary(slots, starts, ["reviewer_id", "slot"])
-        .groupBy("reviewer_id", "session_start")
-        .agg(
-            F.expr("max(last_comment_utc) AS last_comment_utc"),
-            F.expr("sum(comment_count) AS comment_count"),
-            F.expr("count(DISTINCT review_id) AS review_count"),
-        )
-        .withColumnRenamed("session_start", "first_comment_utc")
+        join_summary(rows.drop(*_SPAN), sessions, ["reviewer_id", "slot"])
+        .groupBy("reviewer_id", *_SPAN, "review_id")
+        .agg(*_sums("comment_count"))
     )
+
+
+def read_sessions(table: ParquetTable) -> DataFrame:
+    """One row per session, with its ``comment_count`` and its ``review_count``."""
+    sessions = read_totals(table).groupBy("reviewer_id", *_SPAN)
+    return sessions.agg(*_sums("comment_count"), F.count("*").alias("review_count"))

@@ -14,17 +14,25 @@ from peerlake import files
 from peerlake.errors import PreflightError
 from peerlake.session import is_local
 
+# All workspaces of this process lie in one folder, whose name no other process can have.
+_OWN_FOLDER = f"peerlake-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise PreflightError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="peerlake-"))
-    return context.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="peerlake-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def clean_up(spark: SparkSession) -> None:
+    """Remove every workspace that this process has made, once their results have been used."""
+    file_system, path = files.resolve(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+    file_system.delete(path, True)
 
 
 class Workspace:
@@ -36,7 +44,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = f"{shared_folder(spark)}/peerlake-{uuid.uuid4().hex}"
+        self._folder = f"{shared_folder(spark)}/{_OWN_FOLDER}/{uuid.uuid4().hex[:12]}"
 
     def __enter__(self) -> Self:
         return self

@@ -1,10 +1,10 @@
 """Helpers for comparing results."""
 
-import math
 from collections import Counter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -35,17 +35,25 @@ def bag(rows: DataFrame | pa.Table) -> Counter:
 
 
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
-    """Same columns and same rows. Floats may differ in their last digits."""
+    """Same columns and same rows, in any order. Floats may differ in their last digits."""
     assert found.column_names == expected.column_names
     floats = [field.name for field in found.schema if pa.types.is_floating(field.type)]
-    exact_found, exact_expected = (bag(table.drop_columns(floats)) for table in (found, expected))
-    surplus, missing = list(exact_found - exact_expected), list(exact_expected - exact_found)
-    assert not surplus and not missing, f"unexpected: {surplus[:3]}; missing: {missing[:3]}"
-    if floats:
-        wanted = dict(zip(tuples(expected.drop_columns(floats)), tuples(expected.select(floats))))
-        for key, values in zip(tuples(found.drop_columns(floats)), tuples(found.select(floats))):
-            for value, other in zip(values, wanted[key]):
-                assert value == other or math.isclose(value, other, rel_tol=1e-9), key
+    exact = ", ".join(f'"{name}"' for name in found.column_names if name not in floats)
+    connection = duckdb.connect()
+    connection.register("found", found)
+    connection.register("expected", expected)
+
+    def only_in(one: str, other: str) -> list[tuple]:
+        difference = f"SELECT {exact} FROM {one} EXCEPT ALL SELECT {exact} FROM {other} LIMIT 3"
+        return connection.sql(difference).fetchall()
+
+    assert only_in("found", "expected") == only_in("expected", "found") == []
+    for name in floats:
+        values, wanted = (
+            connection.sql(f"SELECT {name} FROM {table} ORDER BY {exact}").to_arrow_table()[0]
+            for table in ("found", "expected")
+        )
+        np.testing.assert_allclose(values.to_numpy(), wanted.to_numpy(), rtol=1e-9)
 
 
 def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
