@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlake.models import effort, feedback_level, no_show, profiles
+from peerlake.models import effort, feedback_level, no_show, profiles, topics
 from peerlake.plans.scoring import PREDICTIONS, score_pending_courses
 from peerlake.queries.snapshot import Snapshot
 
@@ -46,3 +46,8 @@ def reviewer_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def reviewer_effort_effects(spark: SparkSession, folder: str) -> DataFrame:
     """How much each student tends to write, apart from how much their criteria invite."""
     return effort.effort_effects(Snapshot(spark, folder).sources)
+
+
+def comment_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """The themes of peer feedback, each with its leading words and its share in every course."""
+    return topics.course_topics(Snapshot(spark, folder).sources)

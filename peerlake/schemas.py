@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LONG, INT, TEXT = T.LongType(), T.IntegerType(), T.StringType()
-TIME, FLAG = T.TimestampNTZType(), T.BooleanType()
+TIME, FLAG, DOUBLE = T.TimestampNTZType(), T.BooleanType(), T.DoubleType()
 
 
 def struct(**columns: T.DataType) -> T.StructType:

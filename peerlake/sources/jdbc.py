@@ -8,7 +8,7 @@ from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -171,10 +171,9 @@ class JdbcTable(Table):
         columns = [self.database.quoted(name) for name in keys.columns]
         match = " AND ".join(f"k.{column} = {self.location}.{column}" for column in columns)
         with self._staged(keys) as doomed, self._staged(self._typed(rows)) as fresh:
-            self.database.execute(
-                f"DELETE FROM {self.location} WHERE EXISTS (SELECT 1 FROM {doomed} k WHERE {match})",
-                self._insert_from(fresh),
-            )
+            matched = f"EXISTS (SELECT 1 FROM {doomed} k WHERE {match})"
+            delete = f"DELETE FROM {self.location} WHERE {matched}"
+            self.database.execute(delete, self._insert_from(fresh))
 
     def overwrite(self, rows: DataFrame) -> None:
         if not self.exists():
@@ -204,11 +203,12 @@ class JdbcTable(Table):
 
     def _fill(self, staging: str, rows: DataFrame) -> None:
         """An executor lost just after its commit leaves its rows twice. The count reveals that."""
-        for _ in range(self.STAGING_ATTEMPTS):
-            sent = Observation()
-            self.database.write(rows.observe(sent, F.count("*").alias("rows")), staging, "append")
-            if self.database.numbers(staging, "COUNT(*)") == [sent.get["rows"]]:
-                return
-            log.warning("a retried task repeated rows in %s; filling it again", staging)
-            self.database.execute(f"DELETE FROM {staging} WHERE 1 = 1")
+        with Workspace(self.spark) as workspace:
+            rows, sent = workspace.stage_and_measure(rows, count=F.count("*"))
+            for _ in range(self.STAGING_ATTEMPTS):
+                self.database.write(rows, staging, "append")
+                if self.database.numbers(staging, "COUNT(*)") == [sent["count"]]:
+                    return
+                log.warning("a retried task repeated rows in %s; filling it again", staging)
+                self.database.execute(f"DELETE FROM {staging} WHERE 1 = 1")
         raise RuntimeError(f"could not stage the rows for {self.location} exactly once")
