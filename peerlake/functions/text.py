@@ -1,14 +1,23 @@
 """Expressions over comment text."""
 
 import string
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # The characters that count as white space. Other Unicode spaces are ordinary text.
 WHITE_SPACE = " \t\r\n"
 
 
+def contains_any(text: Column | str, pieces: Iterable[str]) -> Column:
+    """A cheap test that spares most texts a costly replacement."""
+    return reduce(or_, [F.contains(text, F.lit(piece)) for piece in pieces])
+
+
 def has_text(text: Column | str) -> Column:
     """False for null, empty and white-space-only text; never null."""
     return F.coalesce(F.regexp_like(text, F.lit(f"[^{WHITE_SPACE}]")), F.lit(False))
@@ -23,9 +32,9 @@ def ascii_lower(text: Column | str) -> Column:
 
 def normalised(text: Column | str) -> Column:
     """The text with ASCII case and spacing evened out; accents and punctuation stay."""
-    # A lone space is already as it should be, and matching it would make most of the work.
-    uneven_spacing = r"[ \t\r\n]{2,}|[\t\r\n]"
-    return F.trim(F.regexp_replace(ascii_lower(text), uneven_spacing, " "))
+    lower = ascii_lower(text)
+    uneven = contains_any(text, ["  ", "\t", "\r", "\n"])
+    return F.trim(F.when(uneven, F.regexp_replace(lower, f"[{WHITE_SPACE}]+", " ")).otherwise(lower))
 
 
 def words(text: Column | str, min_length: int = 3) -> Column:
@@ -38,14 +47,14 @@ def digest(text: Column | str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def row_digest(columns: list[str]) -> Column:
+def row_digest(schema: StructType) -> Column:
     """A digest that two rows share only if they agree in all the columns, nulls included.
 
-    Each value is preceded by its length, so no choice of values can imitate another.
+    Each text is preceded by its length, so no choice of values can imitate another.
     """
-    values = [F.col(name).cast("string") for name in columns]
-    framed = [
-        F.coalesce(F.concat(F.octet_length(value).cast("string"), F.lit(":"), value), F.lit("-"))
-        for value in values
-    ]
-    return digest(F.concat(*framed))
+    values = []
+    for field in schema:
+        if field.dataType == StringType():
+            values.append(f"octet_length({field.name})")
+        values.append(field.name)
+    return digest(F.concat_ws("|", *[F.expr(f"coalesce(string({v}), '')") for v in values]))

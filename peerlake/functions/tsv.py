@@ -1,13 +1,15 @@
 """The export format: tab-separated, never quoted, with a backslash before special characters.
 
 Spark's CSV reader and writer escape only inside quotes, so the format is built from string
-functions instead.
+functions instead. To read it, text is first *masked*: every escaped separator or backslash gives
+way to a code, after which plain splits find the records and their fields.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from peerlake.functions.text import contains_any
 from peerlake.schemas import LONG, TEXT, TIME, WAREHOUSE
 
 # The header of every course object. The first field, above the row index, has no name.
@@ -29,39 +31,26 @@ HEADER_FIELDS = (
 )
 HEADER = "\t".join(HEADER_FIELDS)
 CONTENT_TYPE = "text/tsv"
+# The characters that get a backslash in front. The backslash itself has to be treated first.
+ESCAPED = "\\\t\n\r"
 
 RECORD = T.StructType([T.StructField("row_index", LONG), *WAREHOUSE.schema])
 
-
-def escape(text: Column) -> Column:
-    for special in "\\\t\n\r":
-        text = F.replace(text, F.lit(special), F.lit("\\" + special))
-    return text
-
-
-def unescape(field: Column) -> Column:
-    return F.when(field.contains("\\"), F.regexp_replace(field, r"(?s)\\(.)", "$1")).otherwise(field)
+# Every code starts with the mark. The mark has a code as well, so that text may contain it too.
+_MARK = "\x01"
+_MARK_CODE = _MARK + "m"
+_CODES = {"\\": _MARK + "b", "\t": _MARK + "t", "\n": _MARK + "n"}
 
 
-def split_unescaped(text: Column, separator: str) -> Column:
-    """Like ``split``, but a separator that is escaped belongs to its piece. Escapes are kept.
-
-    The quantifiers are possessive, so time is linear and the stack flat however long the text.
-    """
-    piece = rf"(?s){separator}((?:[^\\{separator}]++|\\.?)*+)"
-    return F.regexp_extract_all(F.concat(F.lit(separator), text), F.lit(piece), 1)
-
-
-def split_fields(record: Column) -> Column:
-    """The fields of a record, escapes kept. Most have no escaped tab, and a plain split will do."""
-    plain = F.split(record, "\t")
-    return F.when(record.contains("\\\t"), split_unescaped(record, "\t")).otherwise(plain)
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
-def count_records(text: Column) -> Column:
-    """The number of line feeds that end a record, counted without splitting the text."""
-    bare = F.replace(F.replace(text, F.lit("\\\\")), F.lit("\\\n"))
-    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit("\n")))
+def escape(text: Column) -> Column:
+    escaped = _replaced(text, {special: "\\" + special for special in ESCAPED})
+    return F.when(contains_any(text, ESCAPED), escaped).otherwise(text)
 
 
 def format_record() -> Column:
@@ -76,11 +65,37 @@ def _format(field: T.StructField) -> Column:
     return escape(text) if field.dataType == TEXT else text
 
 
-def parse_id(field: Column, digits: str, allow_decimal: bool) -> Column:
-    """The id in a field, or null if it has another form. ``allow_decimal`` accepts ``12.0``."""
-    suffix = r"(?:\.0)?" if allow_decimal else ""
-    number = F.substring_index(field, ".", 1).try_cast("long")
-    return F.when(field.rlike(rf"\A{digits}{suffix}\z"), number)
+def mask(stored: Column) -> Column:
+    """Stored text in a form in which every tab ends a field and every line feed a record."""
+    safe = F.when(stored.contains(_MARK), _replaced(stored, {_MARK: _MARK_CODE})).otherwise(stored)
+    return _replaced(safe, {"\\" + special: code for special, code in _CODES.items()})
+
+
+def _decoded(masked: Column, prefix: str) -> Column:
+    decoding = {code: prefix + special for special, code in _CODES.items()} | {_MARK_CODE: _MARK}
+    return F.when(masked.contains(_MARK), _replaced(masked, decoding)).otherwise(masked)
+
+
+def as_stored(masked: Column) -> Column:
+    """Undo ``mask``."""
+    return _decoded(masked, "\\")
+
+
+def split_fields(masked_record: Column) -> Column:
+    """The fields of a masked record, for the ``parse`` functions."""
+    # The backslashes that are left stand before ordinary characters, and mean nothing.
+    bare = F.when(masked_record.contains("\\"), F.replace(masked_record, F.lit("\\")))
+    return F.split(F.coalesce(bare, masked_record), "\t")
+
+
+def parse_text(field: Column) -> Column:
+    """The text in a field, or null if it is empty."""
+    return F.when(field != "", _decoded(field, ""))
+
+
+def parse_id(field: Column) -> Column:
+    """The id in a field, whether written as ``12`` or as ``12.0``, or null if it is empty."""
+    return F.when(field != "", F.substring_index(field, ".", 1).try_cast("long"))
 
 
 def parse_time(field: Column) -> Column:

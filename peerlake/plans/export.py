@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from peerlake.errors import PreflightError
 from peerlake.functions import tsv
-from peerlake.functions.object_names import course_id_in, object_name
+from peerlake.functions.object_names import object_name
 from peerlake.functions.times import time_literal
 from peerlake.operators import extract, records
 from peerlake.operators.ordering import with_earlier
@@ -195,8 +195,8 @@ def load_from_bucket(store: ObjectStore, warehouse: Table) -> MigrationReport:
     """
     stored = warehouse.read().select("course_id").distinct()
     courses = stage(records.kept_objects(store.objects()).join(stored, "course_id", "left_anti"))
-    usable = F.col("reason").isNull() & (F.col("course_id") == course_id_in("object_name"))
-    parsed = records.parse_records(store.parts(courses))
+    usable = F.expr("reason IS NULL AND course_id = object_course_id")
+    parsed = records.course_records(store, courses)
     with Workspace(warehouse.spark) as workspace:
         parsed, counts = workspace.stage_and_measure(
             parsed.select(*WAREHOUSE.columns, usable.alias("usable")),

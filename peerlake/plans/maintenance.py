@@ -108,7 +108,7 @@ def archive_courses(
 
     ended = courses.where("archived").select("course_id")
     moving = of_courses(stored, ended)
-    archive.replace(moving.select("course_id", "comment_id").distinct(), moving)
+    archive.merge(moving.select("course_id", "comment_id").distinct(), moving)
     warehouse.delete(ended)
     return courses
 

@@ -80,7 +80,7 @@ def warehouse_course_archive(
     """Where each course's rows are after those that ended before the cutoff were archived."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.copy_warehouse()
-    archive = snapshot.new_table(WAREHOUSE).create(sized_for=snapshot.warehouse)
+    archive = snapshot.new_table(WAREHOUSE)
     courses = maintenance.archive_courses(snapshot.sources, warehouse, archive, cutoff)
     return with_stored_rows(with_stored_rows(courses, warehouse.read()), archive.read(), "archive_rows")
 

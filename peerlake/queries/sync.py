@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerlake.functions import tsv
 from peerlake.operators.compare import stored_totals, with_stored_rows
 from peerlake.operators.extract import TableExtractor
+from peerlake.operators.records import record_counts
 from peerlake.operators.window import DEFAULT_MONTHS, CourseWindow
 from peerlake.plans.history import replay_schedule
 from peerlake.plans.sync import run_content_sync, run_sync
@@ -62,13 +62,11 @@ def warehouse_sync_with_export(spark: SparkSession, folder: str) -> DataFrame:
     targets = snapshot.copy_targets().with_bucket(ScratchBucket(spark))
     export = run_sync(extractor, targets, AS_OF, run_time=RUN_TIME, upload=True).export
 
-    data_records = (F.sum(tsv.count_records(F.col("content"))) - 1).alias("exported_rows")
-    exported = targets.bucket.parts().groupBy("object_name").agg(data_records)
-    courses = export.courses.join(exported, "object_name", "left").fillna(0, ["exported_rows"])
+    courses = export.courses.join(record_counts(targets.bucket.parts()), "object_name", "left")
     return with_stored_rows(courses, targets.warehouse.read()).select(
         "course_id",
         "object_name",
-        "exported_rows",
+        F.expr("coalesce(records - 1, 0) AS exported_rows"),
         "saved",
         F.lit(export.all_saved).alias("all_saved"),
         "action",

@@ -31,9 +31,8 @@ def source_audit(sources: Sources, store: ObjectStore) -> DataFrame:
     text = digest(F.coalesce("comment", F.lit("")))
     kept = records.kept_objects(store.objects()).select("course_id", "object_name")
 
-    exported = records.good_records(store, kept).select(
-        course_id_in("object_name"), "comment_id", text, F.lit(True)
-    )
+    exported = records.course_records(store, kept).where("reason IS NULL")
+    exported = exported.select("object_course_id", "comment_id", text, F.lit(True))
     present = (
         sources.comments.select("review_id", "comment_id", text.alias("text"))
         .join(links.linked_reviews(sources, links.linked_prompts(sources, kept)), "review_id")

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from peerlake.functions import tsv
-from peerlake.functions.object_names import course_id_in
 from peerlake.operators import records
 from peerlake.schemas import LONG, TEXT, TIME, TableSpec, struct
 from peerlake.sources.bucket import WholeObjects
@@ -33,10 +32,10 @@ def ingest_objects(objects: DataFrame, table: Table) -> DataStreamWriter:
         version = F.struct("updated_at_utc", "object_name")
         known = ingested.read_or_empty().select("course_id", version.alias("known"))
         arrived = records.kept_objects(batch).join(known, "course_id", "left")
+        newer = arrived.where(F.col("known").isNull() | (version > F.col("known")))
         with Workspace(table.spark) as workspace:
-            newer = workspace.stage(arrived.where(F.col("known").isNull() | (version > F.col("known"))))
-            rows = records.good_records(WholeObjects(batch), newer)
-            rows = rows.withColumn("object_course_id", course_id_in("object_name"))
+            newer = workspace.stage(newer)
+            rows = records.course_records(WholeObjects(batch), newer).where("reason IS NULL")
             table.merge(newer.selectExpr("course_id AS object_course_id"), rows)
             ingested.merge(newer.select("course_id"), newer)
 
