@@ -99,12 +99,12 @@ def distinctive_terms(sources: Sources, per_course: int = 10) -> DataFrame:
     counts = stage(terms.groupBy("course_id", "term").agg(F.count("*").alias("term_count")))
 
     courses = counts.agg(F.count_distinct("course_id")).scalar()
-    spread = counts.groupBy("term").agg(F.count("*").alias("course_count"))
+    reach = counts.groupBy("term").agg(F.count("*").alias("course_count"))
     score = F.col("term_count") * F.ln(courses / F.col("course_count"))
     # Spark keeps only each task's best rows per course before it shuffles for this window.
     best_first = Window.partitionBy("course_id").orderBy(F.round("score", 6).desc(), "term")
     return (
-        join_summary(counts, spread, "term")
+        join_summary(counts, reach, "term")
         .withColumn("score", score)
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= per_course)

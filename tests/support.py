@@ -1,39 +1,72 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from peerlake.schemas import BUCKET_OBJECTS, COMMENT_LABELS, SOURCE_SCHEMAS, SYNC_STATE, WAREHOUSE
+from peerlake.sources.review_data import Sources
+
+SNAPSHOT_SCHEMAS = SOURCE_SCHEMAS | {
+    "warehouse_comments": WAREHOUSE.schema,
+    "course_sync_state": SYNC_STATE.schema,
+    "bucket_objects": BUCKET_OBJECTS,
+    "comment_labels": COMMENT_LABELS,
+}
+
+
+def _arrow(rows: Iterable[tuple], schema: StructType) -> pa.Table:
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow(rows, schema), schema)
+
+
+def sources_of(spark: SparkSession, **tables: list[tuple]) -> Sources:
+    """Sources with the given rows. Tables that are not given are empty."""
+    return Sources(lambda name: frame(spark, tables.get(name, []), SOURCE_SCHEMAS[name]))
+
+
+def write_tables(folder: Path, **tables: list[tuple]) -> str:
+    """Write a snapshot with the given rows. Tables that are not given are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, schema in SNAPSHOT_SCHEMAS.items():
+        pq.write_table(_arrow(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view on each Parquet table of the folder."""
+    """An in-process DuckDB with a view on each table of a snapshot."""
     connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+    for name in SNAPSHOT_SCHEMAS:
+        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return connection
 
 
-def _frozen(value):
-    if isinstance(value, dict):
-        return tuple(_frozen(item) for item in value.values())
-    return tuple(_frozen(item) for item in value) if isinstance(value, list) else value
-
-
-def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return [_frozen(row) for row in table.to_pylist()]
+def tuples(rows: DataFrame) -> list[tuple]:
+    return [tuple(row.values()) for row in rows.toArrow().to_pylist()]
 
 
-def bag(rows: DataFrame | pa.Table) -> Counter:
+def bag(rows: DataFrame) -> Counter:
     """The rows as a multiset: order is ignored and repeats count."""
     return Counter(tuples(rows))
 
 
+def by_key(rows: DataFrame, key: str, value: str) -> dict:
+    return dict(tuples(rows.select(key, value)))
+
+
 def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Same columns and same rows, in any order. Floats may differ in their last digits."""
     assert found.column_names == expected.column_names
@@ -43,11 +76,12 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     connection.register("found", found)
     connection.register("expected", expected)
 
-    def only_in(one: str, other: str) -> list[tuple]:
+    def only_in(one: str, other: str) -> list[dict]:
         difference = f"SELECT {exact} FROM {one} EXCEPT ALL SELECT {exact} FROM {other} LIMIT 3"
-        return connection.sql(difference).fetchall()
+        return connection.sql(difference).to_arrow_table().to_pylist()
 
-    assert only_in("found", "expected") == only_in("expected", "found") == []
+    surplus, missing = only_in("found", "expected"), only_in("expected", "found")
+    assert not surplus and not missing, f"unexpected: {surplus}; missing: {missing}"
     for name in floats:
         values, wanted = (
             connection.sql(f"SELECT {name} FROM {table} ORDER BY {exact}").to_arrow_table()[0]
@@ -58,3 +92,9 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(rows.toArrow(), duck(folder).sql(sql).to_arrow_table())
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that the rows end up being computed with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
