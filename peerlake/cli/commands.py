@@ -2,6 +2,7 @@
 
 import logging
 import os
+import sys
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -196,6 +197,11 @@ def read_objects(spark: SparkSession, args: Namespace) -> None:
     _deliver(good_records(_objects(spark, args.bucket)), args)
 
 
+def download(spark: SparkSession, args: Namespace) -> None:
+    """Write one object to standard output, however many files it is stored in."""
+    Bucket(spark, args.bucket).download(args.object_name, sys.stdout.buffer)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, or rehearse a job, on a snapshot of the tables."""
     _deliver(QUERIES[args.name](spark, args.folder), args)

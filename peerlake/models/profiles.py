@@ -1,6 +1,6 @@
 """Styles of reviewing, found by clustering how often, how long and how variedly students write."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from peerlake.workspace import Workspace
 HABITS = ("log_comments", "log_length", "variety")
 # A spread below this is floating-point noise in a constant column.
 _NO_SPREAD = 1e-12
+# The share of the variation that may remain within the clusters, and how often to try for that.
+GOOD_FIT, MAX_STARTS = 0.5, 5
 
 
 def writing_habits(sources: Sources) -> DataFrame:
@@ -31,10 +33,11 @@ def writing_habits(sources: Sources) -> DataFrame:
     )
 
 
-def profiles(sources: Sources, styles: int = 4, seed: int = 1) -> DataFrame:
+def profiles(sources: Sources, styles: int = 4) -> DataFrame:
     """The habits with a ``profile`` from k-means on their standardised values."""
     habits, stats = Workspace(sources.comments.sparkSession).stage_and_measure(
         writing_habits(sources),
+        students=F.count("*"),
         **{f"{name}_mean": F.avg(name) for name in HABITS},
         **{f"{name}_spread": F.stddev_pop(name) for name in HABITS},
     )
@@ -46,5 +49,17 @@ def profiles(sources: Sources, styles: int = 4, seed: int = 1) -> DataFrame:
     if not standardised:
         return habits.withColumn("profile", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=styles, seed=seed, maxIter=100, tol=0.005, predictionCol="profile").fit(points)
+    # Each standardised habit has variance 1.
+    model = _cluster(points, styles, total_variation=stats["students"] * len(standardised))
     return model.transform(points).drop("features")
+
+
+def _cluster(points: DataFrame, styles: int, total_variation: float) -> KMeansModel:
+    """K-means can settle on a few outliers. If it leaves much unexplained, it starts afresh."""
+    fits = []
+    for seed in range(1, MAX_STARTS + 1):
+        means = KMeans(k=styles, seed=seed, maxIter=100, tol=0.005, predictionCol="profile")
+        fits.append(means.fit(points))
+        if fits[-1].summary.trainingCost <= GOOD_FIT * total_variation:
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)

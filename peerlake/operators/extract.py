@@ -31,8 +31,10 @@ def _look_up(rows: DataFrame, lookup: DataFrame, role: str) -> DataFrame:
 
 def reviews_with_copies(sources: Sources, courses: DataFrame | None = None) -> DataFrame:
     """The linked reviews of the courses, or of all, with the ``copies`` their comments get."""
-    prompts = links.with_copies(sources, links.linked_prompts(sources, courses))
-    return links.linked_reviews(sources, prompts)
+    # Rubrics come first. Prompts that were last joined by their own id would keep that
+    # partitioning, and the submissions of a hot one could then not be split.
+    prompts = links.with_copies(sources, sources.assignments)
+    return links.linked_reviews(sources, links.linked_prompts(sources, courses, prompts))
 
 
 def review_context(sources: Sources, courses: DataFrame | None = None) -> DataFrame:

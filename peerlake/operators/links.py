@@ -11,12 +11,18 @@ from peerlake.operators.rows import join_summary
 from peerlake.sources.review_data import Sources
 
 
-def linked_prompts(sources: Sources, courses: DataFrame | None = None) -> DataFrame:
-    """The assignments of existing courses, or of those among ``courses``, with the course name."""
+def linked_prompts(
+    sources: Sources, courses: DataFrame | None = None, prompts: DataFrame | None = None
+) -> DataFrame:
+    """The ``prompts``, by default all assignments, whose course exists, with that course's name.
+
+    If ``courses`` is given, only those count.
+    """
+    prompts = sources.assignments if prompts is None else prompts
     if courses is None:
-        return sources.assignments.join(sources.courses, "course_id")
+        return prompts.join(sources.courses, "course_id")
     chosen = sources.courses.join(courses.select("course_id"), "course_id", "left_semi")
-    return join_summary(sources.assignments, chosen, "course_id")
+    return join_summary(prompts, chosen, "course_id")
 
 
 def linked_reviews(sources: Sources, prompts: DataFrame | None = None) -> DataFrame:

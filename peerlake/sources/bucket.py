@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 from contextlib import suppress
-from typing import Protocol, Self
+from shutil import copyfileobj
+from typing import BinaryIO, Protocol, Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -129,6 +130,16 @@ class Bucket:
         entries = _named(self._index.read(), names).select("object_name", "first_record", "file")
         return read_files(self.folder, entries).drop("file")
 
+    def download(self, object_name: str, target: BinaryIO) -> None:
+        """Stream one object's bytes to an open file on this machine."""
+        entries = self._index.read().where(F.col("object_name") == object_name)
+        if entries.isEmpty():
+            raise PreflightError(f"object {object_name} is missing")
+        file_system, folder = open_folder(files.full_uri(self.spark, self.folder))
+        for entry in entries.orderBy("first_record").toLocalIterator():
+            with file_system.open_input_file(f"{folder}/{entry.file}") as part:
+                copyfileobj(part, target)
+
     def put_whole(self, objects: DataFrame) -> DataFrame:
         """Store rows of ``BUCKET_OBJECTS`` byte for byte. Returns the failures, as ``put_lines``."""
         parts = objects.withColumns(

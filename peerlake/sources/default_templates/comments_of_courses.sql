@@ -6,9 +6,9 @@ WITH described_reviews AS (
          prompt.title AS prompt, prompt.id AS prompt_id,
          author.sortable_name AS author, author.id AS author_id,
          reviewer.sortable_name AS reviewer, reviewer.id AS reviewer_id
-  FROM (SELECT /*+ REBALANCE */ *
+  FROM (SELECT /*+ REBALANCE */ *  -- lets Spark split a course with very many assignments
         FROM canvas_courses
-        WHERE id IN (SELECT course_id FROM selected_courses)) AS course
+        LEFT SEMI JOIN selected_courses ON course_id = id) AS course
   JOIN canvas_assignments AS prompt ON prompt.course_id = course.id
   JOIN canvas_submissions AS submission ON submission.assignment_id = prompt.id
   JOIN peer_reviews AS review ON review.submission_id = submission.id

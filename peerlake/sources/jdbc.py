@@ -10,10 +10,17 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DecimalType,
+    IntegralType,
+    StructField,
+    StructType,
+)
 
 from peerlake.errors import PreflightError
-from peerlake.schemas import SOURCE_SCHEMAS, TableSpec, no_rows
+from peerlake.schemas import SOURCE_SCHEMAS, TableSpec, no_rows, struct
 from peerlake.sources.review_data import Sources, check_sources
 from peerlake.sources.tables import Table
 from peerlake.workspace import Workspace
@@ -33,6 +40,20 @@ SNAPSHOT_ORDER = (
 )
 
 
+def _bare(column: str) -> str:
+    return column.replace("_", "").lower()
+
+
+def _read_as(stored: DataType, declared: DataType) -> DataType:
+    """Databases keep whole numbers and flags in many types, all of which can be cast."""
+
+    def is_whole(kind: DataType) -> bool:
+        no_fraction = isinstance(kind, DecimalType) and kind.scale == 0
+        return no_fraction or isinstance(kind, IntegralType | BooleanType)
+
+    return declared if is_whole(stored) and is_whole(declared) else stored
+
+
 class Database:
     """A JDBC endpoint. ``properties`` are Spark's JDBC options, such as user and password."""
 
@@ -93,26 +114,40 @@ class Database:
             result.next()
             return [result.getLong(index + 1) for index in range(len(aggregates))]
 
-    def describe(self, table: str) -> StructType | None:
-        """The table's schema, or None if there is no such table."""
+    def describe(self, table: str, declared: StructType) -> StructType | None:
+        """The declared columns that the table has, as they can be read; None if it is missing.
+
+        A column's type is the declared one if it holds that kind of value, and else its own.
+        """
         try:
-            return self._load(table).schema
+            stored = self.stored_fields(table, declared)
         except (Py4JJavaError, PySparkException):
             # If it was the connection that failed, this fails as well.
             with self._connect():
                 return None
+        types = {name: _read_as(field.dataType, declared[name].dataType) for name, field in stored.items()}
+        return struct(**types)
+
+    def stored_fields(self, table: str, declared: StructType) -> dict[str, StructField]:
+        """The table's own column for each declared one, such as ``CourseID`` for ``course_id``."""
+        stored = {_bare(field.name): field for field in self._load(table).schema}
+        return {name: stored[_bare(name)] for name in declared.names if _bare(name) in stored}
 
     def read(self, table: str, schema: StructType, key: str | None) -> DataFrame:
         """Read the declared columns, over parallel connections that each take a range of ``key``."""
-        rows = self._load(table)
+        stored = {name: field.name for name, field in self.stored_fields(table, schema).items()}
+        ranges = {}
         if key:
-            column = self.quoted(next(name for name in rows.columns if name.lower() == key))
+            column = self.quoted(stored[key])
             low, high = self.numbers(table, f"MIN({column})", f"MAX({column})")
-            ranges = min((high - low) // self.ids_per_connection + 1, self.max_connections)
-            rows = self._load(
-                table, partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=ranges
-            )
-        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+            ranges = {
+                "partitionColumn": stored[key],
+                "lowerBound": low,
+                "upperBound": high,
+                "numPartitions": min((high - low) // self.ids_per_connection + 1, self.max_connections),
+            }
+        rows = self._load(table, **ranges)
+        return rows.select(*[rows[stored[f.name]].cast(f.dataType).alias(f.name) for f in schema])
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.option("numPartitions", self.max_connections)
@@ -129,7 +164,7 @@ def jdbc_sources(database: Database, workspace: Workspace) -> Sources:
     The database serves eight plain scans and no joins, and every step of a run sees the same
     rows even though students keep writing.
     """
-    check_sources(database.describe)
+    check_sources(database.spark, lambda name: database.describe(name, SOURCE_SCHEMAS[name]))
     snapshot = {
         name: workspace.stage(database.read(name, SOURCE_SCHEMAS[name], "id"))
         for name in SNAPSHOT_ORDER
@@ -150,7 +185,7 @@ class JdbcTable(Table):
         return self.stored_schema() is not None
 
     def stored_schema(self) -> StructType | None:
-        return self.database.describe(self.location)
+        return self.database.describe(self.location, self.spec.schema)
 
     def create(self, rows: DataFrame | None = None) -> Self:
         if self.exists():
@@ -168,8 +203,8 @@ class JdbcTable(Table):
             self.database.execute(self._insert_from(fresh))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        columns = [self.database.quoted(name) for name in keys.columns]
-        match = " AND ".join(f"k.{column} = {self.location}.{column}" for column in columns)
+        own, quoted = self._own_columns(), self.database.quoted
+        match = " AND ".join(f"k.{quoted(n)} = {self.location}.{own[n]}" for n in keys.columns)
         with self._staged(keys) as doomed, self._staged(self._typed(rows)) as fresh:
             matched = f"EXISTS (SELECT 1 FROM {doomed} k WHERE {match})"
             delete = f"DELETE FROM {self.location} WHERE {matched}"
@@ -186,9 +221,15 @@ class JdbcTable(Table):
     def sibling(self, suffix: str, spec: TableSpec) -> "JdbcTable":
         return JdbcTable(self.database, f"{self.location}_{suffix}", spec)
 
+    def _own_columns(self) -> dict[str, str]:
+        """Each declared column as the table spells it, quoted."""
+        stored = self.database.stored_fields(self.location, self.spec.schema)
+        return {name: self.database.quoted(stored[name].name) for name in self.spec.columns}
+
     def _insert_from(self, staging: str) -> str:
-        columns = ", ".join(self.database.quoted(name) for name in self.spec.columns)
-        return f"INSERT INTO {self.location} ({columns}) SELECT {columns} FROM {staging}"
+        own = self._own_columns()
+        into, staged = ", ".join(own.values()), ", ".join(map(self.database.quoted, own))
+        return f"INSERT INTO {self.location} ({into}) SELECT {staged} FROM {staging}"
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:

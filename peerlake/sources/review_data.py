@@ -1,8 +1,7 @@
 """The eight source tables, with their columns named after the role they play in the joins."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from peerlake.errors import PreflightError
 from peerlake.schemas import SOURCE_SCHEMAS, schema_problems
+from peerlake.session import concurrently
 
 
 class Sources:
@@ -76,13 +76,12 @@ class Sources:
         return Sources(lambda name: tables[name] if name in tables else self.table(name))
 
 
-def check_sources(describe: Callable[[str], StructType | None]) -> None:
+def check_sources(spark: SparkSession, describe: Callable[[str], StructType | None]) -> None:
     """Fail once, naming every missing table and every missing or mistyped column.
 
     ``describe`` gives a table's actual schema, or None if there is no such table.
     """
-    with ThreadPoolExecutor(len(SOURCE_SCHEMAS)) as pool:
-        described = list(pool.map(describe, SOURCE_SCHEMAS))
+    described = concurrently(spark, *[partial(describe, name) for name in SOURCE_SCHEMAS])
     problems = []
     for (name, declared), found in zip(SOURCE_SCHEMAS.items(), described, strict=True):
         if found is None:
@@ -107,7 +106,7 @@ def parquet_sources(spark: SparkSession, folder: str, *, check: bool = True) ->
             return None
 
     if check:
-        check_sources(describe)
+        check_sources(spark, describe)
     return Sources(
         lambda name: spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
     )

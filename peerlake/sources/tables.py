@@ -1,8 +1,10 @@
 """Target tables: the operations that the jobs need, and their form for Parquet folders."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -90,63 +92,106 @@ class Table(ABC):
         return rows.to(self.spec.schema)
 
 
-class ParquetTable(Table):
-    """A Parquet folder, partitioned by blocks of neighbouring key values.
+@dataclass(frozen=True)
+class Blocks:
+    """How a table's rows are partitioned: by ``width`` neighbouring values of its ``key``.
 
-    A folder per course would make far too many small files. Ids grow with time, so the courses
-    that still change share a few blocks and a sync leaves the others unread. The block width is
-    part of the partition column's name (``block_of_200=17``), so later runs find it in the folder.
-    Changes use Spark's dynamic partition overwrite, which swaps partitions in only after all tasks
-    have succeeded. Only one job may write to a table at a time.
+    The width is part of the partition column's name (``block_of_200=17``), so later runs find it
+    in the table's folder. A table without a key is a single block.
     """
 
+    key: str | None
+    width: int = 1000
+
     PREFIX = "block_of_"
-    DEFAULT_WIDTH = 1000
-    ROWS_PER_BLOCK = 1_000_000
-    FEWEST_BLOCKS, MOST_BLOCKS = 8, 1024
+    FEWEST, MOST = 8, 8192
     # Block numbers wrap around here, which bounds the partitions however far the ids spread.
-    MAX_PARTITIONS = 4096
+    LIMIT = 2 * MOST
+
+    @classmethod
+    def fitted(cls, key: str | None, rows: DataFrame | None) -> Self:
+        if key is None or rows is None:
+            return cls(key)
+        count, bulk = rows.agg(F.count("*"), F.percentile_approx(key, [0.02, 0.98], 100)).first()
+        if not count:
+            return cls(key)
+        # A larger table gets both more and larger blocks: 20 for a million rows, 632 for a billion.
+        blocks = min(max(isqrt(count) // 50, cls.FEWEST), cls.MOST)
+        return cls(key, (bulk[1] - bulk[0]) // blocks + 1)
+
+    @classmethod
+    def of_folder(cls, key: str | None, folder: str) -> Self:
+        return cls(key, int(folder.removeprefix(cls.PREFIX).partition("=")[0])) if key else cls(key)
+
+    @property
+    def column(self) -> str:
+        return f"{self.PREFIX}{self.width if self.key else 'all'}"
+
+    def folder(self, number: int) -> str:
+        return f"{self.column}={number}"
+
+    def number(self, among: list[int] | None = None) -> Column:
+        """Each row's block. If that is not ``among`` the given ones, the job fails."""
+        if self.key is None:
+            return F.lit(0)
+        number = f"int(pmod({self.key} div {self.width}, {self.LIMIT}))"
+        if among is None:
+            return F.expr(number)
+        stray = "raise_error('a new row matches none of the keys being replaced')"
+        return F.expr(f"IF({number} IN ({', '.join(map(str, among))}), {number}, {stray})")
+
+    def holding(self, keys: DataFrame) -> list[int]:
+        """The blocks that the keys fall in: at most ``LIMIT`` numbers."""
+        return keys.agg(F.collect_set(self.number())).first()[0] if self.key else [0]
+
+
+class ParquetTable(Table):
+    """A plain Parquet folder, partitioned into ``Blocks``.
+
+    A folder per course would make far too many small files. Ids grow with time, so the courses
+    that still change share a few blocks and a sync leaves the others unread. Changes use Spark's
+    dynamic partition overwrite, which swaps partitions in only after all tasks have succeeded.
+    Only one job may write to a table at a time.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+        super().__init__(spark, location.rstrip("/"), spec)
+        self._refuse_interrupted_swap()
 
     def exists(self) -> bool:
-        return any(files.children(self.spark, self.location, self.PREFIX))
+        return any(self._folders())
 
     def stored_schema(self) -> StructType:
-        folder = next(files.children(self.spark, self.location, self.PREFIX))
-        return self.spark.read.parquet(f"{self.location}/{folder}").schema
+        return self.spark.read.parquet(self._path(next(self._folders()))).schema
 
     def create(self, rows: DataFrame | None = None, *, sized_for: DataFrame | None = None) -> Self:
-        """The block width is fitted to the keys in ``sized_for``, or else to those in ``rows``."""
-        if any(files.children(self.spark, self.location)):
+        """The blocks are fitted to the keys in ``sized_for``, or else to those in ``rows``."""
+        if any(name[0] not in "._" for name in files.children(self.spark, self.location)):
             raise PreflightError(f"cannot create a table in {self.location}, which is not empty")
-        column = f"{self.PREFIX}{self._fit_width(rows if sized_for is None else sized_for)}"
+        blocks = Blocks.fitted(self.spec.key, rows if sized_for is None else sized_for)
         if rows is not None:
-            self._writer(rows, column, self._block(column)).mode("append").parquet(self.location)
+            self._writer(rows, blocks).parquet(self.location, mode="append")
         if not self.exists():
-            self.no_rows().write.parquet(f"{self.location}/{column}=0")
+            self.no_rows().write.parquet(self._path(blocks.folder(0)))
         return self
 
     def read(self) -> DataFrame:
-        return self._scan(self._partition_column())
-
-    def append(self, rows: DataFrame) -> None:
-        column = self._partition_column()
-        self._writer(rows, column, self._block(column)).mode("append").parquet(self.location)
+        return self._scan(self.location).drop(self._blocks().column)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
-        column = self._partition_column()
-        return self._scan(column, self._blocks_of(keys, column))
+        blocks = self._blocks()
+        return self._scan(*self._partitions(blocks, blocks.holding(keys)))
+
+    def append(self, rows: DataFrame) -> None:
+        self._writer(rows, self._blocks()).parquet(self.location, mode="append")
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the rows of the blocks that ``keys`` fall in through ``change``, and store them."""
-        column = self._partition_column()
-        touched = self._blocks_of(keys, column)
-        if not touched:
-            return
-        # A stray row would replace a partition whose other rows were never read.
-        stray = F.raise_error("a new row matches none of the keys being replaced")
-        block = F.when(self._block(column).isin(touched), self._block(column)).otherwise(stray)
-        writer = self._writer(change(self._scan(column, touched)), column, block)
-        self._swap([f"{self.location}/{column}={number}" for number in touched], writer)
+        blocks = self._blocks()
+        if touched := blocks.holding(keys):
+            partitions = self._partitions(blocks, touched)
+            # A row of any other block would replace a partition whose rows were never read.
+            self._swap(partitions, self._writer(change(self._scan(*partitions)), blocks, touched))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         def change(stored: DataFrame) -> DataFrame:
@@ -163,59 +208,44 @@ class ParquetTable(Table):
 
     def overwrite(self, rows: DataFrame) -> None:
         if self.exists():
-            column = self._partition_column()
-            self._swap(self._partitions(), self._writer(rows, column, self._block(column)))
+            self._swap(list(map(self._path, self._folders())), self._writer(rows, self._blocks()))
         else:
             self.create(rows)
 
     def truncate(self) -> None:
-        self._empty(self._partitions())
+        self._empty(list(map(self._path, self._folders())))
 
     def sibling(self, suffix: str, spec: TableSpec) -> "ParquetTable":
-        return ParquetTable(self.spark, f"{self.location.rstrip('/')}_{suffix}", spec)
-
-    def _fit_width(self, keys: DataFrame | None) -> int | str:
-        if self.spec.key is None:
-            return "all"
-        if keys is None:
-            return self.DEFAULT_WIDTH
-        bulk = F.percentile_approx(self.spec.key, [0.02, 0.98], 100)
-        count, bounds = keys.agg(F.count("*"), bulk).first()
-        if bounds is None:
-            return self.DEFAULT_WIDTH
-        blocks = min(max(count // self.ROWS_PER_BLOCK, self.FEWEST_BLOCKS), self.MOST_BLOCKS)
-        return (bounds[1] - bounds[0]) // blocks + 1
-
-    def _partitions(self) -> list[str]:
-        names = files.children(self.spark, self.location, self.PREFIX)
-        return [f"{self.location}/{name}" for name in names]
-
-    def _partition_column(self) -> str:
-        for folder in files.children(self.spark, self.location, self.PREFIX):
-            return folder.partition("=")[0]
-        raise PreflightError(f"table {self.location} is missing")
+        return ParquetTable(self.spark, f"{self.location}_{suffix}", spec)
 
-    def _block(self, column: str) -> Column:
-        if self.spec.key is None:
-            return F.lit(0)
-        width = column.removeprefix(self.PREFIX)
-        return F.expr(f"int(pmod({self.spec.key} div {width}, {self.MAX_PARTITIONS}))")
+    def _path(self, folder: str) -> str:
+        return f"{self.location}/{folder}"
+
+    def _folders(self) -> Iterator[str]:
+        return files.children(self.spark, self.location, Blocks.PREFIX)
 
-    def _blocks_of(self, keys: DataFrame, column: str) -> list[int]:
-        """The blocks that the keys fall in: at most ``MAX_PARTITIONS`` numbers."""
-        return keys.agg(F.collect_set(self._block(column))).first()[0] if self.spec.key else [0]
+    def _blocks(self) -> Blocks:
+        for folder in self._folders():
+            return Blocks.of_folder(self.spec.key, folder)
+        raise PreflightError(f"table {self.location} is missing")
 
-    def _scan(self, column: str, blocks: list[int] | None = None) -> DataFrame:
-        schema = StructType(list(self.spec.schema)).add(column, INT)
-        rows = self.spark.read.schema(schema).parquet(self.location)
-        return (rows if blocks is None else rows.where(F.col(column).isin(blocks))).drop(column)
+    def _partitions(self, blocks: Blocks, numbers: list[int]) -> list[str]:
+        """The paths of those of the blocks that exist."""
+        wanted = set(map(blocks.folder, numbers))
+        return [self._path(folder) for folder in self._folders() if folder in wanted]
 
-    def _writer(self, rows: DataFrame, column: str, block: Column) -> DataFrameWriter:
-        rows = self._typed(rows).withColumn(column, block)
-        if self.spec.key:
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(*paths) if paths else self.no_rows()
+
+    def _writer(
+        self, rows: DataFrame, blocks: Blocks, among: list[int] | None = None
+    ) -> DataFrameWriter:
+        rows = self._typed(rows).withColumn(blocks.column, blocks.number(among))
+        if blocks.key:
             # Rebalancing merges small blocks into one task and splits a hot one over many.
-            rows = rows.hint("rebalance", column).sortWithinPartitions(column, self.spec.key)
-        return rows.write.partitionBy(column)
+            rows = rows.hint("rebalance", blocks.column)
+            rows = rows.sortWithinPartitions(blocks.column, blocks.key)
+        return rows.write.partitionBy(blocks.column)
 
     def _swap(self, partitions: list[str], writer: DataFrameWriter) -> None:
         """Overwrite the partitions, including those for which the writer has no rows.
@@ -223,7 +253,7 @@ class ParquetTable(Table):
         Dynamic overwrite passes over the latter. They are told by an old file that is still there.
         """
         old_file = {p: next(files.children(self.spark, p, "part-"), None) for p in partitions}
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location, mode="overwrite")
         self._empty(
             [p for p, name in old_file.items() if name and files.exists(self.spark, f"{p}/{name}")]
         )
@@ -235,3 +265,15 @@ class ParquetTable(Table):
             self.no_rows().write.parquet(partition, mode="overwrite")
 
         concurrently(self.spark, *[partial(overwrite, partition) for partition in partitions])
+
+    def _refuse_interrupted_swap(self) -> None:
+        """Spark takes a partition out before it moves the new one in, and can be killed between."""
+        for staging in map(self._path, files.children(self.spark, self.location, ".spark-staging")):
+            if not files.exists(self.spark, f"{staging}/_SUCCESS"):
+                continue
+            waiting = set(files.children(self.spark, staging, Blocks.PREFIX))
+            if absent := waiting.difference(self._folders()):
+                raise PreflightError(
+                    f"a write to {self.location} is unfinished; if it has died,"
+                    f" move {staging}/{min(absent)} into that folder and run the job again"
+                )

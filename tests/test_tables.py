@@ -91,6 +91,18 @@ def test_a_row_outside_the_replaced_keys_cannot_wipe_a_block(folder_table, notes
     assert bag(folder_table.read()) == Counter(ROWS)
 
 
+def test_a_swap_that_died_halfway_is_noticed(spark, folder_table, notes):
+    root = Path(folder_table.create(notes(*ROWS)).location)
+    block, staging = min(root.glob("block_of_*")), root / ".spark-staging-1"
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    waiting = block.rename(staging / block.name)
+    with pytest.raises(PreflightError, match=f"move {waiting}"):
+        ParquetTable(spark, str(root), NOTES)
+    waiting.rename(block)
+    assert bag(ParquetTable(spark, str(root), NOTES).read()) == Counter(ROWS)
+
+
 def test_no_table_is_created_among_other_files(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("keep me")
     with pytest.raises(PreflightError, match="not empty"):
@@ -112,6 +124,16 @@ def test_rows_that_a_retried_task_sent_twice_are_stored_once(database_table, not
     assert bag(database_table.read()) == Counter(ROWS)
 
 
+def test_a_database_table_may_spell_and_type_its_columns_its_own_way(database_table, notes, keys):
+    database_table.database.execute(
+        'CREATE TABLE notes (note VARCHAR(10), "CourseID" DECIMAL(20), extra INT)'
+    )
+    assert database_table.problems() == []
+    database_table.append(notes(*ROWS))
+    database_table.replace(keys(500, 900), notes((500, "new")))
+    assert bag(database_table.read()) == Counter([*ROWS[:3], (500, "new")])
+
+
 def test_a_database_table_is_read_over_several_connections(database_table, notes):
     assert database_table.create(notes(*ROWS)).read().rdd.getNumPartitions() == 3
 
