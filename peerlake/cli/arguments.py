@@ -18,7 +18,7 @@ def positive(text: str) -> int:
 
 
 def _sources(command: ArgumentParser) -> None:
-    command.add_argument("--sources", required=True, help="a folder of Parquet tables or a JDBC URL")
+    command.add_argument("--sources", required=True, help="a folder of tables, or a JDBC URL")
 
 
 def _window(command: ArgumentParser) -> None:
@@ -83,6 +83,17 @@ def parser() -> ArgumentParser:
     archive.add_argument("--cutoff", type=datetime.fromisoformat, required=True)
     add(commands.reset, _targets).add_argument("--yes", action="store_true", required=True)
 
+    follow = add(commands.follow, _sources, _window)
+    follow.add_argument("--inbox", required=True, help="where Parquet files of comments land")
+    follow.add_argument("--table", required=True, help="the folder of the flat rows")
+    follow.add_argument("--checkpoint", required=True, help="the folder that records the progress")
+
+    train = add(commands.train, _sources)
+    train.add_argument("--labels", required=True, help="the Parquet table of hand-coded comments")
+    train.add_argument("--test-from", type=datetime.fromisoformat, required=True)
+    train.add_argument("--model", required=True, help="a new folder for the model")
+    add(commands.score, _targets).add_argument("--model", required=True)
+
     add(commands.export, _sources, _window, _templates, _bucket)
     add(commands.export_changed, _sources, _window, _bucket)
     add(commands.list_objects, _bucket, _output)

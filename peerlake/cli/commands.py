@@ -5,27 +5,32 @@ import os
 import sys
 from argparse import Namespace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import files
 from peerlake.errors import PreflightError
 from peerlake.functions.times import utc_now
+from peerlake.models.feedback_level import train_and_test
 from peerlake.operators.extract import Extractor, TableExtractor
 from peerlake.operators.records import good_records
 from peerlake.operators.window import CourseWindow
 from peerlake.plans import history, maintenance
 from peerlake.plans.export import export_changed_courses, export_courses
+from peerlake.plans.scoring import PREDICTIONS, score_pending_courses
 from peerlake.plans.sync import run_content_sync, run_sync
 from peerlake.plans.targets import Targets
 from peerlake.queries.catalog import QUERIES
 from peerlake.queries.snapshot import Snapshot
 from peerlake.reports.bucket import numbered_listing
 from peerlake.reports.drift import dry_run
-from peerlake.schemas import WAREHOUSE
+from peerlake.schemas import COMMENT_LABELS, SOURCE_SCHEMAS, WAREHOUSE
 from peerlake.sources.bucket import Bucket, ObjectStore, WholeObjects
 from peerlake.sources.jdbc import Database, jdbc_sources
 from peerlake.sources.review_data import Sources, parquet_sources
 from peerlake.sources.templates import SqlTemplates, TemplateExtractor
+from peerlake.streaming.arrivals import arriving_files, catch_up
+from peerlake.streaming.comments import append_flat_rows
 from peerlake.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -173,6 +178,27 @@ def reset(spark: SparkSession, args: Namespace) -> None:
     log.info("deleted %d warehouse rows and %d state rows", *deleted)
 
 
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Append the comments that have landed in a folder since the last call, each exactly once."""
+    landed = arriving_files(spark, args.inbox, SOURCE_SCHEMAS["peer_review_comments"])
+    sources = _sources(spark, args).with_tables(peer_review_comments=landed)
+    catch_up(append_flat_rows(sources, _window(args), args.table), args.checkpoint)
+
+
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Train and save the feedback-level model, and log its accuracy on later comments."""
+    labels = spark.read.schema(COMMENT_LABELS).parquet(args.labels)
+    train_and_test(_sources(spark, args), labels, args.test_from, args.model)
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Score the courses that are not yet predicted into the table <warehouse>_predictions."""
+    targets = _targets(spark, args)
+    predictions = targets.warehouse.sibling("predictions", PREDICTIONS)
+    scored = score_pending_courses(PipelineModel.load(args.model), targets, predictions)
+    log.info("scored %d courses", scored)
+
+
 def export(spark: SparkSession, args: Namespace) -> int:
     """Write one TSV object for every active course."""
     bucket = Bucket(spark, args.bucket)

@@ -34,7 +34,8 @@ def normalised(text: Column | str) -> Column:
     """The text with ASCII case and spacing evened out; accents and punctuation stay."""
     lower = ascii_lower(text)
     uneven = contains_any(text, ["  ", "\t", "\r", "\n"])
-    return F.trim(F.when(uneven, F.regexp_replace(lower, f"[{WHITE_SPACE}]+", " ")).otherwise(lower))
+    evened = F.regexp_replace(lower, f"[{WHITE_SPACE}]+", " ")
+    return F.trim(F.when(uneven, evened).otherwise(lower))
 
 
 def words(text: Column | str, min_length: int = 3) -> Column:

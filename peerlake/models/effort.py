@@ -39,7 +39,7 @@ def effort_effects(sources: Sources, penalty: float = 5.0, tolerance: float = 1e
     criteria = (
         cells.join(students.select("reviewer_id", "effect"), "reviewer_id")
         .groupBy("criterion_id")
-        .agg(F.expr("sum(n) AS n"), F.expr(f"sum(y - n * effect) / (sum(n) + {penalty}D) AS effect"))
+        .agg(F.sum("n").alias("n"), F.expr(f"sum(y - n * effect) / (sum(n) + {penalty}D) effect"))
     )
     shared = ["n AS comment_count", "exp(effect) AS factor"]
     return students.selectExpr("'reviewer' AS kind", "reviewer_id AS id", *shared).union(
@@ -63,7 +63,7 @@ def _student_effects(cells: DataFrame, penalty: float, tolerance: float) -> Data
         "energy": F.sum(residual * residual / diagonal),
         "curvature": F.sum(direction * image),
         "overlap": F.sum(residual * image / diagonal),
-        "image_energy": F.sum(image * image / diagonal),
+        "image_size": F.sum(image * image / diagonal),
     }
     start = (
         _net_of_criteria(cells, penalty)
@@ -86,11 +86,12 @@ def _student_effects(cells: DataFrame, penalty: float, tolerance: float) -> Data
         pushed = cells.drop("y").join(moved.select("reviewer_id", "direction"), "reviewer_id")
         pushed = _net_of_criteria(pushed.withColumn("y", F.col("n") * direction), penalty)
         net = pushed.groupBy("reviewer_id").agg(F.sum("net").alias("net"))
-        moved = moved.join(net, "reviewer_id").withColumn("image", F.col("net") + penalty * direction)
+        moved = moved.join(net, "reviewer_id")
+        moved = moved.withColumn("image", F.col("net") + penalty * direction)
         students, sums = passes.advance(moved.drop("net"), **measures)
 
         if sums["curvature"] > 0:
             step = sums["energy"] / sums["curvature"]
-            next_energy = sums["energy"] - 2 * step * sums["overlap"] + step**2 * sums["image_energy"]
+            next_energy = sums["energy"] - step * (2 * sums["overlap"] - step * sums["image_size"])
             momentum = max(next_energy, 0.0) / sums["energy"]
     return students

@@ -1,4 +1,4 @@
-"""Tell from a comment's text whether it only praises (1), names a problem (2) or suggests a fix (3)."""
+"""Tell whether a comment only praises (1), names a problem (2) or suggests a fix (3)."""
 
 import logging
 from datetime import datetime
@@ -32,7 +32,7 @@ _TERMS = r"""
 def labelled_comments(sources: Sources, labels: DataFrame) -> DataFrame:
     """Hand-coded comments with text, each with its most frequent ``label``, ties to the lowest."""
     votes = [
-        F.struct(F.count_if(F.col("feedback_level") == level).alias("votes"), F.lit(-level).alias("key"))
+        F.expr(f"struct(count_if(feedback_level = {level}) AS votes, {-level} AS key)")
         for level in LEVELS
     ]
     majority = (

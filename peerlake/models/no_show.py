@@ -1,9 +1,9 @@
-"""The risk that an assigned review is never written, judged by what its student did before."""
+"""The risk that an assigned review is never written, going by what its student did before."""
 
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +25,9 @@ def with_track_record(reviews: DataFrame) -> DataFrame:
     """
     reviews = reviews.withColumn("day", F.to_date("due_utc"))
     written_on = "IF(first_comment_utc IS NULL, NULL, greatest(day, date(first_comment_utc)))"
+    events = f"stack(2, day, 1, 0, {written_on}, 0, 1) AS (day, due, done)"
     days = (
-        reviews.selectExpr("reviewer_id", f"stack(2, day, 1, 0, {written_on}, 0, 1) AS (day, due, done)")
+        reviews.selectExpr("reviewer_id", events)
         .where("day IS NOT NULL")
         .groupBy("reviewer_id", "day")
         .agg(F.sum("due").alias("due"), F.sum("done").alias("done"))
@@ -39,15 +40,15 @@ def with_track_record(reviews: DataFrame) -> DataFrame:
 
 def no_show_risk(sources: Sources, split: datetime, until: datetime) -> DataFrame:
     """Learn from the prompts due before ``split`` and score the reviews due from then ``until``."""
-    started = links.per_review(sources.comments, F.min("comment_time_utc").alias("first_comment_utc"))
+    first_comment = F.min("comment_time_utc").alias("first_comment_utc")
+    started = links.per_review(sources.comments, first_comment)
     prompts = sources.assignments.where(F.col("due_utc") < time_literal(max(split, until)))
     reviews = (
         links.linked_reviews(sources, prompts)
         .where("reviewer_id IS NOT NULL")
         .join(started, "review_id", "left")
-        .selectExpr(
-            "review_id", "reviewer_id", "due_utc", "first_comment_utc", "comment_count IS NULL AS unwritten"
-        )
+        .withColumn("unwritten", F.isnull("comment_count"))
+        .select("review_id", "reviewer_id", "due_utc", "first_comment_utc", "unwritten")
     )
     past = F.col("due_utc") < time_literal(split)
     with Workspace(reviews.sparkSession) as workspace:

@@ -16,7 +16,6 @@ from peerlake.functions.text import words
 from peerlake.operators import links
 from peerlake.operators.rows import spread
 from peerlake.schemas import DOUBLE, INT, LONG, TEXT, no_rows, struct
-from peerlake.session import task_count
 from peerlake.sources.review_data import Sources
 from peerlake.workspace import Workspace, stage
 
@@ -40,8 +39,7 @@ def course_topics(sources: Sources, topics: int = 10, passes: int = 20, seed: in
         vocabulary = _vocabulary(counts)
         if not vocabulary:
             return no_rows(spark, COURSE_TOPICS)
-        documents = workspace.stage(_documents(counts, vocabulary))
-        documents = documents.repartition(task_count(spark), "prompt_id")
+        documents = spread(workspace.stage(_documents(counts, vocabulary)), "prompt_id")
         # Every pass reads every document, and so may replace most of what was learnt before.
         lda = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
         model = lda.fit(documents.sortWithinPartitions("prompt_id"))

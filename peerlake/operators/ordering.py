@@ -77,7 +77,8 @@ def with_earlier(
     block = [*group, "_block"]
 
     def before(partition: list[str], *by: Column | str):
-        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy(*partition).orderBy(*by)
+        return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
     earlier_blocks, earlier_rows = before(group, "_block"), before(block, *order)
     totals, carries, results = [], [], []
@@ -87,7 +88,7 @@ def with_earlier(
         inside = aggregate(value).over(earlier_rows)
         results.append(_COMBINE[aggregate](F.col(name), inside).alias(name))
 
-    # At most one group continues across each boundary, so this has fewer rows than there are blocks.
+    # At most one group continues across each boundary, so this has at most one row per block.
     carried = (
         blocked.groupBy(*block)
         .agg(*totals)

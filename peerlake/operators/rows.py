@@ -41,7 +41,7 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
 
 
 def with_null_row(rows: DataFrame) -> DataFrame:
-    """Add one row of nulls, which aggregates ignore, so that a cube of no rows still has a total."""
+    """Add a row of nulls, which aggregates ignore, so that a cube of no rows still has a total."""
     return rows.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
 
 

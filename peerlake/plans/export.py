@@ -111,7 +111,7 @@ def export_changed_courses(
 
 
 def _delete_former_names(bucket: Bucket, courses: DataFrame) -> DataFrame:
-    """Delete the other objects of the saved courses, and add their number as ``objects_deleted``."""
+    """Delete the other objects of the saved courses, and count them as ``objects_deleted``."""
     present = courses.where("saved").selectExpr("course_id", "object_name AS present_name")
     former = records.course_objects(bucket.objects()).join(present, "course_id")
     former = former.where("object_name != present_name")

@@ -71,7 +71,7 @@ def replay_schedule(
         written = comments.where(time.isNull() | (time <= time_literal(as_of)))
         extractor = TableExtractor(sources.with_tables(peer_review_comments=written))
         plan = run_sync(extractor, targets, as_of, months, run_time=as_of).plan
-        plan = plan.select(time_literal(as_of).alias("as_of"), "course_id", "action", "comment_count")
+        plan = plan.withColumn("as_of", time_literal(as_of))
         runs.append(stage(with_stored_rows(plan, targets.warehouse.read())))
     return reduce(DataFrame.unionByName, runs).select(
         "as_of", "course_id", "action", "comment_count", "warehouse_rows"

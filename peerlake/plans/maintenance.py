@@ -49,7 +49,8 @@ def repair_duplicates(sources: Sources, warehouse: Table) -> None:
     stored = warehouse.read()
     with Workspace(warehouse.spark) as workspace:
         # The ids alone rule out most courses, whose text then need not be compared.
-        crowded = counted(stored, ["course_id", "prompt_id", "comment_id"]).where("stored > allowed")
+        by_ids = counted(stored, ["course_id", "prompt_id", "comment_id"])
+        crowded = by_ids.where("stored > allowed")
         courses = workspace.stage(crowded.select("course_id").distinct())
         sets = counted(of_courses(stored, courses), WAREHOUSE.columns)
         warehouse.replace(courses, repeat_rows(sets, F.least("stored", "allowed")))

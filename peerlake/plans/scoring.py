@@ -41,5 +41,6 @@ def score_pending_courses(model: PipelineModel, targets: Targets, predictions: T
         predictions.merge(pending, predict(model, comments))
 
         marked = state.join(pending.withColumn("scored", F.lit(True)), "course_id", "left")
-        targets.state.overwrite(marked.withColumn("is_predicted", F.coalesce("scored", "is_predicted")))
+        flag = F.coalesce("scored", "is_predicted")
+        targets.state.overwrite(marked.withColumn("is_predicted", flag))
     return found["courses"]

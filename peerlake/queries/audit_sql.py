@@ -143,7 +143,7 @@ paired AS (
       USING (course_id, comment_id)
     GROUP BY course_id, comment_id
 ),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN old_rows = 0 THEN 'insert' WHEN new_rows = 0 THEN 'delete'
                    WHEN differing <> '' THEN 'update' WHEN old_rows <> new_rows THEN 'copies'
               END AS change
@@ -151,7 +151,7 @@ judged AS (
 )
 SELECT course_id, comment_id, change, old_rows, new_rows,
        IF(change = 'update', differing, NULL) AS changed_columns
-FROM judged WHERE change IS NOT NULL
+FROM checked WHERE change IS NOT NULL
 """
 
 PREDICTION_BACKLOG = f"""
@@ -205,7 +205,8 @@ GROUP BY months, window_start
 COMMENTS_MISSED_BY_WINDOW = f"""
 WITH {DEADLINES}, {LINKED},
 cutoffs AS (
-    SELECT course_id, max(due_utc) + INTERVAL 4 MONTH AS cutoff_utc FROM deadlines GROUP BY course_id
+    SELECT course_id, max(due_utc) + INTERVAL 4 MONTH AS cutoff_utc
+    FROM deadlines GROUP BY course_id
 )
 SELECT comment_id, course_id, commented_at_utc, cutoff_utc
 FROM linked LEFT JOIN cutoffs USING (course_id)

@@ -38,7 +38,7 @@ BUCKET_READ_BACK = f"WITH {RECORDS} SELECT * FROM good"
 BUCKET_REJECTED_RECORDS = f"""
 WITH {RECORDS}
 SELECT object_name, record_no, reason, IF(terminated, line[: -2], line) AS raw
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 UNION ALL
 SELECT object_name, 0, IF(named_id IS NULL, 'name', 'header'), NULL
 FROM objects ANTI JOIN readable USING (object_name)

@@ -39,7 +39,8 @@ class RefusingWarehouse(ParquetTable):
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         refusal = F.raise_error(f"the warehouse refuses course {self.course_id}")
-        guarded = F.when(F.col("course_id") == self.course_id, refusal).otherwise(F.col("course_id"))
+        course_id = F.col("course_id")
+        guarded = F.when(course_id == self.course_id, refusal).otherwise(course_id)
         super().replace(keys.withColumn("course_id", guarded), rows)
 
     def delete(self, keys: DataFrame) -> None:
@@ -61,7 +62,10 @@ def warehouse_sync_restart(spark: SparkSession, folder: str) -> DataFrame:
     stored = stored_totals(targets.warehouse.read())
     both = stored.join(current_state(targets.state.read()), "course_id", "full").fillna(0)
     return both.select(
-        *stored.columns, "recorded.comment_count", "recorded.course_upload_time", "recorded.is_predicted"
+        *stored.columns,
+        "recorded.comment_count",
+        "recorded.course_upload_time",
+        "recorded.is_predicted",
     )
 
 
@@ -78,8 +82,8 @@ def warehouse_sync_failed_load(spark: SparkSession, folder: str) -> DataFrame:
     second = run_sync(extractor, targets, AS_OF, run_time=RUN_TIME)
 
     # The second plan holds the state as the first run stored it.
-    runs = first.plan.selectExpr("course_id", "action AS first_action").join(
-        second.plan.selectExpr("course_id", "recorded IS NOT NULL AS recorded", "action AS second_action"),
-        "course_id",
+    after = second.plan.selectExpr(
+        "course_id", "recorded IS NOT NULL AS recorded", "action AS second_action"
     )
+    runs = first.plan.selectExpr("course_id", "action AS first_action").join(after, "course_id")
     return with_stored_rows(runs, targets.warehouse.read())

@@ -16,7 +16,9 @@ from peerlake.sources.tables import Table
 ARCHIVE_CUTOFF = datetime(2024, 9, 30, 12)
 
 
-def single_course_refresh(spark: SparkSession, folder: str, course_id: int | None = None) -> DataFrame:
+def single_course_refresh(
+    spark: SparkSession, folder: str, course_id: int | None = None
+) -> DataFrame:
     """The warehouse after one course, by default its largest, has been reloaded by force."""
     snapshot = Snapshot(spark, folder)
     sources, warehouse = snapshot.checked_sources, snapshot.copy_warehouse()
@@ -82,7 +84,8 @@ def warehouse_course_archive(
     warehouse = snapshot.copy_warehouse()
     archive = snapshot.new_table(WAREHOUSE)
     courses = maintenance.archive_courses(snapshot.sources, warehouse, archive, cutoff)
-    return with_stored_rows(with_stored_rows(courses, warehouse.read()), archive.read(), "archive_rows")
+    courses = with_stored_rows(courses, warehouse.read())
+    return with_stored_rows(courses, archive.read(), "archive_rows")
 
 
 def sync_state_rebuild(spark: SparkSession, folder: str) -> DataFrame:

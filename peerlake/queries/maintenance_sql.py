@@ -61,7 +61,8 @@ WAREHOUSE_COURSE_ARCHIVE = f"""
 WITH {DEADLINES},
 courses AS (
     SELECT course_id, count(*) AS held, course_id NOT IN (
-        SELECT course_id FROM deadlines WHERE due_utc >= TIMESTAMP '2024-09-30 12:00:00') AS archived
+        SELECT course_id FROM deadlines
+        WHERE due_utc >= TIMESTAMP '2024-09-30 12:00:00') AS archived
     FROM warehouse_comments GROUP BY course_id
 )
 SELECT course_id, archived, IF(archived, 0, held) AS warehouse_rows,

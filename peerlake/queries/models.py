@@ -14,7 +14,9 @@ HELD_OUT_FROM = datetime(2024, 9, 1)
 OUTCOMES_KNOWN_UNTIL = datetime(2025, 3, 15)
 
 
-def feedback_level_model(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+def feedback_level_model(
+    spark: SparkSession, folder: str, model_path: str | None = None
+) -> DataFrame:
     """Train and save the feedback-level model, and return its predictions for later terms."""
     snapshot = Snapshot(spark, folder)
     model_path = model_path or snapshot.new_path("model")
@@ -27,7 +29,8 @@ def feedback_level_model(spark: SparkSession, folder: str, model_path: str | Non
 def predict_pending_courses(spark: SparkSession, folder: str) -> DataFrame:
     """The predictions table after every course that was waiting has been scored."""
     snapshot = Snapshot(spark, folder)
-    model = feedback_level.train(feedback_level.labelled_comments(snapshot.sources, snapshot.labels))
+    examples = feedback_level.labelled_comments(snapshot.sources, snapshot.labels)
+    model = feedback_level.train(examples)
     predictions = snapshot.new_table(PREDICTIONS)
     score_pending_courses(model, snapshot.copy_targets(), predictions)
     return predictions.read_or_empty()
@@ -35,7 +38,8 @@ def predict_pending_courses(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_no_show_risk(spark: SparkSession, folder: str) -> DataFrame:
     """For each review of later terms, the risk that it is never written, and whether it was."""
-    return no_show.no_show_risk(Snapshot(spark, folder).sources, HELD_OUT_FROM, OUTCOMES_KNOWN_UNTIL)
+    sources = Snapshot(spark, folder).sources
+    return no_show.no_show_risk(sources, HELD_OUT_FROM, OUTCOMES_KNOWN_UNTIL)
 
 
 def reviewer_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,9 @@ answers AS (
     SELECT r.*, criterion_id, comment
     FROM prompt_reviews r LEFT JOIN peer_review_comments ON peer_review_id = review_id
 ),
-asked AS (SELECT prompt_id, count(DISTINCT criterion_id) AS expected FROM answers GROUP BY prompt_id)
+asked AS (
+    SELECT prompt_id, count(DISTINCT criterion_id) AS expected FROM answers GROUP BY prompt_id
+)
 SELECT review_id, prompt_id, reviewer_id, expected,
        count(DISTINCT criterion_id) FILTER ({HAS_TEXT}) AS answered,
        CASE answered WHEN 0 THEN 'empty' WHEN expected THEN 'complete' ELSE 'partial' END AS status
@@ -79,7 +81,8 @@ STUDENT_FEEDBACK_BALANCE = f"""
 WITH {LINKED},
 written AS (FROM linked WHERE {HAS_TEXT}),
 given AS (
-    SELECT course_id, reviewer_id AS student_id, count(*) AS n, sum(length(comment))::BIGINT AS chars
+    SELECT course_id, reviewer_id AS student_id, count(*) AS n,
+           sum(length(comment))::BIGINT AS chars
     FROM written WHERE reviewer_id IS NOT NULL GROUP BY ALL
 ),
 received AS (
@@ -121,7 +124,8 @@ FROM linked WHERE {HAS_TEXT} GROUP BY ALL
 SUBMISSION_FEEDBACK_PAGES = f"""
 WITH {LINKED},
 paged AS (
-    SELECT *, (row_number() OVER (PARTITION BY submission_id {_FEEDBACK_ORDER}) + 19) // 20 AS page_no
+    SELECT *,
+           (row_number() OVER (PARTITION BY submission_id {_FEEDBACK_ORDER}) + 19) // 20 AS page_no
     FROM linked WHERE {HAS_TEXT}
 )
 SELECT submission_id, course_id, prompt_id, author_id, page_no, count(*) AS comment_count,
@@ -156,7 +160,8 @@ counts AS (
     FROM runs WHERE length(run) >= 3 GROUP BY ALL
 ),
 scored AS (
-    SELECT *, term_count * ln((SELECT count(DISTINCT course_id) FROM counts) / course_count) AS score
+    SELECT *,
+           term_count * ln((SELECT count(DISTINCT course_id) FROM counts) / course_count) AS score
     FROM (SELECT *, count(*) OVER (PARTITION BY term) AS course_count FROM counts)
 )
 SELECT course_id,

@@ -144,7 +144,7 @@ fielded AS (
                           lambda field: regexp_replace(field, '(?s)\\(.)', '\1', 'g')) AS f
     FROM lines WHERE record_no > 0
 ),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN NOT terminated THEN 'unterminated'
         WHEN len(f) <> 14 THEN 'field_count'
@@ -169,5 +169,5 @@ good AS (
            try_cast(split_part(f[11], '.', 1) AS BIGINT) AS criterion_id,
            nullif(f[12], '') AS comment, try_cast(f[13] AS BIGINT) AS comment_id,
            try_cast(f[14] AS TIMESTAMP) AS comment_time_utc
-    FROM judged WHERE reason IS NULL
+    FROM checked WHERE reason IS NULL
 )"""

@@ -20,7 +20,8 @@ FROM linked WHERE commented_at_utc IS NOT NULL GROUP BY ALL
 STREAM_REVIEWER_SESSIONS = """
 WITH timed AS (
     SELECT student_id AS reviewer_id, peer_review_id, commented_at_utc AS written,
-           lag(commented_at_utc) OVER (PARTITION BY student_id ORDER BY commented_at_utc) AS previous
+           lag(commented_at_utc) OVER (PARTITION BY student_id ORDER BY commented_at_utc)
+             AS previous
     FROM peer_review_comments m JOIN peer_reviews r ON r.id = m.peer_review_id
     WHERE student_id IS NOT NULL AND commented_at_utc IS NOT NULL
 ),
@@ -40,7 +41,8 @@ SELECT peer_review_id, criterion_id, id AS comment_id, comment, commented_at_utc
 FROM peer_review_comments
 WHERE peer_review_id IS NOT NULL AND criterion_id IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY peer_review_id, criterion_id ORDER BY commented_at_utc DESC NULLS LAST, id DESC) = 1
+    PARTITION BY peer_review_id, criterion_id
+    ORDER BY commented_at_utc DESC NULLS LAST, id DESC) = 1
 """
 
 STREAM_REVIEW_PROGRESS = """

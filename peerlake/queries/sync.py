@@ -40,12 +40,12 @@ def warehouse_sync(
     months: int = DEFAULT_MONTHS,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """The warehouse after a sync: new courses appended, changed ones replaced, the rest as it was."""
+    """The warehouse after a sync: new courses appended, changed ones replaced, the rest kept."""
     return _synced_copies(spark, folder, CourseWindow(as_of, months), run_time).warehouse.read()
 
 
 def sync_state_commit(spark: SparkSession, folder: str) -> DataFrame:
-    """The state after a sync, which tells the next run what is stored and the model what to score."""
+    """The state after a sync: what the next run finds stored, and what the model has to score."""
     return _synced_copies(spark, folder, CourseWindow(AS_OF), RUN_TIME).state.read()
 
 
@@ -101,4 +101,5 @@ def warehouse_content_sync(spark: SparkSession, folder: str) -> DataFrame:
     plan = run_content_sync(sources, targets, AS_OF, run_time=RUN_TIME)
     courses = plan.selectExpr("course_id", "action", "warehouse_rows AS rows_before")
     flags = targets.state.read().select("course_id", "is_predicted")
-    return with_stored_rows(courses, targets.warehouse.read(), "rows_after").join(flags, "course_id")
+    courses = with_stored_rows(courses, targets.warehouse.read(), "rows_after")
+    return courses.join(flags, "course_id")

@@ -92,7 +92,8 @@ def change_feed(sources: Sources, warehouse: DataFrame, window: CourseWindow) ->
     # Bit i of the mask says that column i of a stored row differs from the source.
     bits = [f"IF(old.{name} <=> new.{name}, 0, {1 << i})" for i, name in enumerate(compared)]
     stored = of_courses(warehouse, courses).alias("old").join(fresh.alias("new"), key, "left")
-    stored = stored.selectExpr(*key, "1 AS old_rows", "0 AS new_rows", f"{' | '.join(bits)} AS mask")
+    mask = " | ".join(bits)
+    stored = stored.selectExpr(*key, "1 AS old_rows", "0 AS new_rows", f"{mask} AS mask")
     present = sources.comments.join(reviews_with_copies(sources, courses), "review_id")
     present = present.selectExpr(*key, "0 AS old_rows", "copies AS new_rows", "0 AS mask")
     comments = (
@@ -130,7 +131,7 @@ def prediction_backlog(
 ) -> DataFrame:
     """The courses that will await scoring after the next sync, why, and with how many comments."""
     seen = warehouse.select("comment_id").distinct().withColumn("seen", F.lit(True))
-    comments = sources.comments.select("review_id", "comment_id", has_text("comment").alias("written"))
+    comments = sources.comments.withColumn("written", has_text("comment"))
     reviews = links.per_review(
         comments.join(seen, "comment_id", "left"),
         F.expr("count_if(written) AS written"),

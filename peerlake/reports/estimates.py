@@ -82,7 +82,7 @@ def stock_phrases(sources: Sources, one_in: int = 500) -> DataFrame:
     total, full_cells = (
         phrases.groupBy("cell")
         .count()
-        .selectExpr("coalesce(sum(count), 0) AS total", "collect_list(struct(cell, count)) AS cells")
+        .selectExpr("nvl(sum(count), 0) AS total", "collect_list(struct(cell, count)) AS cells")
         .selectExpr("total", f"filter(cells, c -> c.count * {one_in} >= total).cell")
         .first()
     )

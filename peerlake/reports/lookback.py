@@ -34,7 +34,8 @@ def active_spells(sources: Sources, first_run: datetime, last_window: CourseWind
     # One row per course and day at most, which bounds the windows below by the calendar.
     ranges = (
         review_deadlines(sources)
-        .groupBy("course_id", F.greatest(run_at_or_after, F.lit(first_run.date())).alias("first_day"))
+        .withColumn("first_day", F.greatest(run_at_or_after, F.lit(first_run.date())))
+        .groupBy("course_id", "first_day")
         .agg(F.least(F.max(last_covering), F.lit(last_run.date())).alias("last_day"))
         .where("first_day <= last_day")
     )

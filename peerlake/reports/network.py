@@ -38,8 +38,9 @@ def reciprocal_pairs(sources: Sources) -> DataFrame:
 
 def groups(sources: Sources) -> DataFrame:
     """The groups of students that reviews tie together within each course."""
-    ties = links.linked_reviews(sources).selectExpr("course_id", "reviewer_id AS a", "author_id AS b")
-    members = connected_components(ties.where("a IS NOT NULL AND b IS NOT NULL"), within="course_id")
+    ties = links.linked_reviews(sources).where("reviewer_id IS NOT NULL AND author_id IS NOT NULL")
+    ties = ties.selectExpr("course_id", "reviewer_id AS a", "author_id AS b")
+    members = connected_components(ties, within="course_id")
     sizes = members.groupBy("course_id", "component").count()
     return join_summary(members, sizes, ["course_id", "component"]).selectExpr(
         "course_id", "node AS student_id", "component AS group_id", "count AS group_size"

@@ -36,7 +36,8 @@ def course_summary(sources: Sources) -> DataFrame:
             F.expr("count(DISTINCT reviewer_id) AS reviewer_count"),
         )
     )
-    courses = sources.courses.join(submitted, "course_id", "left").join(reviewed, "course_id", "left")
+    counts = submitted.join(reviewed, "course_id", "left")
+    courses = sources.courses.join(counts, "course_id", "left")
     return courses.fillna(0).select(
         "course_id",
         "course",
@@ -61,7 +62,10 @@ def feedback_coverage(sources: Sources) -> DataFrame:
         .groupBy("prompt_id", "submission_id")
         .agg(F.expr(f"min({peer}) < max({peer}) AS several"))
         .groupBy("prompt_id")
-        .agg(F.expr("count_if(NOT several) AS one_peer"), F.expr("count_if(several) AS several_peers"))
+        .agg(
+            F.expr("count_if(NOT several) AS one_peer"),
+            F.expr("count_if(several) AS several_peers"),
+        )
     )
     submitted = sources.submissions.groupBy("prompt_id").agg(F.count("*").alias("submission_count"))
     return (
@@ -84,8 +88,10 @@ def completion(sources: Sources) -> DataFrame:
     reviews = links.linked_reviews(sources, sources.assignments)
     comments = sources.comments.where("criterion_id IS NOT NULL")
     criteria = F.count_distinct("criterion_id")
-    expected = comments.join(reviews, "review_id").groupBy("prompt_id").agg(criteria.alias("expected"))
-    answered = comments.where(has_text("comment")).groupBy("review_id").agg(criteria.alias("answered"))
+    on_prompts = comments.join(reviews, "review_id")
+    expected = on_prompts.groupBy("prompt_id").agg(criteria.alias("expected"))
+    written = comments.where(has_text("comment"))
+    answered = written.groupBy("review_id").agg(criteria.alias("answered"))
     status = (
         F.when(F.col("answered") == 0, "empty")
         .when(F.col("answered") == F.col("expected"), "complete")
@@ -95,13 +101,14 @@ def completion(sources: Sources) -> DataFrame:
         join_summary(reviews, expected, "prompt_id", "left")
         .join(answered, "review_id", "left")
         .fillna(0, ["expected", "answered"])
-        .select("review_id", "prompt_id", "reviewer_id", "expected", "answered", status.alias("status"))
+        .select("review_id", "prompt_id", "reviewer_id", "expected", "answered")
+        .withColumn("status", status)
     )
 
 
 def prompts_with_deadline(sources: Sources) -> DataFrame:
     """Each linked prompt with its course's first review deadline at or after its own due date."""
-    prompts = links.linked_prompts(sources).select("course_id", "prompt_id", "due_utc", "is_deadline")
+    prompts = links.linked_prompts(sources).drop("course", "prompt")
     own = F.when(F.col("is_deadline"), F.col("due_utc"))
     # Walking back in time, the nearest deadline is the least one passed so far.
     latest_first = [F.desc("due_utc"), F.desc("is_deadline"), "prompt_id"]
@@ -116,7 +123,8 @@ def timeliness(sources: Sources) -> DataFrame:
         sources.comments.where("comment_time_utc IS NOT NULL"),
         F.max("comment_time_utc").alias("finished_utc"),
     )
-    reviews = finished.join(links.linked_reviews(sources, prompts_with_deadline(sources)), "review_id")
+    reviews = links.linked_reviews(sources, prompts_with_deadline(sources))
+    reviews = finished.join(reviews, "review_id")
     return reviews.select(
         "review_id",
         "course_id",
@@ -165,7 +173,8 @@ def feedback_balance(sources: Sources) -> DataFrame:
     counts = ["comments_given", "comments_received", "chars_given", "chars_received"]
     sides = _written_reviews(sources).selectExpr(
         "course_id",
-        "stack(2, reviewer_id, comment_count, 0L, chars, 0L, author_id, 0L, comment_count, 0L, chars)"
+        "stack(2, reviewer_id, comment_count, 0L, chars, 0L,"
+        " author_id, 0L, comment_count, 0L, chars)"
         f" AS (student_id, {', '.join(counts)})",
     )
     return (
@@ -179,7 +188,8 @@ def feedback_balance(sources: Sources) -> DataFrame:
 
 def volume_totals(sources: Sources) -> DataFrame:
     """Comments and distinct reviewing students by course and month, with all their totals."""
-    monthly = sources.comments.groupBy("review_id", month_of("comment_time_utc").alias("month")).count()
+    month = month_of("comment_time_utc").alias("month")
+    monthly = sources.comments.groupBy("review_id", month).count()
     monthly = links.link(sources, monthly).select("course_id", "month", "reviewer_id", "count")
     level = F.lit(["course_month", "course", "month", "all"])[F.grouping_id().cast("int")]
     return (

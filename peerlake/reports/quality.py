@@ -29,7 +29,10 @@ def link_integrity(sources: Sources) -> DataFrame:
         uses.append(sources.table(table).selectExpr(stacked))
         all_links += [f"{table}.{key}" for key in keys]
         targets.update(keys.values())
-    ids = [sources.table(t).selectExpr(f"'{t}' AS target", "id", "1 AS found") for t in sorted(targets)]
+    ids = [
+        sources.table(target).selectExpr(f"'{target}' AS target", "id", "1 AS found")
+        for target in sorted(targets)
+    ]
 
     values = reduce(DataFrame.union, uses).groupBy("link", "target", "id").count()
     values = values.join(reduce(DataFrame.union, ids), ["target", "id"], "left")
@@ -90,7 +93,8 @@ def missing_lookups(sources: Sources) -> DataFrame:
         return rows.join(known, f"{role}_id", "left").fillna(True, [f"no_{role}"])
 
     comments = flag(sources.comments, sources.criteria, "criterion")
-    reviews = links.link(sources, links.per_review(comments, F.count_if("no_criterion").alias("gaps")))
+    gaps = F.count_if("no_criterion").alias("gaps")
+    reviews = links.link(sources, links.per_review(comments, gaps))
     reviews = flag(flag(reviews, sources.students, "author"), sources.students, "reviewer")
     return reviews.groupBy("course_id").agg(
         F.expr("sum(comment_count) AS comment_count"),

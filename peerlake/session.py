@@ -11,6 +11,15 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One course can hold a large share of all rows: split it even if that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so their bytes understate the work that they make.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+# A single machine gets less data, and needs smaller tasks to keep its cores busy.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
 }
 
 # These only shorten planning, and take effect only when a session starts.
@@ -33,6 +42,7 @@ def tune(spark: SparkSession) -> SparkSession:
     settings = dict(SQL_SETTINGS)
     if is_local(spark):
         cores = spark.sparkContext.defaultParallelism
+        settings |= LOCAL_SETTINGS
         settings["spark.sql.shuffle.partitions"] = str(2 * cores)
         settings["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(cores)
     for key, value in settings.items():

@@ -141,7 +141,7 @@ class Bucket:
                 copyfileobj(part, target)
 
     def put_whole(self, objects: DataFrame) -> DataFrame:
-        """Store rows of ``BUCKET_OBJECTS`` byte for byte. Returns the failures, as ``put_lines``."""
+        """Store rows of ``BUCKET_OBJECTS`` byte for byte. Returns failures like ``put_lines``."""
         parts = objects.withColumns(
             {"file": file_name(F.col("object_name"), F.lit(0)), "first_record": F.lit(0)}
         )
@@ -180,7 +180,7 @@ class Bucket:
             return self._store(parts, pieces.sortWithinPartitions(key, "part", "line_no"))
 
     def delete(self, names: DataFrame) -> None:
-        """Take objects out of the bucket. Their files stay until the folder's owner expires them."""
+        """Take objects out of the bucket. Their files stay for the folder's owner to remove."""
         self._index.delete(names.select("object_name"))
 
     def expired_files(self) -> DataFrame:

@@ -125,7 +125,7 @@ class Database:
             # If it was the connection that failed, this fails as well.
             with self._connect():
                 return None
-        types = {name: _read_as(field.dataType, declared[name].dataType) for name, field in stored.items()}
+        types = {n: _read_as(field.dataType, declared[n].dataType) for n, field in stored.items()}
         return struct(**types)
 
     def stored_fields(self, table: str, declared: StructType) -> dict[str, StructField]:
@@ -134,17 +134,18 @@ class Database:
         return {name: stored[_bare(name)] for name in declared.names if _bare(name) in stored}
 
     def read(self, table: str, schema: StructType, key: str | None) -> DataFrame:
-        """Read the declared columns, over parallel connections that each take a range of ``key``."""
+        """Read the declared columns over parallel connections, each with a range of ``key``."""
         stored = {name: field.name for name, field in self.stored_fields(table, schema).items()}
         ranges = {}
         if key:
             column = self.quoted(stored[key])
             low, high = self.numbers(table, f"MIN({column})", f"MAX({column})")
+            needed = (high - low) // self.ids_per_connection + 1
             ranges = {
                 "partitionColumn": stored[key],
                 "lowerBound": low,
                 "upperBound": high,
-                "numPartitions": min((high - low) // self.ids_per_connection + 1, self.max_connections),
+                "numPartitions": min(needed, self.max_connections),
             }
         rows = self._load(table, **ranges)
         return rows.select(*[rows[stored[f.name]].cast(f.dataType).alias(f.name) for f in schema])

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from peerlake import files
 from peerlake.errors import PreflightError
 from peerlake.operators.rows import join_summary
-from peerlake.schemas import INT, TableSpec, no_rows, schema_problems
+from peerlake.schemas import TableSpec, no_rows, schema_problems
 from peerlake.session import concurrently
 
 

@@ -141,7 +141,9 @@ def read_review_progress(table: ParquetTable) -> DataFrame:
     return read_totals(table).where("assigned").drop("assigned")
 
 
-def track_sessions(sources: Sources, table: ParquetTable, gap_minutes: int = 30) -> DataStreamWriter:
+def track_sessions(
+    sources: Sources, table: ParquetTable, gap_minutes: int = 30
+) -> DataStreamWriter:
     """Keep ``SESSION_REVIEWS``: each student's runs of comments with no pause longer than the gap.
 
     Spark's session windows can update a table only behind a watermark. Here a batch is totalled

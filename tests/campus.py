@@ -11,10 +11,10 @@ TICK = timedelta(microseconds=1)
 GREATEST_ID = 2**63 - 1
 
 ODD_TEXTS = [
-    *(None, "", " ", " \t\r\n", " ", "NULL", "None", "\\N", '"quoted", it\'s'),
-    *("tab\there", "line\nbreak", "return\r", "both\r\n", "\n", " \x85\x0b\x0c", "nul\x00"),
+    *(None, "", " ", " \t\r\n", "\u00a0", "NULL", "None", "\\N", '"quoted", it\'s'),
+    *("tab\there", "line\nbreak", "return\r", "both\r\n", "\n", "\u2028\x85\x0b\x0c", "nul\x00"),
     *("\\", "ends in \\", "\\\n", "\\\\\n", "\\\t\\", "\\" * 301, "\\n\\t", "\x01", "\x01m\x01n"),
-    *("Looks good", "looks   GOOD ", "İstanbul Kelvin ÉTÉ", "é", "😀 ￿", "中文"),
+    *("Looks good", "looks   GOOD ", "İstanbul \u212aelvin ÉTÉ", "e\u0301", "😀 \uffff", "中文"),
     *("Please add a source to the second part.", "please  add a source to the SECOND part.\n"),
 ]
 ODD_COURSE_NAMES = [
@@ -24,7 +24,8 @@ ODD_COURSE_NAMES = [
 ODD_DUE_DATES = [
     *(None, AS_OF, AS_OF + TICK, WINDOW_START, WINDOW_START - TICK),
     *(datetime(2023, 10, 31, 12), datetime(2024, 2, 29, 12), datetime(2023, 10, 30, 12) + TICK),
-    *(datetime(2024, 10, 31), datetime(2024, 9, 30, 12), datetime(2022, 9, 1), datetime(2031, 1, 1)),
+    *(datetime(2024, 10, 31), datetime(2024, 9, 30, 12)),
+    *(datetime(2022, 9, 1), datetime(2031, 1, 1)),
 ]
 # The third is an hour that clocks in North America skip.
 ODD_TIMES = [None, datetime(1969, 12, 31, 23, 59, 59, 500), datetime(2025, 3, 9, 2, 30), AS_OF]
@@ -94,7 +95,8 @@ def odd_campus(seed: int) -> dict[str, list[tuple]]:
         "course_sync_state": _stale_state(random, flat),
         "bucket_objects": _stale_bucket(random, flat),
         "comment_labels": [
-            (random.choice(labelled), "coder", random.choice([1, 2, 3, 9, None])) for _ in range(300)
+            (random.choice(labelled), "coder", random.choice([1, 2, 3, 9, None]))
+            for _ in range(300)
         ],
     }
 
@@ -107,12 +109,14 @@ def _odd_sources(random: Random) -> dict[str, list[tuple]]:
         return random.choices([random.choice(keys), keys[0], None, 404_404], [77, 15, 4, 4])[0]
 
     def time(odd: list[datetime | None], spread: timedelta) -> datetime | None:
-        return random.choice(odd) if random.random() < 0.3 else AS_OF - spread * random.randrange(40)
+        if random.random() < 0.3:
+            return random.choice(odd)
+        return AS_OF - spread * random.randrange(40)
 
     courses, prompts, students = ids(12), ids(45), ids(9)
     submissions, reviews, criteria = ids(90), ids(260), ids(4)
     names = [*ODD_COURSE_NAMES, *(f"Course {n}" for n in courses)]
-    people = [None, "Abe, Z", "abe, a", " Zed", "Éz\t", "Abe, Z", "😀", "￿"]
+    people = [None, "Abe, Z", "abe, a", " Zed", "Éz\t", "Abe, Z", "😀", "\uffff"]
     flags = [1, 1, 1, 0, 2, None]
     gaps = [timedelta(minutes=30), timedelta(minutes=30) + TICK, timedelta(days=11, seconds=0.3)]
     return {
@@ -177,7 +181,8 @@ def _stale_bucket(random: Random, flat: list[tuple]) -> list[tuple]:
         "95 - Upper case.TSV": tsv_text([]),
         "96 - Trailing.tsv\n": tsv_text([]),
         "0097 - .tsv": tsv_text([(0, *stored_row(97, 1))]),
-        **dict.fromkeys(["notes.txt", "_SUCCESS", ".", "..", "", "a/b", "1" * 19 + " - x.tsv"], "hi"),
+        "1" * 19 + " - Long id.tsv": tsv_text([]),
+        **dict.fromkeys(["notes.txt", "_SUCCESS", ".", "..", "", "a/b"], "a note"),
     }
     for number, (course_id, rows) in enumerate(_by_course(flat).items()):
         text = tsv_text([(index, *row) for index, row in enumerate(rows)])

@@ -124,7 +124,8 @@ def test_a_plain_folder_of_files_is_loaded_into_the_warehouse_once(spark, target
     text = tsv_text([(0, *stored_row(7, 1)), (1, *stored_row(8, 2))]) + "made-up damage\n"
     (folder / "7 - 100% Writing.tsv").write_text(text)
     store = WholeObjects.from_files(spark, str(folder))
-    assert by_key(store.listing(), "object_name", "size_bytes") == {"7 - 100% Writing.tsv": len(text)}
+    sizes = by_key(store.listing(), "object_name", "size_bytes")
+    assert sizes == {"7 - 100% Writing.tsv": len(text)}
     for counts in ((1, 2), (0, 0)):
         report = export.load_from_bucket(store, targets.warehouse)
         assert (report.appended, report.skipped) == counts

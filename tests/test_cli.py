@@ -1,5 +1,7 @@
 """The command line, from empty folders to a synced and exported warehouse."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -55,12 +57,30 @@ def test_take_over_a_warehouse_and_maintain_it(run, tmp_path):
         assert pq.read_table(tmp_path / "warehouse").num_rows == rows_left
 
 
+def test_following_an_inbox_twice_appends_once(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(tmp_path / "sources/peer_review_comments.parquet", tmp_path / "inbox")
+    for _ in range(2):
+        assert run("follow +sources +window --inbox ~/inbox --table ~/flat --checkpoint ~/at") == 0
+    assert pq.read_table(tmp_path / "flat").num_rows == 5
+
+
+def test_a_saved_model_scores_the_warehouse(run, tmp_path):
+    labels = "--labels ~/sources/comment_labels.parquet"
+    assert run("init +targets --copy-from ~/sources") == run("rebuild-state +targets") == 0
+    assert run(f"train +sources {labels} --test-from 2025-01-01 --model ~/model") == 0
+    assert run("score +targets --model ~/model") == 0
+    assert pq.read_table(tmp_path / "warehouse_predictions").num_rows == 1
+
+
 def test_a_query_is_previewed(run, capsys):
     assert run("query rubric_fanout ~/sources") == 0
     assert "extra_rows" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("line", ["sync +sources +targets --months 0", "reset +targets", "query x ~"])
+@pytest.mark.parametrize(
+    "line", ["sync +sources +targets --months 0", "reset +targets", "query unknown ~/sources"]
+)
 def test_bad_arguments_are_refused(run, line):
     with pytest.raises(SystemExit, match="2"):
         run(line)

@@ -23,7 +23,7 @@ def test_components_of_a_long_path_a_hub_and_loners(spark):
 
 
 def test_rank_equals_twenty_multiplications_by_the_full_matrix(spark, odd_folder):
-    query = f"WITH {LINKED} SELECT author_id, reviewer_id FROM linked WHERE author_id <> reviewer_id"
+    query = f"WITH {LINKED} SELECT author_id AS a, reviewer_id AS b FROM linked WHERE a <> b"
     comments = duck(odd_folder).sql(query).fetchall()
     students = sorted({student for pair in comments for student in pair})
     weights = np.zeros((len(students), len(students)))
@@ -36,7 +36,8 @@ def test_rank_equals_twenty_multiplications_by_the_full_matrix(spark, odd_folder
 
     ranked = feedback_network_rank(spark, odd_folder)
     assert by_key(ranked, "student_id", "score") == pytest.approx(dict(zip(students, scores)), 1e-9)
-    assert by_key(ranked, "student_id", "comments_given") == dict(zip(students, weights.sum(axis=0)))
+    given = dict(zip(students, weights.sum(axis=0)))
+    assert by_key(ranked, "student_id", "comments_given") == given
 
 
 def test_rank_of_a_student_without_outgoing_weight_is_shared_by_all(spark):

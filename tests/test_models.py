@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from peerlake.models import feedback_level, no_show, profiles, topics
 from peerlake.plans.scoring import PREDICTIONS, score_pending_courses
 from peerlake.queries import models
-from peerlake.schemas import COMMENT_LABELS, SYNC_STATE, WAREHOUSE
+from peerlake.schemas import COMMENT_LABELS, LONG, SYNC_STATE, TIME, WAREHOUSE, struct
 from tests.campus import ODD_TEXTS, plain_campus, stored_row
 from tests.support import bag, by_key, duck, frame, sources_of, tuples
 
@@ -75,9 +75,10 @@ def test_a_track_record_holds_only_what_was_known_before_the_due_day(spark):
     day = [datetime(2024, 1, 1) + timedelta(days=n) for n in range(40)]
     reviews = [(1, 7, day[0], day[1]), (2, 7, day[0], day[20]), (3, 7, day[10], day[5])]
     reviews += [(4, 7, day[20], None), (5, 7, day[30], day[31]), (6, 8, day[30], None)]
-    schema = "review_id long, reviewer_id long, due_utc timestamp_ntz, first_comment_utc timestamp_ntz"
+    schema = struct(review_id=LONG, reviewer_id=LONG, due_utc=TIME, first_comment_utc=TIME)
     known = no_show.with_track_record(frame(spark, reviews, schema)).orderBy("review_id")
-    assert tuples(known.select("written", "missed")) == [(0, 0), (0, 0), (1, 1), (2, 1), (3, 1), (0, 0)]
+    expected = [(0, 0), (0, 0), (1, 1), (2, 1), (3, 1), (0, 0)]
+    assert tuples(known.select("written", "missed")) == expected
 
 
 def test_no_show_risk_ranks_unwritten_reviews_of_later_terms_higher(spark):
@@ -98,7 +99,8 @@ def test_no_show_risk_ranks_unwritten_reviews_of_later_terms_higher(spark):
     )
     scored = no_show.no_show_risk(sources, datetime(2024, 9, 1), datetime(2024, 12, 1)).toPandas()
     assert len(scored) == 80 * 3 + 1 and scored.risk.between(0, 1).all()
-    unwritten, written = (scored.risk[scored.unwritten == flag].to_numpy() for flag in (True, False))
+    risk, outcome = scored.risk.to_numpy(), scored.unwritten.to_numpy()
+    unwritten, written = risk[outcome], risk[~outcome]
     assert np.greater.outer(unwritten, written).mean() > 0.75
 
 
@@ -112,7 +114,8 @@ def test_profiles_tell_four_planted_styles_apart(spark):
     ]
     comments = [(n, student, None, text, None) for n, (student, text) in enumerate(written)]
     reviews = [(n, None, n) for n in range(60)]
-    found = profiles.profiles(sources_of(spark, peer_review_comments=comments, peer_reviews=reviews))
+    sources = sources_of(spark, peer_review_comments=comments, peer_reviews=reviews)
+    found = profiles.profiles(sources)
     pairs = {(key % 4, profile) for key, profile in by_key(found, "reviewer_id", "profile").items()}
     assert sorted(profile for _, profile in pairs) == [0, 1, 2, 3]
 
@@ -125,7 +128,7 @@ def test_a_lone_student_has_habits_and_a_profile(spark):
 
 def test_topics_recover_planted_subjects(spark):
     random = Random(1)
-    subjects = [[f"{subject}{letter}" for letter in "abcdefgh"] for subject in ("bio", "law", "art", "geo")]
+    subjects = [[stem + letter for letter in "abcdefgh"] for stem in ("bio", "law", "art", "geo")]
     tables = plain_campus(dict.fromkeys(range(41), 0))
     texts = [
         (course, "Nice work on " + " and ".join(random.choices(subjects[course % 4], k=6)))

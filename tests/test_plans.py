@@ -50,6 +50,6 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_summary(spark, many_ta
     "name",
     ["review_comments_extract", "warehouse_change_feed", "review_timeliness", "lookback_sizing"],
 )
-def test_large_tables_need_no_single_task_nested_loop_or_python(spark, odd_folder, many_tasks, name):
+def test_no_single_task_nested_loop_or_python_is_needed(spark, odd_folder, many_tasks, name):
     plan = final_plan(QUERIES[name](spark, odd_folder))
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan)
