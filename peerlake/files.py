@@ -16,6 +16,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, path = resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """The location with its scheme, so that it means the same on every machine."""
     file_system, path = resolve(spark, location)

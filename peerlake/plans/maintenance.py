@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from peerlake.functions.times import time_literal
 from peerlake.operators.extract import comments_of, flat_comments, flat_rows
 from peerlake.operators.links import rubric_counts
-from peerlake.operators.rows import join_summary, of_courses, repeat_rows
+from peerlake.operators.rows import join_summary, repeat_rows
 from peerlake.operators.state import classify, current_state, next_state
 from peerlake.operators.window import CourseWindow, last_deadlines, review_deadlines
 from peerlake.plans.targets import Targets
@@ -52,7 +52,7 @@ def repair_duplicates(sources: Sources, warehouse: Table) -> None:
         by_ids = counted(stored, ["course_id", "prompt_id", "comment_id"])
         crowded = by_ids.where("stored > allowed")
         courses = workspace.stage(crowded.select("course_id").distinct())
-        sets = counted(of_courses(stored, courses), WAREHOUSE.columns)
+        sets = counted(warehouse.read_keys(courses), WAREHOUSE.columns)
         warehouse.replace(courses, repeat_rows(sets, F.least("stored", "allowed")))
 
 
@@ -79,9 +79,9 @@ def refresh_names(sources: Sources, warehouse: Table) -> None:
     with Workspace(warehouse.spark) as workspace:
         stale = used.distinct().join(present, ["role", "id"]).where("NOT old_name <=> name")
         stale = workspace.stage(stale.drop("old_name"))
-        courses = stale.select("course_id").distinct()
+        courses = workspace.stage(stale.select("course_id").distinct())
         renames = workspace.stage(stale.drop("course_id").distinct())
-        rows = of_courses(stored, courses)
+        rows = warehouse.read_keys(courses)
         for role in lookups:
             renamed = renames.where(F.col("role") == role).selectExpr(
                 f"id AS {role}_id", "struct(name) AS renamed"
@@ -108,7 +108,7 @@ def archive_courses(
     courses = stage(courses.fillna(True, ["archived"]))
 
     ended = courses.where("archived").select("course_id")
-    moving = of_courses(stored, ended)
+    moving = warehouse.read_keys(ended)
     archive.merge(moving.select("course_id", "comment_id").distinct(), moving)
     warehouse.delete(ended)
     return courses

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.text import has_text
 from peerlake.models.feedback_level import predict
-from peerlake.operators.rows import of_courses
 from peerlake.operators.state import current_state
 from peerlake.plans.targets import Targets
 from peerlake.schemas import INT, LONG, TEXT, TableSpec, struct
@@ -33,7 +32,7 @@ def score_pending_courses(model: PipelineModel, targets: Targets, predictions: T
             return 0
         # Rubric copies and double loads are scored once; of differing wordings, the greatest.
         comments = (
-            of_courses(targets.warehouse.read_around(pending), pending)
+            targets.warehouse.read_keys(pending)
             .where(has_text("comment"))
             .groupBy("course_id", "comment_id")
             .agg(F.max("comment").alias("comment"))

@@ -1,9 +1,11 @@
 """The tables and the bucket that a sync keeps up to date."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerlake.errors import PreflightError
 from peerlake.operators.rows import of_courses
@@ -14,7 +16,7 @@ from peerlake.sources.tables import ParquetTable, Table
 
 
 class AppendJournal:
-    """What courses held before a run appended to them. It is empty once a run has finished.
+    """What courses held before a run appended to them. It is empty after a faultless run.
 
     Appending twice would double rows, so a sync appends by replacing a course with its earlier
     rows plus the fresh ones. A restarted run takes those earlier rows from here.
@@ -29,15 +31,20 @@ class AppendJournal:
         noted = self.table.read_or_empty()
         # A row with only the course id shows that a course was noted, even if it had no rows.
         markers = noted.where("comment_id IS NULL")
-        unnoted = courses.select("course_id").join(markers, "course_id", "left_anti")
-        stored = of_courses(self.warehouse.read_around(courses), unnoted)
-        entries = stored.unionByName(unnoted, allowMissingColumns=True)
+        entries = self.warehouse.read_keys(courses).unionByName(
+            courses.select("course_id"), allowMissingColumns=True
+        )
+        entries = entries.join(markers, "course_id", "left_anti")
         self.table.overwrite(of_courses(noted, courses).unionByName(entries))
         return self.table.read().where("comment_id IS NOT NULL")
 
-    def clear(self) -> None:
-        """Forget the run, once the state says what the warehouse holds."""
-        if self.table.exists():
+    def clear(self, unfinished: Sequence[int] = ()) -> None:
+        """Forget all but the ``unfinished`` courses, once the state says what is stored."""
+        if not self.table.exists():
+            return
+        if unfinished:
+            self.table.overwrite(self.table.read().where(F.col("course_id").isin(*unfinished)))
+        else:
             self.table.truncate()
 
 

@@ -10,7 +10,7 @@ from peerlake.plans.targets import Targets
 from peerlake.schemas import BUCKET_OBJECTS, COMMENT_LABELS, SYNC_STATE, WAREHOUSE, TableSpec
 from peerlake.session import concurrently, tune
 from peerlake.sources.bucket import ScratchBucket, WholeObjects
-from peerlake.sources.review_data import Sources, parquet_sources
+from peerlake.sources.review_data import Sources, parquet_sources, read_table
 from peerlake.sources.tables import ParquetTable
 from peerlake.workspace import Workspace
 
@@ -75,4 +75,4 @@ class Snapshot:
         return bucket
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return read_table(self.spark, self.folder, table, schema)

@@ -29,6 +29,10 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Compressed text grows about fivefold in memory.
+STORED_BYTES_PER_PARTITION = 32 << 20
+MAX_PARTITIONS = 200_000
 MAX_THREADS = 16
 
 
@@ -58,9 +62,16 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to cut work into when Spark cannot tell its size from the rows."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """How many partitions a shuffle starts with, before adaptive execution merges small ones."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get(FIRST_PARTITIONS, None) or usual)
+
+
+def make_room_for(spark: SparkSession, stored_bytes: int) -> None:
+    """Raise the ``task_count`` if it is too low for a table of that size."""
+    needed = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    if needed > task_count(spark):
+        spark.conf.set(FIRST_PARTITIONS, needed)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:

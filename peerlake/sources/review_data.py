@@ -7,9 +7,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from peerlake import files
 from peerlake.errors import PreflightError
 from peerlake.schemas import SOURCE_SCHEMAS, schema_problems
-from peerlake.session import concurrently
+from peerlake.session import concurrently, make_room_for
 
 
 class Sources:
@@ -92,6 +93,14 @@ def check_sources(spark: SparkSession, describe: Callable[[str], StructType | No
         raise PreflightError("the sources cannot be used: " + "; ".join(problems))
 
 
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """Read ``<folder>/<name>.parquet`` in its declared schema, and size the shuffles for it."""
+    path = f"{folder}/{name}.parquet"
+    rows = spark.read.schema(schema).parquet(path)
+    make_room_for(spark, files.size(spark, path))
+    return rows
+
+
 def parquet_sources(spark: SparkSession, folder: str, *, check: bool = True) -> Sources:
     """Sources stored as ``<folder>/<table>.parquet``.
 
@@ -107,6 +116,4 @@ def parquet_sources(spark: SparkSession, folder: str, *, check: bool = True) ->
 
     if check:
         check_sources(spark, describe)
-    return Sources(
-        lambda name: spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    )
+    return Sources(lambda name: read_table(spark, folder, name, SOURCE_SCHEMAS[name]))

@@ -59,9 +59,10 @@ class Table(ABC):
     def sibling(self, suffix: str, spec: TableSpec) -> Self:
         """A table of the same kind, named after this one."""
 
-    def read_around(self, keys: DataFrame) -> DataFrame:
-        """Read all rows that have one of the ``keys``, and no more others than is unavoidable."""
-        return self.read()
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key occurs in ``keys``."""
+        rows = join_summary(self._around(keys), keys.select(self.spec.key), self.spec.key, "semi")
+        return rows.select(*self.spec.columns)
 
     def merge(self, keys: DataFrame, rows: DataFrame) -> None:
         """Like ``replace``, but a table that does not exist yet is created from the rows."""
@@ -88,6 +89,10 @@ class Table(ABC):
             return [f"table {self.location} is missing"]
         return schema_problems(self.location, self.stored_schema(), self.spec.schema)
 
+    def _around(self, keys: DataFrame) -> DataFrame:
+        """A part of the table that includes all rows with those keys."""
+        return self.read()
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.spec.schema)
 
@@ -178,10 +183,6 @@ class ParquetTable(Table):
     def read(self) -> DataFrame:
         return self._scan(self.location).drop(self._blocks().column)
 
-    def read_around(self, keys: DataFrame) -> DataFrame:
-        blocks = self._blocks()
-        return self._scan(*self._partitions(blocks, blocks.holding(keys)))
-
     def append(self, rows: DataFrame) -> None:
         self._writer(rows, self._blocks()).parquet(self.location, mode="append")
 
@@ -234,6 +235,10 @@ class ParquetTable(Table):
         wanted = set(map(blocks.folder, numbers))
         return [self._path(folder) for folder in self._folders() if folder in wanted]
 
+    def _around(self, keys: DataFrame) -> DataFrame:
+        blocks = self._blocks()
+        return self._scan(*self._partitions(blocks, blocks.holding(keys)))
+
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(*paths) if paths else self.no_rows()
 

@@ -66,9 +66,8 @@ def many_tasks(settings):
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    """The folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def snapshot_folder() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -28,9 +28,9 @@ def test_a_label_is_the_most_frequent_level_and_ties_go_to_the_lowest(spark):
 
 
 @pytest.mark.snapshot
-def test_feedback_levels_of_later_terms_are_told_better_than_by_guessing(spark, data_dir, tmp_path):
+def test_feedback_levels_of_later_terms_beat_guessing(spark, snapshot_folder, tmp_path):
     path = str(tmp_path / "model")
-    tested = models.feedback_level_model(spark, str(data_dir / "sf0.01"), path).toPandas()
+    tested = models.feedback_level_model(spark, snapshot_folder, path).toPandas()
     best_guess = tested.label.value_counts(normalize=True).max()
     assert (tested.predicted_level == tested.label).mean() >= best_guess + 0.2
 

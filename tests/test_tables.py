@@ -81,7 +81,7 @@ def test_replace_neither_reads_nor_writes_other_blocks(folder_table, notes, keys
     last_block.write_bytes(b"damaged on purpose: reading this would fail")
     folder_table.replace(keys(1), notes((1, "new")))
     assert last_block.exists()
-    assert bag(folder_table.read_around(keys(1))) == Counter([(1, "new"), (2, None)])
+    assert bag(folder_table.read_keys(keys(1, 2))) == Counter([(1, "new"), (2, None)])
 
 
 def test_a_row_outside_the_replaced_keys_cannot_wipe_a_block(folder_table, notes, keys):

@@ -6,7 +6,7 @@ import pytest
 
 from peerlake import workspace
 from peerlake.errors import PreflightError
-from peerlake.session import concurrently, tune
+from peerlake.session import FIRST_PARTITIONS, concurrently, make_room_for, task_count, tune
 from peerlake.workspace import Iterations, Workspace, clean_up
 
 
@@ -52,6 +52,13 @@ def test_tuning_respects_the_sessions_own_settings(spark, settings):
     assert tune(spark).conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "false"
 
 
+def test_shuffles_grow_with_the_input_and_never_shrink(spark, settings):
+    settings({FIRST_PARTITIONS: "50"})
+    for stored_bytes, tasks in ((1 << 20, 50), (10 << 30, 320), (1 << 20, 320)):
+        make_room_for(spark, stored_bytes)
+        assert task_count(spark) == tasks
+
+
 def test_concurrent_steps_return_in_order_and_pass_on_errors(spark):
     assert concurrently(spark, spark.range(5).count, spark.range(2).count) == [5, 2]
     with pytest.raises(ZeroDivisionError):
