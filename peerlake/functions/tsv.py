@@ -65,6 +65,17 @@ def _format(field: T.StructField) -> Column:
     return escape(text) if field.dataType == TEXT else text
 
 
+def starts_with_header(stored: Column) -> Column:
+    return stored.startswith(HEADER + "\n")
+
+
+def cut(stored: Column, records: int) -> Column:
+    """The text in consecutive pieces of that many records each, and one with the rest."""
+    # The quantifiers are possessive, so time is linear and the stack flat however long the text.
+    record = r"(?:[^\\\n]++|\\.?)*+\n?+"
+    return F.regexp_extract_all(stored, F.lit(f"(?s)(?=.)(?:{record}){{1,{records}}}+"), 0)
+
+
 def mask(stored: Column) -> Column:
     """Stored text in a form in which every tab ends a field and every line feed a record."""
     safe = F.when(stored.contains(_MARK), _replaced(stored, {_MARK: _MARK_CODE})).otherwise(stored)

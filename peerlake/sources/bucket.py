@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from peerlake import files
 from peerlake.errors import PreflightError
 from peerlake.functions import tsv
-from peerlake.operators.rows import spread
 from peerlake.schemas import BUCKET_OBJECTS, LONG, TEXT, TIME, TableSpec, struct
+from peerlake.session import task_count
 from peerlake.sources.named_files import open_folder, read_files, write_files
 from peerlake.sources.tables import ParquetTable
 from peerlake.workspace import Workspace
 
 METADATA = ("object_name", "content_type", "updated_at_utc")
+# About as many records as one file holds, and as one task takes in at a time.
+RECORDS_PER_PART = 20_000
 
 # One row per file of each object.
 INDEX = TableSpec(
@@ -55,11 +57,20 @@ def _named(objects: DataFrame, names: DataFrame | None) -> DataFrame:
     return objects.join(names.select("object_name"), "object_name", "left_semi")
 
 
+def _in_parts(objects: DataFrame, records: int) -> DataFrame:
+    """Cut long objects into parts of that many records; add ``part`` and its ``first_record``."""
+    content = F.col("content")
+    is_long = tsv.starts_with_header(content) & (F.octet_length(content) > 100 * records)
+    pieces = F.when(is_long, tsv.cut(content, records)).otherwise(F.array(content))
+    parts = objects.select(*METADATA, F.posexplode_outer(pieces).alias("part", "content"))
+    return parts.withColumn("first_record", F.col("part").cast("long") * records)
+
+
 class WholeObjects:
     """Objects given as one row each, with the columns of ``BUCKET_OBJECTS``."""
 
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
+    def __init__(self, rows: DataFrame, records_per_part: int = RECORDS_PER_PART):
+        self.rows, self.records_per_part = rows, records_per_part
 
     @classmethod
     def from_files(cls, spark: SparkSession, folder: str) -> Self:
@@ -80,16 +91,19 @@ class WholeObjects:
         return self.rows.selectExpr(*METADATA, "bigint(octet_length(content)) AS size_bytes")
 
     def parts(self, names: DataFrame | None = None) -> DataFrame:
-        whole = self.rows.selectExpr("object_name", "0L AS first_record", "content")
-        return _named(spread(whole, "object_name"), names)
+        parts = _in_parts(_named(self.rows, names), self.records_per_part)
+        # Moving the text costs little next to parsing it, and evens out the tasks.
+        parts = parts.repartition(task_count(parts.sparkSession), "object_name", "first_record")
+        return parts.select("object_name", "first_record", "content")
 
 
-def file_name(object_name: Column, part: Column) -> Column:
-    """The name that a part of an object is stored under, on any file system.
+def _file_name() -> Column:
+    """The name that a ``part`` of an object is stored under, on any file system.
 
     That is the object's own name with unusual characters percent-encoded. A name that is then too
     long ends in a hash, and the parts after the first end in their number.
     """
+    object_name, part = F.col("object_name"), F.col("part")
     encoded = F.translate(F.url_encode(object_name), "+", " ")
     visible = F.regexp_replace(F.regexp_replace(encoded, r"^\.", "%2E"), "^_", "%5F")
     shortened = F.concat_ws("~", F.left(visible, F.lit(160)), F.sha2(object_name, 224))
@@ -97,6 +111,11 @@ def file_name(object_name: Column, part: Column) -> Column:
     return F.when(part == 0, first).otherwise(F.format_string("%s~%08d", first, part))
 
 
+def _entry() -> Column:
+    """What the ``INDEX`` says of a ``part``, as far as that is known before it is written."""
+    return F.struct(*METADATA, _file_name().alias("file"), "first_record").alias("entry")
+
+
 class Bucket:
     """A folder with a plain file for each object, and a table that lists those files.
 
@@ -105,8 +124,10 @@ class Bucket:
     is never listed.
     """
 
-    def __init__(self, spark: SparkSession, location: str, lines_per_file: int = 20_000):
-        self.spark, self.location, self.lines_per_file = spark, location, lines_per_file
+    def __init__(
+        self, spark: SparkSession, location: str, records_per_part: int = RECORDS_PER_PART
+    ):
+        self.spark, self.location, self.records_per_part = spark, location, records_per_part
         self.folder = f"{location}/objects"
         self._index = ParquetTable(spark, f"{location}/index", INDEX)
 
@@ -143,10 +164,8 @@ class Bucket:
 
     def put_whole(self, objects: DataFrame) -> DataFrame:
         """Store rows of ``BUCKET_OBJECTS`` byte for byte. Returns failures like ``put_lines``."""
-        parts = objects.withColumns(
-            {"file": file_name(F.col("object_name"), F.lit(0)), "first_record": F.lit(0)}
-        )
-        return self._store(parts, parts.withColumnRenamed("content", "text"))
+        parts = _in_parts(objects, self.records_per_part)
+        return self._store(parts.select(_entry(), F.col("content").alias("text")))
 
     def put_lines(self, objects: DataFrame, lines: DataFrame, key: str) -> DataFrame:
         """Store objects line by line, overwriting those of the same name and leaving all others.
@@ -155,7 +174,7 @@ class Bucket:
         that ``key``, the ``line`` and a ``line_no`` from 0 up, which may have gaps. Both are read
         more than once. Returns the ``object_name`` and ``error`` of the objects that failed.
         """
-        size = self.lines_per_file
+        size = self.records_per_part
         # A stretch of line numbers has at most that many lines, and files end between stretches.
         lines = lines.withColumn("stretch", F.expr(f"line_no div {size}"))
         before = F.sum("count").over(Window.partitionBy(key).orderBy("stretch")) - F.col("count")
@@ -166,19 +185,15 @@ class Bucket:
                 stretches.withColumn("part", F.expr(f"before div {size}")).where("part > 0")
             )
             later = overflow.groupBy(key, "part").agg(F.expr("min(before) + 1 AS first_record"))
-            parts = (
-                objects.withColumns({"part": F.lit(0), "first_record": F.lit(0)})
-                .unionByName(later.join(objects, key))
-                .withColumn("file", file_name(F.col("object_name"), F.col("part")))
-            )
-            openings = parts.selectExpr(
-                key, "part", "-1 AS line_no", "file", "IF(part = 0, header || '\n', '') AS text"
-            )
-            body = lines.join(overflow, [key, "stretch"], "left").selectExpr(
-                key, "coalesce(part, 0) AS part", "line_no", "NULL AS file", "line || '\n' AS text"
+            first = objects.withColumns({"part": F.lit(0), "first_record": F.lit(0)})
+            text = F.when(F.col("part") == 0, F.concat("header", F.lit("\n"))).otherwise("")
+            openings = first.unionByName(later.join(objects, key)).select(
+                key, "part", F.lit(-1).alias("line_no"), text.alias("text"), _entry()
             )
-            pieces = openings.unionByName(body).repartition(key, "part")
-            return self._store(parts, pieces.sortWithinPartitions(key, "part", "line_no"))
+            body = lines.join(overflow, [key, "stretch"], "left").fillna(0, ["part"])
+            body = body.select(key, "part", "line_no", F.concat("line", F.lit("\n")).alias("text"))
+            pieces = openings.unionByName(body, allowMissingColumns=True).repartition(key, "part")
+            return self._store(pieces.sortWithinPartitions(key, "part", "line_no"))
 
     def delete(self, names: DataFrame) -> None:
         """Take objects out of the bucket. Their files stay for the folder's owner to remove."""
@@ -190,13 +205,12 @@ class Bucket:
         found = found.select("path", F.substring_index("path", "/", -1).alias("file"))
         return found.join(self._index.read(), "file", "left_anti").select("path")
 
-    def _store(self, parts: DataFrame, pieces: DataFrame) -> DataFrame:
+    def _store(self, pieces: DataFrame) -> DataFrame:
         """Write the files, then list them. Returns the objects of which any file failed."""
         workspace = Workspace(self.spark)
-        receipts, outcome = workspace.stage_and_measure(
+        entries, outcome = workspace.stage_and_measure(
             write_files(self.folder, pieces), failures=F.count("error")
         )
-        entries = parts.select(*METADATA, "file", "first_record").join(receipts, "file")
         failed = entries.where("error IS NOT NULL").groupBy("object_name")
         failed = failed.agg(F.min("error").alias("error"))
         failed = workspace.stage(failed) if outcome["failures"] else failed.limit(0)

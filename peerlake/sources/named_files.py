@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from peerlake import files
-from peerlake.schemas import TEXT
+from peerlake.schemas import LONG, TEXT, struct
 from peerlake.session import task_count
 
 # The task functions travel with the job, so executors need not have this package installed.
@@ -30,14 +30,16 @@ _BATCH_BYTES = 16 << 20
 
 
 def write_files(folder: str, pieces: DataFrame) -> DataFrame:
-    """Write the ``text`` of the rows in their order. Each row that has a ``file`` starts that file.
+    """Write the rows' ``text`` in their order. A row that has an ``entry`` starts a new file.
 
-    Returns each ``file`` with its ``size_bytes``, or with the ``error`` that left it as it was.
-    Nothing is written until that result is computed, so stage it.
+    ``entry`` is a struct with the name of the ``file`` and anything else. Returns each of them with
+    its ``size_bytes``, or with the ``error`` that left the file as it was. Nothing is written
+    until that result is computed, so stage it.
     """
     task = partial(_write_task, files.full_uri(pieces.sparkSession, folder))
-    receipt = "file string, size_bytes long, error string"
-    return pieces.select("file", "text").mapInArrow(task, receipt)
+    receipt = struct(entry=pieces.schema["entry"].dataType, size_bytes=LONG, error=TEXT)
+    receipts = pieces.select("entry", "text").mapInArrow(task, receipt)
+    return receipts.select("entry.*", "size_bytes", "error")
 
 
 def read_files(folder: str, entries: DataFrame) -> DataFrame:
@@ -56,35 +58,43 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """Join each batch's texts into one chunk per file. A file may span batches."""
-    file = None
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, pa.Buffer]]:
+    """Join each batch's texts into one chunk per file, beside its entry. Files may span batches."""
+    entry = None
     for batch in batches:
-        starts = pc.indices_nonzero(batch["file"].is_valid()).to_pylist()
+        starts = set(pc.indices_nonzero(batch["entry"].is_valid()).to_pylist())
         cuts = sorted({0, *starts, len(batch)})
         joined = pc.binary_join(pa.ListArray.from_arrays(cuts, batch["text"].cast(pa.string())), "")
         for start, chunk in zip(cuts[:-1], joined, strict=True):
-            file = batch["file"][start].as_py() or file
-            yield file, chunk.as_buffer()
+            if start in starts:
+                entry = batch["entry"].take([start])
+            yield entry, chunk.as_buffer()
+
+
+def _write_file(file_system: FileSystem, folder: str, file: str, chunks: Iterable) -> int:
+    """Only a complete file gets its name, so a task can be lost or repeated at any point."""
+    unfinished = f"{folder}/.{uuid.uuid4().hex}"
+    try:
+        with file_system.open_output_stream(unfinished) as stream:
+            size = sum(map(stream.write, chunks))
+        file_system.move(unfinished, f"{folder}/{file}")
+    except OSError:
+        with suppress(OSError):
+            file_system.delete_file(unfinished)
+        raise
+    return size
 
 
 def _write_task(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, folder = open_folder(uri)
-    receipts = []
-    for file, chunks in groupby(_chunks(batches), itemgetter(0)):
-        # Only a complete file gets its name, so a task can be lost or repeated at any point.
-        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+    for entry, chunks in groupby(_chunks(batches), itemgetter(0)):
+        file, size, error = entry[0]["file"].as_py(), None, None
         try:
-            with file_system.open_output_stream(unfinished) as stream:
-                size = sum(stream.write(chunk) for _, chunk in chunks)
-            file_system.move(unfinished, f"{folder}/{file}")
-            receipts.append({"file": file, "size_bytes": size})
-        except OSError as error:
-            receipts.append({"file": file, "error": str(error)})
-            with suppress(OSError):
-                file_system.delete_file(unfinished)
-    schema = pa.schema({"file": pa.string(), "size_bytes": pa.int64(), "error": pa.string()})
-    yield pa.RecordBatch.from_pylist(receipts, schema)
+            size = _write_file(file_system, folder, file, map(itemgetter(1), chunks))
+        except OSError as failure:
+            error = str(failure)
+        outcome = [pa.array([size], pa.int64()), pa.array([error], pa.string())]
+        yield pa.record_batch([entry, *outcome], ["entry", "size_bytes", "error"])
 
 
 def _read_task(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -90,7 +90,7 @@ def targets(spark, tmp_path) -> Targets:
 @pytest.fixture
 def bucket(spark, tmp_path) -> Bucket:
     """An empty bucket in which even small objects need several files."""
-    return Bucket(spark, str(tmp_path / "the bucket"), lines_per_file=10).create()
+    return Bucket(spark, str(tmp_path / "the bucket"), records_per_part=10).create()
 
 
 @pytest.fixture

@@ -12,7 +12,15 @@ from peerlake.operators.window import CourseWindow
 from peerlake.plans import export
 from peerlake.schemas import BUCKET_OBJECTS
 from peerlake.sources.bucket import Bucket, ScratchBucket, WholeObjects
-from tests.campus import AS_OF, ODD_COURSE_NAMES, flatten, plain_campus, stored_row, tsv_text
+from tests.campus import (
+    AS_OF,
+    ODD_COURSE_NAMES,
+    ODD_TEXTS,
+    flatten,
+    plain_campus,
+    stored_row,
+    tsv_text,
+)
 from tests.support import bag, by_key, frame, sources_of, tuples
 
 WINDOW = CourseWindow(AS_OF)
@@ -88,6 +96,19 @@ def test_any_name_and_content_are_stored_exactly_and_inside_the_bucket(spark, bu
     assert len(list(Path(bucket.folder).iterdir())) == len(names)
 
 
+def test_a_long_object_is_cut_between_records_and_reads_the_same(spark, bucket):
+    rows = [(n, *stored_row(7, n, text)) for n, text in enumerate(ODD_TEXTS)]
+    contents = {"7 - Long.tsv": tsv_text(rows) + "cut off \\", "8 - Headless.tsv": "x\n" * 900}
+    objects = objects_of(spark, contents)
+    bucket.put_whole(objects)
+    assert on_disk(bucket) == contents
+
+    uncut = bag(records.course_records(WholeObjects(objects)))
+    for store in (bucket, WholeObjects(objects, records_per_part=10)):
+        assert sorted(tuples(store.parts().select("first_record"))) == [*zip([0, 0, 10, 20, 30])]
+        assert bag(records.course_records(store)) == uncut
+
+
 def test_only_a_bucket_that_made_its_own_folder_removes_files(spark, bucket):
     objects = objects_of(spark, {"old": "1", "new": "2"})
     for store, files_left in ((bucket, {"old", "new"}), (ScratchBucket(spark), {"new"})):

@@ -63,6 +63,14 @@ def test_records_are_written_as_specified_and_read_back_without_loss(spark):
     assert read == [record(n, text or None, time) for n, text in enumerate(texts)]
 
 
+def test_a_text_of_very_many_records_can_be_cut(spark):
+    record = "a\\\n\\\\\n"
+    text = frame(spark, [(record * 50_000,)], "content string")
+    assert tuples(text.select(tsv.cut(F.col("content"), 20_000))) == [
+        ([record * 20_000, record * 20_000, record * 10_000],)
+    ]
+
+
 def test_a_bad_record_gets_the_first_reason_that_applies(spark):
     lines = {
         GOOD: None,
