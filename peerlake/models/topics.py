@@ -12,9 +12,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.functions.text import words
-from peerlake.operators import links
-from peerlake.operators.rows import spread
+from peerlake.operators.vocabulary import word_counts
 from peerlake.schemas import DOUBLE, INT, LONG, TEXT, no_rows, struct
 from peerlake.sources.review_data import Sources
 from peerlake.workspace import Workspace, stage
@@ -22,10 +20,12 @@ from peerlake.workspace import Workspace, stage
 COURSE_TOPICS = struct(course_id=LONG, topic=INT, leading_words=TEXT, share=DOUBLE)
 
 # The model has a weight per topic and word, so the vocabulary sets its size.
-VOCABULARY_SIZE = 20_000
+VOCABULARY_SIZE, LONGEST_WORD = 20_000, 50
 # Words found on a greater share of the prompts are the language of feedback in general.
 MAX_PROMPT_SHARE = 0.3
 LEADING_WORDS = 8
+# Documents are small but slow to fit, so they are shared out by number and not by size.
+DOCUMENTS_PER_TASK = 5000
 
 
 def course_topics(sources: Sources, topics: int = 10, passes: int = 20, seed: int = 1) -> DataFrame:
@@ -35,11 +35,13 @@ def course_topics(sources: Sources, topics: int = 10, passes: int = 20, seed: in
     """
     spark = sources.comments.sparkSession
     with Workspace(spark) as workspace:
-        counts = workspace.stage(_word_counts(sources))
+        counts = workspace.stage(word_counts(sources, "course_id", "prompt_id"))
         vocabulary = _vocabulary(counts)
         if not vocabulary:
             return no_rows(spark, COURSE_TOPICS)
-        documents = spread(workspace.stage(_documents(counts, vocabulary)), "prompt_id")
+        documents = workspace.stage(_documents(counts, vocabulary))
+        tasks = max(documents.count() // DOCUMENTS_PER_TASK, spark.sparkContext.defaultParallelism)
+        documents = documents.repartition(tasks, "prompt_id")
         # Every pass reads every document, and so may replace most of what was learnt before.
         lda = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
         model = lda.fit(documents.sortWithinPartitions("prompt_id"))
@@ -48,17 +50,12 @@ def course_topics(sources: Sources, topics: int = 10, passes: int = 20, seed: in
     return shares.withColumn("leading_words", leading).select(*COURSE_TOPICS.fieldNames())
 
 
-def _word_counts(sources: Sources) -> DataFrame:
-    comments = links.link(sources, spread(sources.comments, "comment_id"))
-    used = comments.select("course_id", "prompt_id", F.explode(words("comment")).alias("word"))
-    return used.groupBy("course_id", "prompt_id", "word").count()
-
-
 def _vocabulary(counts: DataFrame) -> list[str]:
     """The most used words that occur on several prompts, but not on too many."""
     prompts = counts.agg(F.count_distinct("prompt_id")).scalar()
     usage = counts.groupBy("word").agg(F.count("*").alias("prompts"), F.sum("count").alias("uses"))
     telling = usage.where(F.col("prompts").between(2, prompts * MAX_PROMPT_SHARE))
+    telling = telling.where(F.length("word") <= LONGEST_WORD)
     most_used = telling.orderBy(F.desc("uses"), "word").limit(VOCABULARY_SIZE)
     return [row.word for row in most_used.collect()]
 

@@ -21,6 +21,10 @@ from peerlake.workspace import Workspace
 
 EXPORT_ORDER = ["prompt_id", "author", "reviewer", "own_criterion_id", "comment_id"]
 
+# Repeated names take almost no room in a file, so Spark's own check would let too much through.
+MAX_BROADCAST_BYTES = 128 << 20
+_FIXED_ROW_BYTES = 100
+
 
 def _look_up(rows: DataFrame, lookup: DataFrame, role: str) -> DataFrame:
     """Add the text of ``<role>_id`` as ``<role>``. If there is no such row, both become null."""
@@ -37,7 +41,7 @@ def reviews_with_copies(sources: Sources, courses: DataFrame | None = None) -> D
     return links.linked_reviews(sources, links.linked_prompts(sources, courses, prompts))
 
 
-def review_context(sources: Sources, courses: DataFrame | None = None) -> DataFrame:
+def _review_context(sources: Sources, courses: DataFrame | None = None) -> DataFrame:
     """Per review, everything that its comments have in common in the extract."""
     context = reviews_with_copies(sources, courses)
     for role in ("author", "reviewer"):
@@ -46,8 +50,8 @@ def review_context(sources: Sources, courses: DataFrame | None = None) -> DataFr
     return context.select("review_id", *shared, "copies")
 
 
-def in_context(comments: DataFrame, context: DataFrame, criteria: DataFrame) -> DataFrame:
-    """Join comments, which may be a stream, to a ``review_context`` and to their criteria."""
+def _in_context(comments: DataFrame, context: DataFrame, criteria: DataFrame) -> DataFrame:
+    """Join comments to the context of their review and to their criterion."""
     rows = comments.join(context, "review_id").withColumn("own_criterion_id", F.col("criterion_id"))
     rows = _look_up(rows, criteria, "criterion")
     return rows.select(*WAREHOUSE.columns, "own_criterion_id", "copies")
@@ -55,20 +59,26 @@ def in_context(comments: DataFrame, context: DataFrame, criteria: DataFrame) ->
 
 def flat_comments(sources: Sources, courses: DataFrame | None = None) -> DataFrame:
     """One row per linked comment: the warehouse columns, ``own_criterion_id`` and ``copies``."""
-    return in_context(sources.comments, review_context(sources, courses), sources.criteria)
+    return _in_context(sources.comments, _review_context(sources, courses), sources.criteria)
 
 
 def comments_of(sources: Sources, courses: DataFrame, workspace: Workspace) -> DataFrame:
     """The ``flat_comments`` of the courses, for jobs that usually need a small share of all.
 
-    Their reviews are staged first. The planner then knows their true size and need not shuffle
-    any comment if they are few, and the range of their ids lets the scan skip older comments.
+    Their reviews are staged first. If those are few, no comment has to be shuffled, and the range
+    of their ids lets the scan skip older comments. The comments may be a stream.
     """
-    context, ids = workspace.stage_and_measure(
-        review_context(sources, courses), least=F.min("review_id"), greatest=F.max("review_id")
+    texts = F.concat_ws("", "course", "prompt", "author", "reviewer")
+    context, found = workspace.stage_and_measure(
+        _review_context(sources, courses),
+        first=F.min("review_id"),
+        last=F.max("review_id"),
+        size=F.sum(F.octet_length(texts) + _FIXED_ROW_BYTES),
     )
-    comments = sources.comments.where(F.col("review_id").between(ids["least"], ids["greatest"]))
-    return in_context(comments, context, sources.criteria)
+    if (found["size"] or 0) > MAX_BROADCAST_BYTES:
+        context = context.hint("merge")
+    comments = sources.comments.where(F.col("review_id").between(found["first"], found["last"]))
+    return _in_context(comments, context, sources.criteria)
 
 
 def flat_rows(comments: DataFrame) -> DataFrame:

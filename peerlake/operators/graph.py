@@ -1,30 +1,63 @@
-"""Graph algorithms as joins and aggregates. No step gathers a node's neighbours in one place."""
+"""Connected components of many graphs, most of them small and a few too large for one task.
 
+Each task first contracts the edges that it was given, which finishes every graph that lies in one
+task. The rest is merged by the large-star and small-star steps of Kiveris et al., "Connected
+Components in MapReduce and Beyond" (2014). Those need about log(n) passes even on long paths, never
+add edges, and never gather a node's neighbours in one place.
+"""
+
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.operators.rows import join_summary
-from peerlake.workspace import Iterations, Workspace
+from peerlake.workspace import Iterations, stage
+
+# The task function travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def connected_components(ties: DataFrame, within: str) -> DataFrame:
     """Label each ``node`` with the least node that it can reach, its ``component``.
 
     ``ties`` has the two ends ``a`` and ``b``, and the column ``within`` that keeps separate graphs
-    apart. The method alternates the large-star and small-star steps of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014). It needs about log(n) passes even on long paths,
-    and the number of edges never grows.
+    apart. All three are ids and never null.
     """
-    passes = Iterations(ties.sparkSession)
-    given = ties.selectExpr(within, "greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    given = Workspace(ties.sparkSession).stage(given)
-    edges = given.where("high != low")
+    # Rebalancing bounds the size of a task, and keeps a graph together unless it exceeds that.
+    ties = ties.select(within, "a", "b").hint("rebalance", within)
+    contracted = stage(ties.mapInPandas(_contract, "graph long, high long, low long"))
+    contracted = contracted.withColumnRenamed("graph", within)
+
+    passes, edges = Iterations(ties.sparkSession), contracted.where("high != low")
     while not _are_stars(edges, within):
         edges, _ = passes.advance(_small_star(_large_star(edges, within), within))
 
-    nodes = given.select(within, F.explode(F.array("high", "low")).alias("node")).distinct()
-    labelled = nodes.join(edges.withColumnRenamed("high", "node"), [within, "node"], "left")
-    return labelled.select(within, "node", F.coalesce("low", "node").alias("component"))
+    nodes = contracted.select(within, "high").distinct().join(edges, [within, "high"], "left")
+    return nodes.selectExpr(within, "high AS node", "coalesce(low, high) AS component")
+
+
+def _contract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Tie each node of a task's edges to the least node that those edges connect it with."""
+    if not (frames := list(batches)):
+        return
+    graph, a, b = pd.concat(frames).to_numpy().T
+    ends = pd.DataFrame({"graph": np.tile(graph, 2), "high": np.concatenate([a, b])})
+    numbered = ends.groupby(["graph", "high"], sort=True)
+    edges = numbered.ngroup().to_numpy().reshape(2, -1)
+
+    root = np.arange(numbered.ngroups)
+    while (edges := edges[:, edges[0] != edges[1]]).size:
+        np.minimum.at(root, edges.max(axis=0), edges.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        edges = root[edges]
+    nodes = numbered.size().index.to_frame(index=False)
+    yield nodes.assign(low=nodes["high"].to_numpy()[root])
 
 
 def _least_neighbour(edges: DataFrame, within: str) -> DataFrame:
@@ -49,39 +82,3 @@ def _are_stars(edges: DataFrame, within: str) -> bool:
     ends = edges.selectExpr(within, "stack(2, high, true, low, false) AS (node, is_high)")
     tangled = ends.groupBy(within, "node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS more"))
     return tangled.where("more").isEmpty()
-
-
-def page_rank(edges: DataFrame, steps: int, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank after a fixed number of steps: ``node``, ``score`` and ``weight_in``.
-
-    ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. Nodes without
-    outgoing edges share their score among all. Whatever does not flow along an edge thus reaches
-    every node alike, so a step stores only the flow and one number stands for the rest.
-    """
-    spark = edges.sparkSession
-    with Workspace(spark) as workspace:
-        totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-        edges = workspace.stage(
-            join_summary(edges, totals, "source").selectExpr(
-                "source", "target", "weight", "weight / total AS share"
-            )
-        )
-        ends = edges.selectExpr("stack(2, source, 0L, target, bigint(weight)) AS (node, weight)")
-        nodes, size = Workspace(spark).stage_and_measure(
-            ends.groupBy("node").agg(F.sum("weight").alias("weight_in")), nodes=F.count("*")
-        )
-        count = max(size["nodes"], 1)
-
-        def with_score(rows: DataFrame, node: str) -> DataFrame:
-            rows = rows.join(flow.withColumnRenamed("target", node), node, "left")
-            return rows.withColumn("score", F.coalesce("inflow", F.lit(0.0)) + evenly)
-
-        flow, evenly = edges.limit(0).selectExpr("target", "share AS inflow"), 1 / count
-        passes = Iterations(spark)
-        for _ in range(steps if size["nodes"] else 0):
-            inflow = (damping * F.sum(F.col("score") * F.col("share"))).alias("inflow")
-            flow, sums = passes.advance(
-                with_score(edges, "source").groupBy("target").agg(inflow), flowed=F.sum("inflow")
-            )
-            evenly = (1 - sums["flowed"]) / count
-    return with_score(nodes, "node").select("node", "score", "weight_in")

@@ -23,12 +23,6 @@ def of_courses(rows: DataFrame, courses: DataFrame) -> DataFrame:
     return join_summary(rows, courses.select("course_id"), "course_id", "left_semi")
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Share out a scan that has fewer splits than there are cores, ahead of costly work per row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, by)
-
-
 def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
     """Emit each row ``copies`` times, in chunks so that no count makes a large array."""
     chunk_starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_AT_ONCE))

@@ -1,7 +1,7 @@
 """The active courses and their flattened comments."""
 
 from datetime import datetime
-from pathlib import Path
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +43,7 @@ def templated_sql_extract(
     folder: str,
     as_of: datetime = AS_OF,
     months: int = 12,
-    query_folder: str | Path = templates.DEFAULT_FOLDER,
+    query_folder: str | Traversable = templates.DEFAULT_FOLDER,
     course_template: str = templates.COURSE_TEMPLATE,
     comments_template: str = templates.COMMENTS_TEMPLATE,
 ) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlake.functions.text import has_text, normalised, words
+from peerlake.functions.text import has_text, normalised
 from peerlake.operators import links
 from peerlake.operators.ordering import with_earlier
-from peerlake.operators.rows import computed_once, join_summary, spread
+from peerlake.operators.rows import computed_once, join_summary
+from peerlake.operators.vocabulary import word_counts
 from peerlake.sources.review_data import Sources
 from peerlake.workspace import stage
 
@@ -94,9 +95,7 @@ def pasted_texts(sources: Sources, min_length: int = 20) -> DataFrame:
 
 def distinctive_terms(sources: Sources, per_course: int = 10) -> DataFrame:
     """Each course's best terms by TF-IDF, taking all comments of a course as one document."""
-    comments = links.link(sources, spread(sources.comments, "comment_id"))
-    terms = comments.select("course_id", F.explode(words("comment")).alias("term"))
-    counts = stage(terms.groupBy("course_id", "term").agg(F.count("*").alias("term_count")))
+    counts = stage(word_counts(sources, "course_id").toDF("course_id", "term", "term_count"))
 
     courses = counts.agg(F.count_distinct("course_id")).scalar()
     reach = counts.groupBy("term").agg(F.count("*").alias("course_count"))

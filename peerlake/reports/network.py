@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.operators import links
-from peerlake.operators.graph import connected_components, page_rank
+from peerlake.operators.graph import connected_components
+from peerlake.operators.rank import page_rank
 from peerlake.operators.rows import join_summary
 from peerlake.sources.review_data import Sources
 

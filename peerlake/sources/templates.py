@@ -10,6 +10,8 @@ Result columns are taken by position. A template may also use one ``{}``, which
 months in the first and for the list inside ``IN (...)`` in the second.
 """
 
+from importlib import resources
+from importlib.resources.abc import Traversable
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -24,7 +26,7 @@ from peerlake.schemas import SOURCE_SCHEMAS, WAREHOUSE
 from peerlake.sources.review_data import Sources
 from peerlake.workspace import Workspace
 
-DEFAULT_FOLDER = Path(__file__).parent / "default_templates"
+DEFAULT_FOLDER = resources.files(__package__) / "default_templates"
 COURSE_TEMPLATE = "courses_in_window.sql"
 COMMENTS_TEMPLATE = "comments_of_courses.sql"
 
@@ -34,13 +36,14 @@ class SqlTemplates:
 
     def __init__(
         self,
-        folder: str | Path = DEFAULT_FOLDER,
+        folder: str | Traversable = DEFAULT_FOLDER,
         course_template: str = COURSE_TEMPLATE,
         comments_template: str = COMMENTS_TEMPLATE,
     ):
-        if not Path(folder).is_dir():
+        folder = Path(folder) if isinstance(folder, str) else folder
+        if not folder.is_dir():
             raise PreflightError(f"query folder {folder} is missing")
-        paths = [Path(folder, name) for name in (course_template, comments_template)]
+        paths = [folder / name for name in (course_template, comments_template)]
         missing = [f"template {path} is missing" for path in paths if not path.is_file()]
         if missing:
             raise PreflightError("; ".join(missing))

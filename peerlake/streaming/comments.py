@@ -16,7 +16,7 @@ from peerlake.schemas import FLAG, LONG, TEXT, TIME
 from peerlake.sources.review_data import Sources
 from peerlake.sources.tables import ParquetTable
 from peerlake.streaming.totals import keep_totals, read_totals, totals_spec
-from peerlake.workspace import stage
+from peerlake.workspace import Workspace, stage
 
 _SPAN = {"first_comment_utc": TIME, "last_comment_utc": TIME}
 
@@ -61,9 +61,9 @@ def _activity(comments: DataFrame) -> DataFrame:
 
 def append_flat_rows(sources: Sources, window: CourseWindow, folder: str) -> DataStreamWriter:
     """Append the flat rows of active courses to a Parquet table, each exactly once."""
-    context = stage(extract.review_context(sources, last_deadlines(sources, window)))
-    rows = extract.flat_rows(extract.in_context(sources.comments, context, sources.criteria))
-    return rows.writeStream.format("parquet").option("path", folder)
+    courses = last_deadlines(sources, window)
+    comments = extract.comments_of(sources, courses, Workspace(courses.sparkSession))
+    return extract.flat_rows(comments).writeStream.format("parquet").option("path", folder)
 
 
 def monitor_course_changes(

@@ -1,25 +1,32 @@
 """The graph algorithms, against their textbook forms."""
 
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from peerlake.operators.graph import connected_components, page_rank
+from peerlake.operators import graph
+from peerlake.operators.rank import page_rank
 from peerlake.queries.research import feedback_network_rank
 from peerlake.queries.shared_sql import LINKED
+from peerlake.workspace import stage
 from tests.support import by_key, duck, frame, tuples
 
 
-def test_components_of_a_long_path_a_hub_and_loners(spark):
+@pytest.mark.parametrize("task_bytes", ["1m", "100b"], ids=["in one task", "in many tasks"])
+def test_components_of_a_long_path_a_hub_and_loners(spark, settings, monkeypatch, task_bytes):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes})
+    monkeypatch.setattr(graph, "_large_star", merging := Mock(wraps=graph._large_star))
     path = Random(1).sample(range(1000, 5000), 150)
     ties = [(1, a, b) for a, b in zip(path, path[1:])] + [(1, 7, 7)]
     ties += [(1, 500, spoke) for spoke in range(100, 400)] * 2 + [(2, path[0], 9000)]
     expected = {(1, node, min(path)) for node in path} | {(1, 7, 7)}
     expected |= {(1, node, 100) for node in [500, *range(100, 400)]}
     expected |= {(2, path[0], path[0]), (2, 9000, path[0])}
-    found = connected_components(frame(spark, ties, "course long, a long, b long"), "course")
-    assert sorted(tuples(found)) == sorted(expected)
+    scattered = stage(frame(spark, ties, "course long, a long, b long").repartition(8))
+    assert sorted(tuples(graph.connected_components(scattered, "course"))) == sorted(expected)
+    assert merging.called == (task_bytes == "100b")
 
 
 def test_rank_equals_twenty_multiplications_by_the_full_matrix(spark, odd_folder):

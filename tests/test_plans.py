@@ -11,7 +11,7 @@ from peerlake.queries.catalog import QUERIES
 from peerlake.sources.review_data import parquet_sources
 from peerlake.workspace import Workspace
 from tests.campus import plain_campus
-from tests.support import final_plan, frame, write_tables
+from tests.support import final_plan, frame, sources_of, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -19,6 +19,17 @@ def whole_scan_descriptions(settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
 
 
+@pytest.fixture
+def early_splits(settings, many_tasks):
+    """Let a few kilobytes count as a hot key."""
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+
+
 def test_planning_a_sync_reads_no_comment_text_and_pushes_the_window_down(spark, odd_folder):
     plan = final_plan(QUERIES["sync_plan"](spark, odd_folder))
     assert "comment:string" not in plan
@@ -34,13 +45,31 @@ def test_loading_few_courses_narrows_the_scan_of_comments(spark, tmp_path):
     assert "hashpartitioning" not in plan
 
 
-def test_a_hot_key_is_split_when_rows_are_joined_to_their_summary(spark, many_tasks, settings):
-    settings(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
+def test_reviews_that_are_large_in_memory_are_not_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extract, "MAX_BROADCAST_BYTES", 100)
+    sources = parquet_sources(spark, write_tables(tmp_path, **plain_campus({1: 5, 2: 5})))
+    comments = extract.comments_of(sources, sources.courses, Workspace(spark))
+    assert "SortMergeJoin [review_id" in final_plan(comments)
+
+
+@pytest.mark.parametrize(
+    ("table", "link", "key"),
+    [
+        ("canvas_assignments", "course_id", "course_id"),
+        ("canvas_submissions", "assignment_id", "prompt_id"),
+        ("peer_reviews", "submission_id", "submission_id"),
+        ("peer_review_comments", "peer_review_id", "review_id"),
+    ],
+)
+def test_a_hot_key_is_split_at_each_link_of_the_extract(spark, early_splits, table, link, key):
+    sources = sources_of(spark, **plain_campus({1: 1, 2: 1}), rubrics=[(1, 1)])
+    hot = spark.range(10_000, 40_000, 1, 8).withColumn(link, F.lit(1))
+    rows = sources.table(table).unionByName(hot, allowMissingColumns=True)
+    comments = extract.flat_comments(sources.with_tables(**{table: rows}), sources.courses)
+    assert f"SortMergeJoin(skew=true) [{key}#" in final_plan(comments)
+
+
+def test_a_hot_key_is_split_when_rows_are_joined_to_their_summary(spark, early_splits):
     rows = spark.range(0, 50_000, 1, 8).withColumn("key", F.expr("IF(id % 3 = 0, id, 0)"))
     summary = rows.groupBy("key").count()
     assert "skew=true" in final_plan(join_summary(rows, summary, "key").agg(F.sum("id")))
