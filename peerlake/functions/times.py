@@ -19,6 +19,12 @@ def time_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{naive_utc(moment).isoformat(sep=' ')}'")
 
 
+def in_utc(instant: Column) -> Column:
+    """An instant as a zone-less time in UTC."""
+    seconds = F.unix_micros(instant).cast("decimal(20)") / 1_000_000
+    return time_literal(datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
+
+
 def iso_text(moment: datetime) -> Column:
     """The moment as the state table stores it: ISO text, without the fraction if that is zero."""
     return F.lit(naive_utc(moment).isoformat())

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 LONG, INT, TEXT = T.LongType(), T.IntegerType(), T.StringType()
 TIME, FLAG, DOUBLE = T.TimestampNTZType(), T.BooleanType(), T.DoubleType()
+# Sources may hold instants instead of zone-less times. They are read as times in UTC.
+INSTANT = T.TimestampType()
 
 
 def struct(**columns: T.DataType) -> T.StructType:
@@ -82,7 +84,7 @@ def _fits(found: T.DataType, declared: T.DataType) -> bool:
     integers = [T.ByteType(), T.ShortType(), INT, LONG]
     if found in integers and declared in integers:
         return integers.index(found) <= integers.index(declared)
-    return found == declared
+    return found == declared or (found, declared) == (INSTANT, TIME)
 
 
 def schema_problems(table: str, found: T.StructType, declared: T.StructType) -> list[str]:

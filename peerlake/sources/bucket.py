@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from peerlake import files
 from peerlake.errors import PreflightError
 from peerlake.functions import tsv
+from peerlake.functions.times import in_utc
 from peerlake.schemas import BUCKET_OBJECTS, LONG, TEXT, TIME, TableSpec, struct
 from peerlake.session import task_count
 from peerlake.sources.named_files import open_folder, read_files, write_files
@@ -79,7 +80,7 @@ class WholeObjects:
         root = file_system.makeQualified(path).toString()
         found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
         name = F.substr("path", F.length(F.lit(root.rstrip("/"))) + 2)
-        written = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast(TIME))
+        written = in_utc(F.col("modificationTime"))
         content_type = F.when(name.endswith(".tsv"), tsv.CONTENT_TYPE)
         rows = found.select(name, content_type, written, F.col("content").cast("string"))
         return cls(rows.toDF(*BUCKET_OBJECTS.fieldNames()))

@@ -20,7 +20,8 @@ from pyspark.sql.types import (
 )
 
 from peerlake.errors import PreflightError
-from peerlake.schemas import SOURCE_SCHEMAS, TableSpec, no_rows, struct
+from peerlake.functions.times import in_utc
+from peerlake.schemas import INSTANT, SOURCE_SCHEMAS, TableSpec, no_rows, struct
 from peerlake.sources.review_data import Sources, check_sources
 from peerlake.sources.tables import Table
 from peerlake.workspace import Workspace
@@ -148,6 +149,8 @@ class Database:
                 "numPartitions": min(needed, self.max_connections),
             }
         rows = self._load(table, **ranges)
+        instants = [field.name for field in rows.schema if field.dataType == INSTANT]
+        rows = rows.withColumns({name: in_utc(rows[name]) for name in instants})
         return rows.select(*[rows[stored[f.name]].cast(f.dataType).alias(f.name) for f in schema])
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:

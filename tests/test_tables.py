@@ -1,6 +1,7 @@
 """Parquet folders and database tables, as sources and as targets."""
 
 from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerlake.errors import PreflightError
+from peerlake.functions.times import in_utc
 from peerlake.plans.isolation import WRITE_ERRORS
 from peerlake.schemas import LONG, TEXT, TableSpec, struct
 from peerlake.sources.jdbc import Database, JdbcTable, jdbc_sources
 from peerlake.sources.review_data import parquet_sources
 from peerlake.sources.tables import ParquetTable
 from peerlake.workspace import Workspace
-from tests.support import bag, frame
+from tests.support import bag, frame, tuples, write_tables
 
 NOTES = TableSpec(struct(course_id=LONG, note=TEXT), key="course_id")
 ROWS = [(1, "a"), (1, "a"), (2, None), (500, "c"), (900, "d")]
@@ -156,3 +158,15 @@ def test_all_faults_of_the_sources_are_named_at_once(spark, tmp_path):
         parquet_sources(spark, str(tmp_path))
     for fault in ("rubrics is missing", "criteria.id is string", "criteria.description is missing"):
         assert fault in str(refusal.value)
+
+
+def test_instants_are_read_as_times_in_utc(spark, tmp_path):
+    # The second time that clocks in the session's zone show half past one that night.
+    time = datetime(2024, 11, 3, 6, 30, 0, 123_456)
+    folder = write_tables(tmp_path, canvas_assignments=[(1, 1, "Essay", time, 1)])
+    path = tmp_path / "canvas_assignments.parquet"
+    instants = pa.array([time.replace(tzinfo=UTC)])
+    pq.write_table(pq.read_table(path).set_column(3, "due_date_utc", instants), path)
+
+    assert tuples(parquet_sources(spark, folder).assignments.select("due_utc")) == [(time,)]
+    assert tuples(spark.read.parquet(str(path)).select(in_utc(F.col("due_date_utc")))) == [(time,)]
