@@ -6,7 +6,7 @@ from peerlake.plans.sync import run_sync
 from peerlake.plans.targets import Targets
 from peerlake.session import build_session
 from peerlake.sources.bucket import Bucket
-from peerlake.sources.review_data import parquet_sources
+from peerlake.sources.review_data import Sources, parquet_sources
 from peerlake.workspace import clean_up
 
 __version__ = "0.1.0"
@@ -14,6 +14,7 @@ __version__ = "0.1.0"
 __all__ = [
     "Bucket",
     "CourseWindow",
+    "Sources",
     "TableExtractor",
     "Targets",
     "build_session",

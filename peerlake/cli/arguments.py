@@ -98,7 +98,9 @@ def parser() -> ArgumentParser:
     add(commands.export_changed, _sources, _window, _bucket)
     add(commands.list_objects, _bucket, _output)
     add(commands.read_objects, _bucket, _output)
-    add(commands.download, _bucket).add_argument("object_name")
+    download = add(commands.download, _bucket)
+    download.add_argument("object_name")
+    download.add_argument("file")
 
     query = add(commands.query, _output)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="%(choices)s")

@@ -2,7 +2,6 @@
 
 import logging
 import os
-import sys
 from argparse import Namespace
 
 from pyspark.ml import PipelineModel
@@ -137,9 +136,10 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Load all courses, whatever the window. Run it again to resume."""
-    warehouse = _targets(spark, args).warehouse
-    history.backfill(_sources(spark, args), warehouse, batches=args.batches)
+    """Load all courses, whatever the window, and record them in the state. Run again to resume."""
+    targets = _targets(spark, args)
+    history.backfill(_sources(spark, args), targets.warehouse, batches=args.batches)
+    maintenance.rebuild_state(targets, utc_now())
 
 
 def refresh_course(spark: SparkSession, args: Namespace) -> None:
@@ -224,8 +224,8 @@ def read_objects(spark: SparkSession, args: Namespace) -> None:
 
 
 def download(spark: SparkSession, args: Namespace) -> None:
-    """Write one object to standard output, however many files it is stored in."""
-    Bucket(spark, args.bucket).download(args.object_name, sys.stdout.buffer)
+    """Copy one object into a new local file, however many files it is stored in."""
+    Bucket(spark, args.bucket).download(args.object_name, args.file)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

@@ -19,7 +19,10 @@ from peerlake.sources.review_data import Sources
 from peerlake.sources.tables import Table
 from peerlake.workspace import Workspace, stage
 
-BACKFILL_PROGRESS = TableSpec(struct(course_id=LONG))
+
+def backfill_progress(warehouse: Table) -> Table:
+    """The table that lists the courses which a backfill has stored."""
+    return warehouse.sibling("backfilled", TableSpec(struct(course_id=LONG)))
 
 
 def backfill(
@@ -29,10 +32,11 @@ def backfill(
 
     Finished courses are recorded in a table beside the warehouse, and a later call loads only the
     others. ``stop_after`` ends the call after that many batches. Returns whether all are stored.
+    Rebuild the state afterwards, or the next sync takes the active courses for new.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
-    progress = warehouse.sibling("backfilled", BACKFILL_PROGRESS)
+    progress = backfill_progress(warehouse)
     if not progress.exists():
         progress.create()
 

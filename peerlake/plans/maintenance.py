@@ -12,6 +12,7 @@ from peerlake.operators.links import rubric_counts
 from peerlake.operators.rows import join_summary, repeat_rows
 from peerlake.operators.state import classify, current_state, next_state
 from peerlake.operators.window import CourseWindow, last_deadlines, review_deadlines
+from peerlake.plans.history import backfill_progress
 from peerlake.plans.targets import Targets
 from peerlake.schemas import WAREHOUSE
 from peerlake.sources.review_data import Sources
@@ -128,11 +129,12 @@ def rebuild_state(targets: Targets, run_time: datetime) -> None:
 def reset(targets: Targets) -> tuple[int, int]:
     """Empty the warehouse and the state, and return how many rows each held.
 
-    The state goes first: were it left behind alone, the next sync would skip every course.
+    The records of what is stored go first: left behind alone, they would make jobs skip courses.
     """
     targets.check()
     held = targets.warehouse.read().count(), targets.state.read().count()
-    targets.state.truncate()
-    targets.warehouse.truncate()
     targets.journal.clear()
+    for table in (backfill_progress(targets.warehouse), targets.state, targets.warehouse):
+        if table.exists():
+            table.truncate()
     return held

@@ -36,8 +36,14 @@ def monthly_summaries(sources: Sources) -> DataFrame:
 
 
 def active_students(summaries: DataFrame, months: int = 4) -> DataFrame:
-    """From ``monthly_summaries`` alone: distinct writers per month, and over a rolling period."""
-    ahead = summaries.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+    """From ``monthly_summaries`` alone: distinct writers per month, and over a rolling period.
+
+    A month may have several summaries, so those of newly arrived comments can simply be appended.
+    """
+    merged = summaries.groupBy("month").agg(
+        F.sum("comment_count").alias("comment_count"), F.hll_union_agg("sketch").alias("sketch")
+    )
+    ahead = merged.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
     return (
         ahead.groupBy(F.add_months("month", "ahead").alias("month"))
         .agg(

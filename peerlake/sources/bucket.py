@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import suppress
 from shutil import copyfileobj
-from typing import BinaryIO, Protocol, Self
+from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -121,8 +121,8 @@ class Bucket:
     """A folder with a plain file for each object, and a table that lists those files.
 
     A large object continues in numbered files, so that no single task writes or reads it. Joined
-    in order, they are its exact text. Tasks find their files in the index, and the folder itself
-    is never listed.
+    in order, they are its exact text. Tasks find their files in the index, so no job has to list
+    the folder.
     """
 
     def __init__(
@@ -153,15 +153,16 @@ class Bucket:
         entries = _named(self._index.read(), names).select("object_name", "first_record", "file")
         return read_files(self.folder, entries).drop("file")
 
-    def download(self, object_name: str, target: BinaryIO) -> None:
-        """Stream one object's bytes to an open file on this machine."""
+    def download(self, object_name: str, path: str) -> None:
+        """Stream one object's bytes into a new file on this machine."""
         entries = self._index.read().where(F.col("object_name") == object_name)
         if entries.isEmpty():
             raise PreflightError(f"object {object_name} is missing")
         file_system, folder = open_folder(files.full_uri(self.spark, self.folder))
-        for entry in entries.orderBy("first_record").toLocalIterator():
-            with file_system.open_input_file(f"{folder}/{entry.file}") as part:
-                copyfileobj(part, target)
+        with open(path, "xb") as target:
+            for entry in entries.orderBy("first_record").toLocalIterator():
+                with file_system.open_input_file(f"{folder}/{entry.file}") as part:
+                    copyfileobj(part, target)
 
     def put_whole(self, objects: DataFrame) -> DataFrame:
         """Store rows of ``BUCKET_OBJECTS`` byte for byte. Returns failures like ``put_lines``."""

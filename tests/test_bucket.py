@@ -1,6 +1,5 @@
 """The bucket's files, and the jobs that write them."""
 
-from io import BytesIO
 from pathlib import Path
 
 import pytest
@@ -53,15 +52,15 @@ def expected_objects(tables: dict) -> dict[str, str]:
     }
 
 
-def test_each_course_is_a_plain_file_and_a_large_one_is_split(bucket, many_tasks, settings):
+def test_a_course_is_one_plain_file_unless_it_is_large(bucket, many_tasks, settings, tmp_path):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
     tables = plain_campus({1: 7, 2: 9, 3: 0, 4: 55})
     assert export_campus(bucket, tables).all_saved
     assert on_disk(bucket) == expected_objects(tables)
     assert [len(list(Path(bucket.folder).glob(f"{n} - *"))) for n in (1, 2, 3, 4)] == [1, 1, 1, 6]
 
-    bucket.download("4 - Course 4.tsv", copy := BytesIO())
-    assert copy.getvalue().decode() == on_disk(bucket)["4 - Course 4.tsv"]
+    bucket.download("4 - Course 4.tsv", str(tmp_path / "copy"))
+    assert (tmp_path / "copy").read_text() == on_disk(bucket)["4 - Course 4.tsv"]
     largest = records.good_records(bucket).where("course_id = 4")
     assert by_key(largest, "record_no", "comment_id") == {n + 1: 4000 + n for n in range(55)}
     sizes = {name: len(text.encode()) for name, text in on_disk(bucket).items()}

@@ -36,6 +36,9 @@ def test_sync_with_upload_then_read_the_bucket(run, tmp_path):
     assert run("init +targets +bucket") == 0
     assert run("sync +sources +window +targets --upload-to ~/bucket") == 0
     assert run("plan +sources +window +targets --output ~/plan") == 0
+    assert run("export +sources +window +bucket") == 0
+    assert run("export-changed +sources +window +bucket") == 0
+    assert run("download +bucket absent.tsv ~/copy") == 2
     assert run("list-objects +bucket --output ~/listing") == 0
     assert run("read-objects --bucket ~/bucket/objects --output ~/records") == 0
 
@@ -50,6 +53,9 @@ def test_take_over_a_warehouse_and_maintain_it(run, tmp_path):
         "repair-duplicates +sources +targets": 1,
         "refresh-course +sources +targets 2": 4,
         "archive +sources +targets --cutoff 2025-01-01": 3,
+        "refresh-names +sources +targets": 3,
+        "upsert +sources +window +targets": 5,
+        "sync-content +sources +window +targets": 5,
         "reset +targets --yes": 0,
     }
     for line, rows_left in steps.items():
@@ -57,6 +63,14 @@ def test_take_over_a_warehouse_and_maintain_it(run, tmp_path):
         assert pq.read_table(tmp_path / "warehouse").num_rows == rows_left
 
 
+def test_a_backfill_is_not_doubled_by_a_sync_and_starts_afresh_after_a_reset(run, tmp_path):
+    backfill, sync = "backfill +sources +targets --batches 1", "sync +sources +window +targets"
+    steps = [("init +targets", 0), (backfill, 5), (sync, 5), ("reset +targets --yes", 0)]
+    for line, rows in [*steps, (backfill, 5)]:
+        assert run(line) == 0
+        assert pq.read_table(tmp_path / "warehouse").num_rows == rows
+
+
 def test_following_an_inbox_twice_appends_once(run, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(tmp_path / "sources/peer_review_comments.parquet", tmp_path / "inbox")

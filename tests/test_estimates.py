@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from peerlake.queries.research import approx_active_reviewers, approx_comment_length_quantiles
-from peerlake.reports.estimates import stock_phrases
+from peerlake.reports.estimates import active_students, monthly_summaries, stock_phrases
 from tests.campus import plain_campus
 from tests.support import sources_of, tuples, write_tables
 
@@ -31,6 +31,17 @@ def test_active_students_per_month_and_over_four_calendar_months(spark, tmp_path
             assert estimate == pytest.approx(exact, rel=0.05)
 
 
+def test_summaries_of_one_month_combine_without_counting_a_student_twice(spark):
+    def summary(*students: int):
+        comments = [(n, n, 1, "", datetime(2024, 5, 9)) for n in students]
+        reviews = [(n, None, n) for n in students]
+        sources = sources_of(spark, peer_review_comments=comments, peer_reviews=reviews)
+        return monthly_summaries(sources)
+
+    combined = active_students(summary(1, 2).union(summary(2, 3)))
+    assert tuples(combined) == [(date(2024, 5, 1), 4, 3, 3)]
+
+
 def test_length_quantiles_are_close_in_rank(spark, tmp_path):
     random = Random(2)
     lengths = defaultdict(list)
