@@ -24,6 +24,7 @@ from peerlake.queries.snapshot import Snapshot
 from peerlake.reports.bucket import numbered_listing
 from peerlake.reports.drift import dry_run
 from peerlake.schemas import COMMENT_LABELS, SOURCE_SCHEMAS, WAREHOUSE
+from peerlake.session import make_room_for
 from peerlake.sources.bucket import Bucket, ObjectStore, WholeObjects
 from peerlake.sources.jdbc import Database, jdbc_sources
 from peerlake.sources.review_data import Sources, parquet_sources
@@ -76,6 +77,7 @@ def _targets(spark: SparkSession, args: Namespace) -> Targets:
 def _objects(spark: SparkSession, folder: str) -> ObjectStore:
     if not files.exists(spark, folder):
         raise PreflightError(f"bucket {folder} is missing")
+    make_room_for(spark, files.size(spark, folder))
     bucket = Bucket(spark, folder)
     return bucket if bucket.exists() else WholeObjects.from_files(spark, folder)
 

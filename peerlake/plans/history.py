@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from peerlake.functions.times import time_literal
 from peerlake.operators.compare import with_stored_rows
-from peerlake.operators.extract import TableExtractor, flat_comments, flat_rows
+from peerlake.operators.extract import TableExtractor, comments_of, flat_rows
 from peerlake.operators.ordering import range_number
 from peerlake.operators.window import DEFAULT_MONTHS
 from peerlake.plans.sync import run_sync
@@ -51,7 +51,8 @@ def backfill(
         batch = range_number(F.col("course_id"), cuts)
         due = len(cuts) + 1 if stop_after is None else min(stop_after, len(cuts) + 1)
 
-        comments = flat_comments(sources, pending.where(batch < due)).withColumn("batch", batch)
+        comments = comments_of(sources, pending.where(batch < due), workspace)
+        comments = comments.withColumn("batch", batch)
         if due > 1:
             # Join the sources once for all batches; each then reads only its own folder.
             comments = workspace.stage(comments, partition_by=("batch",))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.functions.times import time_literal
-from peerlake.operators.extract import comments_of, flat_comments, flat_rows
+from peerlake.operators.extract import comments_of, flat_rows
 from peerlake.operators.links import rubric_counts
 from peerlake.operators.rows import join_summary, repeat_rows
 from peerlake.operators.state import classify, current_state, next_state
@@ -31,7 +31,7 @@ def upsert_comments(sources: Sources, warehouse: Table, window: CourseWindow) ->
     """Merge the active courses by ``comment_id``, keeping comments that the source has deleted."""
     key = ["course_id", "comment_id"]
     with Workspace(warehouse.spark) as workspace:
-        comments = workspace.stage(flat_comments(sources, last_deadlines(sources, window)))
+        comments = workspace.stage(comments_of(sources, last_deadlines(sources, window), workspace))
         # A comment may be stored under another course than the one it now belongs to.
         present = comments.selectExpr("comment_id", "course_id AS present_course")
         moved = warehouse.read().join(present, "comment_id").where("course_id != present_course")
