@@ -65,6 +65,7 @@ def with_earlier(
     rows: DataFrame,
     group: list[str],
     order: list[Column | str],
+    workspace: Workspace | None = None,
     **aggregates: tuple[Aggregate, Column],
 ) -> DataFrame:
     """Add, for each ``name=(F.sum | F.min | F.max, value)``, that aggregate of the earlier rows.
@@ -73,7 +74,7 @@ def with_earlier(
     is null. Group keys must not be null.
     """
     blocked = rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id())
-    blocked = Workspace(rows.sparkSession).stage(blocked)
+    blocked = (workspace or Workspace(rows.sparkSession)).stage(blocked)
     block = [*group, "_block"]
 
     def before(partition: list[str], *by: Column | str):
