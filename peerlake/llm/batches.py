@@ -22,7 +22,7 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
 
 
 def per_slice(compute: Callable[..., Sequence], result: str, *columns: Column) -> Column:
-    """Call ``compute`` with one Arrow array per column, for one value of type ``result`` per row."""
+    """Call ``compute`` with an Arrow array per column, for a value of type ``result`` per row."""
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 

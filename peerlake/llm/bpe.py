@@ -103,14 +103,16 @@ class Vocabulary:
     def decode(self, ids: Iterable[int] | None) -> bytes:
         return b"".join(map(self._tokens.__getitem__, ids or ()))
 
-    def edit(self, ids: list[int] | None, start: int | None, end: int | None, new: str) -> list[int]:
+    def edit(
+        self, ids: list[int] | None, start: int | None, end: int | None, new: str
+    ) -> list[int]:
         """Replace code points ``start`` to ``end`` of an encoded text; None stands for its end.
 
         Only the words that the edit touches are encoded again.
         """
         ids, text = ids or [], self.decode(ids).decode()
-        start, end = (len(text) if at is None else min(max(at, 0), len(text)) for at in (start, end))
-        end = max(start, end)
+        start = len(text) if start is None else min(max(start, 0), len(text))
+        end = len(text) if end is None else min(max(end, start), len(text))
         before, after = _PREVIOUS_SEAM.search(text, 0, start), _NEXT_SEAM.search(text, end)
         left = before.start() + 1 if before else 0
         right = after.start() + 1 if after else len(text)
