@@ -6,15 +6,30 @@ returns one row for each row of its table.
 """
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake import files
-from peerlake.llm import bpe, html_text, pii, simhash
+from peerlake.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    line_runs,
+    pii,
+    quality,
+    repeated_units,
+    simhash,
+    toxicity,
+    warc,
+)
+from peerlake.llm.documents import whole_text
 from peerlake.session import make_room_for, tune
+from peerlake.workspace import Workspace
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOXIC_FROM = 0.7
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -30,6 +45,20 @@ def multilingual_vocabulary(tokenizer_folder: str | None = None) -> bpe.Vocabula
     return bpe.Vocabulary.from_file(os.path.join(folder, RANK_FILE))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and offending spans. A third of the labels is held out."""
+    docs = read(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = toxicity.train_toxicity(docs, read(spark, folder, "labels").where(~held_out))
+    return docs.select("doc_id", model.assess().alias("found")).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "found.score",
+        (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "found.spans",
+    )
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the certain spans."""
 
@@ -51,6 +80,25 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's basic counts, whether it is kept, and the learned rule that rejects it."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    rules = quality.learn_quality_rules(docs, read(spark, folder, "labels"))
+    shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    counts = [f"counts.{name}" for name in shown]
+    verdicts = quality.judge_quality(docs, rules)
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages that occur earlier, and where those were."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return repeated_units.remove_repeated_units(docs).select(
+        "doc_id", (size > 0).alias("has_repeats"), size.alias("removed_chars"), "removed", "text"
+    )
+
+
 def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the smallest id among its near duplicates."""
     classes = simhash.near_duplicate_classes(read(spark, folder, "documents"))
@@ -58,19 +106,52 @@ def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
     return classes.select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
 
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the pages in the shared folder, and describe each record as it is read back."""
+    archive = Workspace(spark).new_path("archive")
+    warc.write_archive(read(spark, folder, "pages"), archive, datetime.now(UTC))
+    records = warc.read_archive(spark, archive)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the bytes that they decode to."""
     both = bpe.round_trip(multilingual_vocabulary()).alias("tokens")
-    return (read(spark, folder, "documents").select("doc_id", both)).select(
+    tokens = read(spark, folder, "documents").select("doc_id", both)
+    listed = F.concat_ws(",", F.col("tokens.ids").cast("array<string>"))
+    return tokens.select(
         "doc_id",
         F.size("tokens.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("tokens.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
+def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of lines that occur earlier, and which lines those were."""
+    size = F.length(whole_text()).cast("long")
+    docs = read(spark, folder, "documents").select("doc_id", "text", size.alias("size_before"))
+    return line_runs.remove_repeated_runs(docs).select(
+        "doc_id",
+        F.size("removed_lines").cast("long").alias("n_removed_lines"),
+        (F.col("size_before") - size).alias("removed_chars"),
+        "removed_lines",
+        "text",
+    )
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of each page, laid out as a browser would."""
     pages = read(spark, folder, "pages")
     texts = pages.select("page_id", "url", html_text.visible_text().alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which, where and how closely."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, read(spark, folder, "benchmark"))
+    count = F.size("leaks").cast("long")
+    return found.select(
+        "doc_id", (count > 0).alias("contaminated"), count.alias("n_items"), "leaks"
+    )
