@@ -54,8 +54,20 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return join_summary(keyed, results.withColumnRenamed("document", key), key, "left").drop(key)
 
 
-def one_row_each(docs: DataFrame) -> DataFrame:
-    """Keep one of each document's rows: the one whose other columns come first as JSON."""
-    others = [docs[f"`{name.replace('`', '``')}`"] for name in docs.columns if name != "text"]
-    first = F.min_by(F.struct("*"), F.to_json(F.struct(*others)))
-    return docs.groupBy(document_key().alias("document")).agg(first.alias("row")).select("row.*")
+def one_row_of_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row for each ``document`` key in ``wanted``: that whose other columns sort first."""
+    key = unused_name(docs, "document")
+    columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in docs.columns}
+    others = F.to_json(F.struct(*[columns[name] for name in columns if name != "text"]))
+    first = F.min_by(F.struct(*columns.values()), others).alias("row")
+    keys = wanted.select(F.col("document").alias(key)).distinct()
+    rows = docs.withColumn(key, document_key()).join(_as_lookup(keys), key, "left_semi")
+    return rows.groupBy(key).agg(first).select("row.*")
+
+
+def _as_lookup(results: DataFrame) -> DataFrame:
+    """Make results the hashed side of a join, so that the texts stream past without being sorted.
+
+    Results grow with the corpus, so they are never broadcast. Rebalancing lets a hot key be split.
+    """
+    return results.hint("rebalance").hint("shuffle_hash")

@@ -20,14 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.llm.batches import per_row
-from peerlake.llm.documents import (
-    attach,
-    document_key,
-    id_of,
-    one_row_each,
-    unused_name,
-    whole_text,
-)
+from peerlake.llm.documents import document_key, id_of, one_row_of_each, whole_text
 from peerlake.operators.graph import connected_components
 from peerlake.operators.rows import join_summary
 from peerlake.workspace import Workspace, stage
@@ -79,10 +72,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, radius: int
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Keep exactly one row of each class, that of its earliest document, with all its columns."""
-    stays = unused_name(docs, "stays")
     classes = near_duplicate_classes(docs, shingle_words, radius)
-    earliest = classes.select(F.col("earliest").alias("document"), F.lit(True).alias(stays))
-    return one_row_each(attach(docs, earliest.distinct()).where(stays).drop(stays))
+    return one_row_of_each(docs, classes.where("document = earliest"))
 
 
 def fingerprint_components(
