@@ -17,7 +17,8 @@ WITH described_reviews AS (
 )
 SELECT review.* EXCEPT (review_id),
        criterion.description AS criterion, criterion.id AS criterion_id,
-       written.comment, written.id AS comment_id, written.commented_at_utc AS comment_time_utc
+       written.comment, written.id AS comment_id, written.commented_at_utc AS comment_time_utc,
+       written.criterion_id AS own_criterion_id  -- not stored; exports are sorted by it
 FROM described_reviews AS review
 JOIN peer_review_comments AS written ON written.peer_review_id = review.review_id
 LEFT JOIN criteria AS criterion ON criterion.id = written.criterion_id

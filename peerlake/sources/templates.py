@@ -4,7 +4,8 @@ Both templates name the eight source tables as they are stored.
 
 * The course template takes ``:months`` and ``:as_of`` and returns a course id and a name.
 * The comments template reads those courses from ``selected_courses (course_id, course)`` and
-  returns the 13 warehouse columns in their order.
+  returns the 13 warehouse columns in their order. A 14th column, if there is one, takes the place
+  of ``criterion_id`` in the export order: the comment's own id, which a missing criterion leaves.
 
 Result columns are taken by position. A template may also use one ``{}``, which stands for the
 months in the first and for the list inside ``IN (...)`` in the second.
@@ -16,13 +17,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from peerlake.errors import PreflightError
 from peerlake.functions.times import time_literal
 from peerlake.operators.extract import with_row_counts
 from peerlake.operators.rows import of_courses
 from peerlake.operators.window import CourseWindow
-from peerlake.schemas import SOURCE_SCHEMAS, WAREHOUSE
+from peerlake.schemas import LONG, SOURCE_SCHEMAS, WAREHOUSE
 from peerlake.sources.review_data import Sources
 from peerlake.workspace import Workspace
 
@@ -30,6 +32,8 @@ DEFAULT_FOLDER = resources.files(__package__) / "default_templates"
 COURSE_TEMPLATE = "courses_in_window.sql"
 COMMENTS_TEMPLATE = "comments_of_courses.sql"
 
+_SORTABLE = StructType(list(WAREHOUSE.schema)).add("own_criterion_id", LONG)
+
 
 class SqlTemplates:
     """The text of the two templates, read and checked before any Spark work."""
@@ -64,9 +68,14 @@ class TemplateExtractor:
         return named.groupBy("course_id").agg(F.max("course").alias("course"))
 
     def rows(self, courses: DataFrame) -> DataFrame:
+        return self._sortable_rows(courses).select(*WAREHOUSE.columns)
+
+    def _sortable_rows(self, courses: DataFrame) -> DataFrame:
         text = self.templates.comments.replace("{}", "SELECT course_id FROM selected_courses")
         found = self._run(text, {}, selected_courses=courses.select("course_id", "course"))
-        return found.toDF(*WAREHOUSE.columns).to(WAREHOUSE.schema)
+        if len(found.columns) == len(WAREHOUSE.columns):
+            found = found.toDF(*WAREHOUSE.columns).select("*", "criterion_id")
+        return found.toDF(*_SORTABLE.names).to(_SORTABLE)
 
     def counted(self, courses: DataFrame) -> DataFrame:
         counts = self.rows(courses).groupBy("course_id").agg(F.count("*").alias("comment_count"))
@@ -74,8 +83,7 @@ class TemplateExtractor:
 
     def comments(self, courses: DataFrame, workspace: Workspace) -> DataFrame:
         # A template may return more than it was asked for; only the chosen courses are stored.
-        rows = of_courses(self.rows(courses), courses)
-        return rows.withColumns({"own_criterion_id": F.col("criterion_id"), "copies": F.lit(1)})
+        return of_courses(self._sortable_rows(courses), courses).withColumn("copies", F.lit(1))
 
     def _run(self, text: str, args: dict, **more_tables: DataFrame) -> DataFrame:
         """Bind the table names for this statement only, leaving the session's views alone."""

@@ -60,7 +60,7 @@ def test_default_templates_equal_the_built_in_extract(spark):
     results = []
     for extractor in (TemplateExtractor(sources, SqlTemplates()), extract.TableExtractor(sources)):
         courses = extractor.courses(WINDOW)
-        rows = extract.flat_rows(extractor.comments(courses, Workspace(spark)))
+        rows = extract.indexed_rows(extractor.comments(courses, Workspace(spark)))
         results.append((bag(extractor.counted(courses)), bag(rows)))
     assert results[0] == results[1]
 
