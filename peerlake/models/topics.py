@@ -2,16 +2,19 @@
 
 Single comments are too short to show which words go together, so the comments on one prompt are
 pooled into one document (Mehrotra et al., "Improving LDA Topic Models for Microblogs via Tweet
-Pooling and Automatic Labeling", 2013). A document is a row of word counts, so its size is bounded
-by the vocabulary however busy the prompt is.
+Pooling and Automatic Labeling", 2013). Every word is hashed into a fixed number of features, which
+bounds both a document and the model however many words there are.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlake.operators.rows import join_summary
 from peerlake.operators.vocabulary import word_counts
 from peerlake.schemas import DOUBLE, INT, LONG, TEXT, no_rows, struct
 from peerlake.sources.review_data import Sources
@@ -19,56 +22,65 @@ from peerlake.workspace import Workspace, stage
 
 COURSE_TOPICS = struct(course_id=LONG, topic=INT, leading_words=TEXT, share=DOUBLE)
 
-# The model has a weight per topic and word, so the vocabulary sets its size.
-VOCABULARY_SIZE, LONGEST_WORD = 20_000, 50
-# Words found on a greater share of the prompts are the language of feedback in general.
-MAX_PROMPT_SHARE = 0.3
+# Words found on a greater share of the prompts are the language of feedback in general, and those
+# found on one are mostly slips. Both count only faintly.
+MAX_PROMPT_SHARE, FAINT_WEIGHT = 0.3, 0.001
 LEADING_WORDS = 8
 # Documents are small but slow to fit, so they are shared out by number and not by size.
 DOCUMENTS_PER_TASK = 5000
 
 
-def course_topics(sources: Sources, topics: int = 10, passes: int = 20, seed: int = 1) -> DataFrame:
+def course_topics(
+    sources: Sources, topics: int = 10, passes: int = 20, seed: int = 1, features: int = 1 << 15
+) -> DataFrame:
     """``COURSE_TOPICS``: each theme's leading words, and its share of each course's feedback.
 
-    A course's shares add up to 1. Courses that use no word of the vocabulary have no rows.
+    Every course with a word in its comments has shares that add up to 1.
     """
     spark = sources.comments.sparkSession
     with Workspace(spark) as workspace:
         counts = workspace.stage(word_counts(sources, "course_id", "prompt_id"))
-        vocabulary = _vocabulary(counts)
-        if not vocabulary:
+        weighted, found = workspace.stage_and_measure(
+            _weighted(_with_features(counts, features)), last=F.max("feature")
+        )
+        if found["last"] is None:
             return no_rows(spark, COURSE_TOPICS)
-        documents = workspace.stage(_documents(counts, vocabulary))
+        documents = workspace.stage(_documents(weighted, found["last"] + 1))
         tasks = max(documents.count() // DOCUMENTS_PER_TASK, spark.sparkContext.defaultParallelism)
         documents = documents.repartition(tasks, "prompt_id")
         # Every pass reads every document, and so may replace most of what was learnt before.
         lda = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
         model = lda.fit(documents.sortWithinPartitions("prompt_id"))
-        shares = stage(_course_shares(model.transform(documents), topics))
-    leading = F.lit(_leading_words(model, vocabulary))[F.col("topic")]
-    return shares.withColumn("leading_words", leading).select(*COURSE_TOPICS.fieldNames())
+        shares = _course_shares(model.transform(documents), topics)
+        # There is one row of leading words per topic.
+        described = shares.join(F.broadcast(_leading_words(model, weighted)), "topic")
+        return stage(described.select(*COURSE_TOPICS.fieldNames()))
 
 
-def _vocabulary(counts: DataFrame) -> list[str]:
-    """The most used words that occur on several prompts, but not on too many."""
+def _with_features(counts: DataFrame, features: int) -> DataFrame:
+    """Add each word's ``feature``: the number of its hash among the at most ``features`` in use."""
+    hashed = counts.withColumn("hash", F.pmod(F.xxhash64("word"), F.lit(features)))
+    in_use = hashed.agg(F.sort_array(F.collect_set("hash")).alias("hashes"))
+    numbers = in_use.select(F.posexplode("hashes").alias("feature", "hash"))
+    return hashed.join(F.broadcast(numbers), "hash")
+
+
+def _weighted(counts: DataFrame) -> DataFrame:
+    """Add the ``weight`` of each word's uses on each prompt."""
     prompts = counts.agg(F.count_distinct("prompt_id")).scalar()
-    usage = counts.groupBy("word").agg(F.count("*").alias("prompts"), F.sum("count").alias("uses"))
-    telling = usage.where(F.col("prompts").between(2, prompts * MAX_PROMPT_SHARE))
-    telling = telling.where(F.length("word") <= LONGEST_WORD)
-    most_used = telling.orderBy(F.desc("uses"), "word").limit(VOCABULARY_SIZE)
-    return [row.word for row in most_used.collect()]
+    spread = counts.groupBy("word").agg(F.count("*").alias("prompts"))
+    is_telling = F.col("prompts").between(2, prompts * MAX_PROMPT_SHARE)
+    weight = F.col("count") * F.when(is_telling, 1.0).otherwise(FAINT_WEIGHT)
+    return join_summary(counts, spread, "word").withColumn("weight", weight)
 
 
-def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """One row per prompt, with its word counts as ``features`` and their sum as ``length``."""
-    listed = F.posexplode(F.split(F.lit(" ".join(vocabulary)), " ")).alias("index", "word")
-    indexes = F.broadcast(counts.sparkSession.range(1).select(listed))
-    entries = F.sort_array(F.collect_list(F.struct("index", "count"))).alias("entries")
-    pooled = counts.join(indexes, "word").groupBy("course_id", "prompt_id")
-    pooled = pooled.agg(entries, F.sum("count").alias("length"))
-    features = _sparse_vector(len(vocabulary), F.col("entries.index"), F.col("entries.count"))
-    return pooled.withColumn("features", features).drop("entries")
+def _documents(weighted: DataFrame, features: int) -> DataFrame:
+    """One row per prompt, with its weights as ``features`` and their sum as ``length``."""
+    summed = weighted.groupBy("course_id", "prompt_id", "feature").agg(F.sum("weight").alias("sum"))
+    entries = F.sort_array(F.collect_list(F.struct("feature", "sum"))).alias("entries")
+    pooled = summed.groupBy("course_id", "prompt_id").agg(entries, F.sum("sum").alias("length"))
+    vector = _sparse_vector(features, F.col("entries.feature"), F.col("entries.sum"))
+    return pooled.withColumn("features", vector).drop("entries")
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
@@ -86,7 +98,19 @@ def _course_shares(documents: DataFrame, topics: int) -> DataFrame:
     return courses.select("course_id", F.posexplode("shares").alias("topic", "share"))
 
 
-def _leading_words(model: LDAModel, vocabulary: list[str]) -> list[str]:
-    """For each topic, its heaviest words, joined by commas."""
-    heaviest = (-model.topicsMatrix().toArray().T).argsort(kind="stable")[:, :LEADING_WORDS]
-    return [", ".join(vocabulary[index] for index in topic) for topic in heaviest]
+def _leading_words(model: LDAModel, weighted: DataFrame) -> DataFrame:
+    """For each ``topic``, the main word of each of its heaviest features, joined by commas."""
+    uses = weighted.groupBy("feature", "word").agg(F.sum("weight").alias("weight"))
+    main_words = uses.groupBy("feature").agg(F.max(F.struct("weight", "word")).alias("main"))
+    masses = model.topicsMatrix().toArray()
+    feature, topic = np.indices(masses.shape, np.int32).reshape(2, -1)
+    cells = pa.table({"feature": feature, "topic": topic, "mass": masses.ravel()})
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("mass"), "feature"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "main.word")))["word"]
+    return (
+        main_words.join(weighted.sparkSession.createDataFrame(cells), "feature")
+        .withColumn("place", place)
+        .where(F.col("place") <= LEADING_WORDS)
+        .groupBy("topic")
+        .agg(F.array_join(in_order, ", ").alias("leading_words"))
+    )

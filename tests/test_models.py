@@ -139,10 +139,18 @@ def test_topics_recover_planted_subjects(spark):
     tables["peer_review_comments"] = [(n, key, 1, t, None) for n, (key, t) in enumerate(texts)]
 
     found = topics.course_topics(sources_of(spark, **tables), topics=8).toPandas()
-    assert found.groupby("course_id").share.sum().tolist() == pytest.approx([1] * 40)
-    for main in found.loc[found.groupby("course_id").share.idxmax()].itertuples():
+    assert found.groupby("course_id").share.sum().tolist() == pytest.approx([1] * 41)
+    for main in found.loc[found.groupby("course_id").share.idxmax()[:40]].itertuples():
         assert set(main.leading_words.split(", ")) == set(subjects[main.course_id % 4])
 
 
+def test_every_course_with_a_word_has_topics_however_few_the_prompts(spark):
+    tables = plain_campus(dict.fromkeys(range(5), 100) | {5: 0, 6: 0})
+    tables["peer_review_comments"].append((-1, 5, 1, "x" * 80, None))
+    found = topics.course_topics(sources_of(spark, **tables), topics=3, passes=3).toPandas()
+    assert found.groupby("course_id").share.sum().tolist() == pytest.approx([1] * 6)
+    assert all("x" * 80 in words for words in found.leading_words)
+
+
 def test_no_topics_without_words(spark):
     assert topics.course_topics(sources_of(spark, **plain_campus({1: 0}))).isEmpty()
