@@ -11,6 +11,7 @@ from peerlake.errors import PreflightError
 from peerlake.operators.rows import of_courses
 from peerlake.schemas import SYNC_STATE, WAREHOUSE, TableSpec
 from peerlake.sources.bucket import Bucket
+from peerlake.sources.catalog import CatalogTable
 from peerlake.sources.jdbc import Database, JdbcTable
 from peerlake.sources.tables import ParquetTable, Table
 
@@ -62,6 +63,12 @@ class Targets:
             ParquetTable(spark, warehouse, WAREHOUSE), ParquetTable(spark, state, SYNC_STATE)
         )
 
+    @classmethod
+    def in_catalog(cls, spark: SparkSession, warehouse: str, state: str) -> Self:
+        return cls(
+            CatalogTable(spark, warehouse, WAREHOUSE), CatalogTable(spark, state, SYNC_STATE)
+        )
+
     @classmethod
     def in_database(cls, database: Database, warehouse: str, state: str) -> Self:
         return cls(

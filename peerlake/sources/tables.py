@@ -1,14 +1,11 @@
 """Target tables: the operations that the jobs need, and their form for Parquet folders."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from math import isqrt
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from peerlake import files
@@ -16,6 +13,12 @@ from peerlake.errors import PreflightError
 from peerlake.operators.rows import join_summary
 from peerlake.schemas import TableSpec, no_rows, schema_problems
 from peerlake.session import concurrently
+from peerlake.sources.blocks import COLUMN, FIRST, MOST_BLOCKS, Blocks, folder_of
+
+# A smaller block makes a change cheaper, and a larger one makes a full scan cheaper.
+BLOCK_BYTES = 1 << 20
+# What a row is taken to need on disk before it has been written.
+_ROW_BYTES = 64
 
 
 class Table(ABC):
@@ -61,8 +64,7 @@ class Table(ABC):
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``keys``."""
-        rows = join_summary(self._around(keys), keys.select(self.spec.key), self.spec.key, "semi")
-        return rows.select(*self.spec.columns)
+        return self._of_keys(self._around(keys), keys).select(*self.spec.columns)
 
     def merge(self, keys: DataFrame, rows: DataFrame) -> None:
         """Like ``replace``, but a table that does not exist yet is created from the rows."""
@@ -89,6 +91,15 @@ class Table(ABC):
             return [f"table {self.location} is missing"]
         return schema_problems(self.location, self.stored_schema(), self.spec.schema)
 
+    def check_writable(self) -> None:
+        """Fail unless the table is in place and accepts a write, of no rows."""
+        if problems := self.problems():
+            raise OSError("; ".join(problems))
+        self.append(self.no_rows())
+
+    def _of_keys(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return join_summary(rows, keys.select(self.spec.key), self.spec.key, "left_semi")
+
     def _around(self, keys: DataFrame) -> DataFrame:
         """A part of the table that includes all rows with those keys."""
         return self.read()
@@ -97,70 +108,21 @@ class Table(ABC):
         return rows.to(self.spec.schema)
 
 
-@dataclass(frozen=True)
-class Blocks:
-    """How a table's rows are partitioned: by ``width`` neighbouring values of its ``key``.
-
-    The width is part of the partition column's name (``block_of_200=17``), so later runs find it
-    in the table's folder. A table without a key is a single block.
-    """
-
-    key: str | None
-    width: int = 1000
-
-    PREFIX = "block_of_"
-    FEWEST, MOST = 8, 8192
-    # Block numbers wrap around here, which bounds the partitions however far the ids spread.
-    LIMIT = 2 * MOST
-
-    @classmethod
-    def fitted(cls, key: str | None, rows: DataFrame | None) -> Self:
-        if key is None or rows is None:
-            return cls(key)
-        count, bulk = rows.agg(F.count("*"), F.percentile_approx(key, [0.02, 0.98], 100)).first()
-        if not count:
-            return cls(key)
-        # A larger table gets both more and larger blocks: 20 for a million rows, 632 for a billion.
-        blocks = min(max(isqrt(count) // 50, cls.FEWEST), cls.MOST)
-        return cls(key, (bulk[1] - bulk[0]) // blocks + 1)
-
-    @classmethod
-    def of_folder(cls, key: str | None, folder: str) -> Self:
-        return cls(key, int(folder.removeprefix(cls.PREFIX).partition("=")[0])) if key else cls(key)
-
-    @property
-    def column(self) -> str:
-        return f"{self.PREFIX}{self.width if self.key else 'all'}"
-
-    def folder(self, number: int) -> str:
-        return f"{self.column}={number}"
-
-    def number(self, among: list[int] | None = None) -> Column:
-        """Each row's block. If that is not ``among`` the given ones, the job fails."""
-        if self.key is None:
-            return F.lit(0)
-        number = f"int(pmod({self.key} div {self.width}, {self.LIMIT}))"
-        if among is None:
-            return F.expr(number)
-        stray = "raise_error('a new row matches none of the keys being replaced')"
-        return F.expr(f"IF({number} IN ({', '.join(map(str, among))}), {number}, {stray})")
-
-    def holding(self, keys: DataFrame) -> list[int]:
-        """The blocks that the keys fall in: at most ``LIMIT`` numbers."""
-        return keys.agg(F.collect_set(self.number())).first()[0] if self.key else [0]
-
-
 class ParquetTable(Table):
-    """A plain Parquet folder, partitioned into ``Blocks``.
+    """A plain Parquet folder, partitioned into ``Blocks`` of about ``block_bytes``.
 
-    A folder per course would make far too many small files. Ids grow with time, so the courses
-    that still change share a few blocks and a sync leaves the others unread. Changes use Spark's
-    dynamic partition overwrite, which swaps partitions in only after all tasks have succeeded.
-    Only one job may write to a table at a time.
+    A folder per course would make far too many small files. A change rewrites the blocks that it
+    touches. A block that outgrows twice its size is cut up, and a large course gets one of its own,
+    so the cost of a change does not grow with the table. Changes use Spark's dynamic partition
+    overwrite, which swaps partitions in only after all tasks have succeeded. Only one job may write
+    to a table at a time.
     """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, location: str, spec: TableSpec, block_bytes: int = BLOCK_BYTES
+    ):
         super().__init__(spark, location.rstrip("/"), spec)
+        self.block_bytes = block_bytes
         self._refuse_interrupted_swap()
 
     def exists(self) -> bool:
@@ -170,29 +132,35 @@ class ParquetTable(Table):
         return self.spark.read.parquet(self._path(next(self._folders()))).schema
 
     def create(self, rows: DataFrame | None = None, *, sized_for: DataFrame | None = None) -> Self:
-        """The blocks are fitted to the keys in ``sized_for``, or else to those in ``rows``."""
+        """The first blocks are fitted to the keys in ``sized_for``, or else in ``rows``."""
         if any(name[0] not in "._" for name in files.children(self.spark, self.location)):
             raise PreflightError(f"cannot create a table in {self.location}, which is not empty")
-        blocks = Blocks.fitted(self.spec.key, rows if sized_for is None else sized_for)
         if rows is not None:
+            blocks, keys = Blocks(self.spec.key), rows if sized_for is None else sized_for
+            if blocks.key and (pieces := keys.count() * _ROW_BYTES // self.block_bytes) > 1:
+                blocks = blocks.cut_evenly(keys, min(pieces, MOST_BLOCKS // 4))
             self._writer(rows, blocks).parquet(self.location, mode="append")
-        if not self.exists():
-            self.no_rows().write.parquet(self._path(blocks.folder(0)))
+        if self.exists():
+            self._split_outgrown()
+        else:
+            self.no_rows().write.parquet(self._path(folder_of(FIRST)))
         return self
 
     def read(self) -> DataFrame:
-        return self._scan(self.location).drop(self._blocks().column)
+        self._require()
+        return self._scan(self.location).drop(COLUMN)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows, self._blocks()).parquet(self.location, mode="append")
+        self._split_outgrown()
 
     def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the rows of the blocks that ``keys`` fall in through ``change``, and store them."""
         blocks = self._blocks()
         if touched := blocks.holding(keys):
-            partitions = self._partitions(blocks, touched)
-            # A row of any other block would replace a partition whose rows were never read.
+            partitions = self._partitions(touched)
             self._swap(partitions, self._writer(change(self._scan(*partitions)), blocks, touched))
+            self._split_outgrown(touched)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         def change(stored: DataFrame) -> DataFrame:
@@ -210,6 +178,7 @@ class ParquetTable(Table):
     def overwrite(self, rows: DataFrame) -> None:
         if self.exists():
             self._swap(list(map(self._path, self._folders())), self._writer(rows, self._blocks()))
+            self._split_outgrown()
         else:
             self.create(rows)
 
@@ -217,27 +186,46 @@ class ParquetTable(Table):
         self._empty(list(map(self._path, self._folders())))
 
     def sibling(self, suffix: str, spec: TableSpec) -> "ParquetTable":
-        return ParquetTable(self.spark, f"{self.location}_{suffix}", spec)
+        return ParquetTable(self.spark, f"{self.location}_{suffix}", spec, self.block_bytes)
 
     def _path(self, folder: str) -> str:
         return f"{self.location}/{folder}"
 
     def _folders(self) -> Iterator[str]:
-        return files.children(self.spark, self.location, Blocks.PREFIX)
+        return files.children(self.spark, self.location, COLUMN)
+
+    def _require(self) -> None:
+        if not self.exists():
+            raise PreflightError(f"table {self.location} is missing")
 
     def _blocks(self) -> Blocks:
-        for folder in self._folders():
-            return Blocks.of_folder(self.spec.key, folder)
-        raise PreflightError(f"table {self.location} is missing")
+        self._require()
+        return Blocks.of_folders(self.spec.key, self._folders())
 
-    def _partitions(self, blocks: Blocks, numbers: list[int]) -> list[str]:
+    def _partitions(self, starts: Iterable[int]) -> list[str]:
         """The paths of those of the blocks that exist."""
-        wanted = set(map(blocks.folder, numbers))
+        wanted = set(map(folder_of, starts))
         return [self._path(folder) for folder in self._folders() if folder in wanted]
 
     def _around(self, keys: DataFrame) -> DataFrame:
+        return self._scan(*self._partitions(self._blocks().holding(keys)))
+
+    def _split_outgrown(self, touched: list[int] | None = None) -> None:
+        """Cut up those blocks, of the touched or of all, that are large and span several keys."""
+        if self.spec.key is None:
+            return
         blocks = self._blocks()
-        return self._scan(*self._partitions(blocks, blocks.holding(keys)))
+        divisible = set(touched or blocks.starts) - {start - 1 for start in blocks.starts}
+        sizes = {path: files.size(self.spark, path) for path in self._partitions(divisible)}
+        outgrown = [path for path, size in sizes.items() if size > 2 * self.block_bytes]
+        room = (MOST_BLOCKS - len(blocks.starts)) // 4
+        if (pieces := min(sum(map(sizes.get, outgrown)) // self.block_bytes, room)) > 1:
+            rows = self._scan(*outgrown)
+            blocks = blocks.cut_evenly(rows, pieces)
+            self._swap(outgrown, self._writer(rows, blocks))
+            # An empty block marks the end of a hot key that no other key follows yet.
+            absent = set(map(folder_of, blocks.starts)).difference(self._folders())
+            self._empty(list(map(self._path, absent)))
 
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(*paths) if paths else self.no_rows()
@@ -245,12 +233,11 @@ class ParquetTable(Table):
     def _writer(
         self, rows: DataFrame, blocks: Blocks, among: list[int] | None = None
     ) -> DataFrameWriter:
-        rows = self._typed(rows).withColumn(blocks.column, blocks.number(among))
+        rows = self._typed(rows).withColumn(COLUMN, blocks.start(among))
         if blocks.key:
             # Rebalancing merges small blocks into one task and splits a hot one over many.
-            rows = rows.hint("rebalance", blocks.column)
-            rows = rows.sortWithinPartitions(blocks.column, blocks.key)
-        return rows.write.partitionBy(blocks.column)
+            rows = rows.hint("rebalance", COLUMN).sortWithinPartitions(COLUMN, blocks.key)
+        return rows.write.partitionBy(COLUMN)
 
     def _swap(self, partitions: list[str], writer: DataFrameWriter) -> None:
         """Overwrite the partitions, including those for which the writer has no rows.
@@ -272,13 +259,12 @@ class ParquetTable(Table):
         concurrently(self.spark, *[partial(overwrite, partition) for partition in partitions])
 
     def _refuse_interrupted_swap(self) -> None:
-        """Spark takes a partition out before it moves the new one in, and can be killed between."""
+        """Spark swaps finished partitions in one by one, and can be killed halfway."""
         for staging in map(self._path, files.children(self.spark, self.location, ".spark-staging")):
-            if not files.exists(self.spark, f"{staging}/_SUCCESS"):
-                continue
-            waiting = set(files.children(self.spark, staging, Blocks.PREFIX))
-            if absent := waiting.difference(self._folders()):
+            finished = files.exists(self.spark, f"{staging}/_SUCCESS")
+            if finished and (waiting := sorted(files.children(self.spark, staging, COLUMN))):
                 raise PreflightError(
-                    f"a write to {self.location} is unfinished; if it has died,"
-                    f" move {staging}/{min(absent)} into that folder and run the job again"
+                    f"a write to {self.location} is unfinished; if it has died, move"
+                    f" {staging}/{waiting[0]} and the folders beside it there, each in the place"
+                    " of any that has its name, and run the job again"
                 )

@@ -1,7 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -46,6 +47,14 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+@contextmanager
+def files_written(folder: Path) -> Iterator[set[Path]]:
+    """A set that holds, after the block, the Parquet files that it added below the folder."""
+    before, written = set(folder.rglob("part-*.parquet")), set()
+    yield written
+    written |= set(folder.rglob("part-*.parquet")) - before
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of a snapshot."""
     connection = duckdb.connect()

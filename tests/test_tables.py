@@ -1,5 +1,6 @@
 """Parquet folders and database tables, as sources and as targets."""
 
+import uuid
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -13,11 +14,12 @@ from peerlake.errors import PreflightError
 from peerlake.functions.times import in_utc
 from peerlake.plans.isolation import WRITE_ERRORS
 from peerlake.schemas import LONG, TEXT, TableSpec, struct
+from peerlake.sources.catalog import CatalogTable
 from peerlake.sources.jdbc import Database, JdbcTable, jdbc_sources
 from peerlake.sources.review_data import parquet_sources
 from peerlake.sources.tables import ParquetTable
 from peerlake.workspace import Workspace
-from tests.support import bag, frame, tuples, write_tables
+from tests.support import bag, files_written, frame, tuples, write_tables
 
 NOTES = TableSpec(struct(course_id=LONG, note=TEXT), key="course_id")
 ROWS = [(1, "a"), (1, "a"), (2, None), (500, "c"), (900, "d")]
@@ -38,12 +40,24 @@ def folder_table(spark, tmp_path):
     return ParquetTable(spark, str(tmp_path / "notes"), NOTES)
 
 
+@pytest.fixture
+def blocked_table(spark, folder_table, notes):
+    """The ``ROWS`` in several blocks."""
+    ParquetTable(spark, folder_table.location, NOTES, block_bytes=64).create(notes(*ROWS))
+    return folder_table
+
+
+@pytest.fixture
+def catalog_table(spark):
+    return CatalogTable(spark, f"notes_{uuid.uuid4().hex}", NOTES)
+
+
 @pytest.fixture
 def database_table(database):
     return JdbcTable(database, "notes", NOTES)
 
 
-@pytest.fixture(params=["folder_table", "database_table"])
+@pytest.fixture(params=["folder_table", "database_table", "catalog_table"])
 def table(request):
     return request.getfixturevalue(request.param)
 
@@ -77,25 +91,43 @@ def test_a_failed_replace_changes_nothing(table, notes, keys):
     assert bag(table.read()) == Counter(ROWS)
 
 
-def test_replace_neither_reads_nor_writes_other_blocks(folder_table, notes, keys):
-    folder_table.create(notes(*ROWS))
-    last_block = max(Path(folder_table.location).glob("block_of_*/part-*"))
+def test_replace_neither_reads_nor_writes_other_blocks(blocked_table, notes, keys):
+    (last_block,) = Path(blocked_table.location).glob("keys_from=900/part-*")
     last_block.write_bytes(b"damaged on purpose: reading this would fail")
-    folder_table.replace(keys(1), notes((1, "new")))
+    blocked_table.replace(keys(1), notes((1, "new")))
     assert last_block.exists()
-    assert bag(folder_table.read_keys(keys(1, 2))) == Counter([(1, "new"), (2, None)])
+    assert bag(blocked_table.read_keys(keys(1, 2))) == Counter([(1, "new"), (2, None)])
 
 
-def test_a_row_outside_the_replaced_keys_cannot_wipe_a_block(folder_table, notes, keys):
-    folder_table.create(notes(*ROWS))
+def test_a_row_outside_the_replaced_keys_cannot_wipe_a_block(blocked_table, notes, keys):
     with pytest.raises(WRITE_ERRORS, match="matches none of the keys"):
-        folder_table.replace(keys(1), notes((899, "stray")))
-    assert bag(folder_table.read()) == Counter(ROWS)
+        blocked_table.replace(keys(1), notes((899, "stray")))
+    assert bag(blocked_table.read()) == Counter(ROWS)
+
+
+def test_a_small_change_costs_the_same_in_ten_times_the_history(spark, tmp_path, notes, keys):
+    table = ParquetTable(spark, str(tmp_path), NOTES, block_bytes=64_000).create()
+    for first, end in ((0, 15_000), (15_000, 150_000)):
+        # Courses have 50 rows, but for course 100, which has a third of all.
+        course = "IF(id % 3 = 0, 100, id div 75) AS course_id"
+        table.append(spark.range(first, end).selectExpr(course, "sha2(string(id), 256) AS note"))
+        with files_written(tmp_path) as written:
+            table.replace(keys(101), notes(*[(101, "new")] * 50))
+        assert sum(pq.read_metadata(path).num_rows for path in written) < 2500
+        assert table.read().count() == end
+
+
+def test_a_catalog_table_keeps_its_own_layout_and_columns(spark, catalog_table, notes, keys):
+    name = catalog_table.location
+    spark.sql(f"CREATE TABLE {name} (extra INT, note STRING, course_id BIGINT) USING orc")
+    spark.sql(f"INSERT INTO {name} VALUES (7, 'a', 1), (8, 'b', 2)")
+    catalog_table.replace(keys(2), notes((2, "new")))
+    assert bag(spark.table(name)) == Counter([(7, "a", 1), (None, "new", 2)])
 
 
-def test_a_swap_that_died_halfway_is_noticed(spark, folder_table, notes):
-    root = Path(folder_table.create(notes(*ROWS)).location)
-    block, staging = min(root.glob("block_of_*")), root / ".spark-staging-1"
+def test_a_swap_that_died_halfway_is_noticed(spark, blocked_table):
+    root = Path(blocked_table.location)
+    block, staging = root / "keys_from=900", root / ".spark-staging-1"
     staging.mkdir()
     (staging / "_SUCCESS").touch()
     waiting = block.rename(staging / block.name)
