@@ -62,23 +62,38 @@ def flat_comments(sources: Sources, courses: DataFrame | None = None) -> DataFra
     return _in_context(sources.comments, _review_context(sources, courses), sources.criteria)
 
 
-def comments_of(sources: Sources, courses: DataFrame, workspace: Workspace) -> DataFrame:
-    """The ``flat_comments`` of the courses, for jobs that usually need a small share of all.
+class StagedReviews:
+    """The reviews of some courses with all that their comments have in common, stored once.
 
-    Their reviews are staged first. If those are few, no comment has to be shuffled, and the range
-    of their ids lets the scan skip older comments. The comments may be a stream.
+    If they are few, no comment has to be shuffled, and the range of their ids lets the scan skip
+    older comments.
     """
-    texts = F.concat_ws("", "course", "prompt", "author", "reviewer")
-    context, found = workspace.stage_and_measure(
-        _review_context(sources, courses),
-        first=F.min("review_id"),
-        last=F.max("review_id"),
-        size=F.sum(F.octet_length(texts) + _FIXED_ROW_BYTES),
-    )
-    if (found["size"] or 0) > MAX_BROADCAST_BYTES:
-        context = context.hint("merge")
-    comments = sources.comments.where(F.col("review_id").between(found["first"], found["last"]))
-    return _in_context(comments, context, sources.criteria)
+
+    def __init__(self, sources: Sources, courses: DataFrame, workspace: Workspace):
+        texts = F.concat_ws("", "course", "prompt", "author", "reviewer")
+        context, found = workspace.stage_and_measure(
+            _review_context(sources, courses),
+            first=F.min("review_id"),
+            last=F.max("review_id"),
+            size=F.sum(F.octet_length(texts) + _FIXED_ROW_BYTES),
+        )
+        is_large = (found["size"] or 0) > MAX_BROADCAST_BYTES
+        self._context = context.hint("merge") if is_large else context
+        self._in_range = F.col("review_id").between(found["first"], found["last"])
+        self._criteria = sources.criteria
+
+    def flatten(self, comments: DataFrame) -> DataFrame:
+        """The ``flat_comments`` of those comments that belong to these reviews."""
+        return _in_context(comments.where(self._in_range), self._context, self._criteria)
+
+    def unmatched(self, comments: DataFrame) -> DataFrame:
+        """The comments that ``flatten`` leaves out."""
+        return comments.join(self._context, "review_id", "left_anti").select(*comments.columns)
+
+
+def comments_of(sources: Sources, courses: DataFrame, workspace: Workspace) -> DataFrame:
+    """The ``flat_comments`` of the courses, for jobs that usually need a small share of all."""
+    return StagedReviews(sources, courses, workspace).flatten(sources.comments)
 
 
 def flat_rows(comments: DataFrame) -> DataFrame:

@@ -1,14 +1,20 @@
 """Read files as they land in a folder, and run a streaming job over what has arrived."""
 
+import re
+
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from peerlake import files
+from peerlake.errors import PreflightError
 from peerlake.operators.ordering import range_number
 from peerlake.workspace import Workspace
 
+_OWNER = "_stream-"
+
 
 def arriving_files(
     spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None
@@ -28,10 +34,27 @@ def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
     query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
+    except StreamingQueryException as failure:
+        # What a batch raises comes back only as text.
+        if refusal := re.search(f"{PreflightError.__name__}: (.+)", str(failure)):
+            raise PreflightError(refusal[1]) from failure
+        raise
     finally:
         query.stop()
 
 
+def claim_folder(spark: SparkSession, folder: str) -> None:
+    """From inside a batch, mark an output folder as this stream's, or refuse if it is another's.
+
+    Batch numbers start again under a new checkpoint, so they mean something only together with the
+    id of the stream, which its checkpoint keeps.
+    """
+    mark = _OWNER + spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if set(files.children(spark, folder, _OWNER)) - {mark}:
+        raise PreflightError(f"table {folder} belongs to another checkpoint; use that one")
+    files.make_folder(spark, f"{folder}/{mark}")
+
+
 class Replay:
     """Feeds whole stored tables to a streaming job, to rebuild its output from history.
 
