@@ -1,4 +1,8 @@
-"""The command line. Exit status: 0 done, 1 done but for some courses, 2 refused before writing."""
+"""The command line.
+
+Exit status: 0 done, 1 done but for some courses or records, 2 refused before writing, 3 a sync
+found no active course.
+"""
 
 import logging
 from collections.abc import Sequence

@@ -37,7 +37,9 @@ def _templates(command: ArgumentParser) -> None:
 def _targets(command: ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="the folder or name of the data table")
     command.add_argument("--state", required=True, help="the folder or name of the state table")
-    command.add_argument("--target-url", help="the JDBC URL of a database that holds those tables")
+    place = command.add_mutually_exclusive_group()
+    place.add_argument("--catalog", action="store_true", help="they are tables of Spark's catalog")
+    place.add_argument("--target-url", help="the JDBC URL of a database that holds those tables")
 
 
 def _bucket(command: ArgumentParser) -> None:
@@ -77,6 +79,7 @@ def parser() -> ArgumentParser:
     add(commands.backfill, _sources, _targets).add_argument("--batches", type=positive, default=8)
     add(commands.refresh_course, _sources, _targets).add_argument("course_id", type=int)
     add(commands.refresh_names, _sources, _targets)
+    add(commands.erase_removed, _sources, _targets, _bucket, _output)
     add(commands.repair_duplicates, _sources, _targets)
     add(commands.rebuild_state, _targets)
     archive = add(commands.archive, _sources, _targets)
@@ -101,6 +104,10 @@ def parser() -> ArgumentParser:
     download = add(commands.download, _bucket)
     download.add_argument("object_name")
     download.add_argument("file")
+    download_objects = add(commands.download_objects, _bucket, _output)
+    download_objects.add_argument("destination")
+    download_objects.add_argument("--object-name", help="copy only this object")
+    add(commands.expired_files, _bucket, _output)
 
     query = add(commands.query, _output)
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="%(choices)s")

@@ -8,13 +8,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlake import files
-from peerlake.errors import PreflightError
 from peerlake.functions.times import utc_now
 from peerlake.models.feedback_level import train_and_test
 from peerlake.operators.extract import Extractor, TableExtractor
 from peerlake.operators.records import good_records
 from peerlake.operators.window import CourseWindow
-from peerlake.plans import history, maintenance
+from peerlake.plans import erasure, history, maintenance
 from peerlake.plans.export import export_changed_courses, export_courses
 from peerlake.plans.scoring import PREDICTIONS, score_pending_courses
 from peerlake.plans.sync import run_content_sync, run_sync
@@ -25,16 +24,19 @@ from peerlake.reports.bucket import numbered_listing
 from peerlake.reports.drift import dry_run
 from peerlake.schemas import COMMENT_LABELS, SOURCE_SCHEMAS, WAREHOUSE
 from peerlake.session import make_room_for
-from peerlake.sources.bucket import Bucket, ObjectStore, WholeObjects
+from peerlake.sources.bucket import Bucket
 from peerlake.sources.jdbc import Database, jdbc_sources
+from peerlake.sources.object_stores import PlainFolder
 from peerlake.sources.review_data import Sources, parquet_sources
 from peerlake.sources.templates import SqlTemplates, TemplateExtractor
 from peerlake.streaming.arrivals import arriving_files, catch_up
-from peerlake.streaming.comments import append_flat_rows
+from peerlake.streaming.feed import CommentFeed
 from peerlake.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+EMPTY_WINDOW = 3
+
 
 def _database(spark: SparkSession, url: str, role: str) -> Database:
     """Credentials come from the environment, which keeps them out of process lists and logs."""
@@ -61,6 +63,8 @@ def _window(args: Namespace) -> CourseWindow:
 
 
 def _named_targets(spark: SparkSession, args: Namespace) -> Targets:
+    if args.catalog:
+        return Targets.in_catalog(spark, args.warehouse, args.state)
     if not args.target_url:
         return Targets.in_folders(spark, args.warehouse, args.state)
     database = _database(spark, args.target_url, "TARGET")
@@ -74,12 +78,11 @@ def _targets(spark: SparkSession, args: Namespace) -> Targets:
     return targets
 
 
-def _objects(spark: SparkSession, folder: str) -> ObjectStore:
-    if not files.exists(spark, folder):
-        raise PreflightError(f"bucket {folder} is missing")
-    make_room_for(spark, files.size(spark, folder))
+def _objects(spark: SparkSession, folder: str) -> Bucket | PlainFolder:
     bucket = Bucket(spark, folder)
-    return bucket if bucket.exists() else WholeObjects.from_files(spark, folder)
+    store = bucket if bucket.exists() else PlainFolder(spark, folder)
+    make_room_for(spark, files.size(spark, folder))
+    return store
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -115,7 +118,7 @@ def sync(spark: SparkSession, args: Namespace) -> int:
         replace_returning=args.replace_returning,
         first_run=args.first_run,
     )
-    return int(not report.complete)
+    return EMPTY_WINDOW if report.window_is_empty else int(not report.complete)
 
 
 def plan(spark: SparkSession, args: Namespace) -> None:
@@ -156,6 +159,17 @@ def refresh_names(spark: SparkSession, args: Namespace) -> None:
     maintenance.refresh_names(_sources(spark, args), warehouse)
 
 
+def erase_removed(spark: SparkSession, args: Namespace) -> int:
+    """Erase the students whom the source no longer has, and list what could not be cleaned."""
+    targets = _named_targets(spark, args).with_bucket(Bucket(spark, args.bucket))
+    targets.check(upload=True, first_run=True)
+    sources = _sources(spark, args)
+    erasure.erase_from_warehouse(sources, targets.warehouse)
+    report = erasure.erase_from_bucket(sources, targets.bucket)
+    _deliver(report.unreadable, args)
+    return int(not report.complete)
+
+
 def repair_duplicates(spark: SparkSession, args: Namespace) -> None:
     """Remove the repeated rows that rubrics do not explain."""
     warehouse = _targets(spark, args).warehouse
@@ -184,7 +198,9 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     """Append the comments that have landed in a folder since the last call, each exactly once."""
     landed = arriving_files(spark, args.inbox, SOURCE_SCHEMAS["peer_review_comments"])
     sources = _sources(spark, args).with_tables(peer_review_comments=landed)
-    catch_up(append_flat_rows(sources, _window(args), args.table), args.checkpoint)
+    feed = CommentFeed(sources, _window(args), args.table)
+    catch_up(feed.job(), args.checkpoint)
+    feed.release()
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -227,7 +243,17 @@ def read_objects(spark: SparkSession, args: Namespace) -> None:
 
 def download(spark: SparkSession, args: Namespace) -> None:
     """Copy one object into a new local file, however many files it is stored in."""
-    Bucket(spark, args.bucket).download(args.object_name, args.file)
+    _objects(spark, args.bucket).download_here(args.object_name, args.file)
+
+
+def download_objects(spark: SparkSession, args: Namespace) -> None:
+    """Copy all objects, or one, to a whole file each in a shared folder, and list what arrived."""
+    _deliver(_objects(spark, args.bucket).download(args.destination, args.object_name), args)
+
+
+def expired_files(spark: SparkSession, args: Namespace) -> None:
+    """List the files of a bucket that belong to no object any more, for its owner to remove."""
+    _deliver(Bucket(spark, args.bucket).expired_files(), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

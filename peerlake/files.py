@@ -1,6 +1,8 @@
 """Folder operations through Hadoop, so that any location Spark can read works here too."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,18 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a uniquely named folder in ``parent`` for the length of the block, and give its name."""
+    name = f"{label}-{uuid.uuid4().hex}"
+    file_system, path = resolve(spark, f"{parent}/{name}")
+    file_system.mkdirs(path)
+    try:
+        yield name
+    finally:
+        file_system.delete(path, True)
+
+
 def children(spark: SparkSession, folder: str, prefix: str = "") -> Iterator[str]:
     """The names in the folder that start with the prefix; none if there is no such folder."""
     file_system, path = resolve(spark, folder)

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 NAME_FORMAT = "%s - %s.tsv"
 NO_NAME = "None"
 
+# The files of an object that is stored as a folder of parts.
+PART_FORMAT = "part-%08d"
+PART_PATH = r"/part-[0-9]{8}\z"
+
 _COURSE_OBJECT = r"(?s)\A([0-9]{1,18}) - (.*)\.tsv\z"
 
 
@@ -22,3 +26,19 @@ def course_id_in(name: Column | str) -> Column:
 def course_in(name: Column | str) -> Column:
     """The course name in an object's name; null unless it is named like a course object."""
     return F.when(course_id_in(name).isNotNull(), F.regexp_extract(name, _COURSE_OBJECT, 2))
+
+
+def path_of_name(name: Column | str = "object_name") -> Column:
+    """The relative path that an object is stored under, on any file system.
+
+    That is its name with unusual characters percent-encoded. A name that is then too long continues
+    in nested folders whose own names end in ``~``, and the empty name is ``~``.
+    """
+    encoded = F.translate(F.url_encode(name), "+", " ")
+    visible = F.regexp_replace(F.regexp_replace(encoded, r"^\.", "%2E"), "^_", "%5F")
+    return F.regexp_replace(F.regexp_replace(visible, "(.{200})(?=...)", "$1~/"), "^$", "~")
+
+
+def name_of_path(path: Column) -> Column:
+    """Undo ``path_of_name``. Null if the path is not encoded in that way."""
+    return F.try_url_decode(F.regexp_replace(path, "~/|^~$", ""))

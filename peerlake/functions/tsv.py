@@ -92,6 +92,13 @@ def as_stored(masked: Column) -> Column:
     return _decoded(masked, "\\")
 
 
+def without_fields(record: Column, emptied: dict[str, Column]) -> Column:
+    """A stored data record in which each named field is empty if its condition holds."""
+    flags = F.array(*[emptied.get(name, F.lit(False)) for name in RECORD.names])
+    fields = F.zip_with(F.split(mask(record), "\t"), flags, lambda f, e: F.when(e, "").otherwise(f))
+    return as_stored(F.array_join(fields, "\t"))
+
+
 def split_fields(masked_record: Column) -> Column:
     """The fields of a masked record, for the ``parse`` functions."""
     # The backslashes that are left stand before ordinary characters, and mean nothing.

@@ -16,7 +16,8 @@ from peerlake.operators.ordering import with_earlier
 from peerlake.operators.rows import join_summary
 from peerlake.operators.window import CourseWindow, active_courses
 from peerlake.schemas import WAREHOUSE
-from peerlake.sources.bucket import Bucket, ObjectStore
+from peerlake.sources.bucket import Bucket
+from peerlake.sources.object_stores import ObjectStore
 from peerlake.sources.review_data import Sources
 from peerlake.sources.tables import Table
 from peerlake.workspace import Workspace, stage
@@ -58,14 +59,15 @@ def write_objects(
     """Write each course's header and ``indexed_rows`` as its object. Each may fail on its own."""
     courses = courses.withColumn("object_name", object_name())
     objects = courses.select(
-        "course_id",
+        F.col("course_id").alias("key"),
         "object_name",
         F.lit(tsv.CONTENT_TYPE).alias("content_type"),
         time_literal(written_at).alias("updated_at_utc"),
-        F.lit(tsv.HEADER).alias("header"),
     )
-    lines = rows.select("course_id", "row_index", tsv.format_record())
-    failed = bucket.put_lines(objects, lines.toDF("course_id", "line_no", "line"), "course_id")
+    # The export order keeps each prompt's rows together, so they need no second sort by course.
+    lines = rows.select("course_id", "row_index", F.concat(tsv.format_record(), F.lit("\n")))
+    headers = courses.select("course_id", F.lit(-1), F.lit(tsv.HEADER + "\n"))
+    failed = bucket.put_records(objects, lines.union(headers).toDF("key", "line_no", "text"))
     courses = courses.join(failed, "object_name", "left")
     return ExportReport(courses.withColumn("saved", F.isnull("error")), failed.count())
 

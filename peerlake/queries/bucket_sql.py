@@ -33,6 +33,10 @@ SELECT object_name, row_number() OVER (ORDER BY object_name) AS position,
 FROM objects
 """
 
+BUCKET_DOWNLOAD = """
+SELECT object_name, strlen(content) AS size_bytes, sha256(content) AS sha256 FROM bucket_objects
+"""
+
 BUCKET_READ_BACK = f"WITH {RECORDS} SELECT * FROM good"
 
 BUCKET_REJECTED_RECORDS = f"""

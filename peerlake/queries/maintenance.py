@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.operators.compare import with_stored_rows
+from peerlake.operators.records import good_records
 from peerlake.operators.window import CourseWindow
-from peerlake.plans import maintenance
+from peerlake.plans import erasure, maintenance
 from peerlake.plans.history import backfill
 from peerlake.queries.snapshot import AS_OF, RUN_TIME, Snapshot
 from peerlake.schemas import WAREHOUSE
@@ -54,6 +55,17 @@ def warehouse_name_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read()
 
 
+def removed_student_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """The bucket's good records and the warehouse's rows after removed students were erased."""
+    snapshot = Snapshot(spark, folder)
+    sources = snapshot.checked_sources
+    warehouse, bucket = snapshot.copy_warehouse(), snapshot.copy_bucket()
+    erasure.erase_from_warehouse(sources, warehouse)
+    erasure.erase_from_bucket(sources, bucket)
+    exported = good_records(bucket).drop("row_index")
+    return exported.unionByName(warehouse.read(), allowMissingColumns=True)
+
+
 def warehouse_full_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """What a load of all history holds per course, after it was stopped halfway and resumed."""
     snapshot = Snapshot(spark, folder)

@@ -6,6 +6,7 @@ from peerlake.queries.shared_sql import (
     EXTRACTED,
     FLAT,
     FLAT_COLUMNS,
+    RECORDS,
     RUN_TIME,
 )
 
@@ -88,3 +89,16 @@ FROM warehouse_comments
 UNION ALL
 SELECT 'course_sync_state', count(*), 0, 5 FROM course_sync_state
 """
+
+REMOVED_STUDENT_ERASURE = f"""
+WITH {RECORDS},
+stored AS (
+    SELECT * EXCLUDE (row_index) FROM good UNION ALL SELECT NULL, NULL, * FROM warehouse_comments
+)
+SELECT s.* REPLACE (
+    IF(author_id IS NULL OR a.id IS NOT NULL, author, NULL) AS author, a.id AS author_id,
+    IF(reviewer_id IS NULL OR r.id IS NOT NULL, reviewer, NULL) AS reviewer, r.id AS reviewer_id)
+FROM stored s
+LEFT JOIN canvas_students a ON a.id = author_id
+LEFT JOIN canvas_students r ON r.id = reviewer_id
+"""

@@ -1,5 +1,6 @@
 """A folder of Parquet tables: the sources, and the targets as earlier runs left them."""
 
+import uuid
 from datetime import datetime
 from functools import cached_property
 
@@ -9,7 +10,8 @@ from pyspark.sql.types import StructType
 from peerlake.plans.targets import Targets
 from peerlake.schemas import BUCKET_OBJECTS, COMMENT_LABELS, SYNC_STATE, WAREHOUSE, TableSpec
 from peerlake.session import concurrently, tune
-from peerlake.sources.bucket import ScratchBucket, WholeObjects
+from peerlake.sources.bucket import Bucket
+from peerlake.sources.object_stores import WholeObjects
 from peerlake.sources.review_data import Sources, parquet_sources, read_table
 from peerlake.sources.tables import ParquetTable
 from peerlake.workspace import Workspace
@@ -57,7 +59,7 @@ class Snapshot:
         return ParquetTable(self.spark, self.new_path("table"), spec)
 
     def empty_warehouse(self) -> ParquetTable:
-        return self.new_table(WAREHOUSE).create(sized_for=self.sources.courses)
+        return self.new_table(WAREHOUSE).create()
 
     def copy_warehouse(self) -> ParquetTable:
         return self.new_table(WAREHOUSE).create(self.warehouse)
@@ -68,8 +70,22 @@ class Snapshot:
     def copy_targets(self) -> Targets:
         return Targets(*concurrently(self.spark, self.copy_warehouse, self.copy_state))
 
-    def copy_bucket(self) -> ScratchBucket:
-        bucket = ScratchBucket(self.spark)
+    def copy_targets_to_catalog(self) -> tuple[str, str]:
+        """The names of copies of the warehouse and the state, in a new database of the catalog."""
+        database = f"peerlake_{uuid.uuid4().hex[:12]}"
+        place = {"location": self.new_path("database")}
+        self.spark.sql(f"CREATE DATABASE {database} LOCATION :location", place)
+        names = f"{database}.warehouse_comments", f"{database}.course_sync_state"
+        targets = Targets.in_catalog(self.spark, *names)
+        targets.warehouse.create(self.warehouse)
+        targets.state.create(self.state)
+        return names
+
+    def empty_bucket(self) -> Bucket:
+        return Bucket(self.spark, self.new_path("bucket")).create()
+
+    def copy_bucket(self) -> Bucket:
+        bucket = self.empty_bucket()
         if failure := bucket.put_whole(self.bucket.rows).first():
             raise OSError(f"could not copy the object {failure.object_name}: {failure.error}")
         return bucket

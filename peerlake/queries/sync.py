@@ -14,7 +14,6 @@ from peerlake.plans.sync import run_content_sync, run_sync
 from peerlake.plans.targets import Targets
 from peerlake.queries.snapshot import AS_OF, RUN_TIME, Snapshot
 from peerlake.schemas import SYNC_STATE
-from peerlake.sources.bucket import ScratchBucket
 
 YEAR_OF_RUNS = (
     datetime(2024, 4, 30, 12),
@@ -44,6 +43,21 @@ def warehouse_sync(
     return _synced_copies(spark, folder, CourseWindow(as_of, months), run_time).warehouse.read()
 
 
+def catalog_table_sync(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = AS_OF,
+    months: int = DEFAULT_MONTHS,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """The warehouse after a sync into two catalog tables, which other jobs query by name."""
+    snapshot = Snapshot(spark, folder)
+    extractor = TableExtractor(snapshot.checked_sources)
+    targets = Targets.in_catalog(spark, *snapshot.copy_targets_to_catalog())
+    run_sync(extractor, targets, as_of, months, run_time)
+    return targets.warehouse.read()
+
+
 def sync_state_commit(spark: SparkSession, folder: str) -> DataFrame:
     """The state after a sync: what the next run finds stored, and what the model has to score."""
     return _synced_copies(spark, folder, CourseWindow(AS_OF), RUN_TIME).state.read()
@@ -59,7 +73,7 @@ def warehouse_sync_with_export(spark: SparkSession, folder: str) -> DataFrame:
     """A sync with uploads switched on, and what it left in the bucket and the warehouse."""
     snapshot = Snapshot(spark, folder)
     extractor = TableExtractor(snapshot.checked_sources)
-    targets = snapshot.copy_targets().with_bucket(ScratchBucket(spark))
+    targets = snapshot.copy_targets().with_bucket(snapshot.empty_bucket())
     export = run_sync(extractor, targets, AS_OF, run_time=RUN_TIME, upload=True).export
 
     courses = export.courses.join(record_counts(targets.bucket.parts()), "object_name", "left")

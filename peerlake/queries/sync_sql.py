@@ -4,6 +4,8 @@ from peerlake.queries.shared_sql import DEADLINES, FLAT, PLAN, RUN_TIME, SYNCED
 
 WAREHOUSE_SYNC = f"WITH {SYNCED} SELECT * FROM synced"
 
+CATALOG_TABLE_SYNC = WAREHOUSE_SYNC
+
 SYNC_STATE_COMMIT = f"""
 WITH {SYNCED}
 SELECT * FROM synced_state

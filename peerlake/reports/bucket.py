@@ -7,7 +7,7 @@ from peerlake.functions.object_names import course_id_in, course_in
 from peerlake.functions.text import digest
 from peerlake.operators import links, records
 from peerlake.operators.ordering import with_position
-from peerlake.sources.bucket import ObjectStore
+from peerlake.sources.object_stores import ObjectStore
 from peerlake.sources.review_data import Sources
 
 

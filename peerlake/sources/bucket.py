@@ -1,26 +1,25 @@
 """The export bucket: named text objects, each with a content type and a time of last write."""
 
-from collections.abc import Iterator
-from contextlib import suppress
-from shutil import copyfileobj
-from typing import Protocol, Self
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerlake import files
-from peerlake.errors import PreflightError
 from peerlake.functions import tsv
-from peerlake.functions.times import in_utc
-from peerlake.schemas import BUCKET_OBJECTS, LONG, TEXT, TIME, TableSpec, struct
-from peerlake.session import task_count
-from peerlake.sources.named_files import open_folder, read_files, write_files
+from peerlake.functions.object_names import PART_FORMAT, path_of_name
+from peerlake.schemas import LONG, TEXT, TIME, TableSpec, struct
+from peerlake.sources import named_files
+from peerlake.sources.object_stores import (
+    METADATA,
+    PARTS,
+    RECORDS_PER_PART,
+    FileStore,
+    cut_into_parts,
+    named,
+)
 from peerlake.sources.tables import ParquetTable
-from peerlake.workspace import Workspace
-
-METADATA = ("object_name", "content_type", "updated_at_utc")
-# About as many records as one file holds, and as one task takes in at a time.
-RECORDS_PER_PART = 20_000
+from peerlake.workspace import RUN_ID, Workspace
 
 # One row per file of each object.
 INDEX = TableSpec(
@@ -31,105 +30,24 @@ INDEX = TableSpec(
         file=TEXT,
         first_record=LONG,
         size_bytes=LONG,
+        run_id=TEXT,
     )
 )
 
 
-class ObjectStore(Protocol):
-    """The read side of a bucket."""
-
-    def objects(self) -> DataFrame:
-        """The ``METADATA`` of every object."""
-
-    def listing(self) -> DataFrame:
-        """The ``METADATA`` and ``size_bytes`` of every object."""
-
-    def parts(self, names: DataFrame | None = None) -> DataFrame:
-        """The ``content`` of the named objects, or of all, in pieces that end between records.
-
-        Each piece has its ``object_name`` and the number of its ``first_record``. Only an object
-        that starts with the export's header can have more than one piece.
-        """
-
-
-def _named(objects: DataFrame, names: DataFrame | None) -> DataFrame:
-    if names is None:
-        return objects
-    return objects.join(names.select("object_name"), "object_name", "left_semi")
-
-
-def _in_parts(objects: DataFrame, records: int) -> DataFrame:
-    """Cut long objects into parts of that many records; add ``part`` and its ``first_record``."""
-    content = F.col("content")
-    is_long = tsv.starts_with_header(content) & (F.octet_length(content) > 100 * records)
-    pieces = F.when(is_long, tsv.cut(content, records)).otherwise(F.array(content))
-    parts = objects.select(*METADATA, F.posexplode_outer(pieces).alias("part", "content"))
-    return parts.withColumn("first_record", F.col("part").cast("long") * records)
+class Bucket(FileStore):
+    """A folder of numbered parts for each object, whatever its size, and a table that lists them.
 
-
-class WholeObjects:
-    """Objects given as one row each, with the columns of ``BUCKET_OBJECTS``."""
-
-    def __init__(self, rows: DataFrame, records_per_part: int = RECORDS_PER_PART):
-        self.rows, self.records_per_part = rows, records_per_part
-
-    @classmethod
-    def from_files(cls, spark: SparkSession, folder: str) -> Self:
-        """A bucket that other software filled: one plain file per object, named by its path."""
-        file_system, path = files.resolve(spark, folder)
-        root = file_system.makeQualified(path).toString()
-        found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-        name = F.substr("path", F.length(F.lit(root.rstrip("/"))) + 2)
-        written = in_utc(F.col("modificationTime"))
-        content_type = F.when(name.endswith(".tsv"), tsv.CONTENT_TYPE)
-        rows = found.select(name, content_type, written, F.col("content").cast("string"))
-        return cls(rows.toDF(*BUCKET_OBJECTS.fieldNames()))
-
-    def objects(self) -> DataFrame:
-        return self.rows.select(*METADATA)
-
-    def listing(self) -> DataFrame:
-        return self.rows.selectExpr(*METADATA, "bigint(octet_length(content)) AS size_bytes")
-
-    def parts(self, names: DataFrame | None = None) -> DataFrame:
-        parts = _in_parts(_named(self.rows, names), self.records_per_part)
-        # Moving the text costs little next to parsing it, and evens out the tasks.
-        parts = parts.repartition(task_count(parts.sparkSession), "object_name", "first_record")
-        return parts.select("object_name", "first_record", "content")
-
-
-def _file_name() -> Column:
-    """The name that a ``part`` of an object is stored under, on any file system.
-
-    That is the object's own name with unusual characters percent-encoded. A name that is then too
-    long ends in a hash, and the parts after the first end in their number.
-    """
-    object_name, part = F.col("object_name"), F.col("part")
-    encoded = F.translate(F.url_encode(object_name), "+", " ")
-    visible = F.regexp_replace(F.regexp_replace(encoded, r"^\.", "%2E"), "^_", "%5F")
-    shortened = F.concat_ws("~", F.left(visible, F.lit(160)), F.sha2(object_name, 224))
-    first = F.when(F.length(visible).between(1, 220), visible).otherwise(shortened)
-    return F.when(part == 0, first).otherwise(F.format_string("%s~%08d", first, part))
-
-
-def _entry() -> Column:
-    """What the ``INDEX`` says of a ``part``, as far as that is known before it is written."""
-    return F.struct(*METADATA, _file_name().alias("file"), "first_record").alias("entry")
-
-
-class Bucket:
-    """A folder with a plain file for each object, and a table that lists those files.
-
-    A large object continues in numbered files, so that no single task writes or reads it. Joined
-    in order, they are its exact text. Tasks find their files in the index, so no job has to list
-    the folder.
+    No single task writes or reads a large object. Joined in order, an object's parts are its exact
+    text. They are first written as drafts, and take the place of the former parts only once all of
+    them are complete. Tasks find their files in the index, so no job has to list the folder.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, records_per_part: int = RECORDS_PER_PART
     ):
-        self.spark, self.location, self.records_per_part = spark, location, records_per_part
-        self.folder = f"{location}/objects"
+        super().__init__(spark, location)
+        self.records_per_part, self.folder = records_per_part, f"{location}/objects"
         self._index = ParquetTable(spark, f"{location}/index", INDEX)
 
     def exists(self) -> bool:
@@ -143,105 +61,103 @@ class Bucket:
         files.make_folder(self.spark, self.folder)
         return self
 
+    def entries(self) -> DataFrame:
+        return self._index.read()
+
     def objects(self) -> DataFrame:
-        return self._index.read().where("first_record = 0").select(*METADATA)
+        return self.entries().where("first_record = 0").select(*METADATA)
 
     def listing(self) -> DataFrame:
-        return self._index.read().groupBy(*METADATA).agg(F.sum("size_bytes").alias("size_bytes"))
+        return self.entries().groupBy(*METADATA).agg(F.sum("size_bytes").alias("size_bytes"))
 
     def parts(self, names: DataFrame | None = None) -> DataFrame:
-        entries = _named(self._index.read(), names).select("object_name", "first_record", "file")
-        return read_files(self.folder, entries).drop("file")
-
-    def download(self, object_name: str, path: str) -> None:
-        """Stream one object's bytes into a new file on this machine."""
-        entries = self._index.read().where(F.col("object_name") == object_name)
-        if entries.isEmpty():
-            raise PreflightError(f"object {object_name} is missing")
-        file_system, folder = open_folder(files.full_uri(self.spark, self.folder))
-        with open(path, "xb") as target:
-            for entry in entries.orderBy("first_record").toLocalIterator():
-                with file_system.open_input_file(f"{folder}/{entry.file}") as part:
-                    copyfileobj(part, target)
+        whole_files = named(self.entries(), names).selectExpr(
+            "object_name", "first_record", "file", "0L AS start", "size_bytes AS end"
+        )
+        # Only objects with the header are ever stored in several parts.
+        has_header = (F.col("first_record") > 0) | tsv.starts_with_header(F.col("content"))
+        parts = named_files.read_ranges(self.location, whole_files)
+        return parts.withColumn("has_header", has_header).select(*PARTS)
 
     def put_whole(self, objects: DataFrame) -> DataFrame:
-        """Store rows of ``BUCKET_OBJECTS`` byte for byte. Returns failures like ``put_lines``."""
-        parts = _in_parts(objects, self.records_per_part)
-        return self._store(parts.select(_entry(), F.col("content").alias("text")))
+        """Store rows of ``BUCKET_OBJECTS`` byte for byte. Returns failures like ``put_records``."""
+        parts = cut_into_parts(objects, self.records_per_part)
+        pieces = parts["object_name", "first_record", "content"].toDF("key", "line_no", "text")
+        keyed = objects.select(F.col("object_name").alias("key"), *METADATA)
+        return self._store(keyed, pieces, records_per_piece=self.records_per_part)
+
+    def put_records(self, objects: DataFrame, records: DataFrame) -> DataFrame:
+        """Store exports record by record, overwriting those of the same name and leaving others.
+
+        ``objects`` has the ``METADATA`` and a unique ``key``. ``records`` has that key, a ``text``
+        with its line feed and a ``line_no``, least for the header. They are not shuffled: each run
+        of consecutive numbers becomes a part, so they should come in order. Returns the
+        ``object_name`` and ``error`` of the objects that failed.
+        """
+        return self._store(objects, records, records_per_piece=1)
 
-    def put_lines(self, objects: DataFrame, lines: DataFrame, key: str) -> DataFrame:
-        """Store objects line by line, overwriting those of the same name and leaving all others.
+    def delete(self, names: DataFrame) -> None:
+        """Take objects out of the bucket, and remove those of their files that this run wrote.
 
-        ``objects`` has the ``METADATA``, a unique ``key`` and the ``header`` line. ``lines`` has
-        that ``key``, the ``line`` and a ``line_no`` from 0 up, which may have gaps. Both are read
-        more than once. Returns the ``object_name`` and ``error`` of the objects that failed.
+        Files of earlier runs are never removed. ``expired_files`` lists them for their owner.
         """
-        size = self.records_per_part
-        # A stretch of line numbers has at most that many lines, and files end between stretches.
-        lines = lines.withColumn("stretch", F.expr(f"line_no div {size}"))
-        before = F.sum("count").over(Window.partitionBy(key).orderBy("stretch")) - F.col("count")
-        stretches = lines.groupBy(key, "stretch").count().withColumn("before", before)
-
         with Workspace(self.spark) as workspace:
-            overflow = workspace.stage(
-                stretches.withColumn("part", F.expr(f"before div {size}")).where("part > 0")
-            )
-            later = overflow.groupBy(key, "part").agg(F.expr("min(before) + 1 AS first_record"))
-            first = objects.withColumns({"part": F.lit(0), "first_record": F.lit(0)})
-            text = F.when(F.col("part") == 0, F.concat("header", F.lit("\n"))).otherwise("")
-            openings = first.unionByName(later.join(objects, key)).select(
-                key, "part", F.lit(-1).alias("line_no"), text.alias("text"), _entry()
-            )
-            body = lines.join(overflow, [key, "stretch"], "left").fillna(0, ["part"])
-            body = body.select(key, "part", "line_no", F.concat("line", F.lit("\n")).alias("text"))
-            pieces = openings.unionByName(body, allowMissingColumns=True).repartition(key, "part")
-            return self._store(pieces.sortWithinPartitions(key, "part", "line_no"))
-
-    def delete(self, names: DataFrame) -> None:
-        """Take objects out of the bucket. Their files stay for the folder's owner to remove."""
-        self._index.delete(names.select("object_name"))
+            doomed = workspace.stage(named(self.entries(), names))
+            self._index.delete(doomed.select("object_name"))
+            self._remove_own(doomed)
 
     def expired_files(self) -> DataFrame:
-        """The ``path`` of each file that no longer belongs to an object."""
-        found = self.spark.read.load(self.folder, format="binaryFile")
-        found = found.select("path", F.substring_index("path", "/", -1).alias("file"))
-        return found.join(self._index.read(), "file", "left_anti").select("path")
-
-    def _store(self, pieces: DataFrame) -> DataFrame:
-        """Write the files, then list them. Returns the objects of which any file failed."""
-        workspace = Workspace(self.spark)
-        entries, outcome = workspace.stage_and_measure(
-            write_files(self.folder, pieces), failures=F.count("error")
-        )
-        failed = entries.where("error IS NOT NULL").groupBy("object_name")
+        """The ``path`` and ``size_bytes`` of each file that no longer belongs to an object."""
+        found = named_files.list_files(self.spark, self.folder)
+        found = found.withColumn("file", F.concat(F.lit("objects/"), "file"))
+        path = F.concat_ws("/", F.lit(self.location), "file").alias("path")
+        return found.join(self.entries(), "file", "left_anti").select(path, "size_bytes")
+
+    def _store(self, objects: DataFrame, pieces: DataFrame, records_per_piece: int) -> DataFrame:
+        """Write drafts, publish those of complete objects, then list them. Returns the failures."""
+        workspace, most_pieces = Workspace(self.spark), self.records_per_part // records_per_piece
+        with files.temporary_folder(self.spark, self.location, "drafts") as drafts:
+            runs = named_files.write_runs(f"{self.location}/{drafts}", pieces, most_pieces)
+            parts = _numbered(runs.join(objects, "key"), drafts, records_per_piece)
+            former = named(self.entries(), objects).withColumn("is_former", F.lit(True))
+            both, found = workspace.stage_and_measure(
+                named_files.publish_drafts(self.location, parts).unionByName(former, True),
+                failures=F.count("error"),
+                former=F.count("is_former"),
+            )
+        parts = both.where("is_former IS NULL")
+        failed = parts.where("error IS NOT NULL").groupBy("object_name")
         failed = failed.agg(F.min("error").alias("error"))
-        failed = workspace.stage(failed) if outcome["failures"] else failed.limit(0)
-        # A failed object keeps its former content, unless some of its files were replaced.
-        replaced = entries.where("error IS NULL").select("object_name")
-        self._index.replace(replaced, entries.join(failed, "object_name", "left_anti"))
+        failed = workspace.stage(failed) if found["failures"] else failed.limit(0)
+        # A failed object keeps its former content, unless renaming its parts failed halfway.
+        replaced = parts.where("error IS NULL").select("object_name")
+        self._index.replace(replaced, parts.join(failed, "object_name", "left_anti"))
+        if found["former"]:
+            self._cut_off(named(both.where("is_former"), replaced).join(parts, "file", "left_anti"))
         return failed
 
-
-class ScratchBucket(Bucket):
-    """A new bucket in a folder of its own making.
-
-    Every file in it was written through this object, so ``delete`` removes the files as well.
-    """
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, Workspace(spark).new_path("bucket"))
-        self.create()
-
-    def delete(self, names: DataFrame) -> None:
-        own_folder = files.full_uri(self.spark, self.folder)
-
-        def remove(entries: Iterator[Row]) -> None:
-            file_system, folder = open_folder(own_folder)
-            for entry in entries:
-                with suppress(FileNotFoundError):
-                    file_system.delete_file(f"{folder}/{entry.file}")
-
-        with Workspace(self.spark) as workspace:
-            doomed = workspace.stage(_named(self._index.read(), names))
-            super().delete(doomed)
-            doomed.select("file").foreachPartition(remove)
+    def _cut_off(self, surplus: DataFrame) -> None:
+        """Finish overwriting objects that got shorter: their last parts must hold nothing more."""
+        self._remove_own(surplus)
+        older = surplus.where(F.col("run_id") != RUN_ID).withColumn("content", F.lit(""))
+        named_files.write_files(self.location, older).count()
+
+    def _remove_own(self, entries: DataFrame) -> None:
+        named_files.remove_files(self.location, entries.where(F.col("run_id") == RUN_ID)).count()
+
+
+def _numbered(runs: DataFrame, drafts: str, records_per_piece: int) -> DataFrame:
+    """The ``INDEX`` row of each run, with its ``draft`` unless its object has an ``error``."""
+    whole = Window.partitionBy("key")
+    in_order, error = whole.orderBy("line_no"), F.min("error").over(whole)
+    number = F.row_number().over(in_order) - 1
+    pieces_before = F.sum("lines").over(in_order) - F.col("lines")
+    return runs.select(
+        *METADATA,
+        F.format_string(f"objects/%s/{PART_FORMAT}", path_of_name(), number).alias("file"),
+        (pieces_before * records_per_piece).alias("first_record"),
+        "size_bytes",
+        F.lit(RUN_ID).alias("run_id"),
+        F.when(error.isNull(), F.concat_ws("/", F.lit(drafts), "draft")).alias("draft"),
+        error.alias("error"),
+    )

@@ -1,111 +1,276 @@
-"""Write and read text files under given names, in the executors' tasks.
+"""List, read, write and copy files by name, in the executors' tasks.
 
-Spark's own writers choose their file names and fail as a whole. The bucket needs names that
-people know and an outcome for each object, so its bytes go through Arrow's file systems instead.
+Spark's own readers pass over empty and hidden files, and its writers choose their file names and
+fail as a whole. A bucket needs every file, names that people know and an outcome for each object,
+so its bytes go through Arrow's file systems instead.
+
+Each function takes a folder and rows that name files relative to it. Nothing happens until its
+result is computed, and every step can be repeated after a lost task.
 """
 
+import hashlib
+import posixpath
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, DataType
 
 from peerlake import files
-from peerlake.schemas import LONG, TEXT, struct
+from peerlake.schemas import FLAG, LONG, TEXT, TIME, struct
 from peerlake.session import task_count
 
 # The task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCH_BYTES = 16 << 20
+_BATCH_ROWS = 10_000
+_PROBE_BYTES = 1 << 16
+
+
+def open_folder(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a Hadoop URI."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+class Folder:
+    """The files below a URI, by their relative paths."""
+
+    def __init__(self, uri: str):
+        self.file_system, root = open_folder(uri)
+        self.root = root.rstrip("/")
+
+    def path(self, file: str) -> str:
+        return f"{self.root}/{file}"
+
+    def open(self, file: str) -> pa.NativeFile:
+        return self.file_system.open_input_file(self.path(file))
+
+    def chunks(self, file: str) -> Iterator[bytes]:
+        with self.open(file) as stream:
+            yield from iter(partial(stream.read, min(_BATCH_BYTES, stream.size())), b"")
+
+    def write(self, file: str, chunks: Iterable) -> int:
+        with self.file_system.open_output_stream(self.path(file), compression=None) as stream:
+            return sum(map(stream.write, chunks))
+
+    def rename(self, file: str, target: str) -> None:
+        self.file_system.create_dir(posixpath.dirname(self.path(target)))
+        self.file_system.move(self.path(file), self.path(target))
+
+    def write_whole(self, file: str, chunks: Iterable) -> None:
+        """Only a complete file gets its name."""
+        unfinished = f".{uuid.uuid4().hex}"
+        try:
+            self.write(unfinished, chunks)
+            self.rename(unfinished, file)
+        except OSError:
+            with suppress(OSError):
+                self.file_system.delete_file(self.path(unfinished))
+            raise
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``file`` below the folder, with its ``size_bytes`` and ``updated_at_utc``."""
+    described = {"is_folder": FLAG, "size_bytes": LONG, "updated_at_utc": TIME}
+    root = spark.range(0, 1, 1, 1).selectExpr("'' AS file", "true AS is_folder")
+    top = _spread(_in_tasks(folder, root, partial(_listed, False), **described), "file")
+    return _in_tasks(folder, top, partial(_listed, True)).where("NOT is_folder").drop("is_folder")
 
 
-def write_files(folder: str, pieces: DataFrame) -> DataFrame:
-    """Write the rows' ``text`` in their order. A row that has an ``entry`` starts a new file.
+def survey_ranges(folder: str, ranges: DataFrame, header: str) -> DataFrame:
+    """Count the ``records`` that ``read_ranges`` finds, and see if the range ``is_headed``."""
+    step = partial(_surveyed, header.encode())
+    return _in_tasks(folder, _spread(ranges, "file", "start"), step, records=LONG, is_headed=FLAG)
 
-    ``entry`` is a struct with the name of the ``file`` and anything else. Returns each of them with
-    its ``size_bytes``, or with the ``error`` that left the file as it was. Nothing is written
-    until that result is computed, so stage it.
+
+def read_ranges(folder: str, ranges: DataFrame) -> DataFrame:
+    """Add as ``content`` the records of each ``file`` that begin from ``start`` up to ``end``.
+
+    A record ends with a line feed that no backslash escapes. The planner takes the result to be as
+    small as ``ranges``: join before reading, not after.
     """
-    task = partial(_write_task, files.full_uri(pieces.sparkSession, folder))
-    receipt = struct(entry=pieces.schema["entry"].dataType, size_bytes=LONG, error=TEXT)
-    receipts = pieces.select("entry", "text").mapInArrow(task, receipt)
-    return receipts.select("entry.*", "size_bytes", "error")
+    read = _in_tasks(folder, _spread(ranges, "file", "start"), _read, content=BinaryType())
+    return read.withColumn("content", F.col("content").cast("string"))
 
 
-def read_files(folder: str, entries: DataFrame) -> DataFrame:
-    """Add the ``content`` of each row's ``file``.
+def write_runs(folder: str, lines: DataFrame, most_lines: int) -> DataFrame:
+    """Write each run of ``text`` with one ``key`` and consecutive ``line_no`` to a new file.
 
-    The planner takes the result to be as small as ``entries``: join before reading, not after.
+    Returns each run's key, first ``line_no`` and number of ``lines``, and the name of its ``draft``
+    with its ``size_bytes`` or the ``error`` that kept it from being written.
     """
-    spark = entries.sparkSession
-    task = partial(_read_task, files.full_uri(spark, folder))
-    schema = StructType(list(entries.schema)).add("content", TEXT)
-    return entries.repartition(task_count(spark), "file").mapInArrow(task, schema)
+    task = partial(_write_task, files.full_uri(lines.sparkSession, folder), most_lines)
+    key = lines.schema["key"].dataType
+    receipt = struct(key=key, line_no=LONG, lines=LONG, draft=TEXT, size_bytes=LONG, error=TEXT)
+    return lines.select("key", "line_no", "text").mapInArrow(task, receipt)
 
 
-def open_folder(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a Hadoop URI."""
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def publish_drafts(folder: str, drafts: DataFrame) -> DataFrame:
+    """Rename each ``draft`` that is not null to its ``file``, or else set its ``error``."""
+    return _in_tasks(folder, drafts, _published)
+
+
+def write_files(folder: str, contents: DataFrame) -> DataFrame:
+    """Make the ``content`` of each row the whole of its ``file``."""
+    binary = contents.select("file", F.col("content").cast("binary"))
+    return _in_tasks(folder, binary, _written).select("file")
+
+
+def remove_files(folder: str, own_files: DataFrame) -> DataFrame:
+    """Remove each ``file``. This is only for files that were made in the present run."""
+    return _in_tasks(folder, own_files.select("file"), _removed)
+
 
+def join_files(folder: str, groups: DataFrame, destination: str) -> DataFrame:
+    """Copy each row's ``sources``, one after another, into its ``file`` in the destination.
+
+    Adds the ``size_bytes`` and the ``sha256`` of that file, as read back from there.
+    """
+    step = partial(_joined, files.full_uri(groups.sparkSession, destination))
+    return _in_tasks(folder, _spread(groups, "file"), step, size_bytes=LONG, sha256=TEXT)
+
+
+def _spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Rows that name files are small but costly, so adaptive execution must not merge them."""
+    return rows.repartition(task_count(rows.sparkSession), *by)
+
+
+def _in_tasks(
+    folder: str, rows: DataFrame, step: Callable[[Folder, dict], Iterable[dict]], **added: DataType
+) -> DataFrame:
+    """Give a row for each set of new values that ``step`` yields for a row."""
+    uri = files.full_uri(rows.sparkSession, folder)
+    schema = struct(**{field.name: field.dataType for field in rows.schema} | added)
+    arrow_schema = to_arrow_schema(schema)
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened, done, size = Folder(uri), [], 0
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            for values in step(opened, row):
+                done.append(row | values)
+                size += len(values.get("content", b""))
+                if size >= _BATCH_BYTES or len(done) == _BATCH_ROWS:
+                    yield pa.RecordBatch.from_pylist(done, arrow_schema)
+                    done, size = [], 0
+        if done:
+            yield pa.RecordBatch.from_pylist(done, arrow_schema)
+
+    return rows.mapInArrow(task, schema)
+
+
+def _listed(recursive: bool, folder: Folder, row: dict) -> Iterator[dict]:
+    if not row["is_folder"]:
+        yield row
+        return
+    below = FileSelector(folder.path(row["file"]), recursive=recursive)
+    for found in folder.file_system.get_file_info(below):
+        yield {
+            "file": found.path.removeprefix(folder.path("")),
+            "is_folder": not found.is_file,
+            "size_bytes": found.size,
+            "updated_at_utc": found.mtime_ns and found.mtime_ns // 1000,
+        }
+
+
+def _is_escaped(file: pa.NativeFile, at: int) -> bool:
+    """Whether an odd number of backslashes stands before an offset."""
+    start = at
+    while start:
+        before = file.read_at(size := min(start, 256), start - size)
+        start -= size - len(rest := before.rstrip(b"\\"))
+        if rest:
+            break
+    return (at - start) % 2 == 1
+
+
+def _record_start(file: pa.NativeFile, at: int) -> int:
+    """The first offset from ``at`` on where a record starts, or else the end of the file."""
+    while 0 < at < file.size():
+        ahead = file.read_at(_PROBE_BYTES, at - 1)
+        for distance in np.flatnonzero(np.frombuffer(ahead, np.uint8) == ord("\n")).tolist():
+            if not _is_escaped(file, at - 1 + distance):
+                return at + distance
+        at += len(ahead)
+    return min(at, file.size())
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, pa.Buffer]]:
-    """Join each batch's texts into one chunk per file, beside its entry. Files may span batches."""
-    entry = None
-    for batch in batches:
-        starts = set(pc.indices_nonzero(batch["entry"].is_valid()).to_pylist())
-        cuts = sorted({0, *starts, len(batch)})
-        joined = pc.binary_join(pa.ListArray.from_arrays(cuts, batch["text"].cast(pa.string())), "")
-        for start, chunk in zip(cuts[:-1], joined, strict=True):
-            if start in starts:
-                entry = batch["entry"].take([start])
-            yield entry, chunk.as_buffer()
 
+def _records_in(folder: Folder, row: dict) -> bytes:
+    with folder.open(row["file"]) as file:
+        start, end = _record_start(file, row["start"]), _record_start(file, row["end"])
+        return file.read_at(end - start, start)
 
-def _write_file(file_system: FileSystem, folder: str, file: str, chunks: Iterable) -> int:
-    """Only a complete file gets its name, so a task can be lost or repeated at any point."""
-    unfinished = f"{folder}/.{uuid.uuid4().hex}"
+
+def _read(folder: Folder, row: dict) -> Iterator[dict]:
+    yield {"content": _records_in(folder, row)}
+
+
+def _surveyed(header: bytes, folder: Folder, row: dict) -> Iterator[dict]:
+    content = _records_in(folder, row)
+    escaped = content.replace(b"\\\\", b"").count(b"\\\n")
+    yield {"records": content.count(b"\n") - escaped, "is_headed": content.startswith(header)}
+
+
+def _published(folder: Folder, row: dict) -> Iterator[dict]:
     try:
-        with file_system.open_output_stream(unfinished) as stream:
-            size = sum(map(stream.write, chunks))
-        file_system.move(unfinished, f"{folder}/{file}")
-    except OSError:
-        with suppress(OSError):
-            file_system.delete_file(unfinished)
-        raise
-    return size
-
-
-def _write_task(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = open_folder(uri)
-    for entry, chunks in groupby(_chunks(batches), itemgetter(0)):
-        file, size, error = entry[0]["file"].as_py(), None, None
-        try:
-            size = _write_file(file_system, folder, file, map(itemgetter(1), chunks))
-        except OSError as failure:
-            error = str(failure)
-        outcome = [pa.array([size], pa.int64()), pa.array([error], pa.string())]
-        yield pa.record_batch([entry, *outcome], ["entry", "size_bytes", "error"])
-
-
-def _read_task(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = open_folder(uri)
-    for batch in batches:
-        contents, size = [], 0
-        for done, file in enumerate(batch["file"].to_pylist(), start=1):
-            with file_system.open_input_stream(f"{folder}/{file}", compression=None) as stream:
-                contents.append(stream.read())
-            size += len(contents[-1])
-            if size >= _BATCH_BYTES or done == len(batch):
-                texts = pa.array(contents, pa.binary()).view(pa.string())
-                yield batch[done - len(contents) : done].append_column("content", texts)
-                contents, size = [], 0
+        if row["draft"]:
+            folder.rename(row["draft"], row["file"])
+    except OSError as failure:
+        # A lost attempt of this task may have renamed it already.
+        size = folder.file_system.get_file_info(folder.path(row["file"])).size
+        if not isinstance(failure, FileNotFoundError) or size != row["size_bytes"]:
+            row["error"] = str(failure)
+    yield row
+
+
+def _written(folder: Folder, row: dict) -> Iterator[dict]:
+    folder.write_whole(row["file"], [row["content"]])
+    yield {"content": b""}
+
+
+def _removed(folder: Folder, row: dict) -> Iterator[dict]:
+    with suppress(FileNotFoundError):
+        folder.file_system.delete_file(folder.path(row["file"]))
+    yield row
+
+
+def _joined(destination: str, folder: Folder, row: dict) -> Iterator[dict]:
+    target, digest, size = Folder(destination), hashlib.sha256(), 0
+    target.write_whole(row["file"], chain.from_iterable(map(folder.chunks, row["sources"])))
+    for chunk in target.chunks(row["file"]):
+        digest.update(chunk)
+        size += len(chunk)
+    yield {"size_bytes": size, "sha256": digest.hexdigest()}
+
+
+def _write_task(
+    uri: str, most_lines: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    folder = Folder(uri)
+    receipt = to_arrow_schema(struct(lines=LONG, draft=TEXT, size_bytes=LONG, error=TEXT))
+    for batch in filter(len, batches):
+        key, number = batch["key"].dictionary_encode().indices, batch["line_no"]
+        breaks = np.flatnonzero((np.diff(key) != 0) | (np.diff(number) != 1)) + 1
+        runs = pairwise([0, *breaks, len(batch)])
+        cuts = [*(at for start, end in runs for at in range(start, end, most_lines)), len(batch)]
+        texts = pc.binary_join(pa.ListArray.from_arrays(cuts, batch["text"].cast(pa.string())), "")
+        outcomes = [{"lines": lines, "draft": uuid.uuid4().hex} for lines in np.diff(cuts)]
+        for outcome, text in zip(outcomes, texts, strict=True):
+            try:
+                outcome["size_bytes"] = folder.write(outcome["draft"], [text.as_buffer()])
+            except OSError as failure:
+                outcome["error"] = str(failure)
+        firsts = batch.select(["key", "line_no"]).take(cuts[:-1])
+        columns = firsts.columns + pa.RecordBatch.from_pylist(outcomes, receipt).columns
+        yield pa.record_batch(columns, firsts.schema.names + receipt.names)

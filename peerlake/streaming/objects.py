@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from peerlake.functions import tsv
 from peerlake.operators import records
 from peerlake.schemas import LONG, TEXT, TIME, TableSpec, struct
-from peerlake.sources.bucket import WholeObjects
+from peerlake.sources.object_stores import WholeObjects
 from peerlake.sources.tables import Table
 from peerlake.workspace import Workspace
 

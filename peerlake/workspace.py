@@ -14,8 +14,9 @@ from peerlake import files
 from peerlake.errors import PreflightError
 from peerlake.session import is_local
 
-# All workspaces of this process lie in one folder, whose name no other process can have.
-_OWN_FOLDER = f"peerlake-{uuid.uuid4().hex}"
+# Marks what this process has made. All its workspaces lie in one folder of that name.
+RUN_ID = uuid.uuid4().hex
+_OWN_FOLDER = f"peerlake-{RUN_ID}"
 
 
 def shared_folder(spark: SparkSession) -> str:

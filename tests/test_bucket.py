@@ -1,5 +1,6 @@
 """The bucket's files, and the jobs that write them."""
 
+import hashlib
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,13 @@ from peerlake.errors import PreflightError
 from peerlake.operators import records
 from peerlake.operators.extract import TableExtractor
 from peerlake.operators.window import CourseWindow
-from peerlake.plans import export
-from peerlake.schemas import BUCKET_OBJECTS
-from peerlake.sources.bucket import Bucket, ScratchBucket, WholeObjects
+from peerlake.plans import erasure, export
+from peerlake.schemas import BUCKET_OBJECTS, WAREHOUSE
+from peerlake.sources import bucket as bucket_module
+from peerlake.sources.bucket import Bucket
+from peerlake.sources.named_files import Folder
+from peerlake.sources.object_stores import PlainFolder, WholeObjects
+from peerlake.sources.templates import SqlTemplates, TemplateExtractor
 from tests.campus import (
     AS_OF,
     ODD_COURSE_NAMES,
@@ -38,8 +43,8 @@ def export_campus(bucket: Bucket, tables: dict) -> export.ExportReport:
 def on_disk(bucket: Bucket) -> dict[str, str]:
     """Each object's text, as someone would piece it together without this library."""
     contents = {}
-    for path in sorted(Path(bucket.folder).iterdir()):
-        name = path.name.partition("~")[0]
+    for path in sorted(Path(bucket.folder).glob("*/part-*")):
+        name = path.parent.name
         contents[name] = contents.get(name, "") + path.read_bytes().decode()
     return contents
 
@@ -52,14 +57,18 @@ def expected_objects(tables: dict) -> dict[str, str]:
     }
 
 
-def test_a_course_is_one_plain_file_unless_it_is_large(bucket, many_tasks, settings, tmp_path):
+def test_every_course_is_a_folder_of_parts(bucket, many_tasks, settings, tmp_path):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
-    tables = plain_campus({1: 7, 2: 9, 3: 0, 4: 55})
+    tables = plain_campus({1: 7, 2: 9, 3: 0, 4: 55, 5: 3})
+    # The fifth prompt belongs to the first course, whose rows are thus not all together.
+    tables["canvas_assignments"][4] = (5, *tables["canvas_assignments"][0][1:])
+    del tables["canvas_courses"][4]
     assert export_campus(bucket, tables).all_saved
     assert on_disk(bucket) == expected_objects(tables)
-    assert [len(list(Path(bucket.folder).glob(f"{n} - *"))) for n in (1, 2, 3, 4)] == [1, 1, 1, 6]
+    assert {path.name for path in Path(bucket.location).iterdir()} == {"index", "objects"}
+    assert all(path.is_dir() for path in Path(bucket.folder).iterdir())
 
-    bucket.download("4 - Course 4.tsv", str(tmp_path / "copy"))
+    bucket.download_here("4 - Course 4.tsv", str(tmp_path / "copy"))
     assert (tmp_path / "copy").read_text() == on_disk(bucket)["4 - Course 4.tsv"]
     largest = records.good_records(bucket).where("course_id = 4")
     assert by_key(largest, "record_no", "comment_id") == {n + 1: 4000 + n for n in range(55)}
@@ -67,32 +76,124 @@ def test_a_course_is_one_plain_file_unless_it_is_large(bucket, many_tasks, setti
     assert by_key(bucket.listing(), "object_name", "size_bytes") == sizes
 
 
+def test_a_large_course_reads_back_whole_with_and_without_the_index(spark, tmp_path):
+    bucket = Bucket(spark, str(tmp_path)).create()
+    export_campus(bucket, plain_campus({1: 50_000}))
+    expected = {("1 - Course 1.tsv", n + 1, 1000 + n): 1 for n in range(50_000)}
+    for store in (bucket, PlainFolder(spark, bucket.folder)):
+        found = records.good_records(store)
+        assert bag(found["object_name", "record_no", "comment_id"]) == expected
+
+
 def test_an_export_overwrites_its_own_names_and_leaves_others(spark, bucket):
-    bucket.put_whole(objects_of(spark, {"notes.txt": "keep me"}))
-    export_campus(bucket, plain_campus({1: 15}))
+    bucket.put_whole(objects_of(spark, {"notes.txt": "keep me", "old": "delete me"}))
+    export_campus(bucket, plain_campus({1: 35}))
+    export_campus(bucket, plain_campus({1: 2}))
+    bucket.delete(objects_of(spark, {"old": ""}))
+    assert on_disk(bucket) == expected_objects(plain_campus({1: 2})) | {"notes.txt": "keep me"}
+    assert bucket.objects().count() == 2 and bucket.expired_files().isEmpty()
+
+
+def test_files_of_earlier_runs_are_overwritten_but_never_removed(spark, bucket, monkeypatch):
+    with monkeypatch.context() as earlier:
+        earlier.setattr(bucket_module, "RUN_ID", "an earlier run")
+        export_campus(bucket, plain_campus({1: 15, 2: 0}))
     export_campus(bucket, plain_campus({1: 2}))
-    expected = expected_objects(plain_campus({1: 2})) | {"notes.txt": "keep me"}
-    assert sorted(tuples(bucket.parts().drop("first_record"))) == sorted(expected.items())
-    expired = [Path(path).name for (path,) in tuples(bucket.expired_files())]
-    assert expired == ["1 - Course 1.tsv~00000001"]
+    bucket.delete(objects_of(spark, {"2 - Course 2.tsv": ""}))
+    assert on_disk(bucket) == expected_objects(plain_campus({1: 2, 2: 0}))
+    assert tuples(bucket.objects().select("object_name")) == [("1 - Course 1.tsv",)]
+    expired = {path.removeprefix(bucket.folder) for path, _ in tuples(bucket.expired_files())}
+    assert expired == {"/1 - Course 1.tsv/part-00000002", "/2 - Course 2.tsv/part-00000000"}
+
+
+def test_a_failed_part_keeps_the_former_object(bucket, monkeypatch):
+    export_campus(bucket, plain_campus({1: 12, 2: 1}))
+    former, write = on_disk(bucket)["1 - Course 1.tsv"], Folder.write
+
+    def write_or_fail(folder, file, chunks):
+        if b"comment 24" in b"".join(chunks):
+            raise OSError("made-up fault")
+        return write(folder, file, chunks)
+
+    monkeypatch.setattr(Folder, "write", write_or_fail)
+    report = export_campus(bucket, tables := plain_campus({1: 25, 2: 2}))
+    assert by_key(report.courses, "course_id", "saved") == {1: False, 2: True}
+    assert on_disk(bucket) == expected_objects(tables) | {"1 - Course 1.tsv": former}
+    assert records.good_records(bucket).count() == 12 + 2
 
 
-def test_a_partly_written_object_is_reported_and_not_listed(bucket):
-    Path(bucket.folder, "1 - Course 1.tsv~00000001", "in the way").mkdir(parents=True)
+def test_a_partly_published_object_is_reported_and_not_listed(bucket):
+    Path(bucket.folder, "1 - Course 1.tsv", "part-00000001", "in the way").mkdir(parents=True)
     report = export_campus(bucket, plain_campus({1: 15, 2: 1}))
     assert by_key(report.courses, "course_id", "saved") == {1: False, 2: True}
     assert tuples(bucket.objects().select("object_name")) == [("2 - Course 2.tsv",)]
-    assert not report.all_saved and not list(Path(bucket.folder).glob(".*"))
 
 
-def test_any_name_and_content_are_stored_exactly_and_inside_the_bucket(spark, bucket):
+def test_any_name_and_content_are_stored_and_downloaded_exactly(spark, bucket, tmp_path):
     names = [*filter(None, ODD_COURSE_NAMES), "", ".", "..", "%2E", "_x", "a b", "a+b", "x.gz"]
-    names += ["long " * 91, "a b~00000001"]
-    objects = objects_of(spark, {name: f"{name}\r\n\\" * (n % 3) for n, name in enumerate(names)})
+    names += ["long " * 91, "x" * 200 + "..", "é" * 200, "~", "a b/part-00000001", "../../up"]
+    contents = {name: f"{name}\r\n\\" * (n % 3) for n, name in enumerate(names)}
+    objects = objects_of(spark, contents)
     assert bucket.put_whole(objects).isEmpty()
     assert bag(bucket.parts()) == bag(WholeObjects(objects).parts())
     assert bag(bucket.listing()) == bag(WholeObjects(objects).listing())
-    assert len(list(Path(bucket.folder).iterdir())) == len(names)
+
+    digests = {name: hashlib.sha256(text.encode()).hexdigest() for name, text in contents.items()}
+    for store in (bucket, WholeObjects(objects).save(str(tmp_path / "plain"))):
+        assert by_key(store.download(str(tmp_path / "copies")), "object_name", "sha256") == digests
+        assert sum(path.is_file() for path in (tmp_path / "copies").rglob("*")) == len(names)
+
+
+def test_a_plain_folder_is_listed_and_downloaded_in_full(spark, tmp_path):
+    contents = {"1 - A.tsv": "a", "empty.tsv": "", "_notes": "bb", ".hidden": "c", "old/x/y": "ddd"}
+    (tmp_path / "bucket/old/x").mkdir(parents=True)
+    for name, text in contents.items():
+        (tmp_path / "bucket" / name).write_text(text)
+    store, copies = PlainFolder(spark, str(tmp_path / "bucket")), str(tmp_path / "copies")
+    sizes = {name: len(text) for name, text in contents.items()}
+    assert by_key(store.listing(), "object_name", "size_bytes") == sizes
+    assert by_key(store.parts(), "object_name", "content") == contents
+    assert by_key(store.download(copies, "_notes"), "object_name", "size_bytes") == {"_notes": 2}
+    assert by_key(store.download(copies), "object_name", "size_bytes") == sizes
+    for arguments in ((copies, "absent"), (f"{store.location}/inside",)):
+        with pytest.raises(PreflightError):
+            store.download(*arguments)
+
+
+@pytest.mark.parametrize("range_bytes", [1, 97])
+def test_a_large_file_is_read_in_ranges_wherever_they_fall(spark, tmp_path, range_bytes):
+    comments = ["a\nb", "\n", "\\" * 300, "\\" * 301 + "\n", "é😀\\", "plain"]
+    text = tsv_text([(n, *stored_row(7, n, comment)) for n, comment in enumerate(comments)])
+    # The last two records are damaged on purpose, to end in backslashes.
+    contents = {"7 - Long.tsv": text + "\\\\\ncut off \\", "8 - Headless.tsv": text[1:]}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    store = PlainFolder(spark, str(tmp_path), range_bytes=range_bytes)
+    whole = WholeObjects(objects_of(spark, contents))
+    assert store.parts().selectExpr("spark_partition_id()").distinct().count() > 2
+    for read in (records.good_records, records.rejected_records):
+        assert bag(read(store)) == bag(read(whole))
+
+
+def test_erasure_changes_only_the_fields_of_removed_students(spark, bucket, targets):
+    def row(author: tuple, reviewer: tuple) -> tuple:
+        return ("C", 7, "P", 7, *author, *reviewer, None, None, "Gone\t\\\n", 1, None)
+
+    gone, here, nobody = ("Gone\t\\", 9), ("Here", 1), (None, None)
+    # The last record is cut off on purpose.
+    damaged = tsv_text([(5, *row(gone, gone))]).partition("\n")[2][:-1]
+    before = tsv_text([(0, *row(("Gone", "9.0"), here))] * 15 + [(1, *row(here, gone))]) + damaged
+    after = tsv_text([(0, *row(nobody, here))] * 15 + [(1, *row(here, nobody))]) + damaged
+    bucket.put_whole(objects_of(spark, {"7 - C.tsv": before, "notes": "Gone"}))
+    targets.warehouse.append(frame(spark, [row(gone, here), row(here, gone)] * 2, WAREHOUSE.schema))
+    sources = sources_of(spark, canvas_students=[(1, "Renamed")])
+    for _ in range(2):
+        erasure.erase_from_warehouse(sources, targets.warehouse)
+        report = erasure.erase_from_bucket(sources, bucket)
+        assert bag(targets.warehouse.read()) == {row(nobody, here): 2, row(here, nobody): 2}
+        assert on_disk(bucket) == {"7 - C.tsv": after, "notes": "Gone"}
+        not_cleaned = by_key(report.unreadable, "object_name", "record_no")
+        assert not_cleaned == {"7 - C.tsv": 17, "notes": 0} and not report.complete
 
 
 def test_a_long_object_is_cut_between_records_and_reads_the_same(spark, bucket):
@@ -108,17 +209,8 @@ def test_a_long_object_is_cut_between_records_and_reads_the_same(spark, bucket):
         assert bag(records.course_records(store)) == uncut
 
 
-def test_only_a_bucket_that_made_its_own_folder_removes_files(spark, bucket):
-    objects = objects_of(spark, {"old": "1", "new": "2"})
-    for store, files_left in ((bucket, {"old", "new"}), (ScratchBucket(spark), {"new"})):
-        store.put_whole(objects)
-        store.delete(objects.where("object_name = 'old'"))
-        assert by_key(store.parts(), "object_name", "content") == {"new": "2"}
-        assert set(on_disk(store)) == files_left
-
-
-def test_incremental_export_writes_what_a_full_one_would_and_skips_the_rest(spark):
-    tables, bucket = plain_campus({1: 3, 2: 2, 3: 0, 4: 2, 5: 1}), ScratchBucket(spark)
+def test_incremental_export_writes_what_a_full_one_would_and_skips_the_rest(spark, bucket):
+    tables = plain_campus({1: 3, 2: 2, 3: 0, 4: 2, 5: 1})
     expected = expected_objects(tables)
     fresh = {name: expected[name] for name in ("1 - Course 1.tsv", "3 - Course 3.tsv")}
     stale = {"2 - Course 2.tsv": tsv_text([]), "4 - Former.tsv": expected["4 - Course 4.tsv"]}
@@ -133,6 +225,16 @@ def test_incremental_export_writes_what_a_full_one_would_and_skips_the_rest(spar
     assert written == {name: AS_OF if name in fresh else later for name in expected}
 
 
+def test_default_templates_export_the_same_bytes_when_criteria_are_missing(spark, bucket):
+    tables = plain_campus({1: 0})
+    tables["peer_review_comments"] = [(n, 1, k, "", None) for n, k in enumerate([9, 8, 1, None])]
+    export_campus(bucket, tables)
+    built_in = on_disk(bucket)
+    templated = TemplateExtractor(sources_of(spark, **tables), SqlTemplates())
+    assert export.export_courses(templated, bucket, WINDOW, AS_OF).all_saved
+    assert on_disk(bucket) == built_in
+
+
 def test_export_needs_an_existing_bucket(spark, tmp_path):
     with pytest.raises(PreflightError, match="bucket .* is missing"):
         export_campus(Bucket(spark, str(tmp_path)), plain_campus({1: 1}))
@@ -143,7 +245,7 @@ def test_a_plain_folder_of_files_is_loaded_into_the_warehouse_once(spark, target
     folder.mkdir()
     text = tsv_text([(0, *stored_row(7, 1)), (1, *stored_row(8, 2))]) + "made-up damage\n"
     (folder / "7 - 100% Writing.tsv").write_text(text)
-    store = WholeObjects.from_files(spark, str(folder))
+    store = PlainFolder(spark, str(folder))
     sizes = by_key(store.listing(), "object_name", "size_bytes")
     assert sizes == {"7 - 100% Writing.tsv": len(text)}
     for counts in ((1, 2), (0, 0)):

@@ -39,14 +39,24 @@ def test_sync_with_upload_then_read_the_bucket(run, tmp_path):
     assert run("export +sources +window +bucket") == 0
     assert run("export-changed +sources +window +bucket") == 0
     assert run("download +bucket absent.tsv ~/copy") == 2
+    assert run("download --bucket ~/sources criteria.parquet ~/copy") == 0
+    assert run("download-objects +bucket ~/copies --output ~/arrived") == 0
+    assert run("erase-removed +sources +targets +bucket") == run("expired-files +bucket") == 0
     assert run("list-objects +bucket --output ~/listing") == 0
     assert run("read-objects --bucket ~/bucket/objects --output ~/records") == 0
 
-    sizes = {"warehouse": 5, "state": 2, "listing": 2, "records": 5}
+    sizes = {"warehouse": 5, "state": 2, "listing": 2, "records": 5, "arrived": 2}
     assert {name: pq.read_table(tmp_path / name).num_rows for name in sizes} == sizes
     assert pq.read_table(tmp_path / "plan")["action"].to_pylist() == ["unchanged"] * 2
 
 
+def test_a_sync_into_the_catalog_tells_an_empty_window_from_a_good_run(spark, run):
+    names = "--catalog --warehouse scheduled_comments --state scheduled_state"
+    assert run(f"init {names}") == run(f"sync +sources +window {names}") == 0
+    assert run(f"sync +sources --as-of 2001-01-01 {names}") == 3
+    assert [spark.table(f"scheduled_{name}").count() for name in ("comments", "state")] == [5, 2]
+
+
 def test_take_over_a_warehouse_and_maintain_it(run, tmp_path):
     steps = {
         "init +targets --copy-from ~/sources": 2,
