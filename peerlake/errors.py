@@ -3,7 +3,3 @@
 
 class PreflightError(Exception):
     """A source, target or template is missing or malformed. Nothing has been written."""
-
-
-class TooManyFailures(Exception):
-    """So many courses failed that the target, not the courses, must be at fault."""
