@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from peerlake.operators.records import RECORD_COLUMNS
 from peerlake.operators.window import CourseWindow
 from peerlake.queries.snapshot import AS_OF, Snapshot
-from peerlake.schemas import WAREHOUSE
 from peerlake.sources.review_data import Sources
 from peerlake.streaming import comments, objects
 from peerlake.streaming.arrivals import Replay
+from peerlake.streaming.feed import CommentFeed
 from peerlake.streaming.totals import read_totals
 
 
@@ -22,9 +22,10 @@ def _arriving(snapshot: Snapshot, replay: Replay) -> Sources:
 def stream_comments_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The table to which the flat rows of arriving comments were appended exactly once."""
     snapshot, replay = Snapshot(spark, folder), Replay(spark)
-    table = snapshot.new_path("table")
-    replay.run(comments.append_flat_rows(_arriving(snapshot, replay), CourseWindow(AS_OF), table))
-    return spark.read.schema(WAREHOUSE.schema).parquet(table)
+    feed = CommentFeed(_arriving(snapshot, replay), CourseWindow(AS_OF), snapshot.new_path("table"))
+    replay.run(feed.job())
+    feed.release()
+    return feed.read()
 
 
 def stream_course_change_monitor(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +48,7 @@ def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
 def stream_reviewer_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each student's arriving comments, grouped into working sessions."""
     snapshot, replay = Snapshot(spark, folder), Replay(spark)
-    table = snapshot.new_table(comments.SESSION_REVIEWS)
+    table = snapshot.new_table(comments.SESSION_SLOTS)
     replay.run(comments.track_sessions(_arriving(snapshot, replay), table))
     return comments.read_sessions(table)
 

@@ -16,7 +16,7 @@ from peerlake.schemas import FLAG, LONG, TEXT, TIME
 from peerlake.sources.review_data import Sources
 from peerlake.sources.tables import ParquetTable
 from peerlake.streaming.totals import keep_totals, read_totals, totals_spec
-from peerlake.workspace import Workspace, stage
+from peerlake.workspace import stage
 
 _SPAN = {"first_comment_utc": TIME, "last_comment_utc": TIME}
 
@@ -33,8 +33,12 @@ LATEST_COMMENTS = totals_spec(
 REVIEW_PROGRESS = totals_spec(
     review_id=LONG, submission_id=LONG, reviewer_id=LONG, comment_count=LONG, **_SPAN, assigned=FLAG
 )
-# One row for each review that a session has worked on, with the span of the whole session.
-SESSION_REVIEWS = totals_spec(reviewer_id=LONG, **_SPAN, review_id=LONG, comment_count=LONG)
+# What a student wrote on a review within a slot of time. Slots come first, so that a batch touches
+# only the blocks of its own period.
+SESSION_SLOTS = totals_spec(
+    slot=LONG, reviewer_id=LONG, review_id=LONG, **_SPAN, comment_count=LONG
+)
+SESSION_GAP_MINUTES = 30
 
 
 def _sums(*names: str) -> list[Column]:
@@ -59,13 +63,6 @@ def _activity(comments: DataFrame) -> DataFrame:
     )
 
 
-def append_flat_rows(sources: Sources, window: CourseWindow, folder: str) -> DataStreamWriter:
-    """Append the flat rows of active courses to a Parquet table, each exactly once."""
-    courses = last_deadlines(sources, window)
-    comments = extract.comments_of(sources, courses, Workspace(courses.sparkSession))
-    return extract.flat_rows(comments).writeStream.format("parquet").option("path", folder)
-
-
 def monitor_course_changes(
     sources: Sources, state: DataFrame, window: CourseWindow, table: ParquetTable
 ) -> DataStreamWriter:
@@ -142,49 +139,49 @@ def read_review_progress(table: ParquetTable) -> DataFrame:
 
 
 def track_sessions(
-    sources: Sources, table: ParquetTable, gap_minutes: int = 30
+    sources: Sources, table: ParquetTable, slot_minutes: int = SESSION_GAP_MINUTES
 ) -> DataStreamWriter:
-    """Keep ``SESSION_REVIEWS``: each student's runs of comments with no pause longer than the gap.
+    """Keep ``SESSION_SLOTS``, from which ``read_sessions`` gives each student's working sessions.
 
-    Spark's session windows can update a table only behind a watermark. Here a batch is totalled
-    in slots as long as the gap, within which no session can end, and chained to what is stored.
+    Spark's session windows can update a table only behind a watermark, and one late comment can
+    join sessions of any length. Comments are therefore totalled in slots no longer than the gap,
+    within which no session can end. A batch changes its own slots and nothing else.
     """
     reviews = sources.reviews.where("reviewer_id IS NOT NULL").select("review_id", "reviewer_id")
+    totals = [*_sums("comment_count"), *_span()]
+    elapsed = "(first_comment_utc - TIMESTAMP_NTZ '0001-01-01')"
+    slot = F.expr(f"{elapsed} div INTERVAL {slot_minutes} MINUTES")
 
     def summarise(batch: DataFrame) -> DataFrame:
-        slots = batch.groupBy("review_id", F.window("first_comment_utc", f"{gap_minutes} minutes"))
-        slots = slots.agg(*_sums("comment_count"), *_span()).drop("window")
+        slots = batch.withColumn("slot", slot).groupBy("slot", "review_id").agg(*totals)
         return slots.join(reviews, "review_id")
 
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("slot", "reviewer_id", "review_id").agg(*totals)
+
     timed = _activity(sources.comments.where("comment_time_utc IS NOT NULL"))
-    return keep_totals(timed, table, summarise, lambda rows: chain_spans(rows, gap_minutes))
+    return keep_totals(timed, table, summarise, combine)
 
 
-def chain_spans(rows: DataFrame, gap_minutes: int) -> DataFrame:
-    """Widen each row's span to its whole session, and merge the rows of one session and review.
+def read_sessions(table: ParquetTable, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """One row per run of a student's comments with no pause longer than the gap.
 
-    Spans that start in the same slot are merged first, which bounds a window by the calendar.
+    The gap must be no shorter than the table's slots. A window holds one row per slot, so the
+    calendar bounds it however much a student writes.
     """
-    first, last = F.col("first_comment_utc"), F.col("last_comment_utc")
-    rows = rows.withColumn("slot", F.window(first, f"{gap_minutes} minutes")["start"])
+    rows, first, last = read_totals(table), F.col("first_comment_utc"), F.col("last_comment_utc")
     in_order = Window.partitionBy("reviewer_id").orderBy("slot")
-    reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = first - reached <= F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    continues = first - F.lag(last).over(in_order) <= F.expr(f"INTERVAL {gap_minutes} MINUTES")
     sessions = (
         rows.groupBy("reviewer_id", "slot")
         .agg(*_span())
-        .withColumn("opens", F.when(continues, None).otherwise(first))
-        .withColumn("first_comment_utc", F.max("opens").over(in_order))
-        .withColumn("last_comment_utc", F.max(last).over(Window.partitionBy("reviewer_id", first)))
+        .withColumn("opens", F.when(continues, None).otherwise(F.col("slot")))
+        .select("reviewer_id", "slot", F.max("opens").over(in_order).alias("session"))
     )
+    reviews = F.count_distinct("review_id").alias("review_count")
     return (
-        join_summary(rows.drop(*_SPAN), sessions, ["reviewer_id", "slot"])
-        .groupBy("reviewer_id", *_SPAN, "review_id")
-        .agg(*_sums("comment_count"))
+        join_summary(rows, sessions, ["reviewer_id", "slot"])
+        .groupBy("reviewer_id", "session")
+        .agg(*_span(), *_sums("comment_count"), reviews)
+        .drop("session")
     )
-
-
-def read_sessions(table: ParquetTable) -> DataFrame:
-    """One row per session, with its ``comment_count`` and its ``review_count``."""
-    sessions = read_totals(table).groupBy("reviewer_id", *_SPAN)
-    return sessions.agg(*_sums("comment_count"), F.count("*").alias("review_count"))

@@ -2,7 +2,7 @@
 
 Comments may arrive months late and must still count, so no watermark could ever trim Spark's
 state store. The totals live in the table itself instead: each batch is aggregated on its own and
-then combined with the stored rows of the blocks that it touches.
+then combined with the stored rows of the keys that it touches.
 """
 
 from collections.abc import Callable
@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DataType
 
+from peerlake.operators.rows import join_summary
 from peerlake.schemas import LONG, TableSpec, struct
 from peerlake.sources.tables import ParquetTable
+from peerlake.streaming.arrivals import claim_folder
 from peerlake.workspace import Workspace
 
 Step = Callable[[DataFrame], DataFrame]
 
-# The last batch that a row's block has taken in.
+# The last batch that a row's key has taken in.
 LAST_BATCH = "last_batch"
 
 
@@ -35,32 +37,39 @@ def read_totals(table: ParquetTable) -> DataFrame:
 def add_batch(table: ParquetTable, fresh: DataFrame, batch_id: int, combine: Step) -> None:
     """Store ``combine`` of the stored and the ``fresh`` rows, unless they have been added before.
 
-    A batch is repeated after a failure. A block is written as a whole and names its last batch, so
-    the repeat adds only to those blocks that the first attempt did not reach.
+    A batch is repeated after a failure. A key's rows are written together and name their last
+    batch, so the repeat adds only to those keys that the first attempt did not reach.
     """
+    key = table.spec.key
 
-    def totals(stored: DataFrame) -> DataFrame:
-        done = stored.where(F.col(LAST_BATCH) >= batch_id).select(table.spec.key)
-        due = fresh.join(done, table.spec.key, "left_anti") if done.count() else fresh
+    def totals(stored: DataFrame, due: DataFrame) -> DataFrame:
         both = stored.drop(LAST_BATCH).unionByName(due, allowMissingColumns=True)
-        return combine(both).withColumn(LAST_BATCH, F.lit(batch_id))
+        return combine(both).withColumn(LAST_BATCH, F.lit(batch_id)).select(*table.spec.columns)
+
+    def change(stored: DataFrame) -> DataFrame:
+        done = stored.where(F.col(LAST_BATCH) >= batch_id).select(key)
+        due = fresh.join(done, key, "left_anti") if done.count() else fresh
+        keys = due.select(key).distinct()
+        touched, others = (join_summary(stored, keys, key, how) for how in ("semi", "anti"))
+        return totals(touched, due).unionByName(others)
 
     if table.exists():
-        table.rewrite(fresh, totals)
+        table.rewrite(fresh, change)
     else:
-        table.create(totals(table.no_rows()), sized_for=fresh)
+        table.create(totals(table.no_rows(), fresh), sized_for=fresh)
 
 
 def keep_totals(
     stream: DataFrame, table: ParquetTable, summarise: Step | None, combine: Step
 ) -> DataStreamWriter:
-    """Keep the table at the totals of the whole stream. Table and checkpoint belong together.
+    """Keep the table at the totals of the whole stream. It refuses any other stream's checkpoint.
 
     ``summarise`` turns a batch into rows shaped like the table's, unless it has that shape already.
     ``combine`` merges such rows. A table that does not exist is created with the first batch.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        claim_folder(table.spark, table.location)
         with Workspace(table.spark) as workspace:
             fresh = workspace.stage(summarise(batch)) if summarise else batch
             add_batch(table, fresh, batch_id, combine)

@@ -1,17 +1,22 @@
 """Streaming jobs between deliveries: late rows, early rows and repeated batches."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from peerlake.errors import PreflightError
+from peerlake.operators.window import CourseWindow
 from peerlake.schemas import BUCKET_OBJECTS, SOURCE_SCHEMAS
 from peerlake.sources.tables import ParquetTable
 from peerlake.streaming import comments, objects
 from peerlake.streaming.arrivals import arriving_files, catch_up
+from peerlake.streaming.feed import CommentFeed
 from peerlake.streaming.totals import read_totals
-from tests.campus import AS_OF, TICK, plain_campus, stored_row, tsv_text
-from tests.support import by_key, frame, sources_of, tuples
+from tests.campus import AS_OF, TICK, flatten, plain_campus, stored_row, tsv_text
+from tests.support import bag, by_key, files_written, frame, sources_of, tuples
 
 NOON = datetime(2025, 2, 1, 12)
 
@@ -57,8 +62,54 @@ def comment(comment_id: int, time: datetime | None, review_id: int = 1) -> tuple
     return (comment_id, review_id, 1, "text", time)
 
 
+def test_early_comments_are_appended_once_their_course_and_review_qualify(
+    spark, inbox, run, tmp_path
+):
+    tables = plain_campus({1: 2, 2: 2}) | {"rubrics": [(1, 1), (2, 1)]}
+    written, flat = tables["peer_review_comments"], flatten(tables)
+
+    def follow(as_of: datetime, reviews: int) -> Counter:
+        static = sources_of(spark, **tables | {"peer_reviews": tables["peer_reviews"][:reviews]})
+        sources = static.with_tables(peer_review_comments=inbox.stream)
+        feed = CommentFeed(sources, CourseWindow(as_of), str(tmp_path / "flat"))
+        run(feed.job())
+        feed.release()
+        return bag(feed.read())
+
+    inbox.drop(written[0], written[2])
+    assert not follow(NOON, reviews=1)
+    inbox.drop(written[1], written[3])
+    assert follow(AS_OF, reviews=1) == Counter(row for row in flat if row[1] == 1)
+    for _ in range(2):
+        assert follow(AS_OF, reviews=2) == Counter(flat)
+
+
+def test_a_table_refuses_a_checkpoint_that_is_not_its_own(sources, inbox, table_of, tmp_path):
+    table = table_of(comments.HOURLY_ACTIVITY)
+    feed = CommentFeed(sources, CourseWindow(AS_OF), str(tmp_path / "flat"))
+    inbox.drop(comment(1, at(0)))
+    for number, job in enumerate([comments.count_by_hour(sources, table), feed.job()]):
+        catch_up(job, f"{tmp_path}/own-{number}")
+        with pytest.raises(PreflightError, match="belongs to another checkpoint"):
+            catch_up(job, f"{tmp_path}/other-{number}")
+    assert tuples(read_totals(table)) == [(1, NOON, 1, 4)] and feed.read().count() == 1
+
+
+def test_a_small_batch_costs_the_same_in_a_tenfold_history(spark, sources, inbox, run, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "table"), comments.SESSION_SLOTS, block_bytes=20_000)
+    job = comments.track_sessions(sources, table)
+    for first, end in ((0, 3000), (3000, 30_000)):
+        inbox.drop(*[comment(n, at(60 * n)) for n in range(first, end)])
+        run(job)
+        inbox.drop(comment(-end, at(60 * end - 55)))
+        with files_written(tmp_path / "table") as written:
+            run(job)
+        assert sum(pq.read_metadata(path).num_rows for path in written) < 1500
+        assert comments.read_sessions(table).count() == end
+
+
 def test_a_late_comment_joins_two_sessions(sources, inbox, table_of, run):
-    table = table_of(comments.SESSION_REVIEWS)
+    table = table_of(comments.SESSION_SLOTS)
     job = comments.track_sessions(sources, table)
     alone = at(120) + TICK
     inbox.drop(comment(1, at(0)), comment(2, at(60)), comment(3, at(90), 2), comment(4, alone))
