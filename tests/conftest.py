@@ -1,9 +1,12 @@
 import os
 import sys
 import uuid
+from contextlib import suppress
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from peerlake.plans.targets import Targets
 from peerlake.session import build_session
@@ -65,6 +68,28 @@ def many_tasks(settings):
     )
 
 
+@pytest.fixture
+def lost_shuffles(spark):
+    """Discards the output of each shuffle once, as soon as it has any, and collects their ids."""
+    context, stop, lost = spark.sparkContext._jsc.sc(), Event(), set()
+    outputs, first = context.env().mapOutputTracker(), context.newShuffleId()
+
+    def discard() -> None:
+        while not stop.wait(0.01):
+            for shuffle in set(range(first, max(lost, default=first) + 10)) - lost:
+                # A shuffle that has just been cleaned up is no longer known.
+                with suppress(Py4JJavaError):
+                    if outputs.getNumAvailableOutputs(shuffle):
+                        outputs.unregisterAllMapAndMergeOutput(shuffle)
+                        lost.add(shuffle)
+
+    saboteur = Thread(target=discard)
+    saboteur.start()
+    yield lost
+    stop.set()
+    saboteur.join()
+
+
 @pytest.fixture(scope="session")
 def snapshot_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
