@@ -25,7 +25,7 @@ from peerlake.reports.drift import dry_run
 from peerlake.schemas import COMMENT_LABELS, SOURCE_SCHEMAS, WAREHOUSE
 from peerlake.session import make_room_for
 from peerlake.sources.bucket import Bucket
-from peerlake.sources.jdbc import Database, jdbc_sources
+from peerlake.sources.jdbc import Database, DatabaseExtractor, jdbc_sources
 from peerlake.sources.object_stores import PlainFolder
 from peerlake.sources.review_data import Sources, parquet_sources
 from peerlake.sources.templates import SqlTemplates, TemplateExtractor
@@ -52,10 +52,12 @@ def _sources(spark: SparkSession, args: Namespace) -> Sources:
 
 
 def _extractor(spark: SparkSession, args: Namespace) -> Extractor:
-    if not args.templates:
-        return TableExtractor(_sources(spark, args))
-    templates = SqlTemplates(args.templates, args.course_template, args.comments_template)
-    return TemplateExtractor(_sources(spark, args), templates)
+    if args.templates:
+        templates = SqlTemplates(args.templates, args.course_template, args.comments_template)
+        return TemplateExtractor(_sources(spark, args), templates)
+    if args.sources.startswith("jdbc:"):
+        return DatabaseExtractor(_database(spark, args.sources, "SOURCE"), Workspace(spark))
+    return TableExtractor(_sources(spark, args))
 
 
 def _window(args: Namespace) -> CourseWindow:

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 from peerlake.errors import PreflightError
 from peerlake.functions.times import in_utc
+from peerlake.operators.extract import StagedReviews, TableExtractor
 from peerlake.schemas import INSTANT, SOURCE_SCHEMAS, TableSpec, no_rows, struct
 from peerlake.sources.review_data import Sources, check_sources
 from peerlake.sources.tables import Table
@@ -162,18 +163,38 @@ class Database:
         return reader.jdbc(self.url, table, properties=self.properties)
 
 
-def jdbc_sources(database: Database, workspace: Workspace) -> Sources:
+def jdbc_sources(database: Database, workspace: Workspace, *, with_text: bool = True) -> Sources:
     """Check the eight source tables and copy them into the workspace.
 
     The database serves eight plain scans and no joins, and every step of a run sees the same
-    rows even though students keep writing.
+    rows even though students keep writing. Unless ``with_text`` is set, all comments are null.
     """
+
+    def copied(name: str) -> DataFrame:
+        rows = database.read(name, SOURCE_SCHEMAS[name], "id")
+        if "comment" in rows.columns and not with_text:
+            rows = rows.withColumn("comment", F.lit(None).cast("string"))
+        return workspace.stage(rows)
+
     check_sources(database.spark, lambda name: database.describe(name, SOURCE_SCHEMAS[name]))
-    snapshot = {
-        name: workspace.stage(database.read(name, SOURCE_SCHEMAS[name], "id"))
-        for name in SNAPSHOT_ORDER
-    }
-    return Sources(snapshot.__getitem__)
+    return Sources({name: copied(name) for name in SNAPSHOT_ORDER}.__getitem__)
+
+
+class DatabaseExtractor(TableExtractor):
+    """The built-in extract from a live database, which is asked for as little text as possible.
+
+    Courses are counted in a copy without the comments' text. Text is then fetched only for the
+    range of reviews that will be loaded, and kept only for the comments that were counted.
+    """
+
+    def __init__(self, database: Database, workspace: Workspace):
+        super().__init__(jdbc_sources(database, workspace, with_text=False))
+        self._live = Sources(lambda name: database.read(name, SOURCE_SCHEMAS[name], "id"))
+
+    def comments(self, courses: DataFrame, workspace: Workspace) -> DataFrame:
+        key = ["comment_id", "review_id"]
+        counted = self._live.comments.join(self.sources.comments, key, "left_semi")
+        return StagedReviews(self.sources, courses, workspace).flatten(counted)
 
 
 class JdbcTable(Table):

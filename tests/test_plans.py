@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from peerlake.operators import extract
 from peerlake.operators.rows import join_summary
 from peerlake.queries.catalog import QUERIES
+from peerlake.schemas import SOURCE_SCHEMAS
+from peerlake.sources.jdbc import DatabaseExtractor
 from peerlake.sources.review_data import parquet_sources
 from peerlake.workspace import Workspace
 from tests.campus import plain_campus
-from tests.support import final_plan, frame, sources_of, write_tables
+from tests.support import by_key, final_plan, frame, sources_of, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -45,6 +47,19 @@ def test_loading_few_courses_narrows_the_scan_of_comments(spark, tmp_path):
     assert "hashpartitioning" not in plan
 
 
+def test_a_database_is_asked_only_for_the_text_that_will_be_loaded(spark, database):
+    tables = plain_campus({1: 2, 8: 1})
+    for name, schema in SOURCE_SCHEMAS.items():
+        database.write(frame(spark, tables.get(name, []), schema), name, "error")
+    extractor = DatabaseExtractor(database, Workspace(spark))
+    assert extractor.sources.comments.where("comment IS NOT NULL").isEmpty()
+    database.execute("INSERT INTO peer_review_comments VALUES (9, 8, 1, 'not yet counted', NULL)")
+
+    comments = extractor.comments(frame(spark, [(8,)], "course_id long"), Workspace(spark))
+    assert by_key(comments, "comment_id", "comment") == {8000: "comment 0"}
+    assert "*GreaterThanOrEqual(peer_review_id,8)" in final_plan(comments)
+
+
 def test_reviews_that_are_large_in_memory_are_not_broadcast(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(extract, "MAX_BROADCAST_BYTES", 100)
     sources = parquet_sources(spark, write_tables(tmp_path, **plain_campus({1: 5, 2: 5})))
