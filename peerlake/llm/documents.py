@@ -14,8 +14,6 @@ A corpus is a DataFrame with an integer ``doc_id`` and a ``text``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.operators.rows import join_summary
-
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text as the operators see it: valid UTF-8 and never null."""
@@ -51,7 +49,7 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     key = unused_name(docs, "document")
     added = [name for name in results.columns if name != "document"]
     keyed = docs.withColumn(key, document_key()).drop(*added)
-    return join_summary(keyed, results.withColumnRenamed("document", key), key, "left").drop(key)
+    return keyed.join(_as_lookup(results.withColumnRenamed("document", key)), key, "left").drop(key)
 
 
 def one_row_of_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
