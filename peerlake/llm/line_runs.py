@@ -12,7 +12,7 @@ and do not make each other copies. A run may also repeat within a document, and
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlake.llm.documents import attach, document_key, unused_name, whole_text
+from peerlake.llm.documents import attach, document_key, whole_text
 from peerlake.llm.suffix_array import lcp_intervals, suffix_array
 from peerlake.operators.rows import join_summary
 from peerlake.workspace import Workspace, stage
@@ -63,7 +63,8 @@ def _numbered_lines(docs: DataFrame) -> DataFrame:
         docs.select(document_key().alias("document"), described.alias("lines"))
         .distinct()
         .orderBy("document")
-        .select("document", F.posexplode("lines").alias("number", "line"))
+        # The inner form would infer a filter on the array, and hash every line once more for it.
+        .select("document", F.posexplode_outer("lines").alias("number", "line"))
         .select("document", "number", "line.*", F.monotonically_increasing_id().alias("position"))
     )
 
