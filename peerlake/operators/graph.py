@@ -41,6 +41,17 @@ def connected_components(ties: DataFrame, within: str) -> DataFrame:
     return nodes.selectExpr(within, "high AS node", "coalesce(low, high) AS component")
 
 
+def least_connected(edges: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of a task's nodes, numbered from 0, the least that its two rows of edges reach."""
+    root = np.arange(nodes)
+    while (edges := edges[:, edges[0] != edges[1]]).size:
+        np.minimum.at(root, edges.max(axis=0), edges.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        edges = root[edges]
+    return root
+
+
 def _contract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Tie each node of a task's edges to the least node that those edges connect it with."""
     if not (frames := list(batches)):
@@ -48,14 +59,7 @@ def _contract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     graph, a, b = pd.concat(frames).to_numpy().T
     ends = pd.DataFrame({"graph": np.tile(graph, 2), "high": np.concatenate([a, b])})
     numbered = ends.groupby(["graph", "high"], sort=True)
-    edges = numbered.ngroup().to_numpy().reshape(2, -1)
-
-    root = np.arange(numbered.ngroups)
-    while (edges := edges[:, edges[0] != edges[1]]).size:
-        np.minimum.at(root, edges.max(axis=0), edges.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        edges = root[edges]
+    root = least_connected(numbered.ngroup().to_numpy().reshape(2, -1), numbered.ngroups)
     nodes = numbered.size().index.to_frame(index=False)
     yield nodes.assign(low=nodes["high"].to_numpy()[root])
 
