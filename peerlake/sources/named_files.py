@@ -89,9 +89,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return _in_tasks(folder, top, partial(_listed, True)).where("NOT is_folder").drop("is_folder")
 
 
-def survey_ranges(folder: str, ranges: DataFrame, header: str) -> DataFrame:
+def measure_ranges(folder: str, ranges: DataFrame, header: str) -> DataFrame:
     """Count the ``records`` that ``read_ranges`` finds, and see if the range ``is_headed``."""
-    step = partial(_surveyed, header.encode())
+    step = partial(_measured, header.encode())
     return _in_tasks(folder, _spread(ranges, "file", "start"), step, records=LONG, is_headed=FLAG)
 
 
@@ -111,9 +111,9 @@ def write_runs(folder: str, lines: DataFrame, most_lines: int) -> DataFrame:
     Returns each run's key, first ``line_no`` and number of ``lines``, and the name of its ``draft``
     with its ``size_bytes`` or the ``error`` that kept it from being written.
     """
-    task = partial(_write_task, files.full_uri(lines.sparkSession, folder), most_lines)
-    key = lines.schema["key"].dataType
+    uri, key = files.full_uri(lines.sparkSession, folder), lines.schema["key"].dataType
     receipt = struct(key=key, line_no=LONG, lines=LONG, draft=TEXT, size_bytes=LONG, error=TEXT)
+    task = partial(_write_task, uri, most_lines, to_arrow_schema(receipt))
     return lines.select("key", "line_no", "text").mapInArrow(task, receipt)
 
 
@@ -216,7 +216,7 @@ def _read(folder: Folder, row: dict) -> Iterator[dict]:
     yield {"content": _records_in(folder, row)}
 
 
-def _surveyed(header: bytes, folder: Folder, row: dict) -> Iterator[dict]:
+def _measured(header: bytes, folder: Folder, row: dict) -> Iterator[dict]:
     content = _records_in(folder, row)
     escaped = content.replace(b"\\\\", b"").count(b"\\\n")
     yield {"records": content.count(b"\n") - escaped, "is_headed": content.startswith(header)}
@@ -255,22 +255,20 @@ def _joined(destination: str, folder: Folder, row: dict) -> Iterator[dict]:
 
 
 def _write_task(
-    uri: str, most_lines: int, batches: Iterable[pa.RecordBatch]
+    uri: str, most_lines: int, receipt: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     folder = Folder(uri)
-    receipt = to_arrow_schema(struct(lines=LONG, draft=TEXT, size_bytes=LONG, error=TEXT))
     for batch in filter(len, batches):
         key, number = batch["key"].dictionary_encode().indices, batch["line_no"]
         breaks = np.flatnonzero((np.diff(key) != 0) | (np.diff(number) != 1)) + 1
-        runs = pairwise([0, *breaks, len(batch)])
-        cuts = [*(at for start, end in runs for at in range(start, end, most_lines)), len(batch)]
+        spans = pairwise([0, *breaks, len(batch)])
+        cuts = [*(at for start, end in spans for at in range(start, end, most_lines)), len(batch)]
         texts = pc.binary_join(pa.ListArray.from_arrays(cuts, batch["text"].cast(pa.string())), "")
-        outcomes = [{"lines": lines, "draft": uuid.uuid4().hex} for lines in np.diff(cuts)]
-        for outcome, text in zip(outcomes, texts, strict=True):
+        runs = batch.select(["key", "line_no"]).take(cuts[:-1]).to_pylist()
+        for run, lines, text in zip(runs, np.diff(cuts), texts, strict=True):
+            run |= {"lines": lines, "draft": uuid.uuid4().hex}
             try:
-                outcome["size_bytes"] = folder.write(outcome["draft"], [text.as_buffer()])
+                run["size_bytes"] = folder.write(run["draft"], [text.as_buffer()])
             except OSError as failure:
-                outcome["error"] = str(failure)
-        firsts = batch.select(["key", "line_no"]).take(cuts[:-1])
-        columns = firsts.columns + pa.RecordBatch.from_pylist(outcomes, receipt).columns
-        yield pa.record_batch(columns, firsts.schema.names + receipt.names)
+                run["error"] = str(failure)
+        yield pa.RecordBatch.from_pylist(runs, receipt)

@@ -171,7 +171,8 @@ class PlainFolder(FileStore):
         ranges = named(self.entries(), names).select("object_name", "file", start)
         ranges = ranges.withColumn("end", F.col("start") + self.range_bytes)
         in_order = Window.partitionBy("object_name").orderBy("file", "start")
-        numbered = named_files.survey_ranges(self.location, ranges, tsv.HEADER + "\n").withColumns(
+        measured = named_files.measure_ranges(self.location, ranges, tsv.HEADER + "\n")
+        numbered = measured.withColumns(
             {
                 "first_record": F.sum("records").over(in_order) - F.col("records"),
                 "has_header": F.first("is_headed").over(in_order),
