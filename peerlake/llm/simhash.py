@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from peerlake.llm.batches import per_row
 from peerlake.llm.documents import document_key, id_of, one_row_of_each, whole_text
-from peerlake.operators.graph import connected_components
+from peerlake.operators.graph import connected_components, least_connected
 from peerlake.operators.rows import join_summary
 from peerlake.workspace import Workspace, stage
 
@@ -148,13 +148,7 @@ def _spanning_links(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndar
     row, column = np.divmod(np.concatenate(close), len(columns))
     pairs = np.stack([left[row], right[column]])
     nodes, edges = np.unique(pairs[:, pairs[0] != pairs[1]], return_inverse=True)
-
-    edges, root = edges.reshape(2, -1), np.arange(len(nodes))
-    while (edges := edges[:, edges[0] != edges[1]]).size:
-        np.minimum.at(root, edges.max(axis=0), edges.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        edges = root[edges]
+    root = least_connected(edges.reshape(2, -1), len(nodes))
     return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
 
 
