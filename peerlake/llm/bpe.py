@@ -13,28 +13,30 @@ import base64
 import math
 from array import array
 from bisect import bisect_left
-from collections.abc import Callable, Hashable, Iterable
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from itertools import accumulate, islice, pairwise
 from pathlib import Path
 from typing import Self
 
-import ahocorasick
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peerlake.llm.batches import per_row
+from peerlake.llm.batches import per_row, per_slice
 from peerlake.llm.documents import whole_text
+from peerlake.llm.pieces import split_into_pieces
 
-# Cuts a text into the pieces that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PIECE = regex.compile(SPLIT_PATTERN)
 # A piece starts at such a space, whatever the text further to either side.
 _NEXT_SEAM = regex.compile(r"\S ")
 _PREVIOUS_SEAM = regex.compile(r"\S ", regex.REVERSE)
 
-_START = -1
+_IDS = pa.list_(pa.int32())
+# No token, as before the first byte; also the root of the trie, and a step that leaves it.
+_NONE = -1
 _MEMO_ENTRIES = 500_000
 
 
@@ -60,19 +62,26 @@ class Vocabulary:
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
+        self._by_id = pa.array(map(self._tokens.get, range(max(self._tokens) + 1)), pa.binary())
         self._halves = {ranks[token]: pair for token in ranks if (pair := self._last_merge(token))}
         for rank, halves in self._halves.items():
             if any(half > rank and half in self._halves for half in halves):
                 raise ValueError(f"token {rank} is ranked before a token that it is merged from")
 
-        self._longest = max(map(len, ranks))
-        self._endings = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            if len(token) == 1 or rank in self._halves:
-                self._endings.add_word(token.decode("latin-1"), (rank, len(token)))
-        self._endings.make_automaton()
-        self._valid_pairs = _Memo(self._stay_apart)
-        self._pieces = _Memo(self._encode_piece)
+        # A trie of the tokens that merging can yield. An edge's position is the node it leads to.
+        made = {token: r for token, r in ranks.items() if len(token) == 1 or r in self._halves}
+        prefixes = sorted({token[: size + 1] for token in made for size in range(len(token))})
+        node = {prefix: number for number, prefix in enumerate([b"", *prefixes], start=_NONE)}
+        self._edges = pd.Index([node[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes])
+        self._token_at = np.array([*(made.get(prefix, _NONE) for prefix in prefixes), _NONE])
+        # For each token, the next shorter one that ends in the same bytes.
+        self._shorter = {
+            made[token]: next(made[token[n:]] for n in range(1, len(token)) if token[n:] in made)
+            for token in made
+            if len(token) > 1
+        }
+        self._sizes = pc.binary_length(self._by_id).to_pylist()
+        self._valid_pairs, self._encoded = _Memo(self._stay_apart), {}
 
     @classmethod
     def from_file(cls, path: str) -> Self:
@@ -82,26 +91,27 @@ class Vocabulary:
 
     def last_tokens(self, data: bytes, known: Iterable[int] = ()) -> list[int]:
         """The last token of each non-empty prefix, continuing after those already ``known``."""
-        last, valid = [_START, *known], self._valid_pairs
-        resume = max(len(last) - self._longest, 0)
-        for final_byte, (token, size) in self._endings.iter(data.decode("latin-1"), resume):
-            if final_byte + 1 == len(last) and valid[last[-size], token]:
-                last.append(token)
+        last = [_NONE, *known]
+        self._extend(last, self._longest_tokens([data])[len(last) - 1 :])
         return last[1:]
 
-    def trace(self, last_tokens: list[int]) -> list[int]:
-        """The encoding of the longest prefix in a table of last tokens."""
-        ids, end = [], len(last_tokens)
-        while end:
-            ids.append(last_tokens[end - 1])
-            end -= len(self._tokens[ids[-1]])
-        return ids[::-1]
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, _PIECE.findall(text))), np.intc)
-
-    def decode(self, ids: Iterable[int] | None) -> bytes:
-        return b"".join(map(self._tokens.__getitem__, ids or ()))
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text. A piece that was seen recently is not encoded again."""
+        pieces = split_into_pieces(texts)
+        numbered = pieces.values.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        packed = np.array(list(map(self._encoded.get, distinct)), object)
+        new = np.flatnonzero(pd.isna(packed))
+        packed[new] = np.array(list(self._packed_ids(distinct[new])), object)
+        if len(self._encoded) >= _MEMO_ENTRIES:
+            self._encoded.clear()
+        self._encoded.update(zip(distinct[new], packed[new], strict=True))
+        each = _joined(pieces, pa.array(packed, pa.binary()).take(numbered.indices)).to_pylist()
+        return pa.array([np.frombuffer(ids, np.intc) for ids in each], _IDS)
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        return _joined(ids, self._by_id.take(ids.flatten()))
 
     def edit(
         self, ids: list[int] | None, start: int | None, end: int | None, new: str
@@ -110,7 +120,7 @@ class Vocabulary:
 
         Only the words that the edit touches are encoded again.
         """
-        ids, text = ids or [], self.decode(ids).decode()
+        ids, text = ids or [], self.decode(pa.array([ids], _IDS))[0].as_py().decode()
         start = len(text) if start is None else min(max(start, 0), len(text))
         end = len(text) if end is None else min(max(end, start), len(text))
         before, after = _PREVIOUS_SEAM.search(text, 0, start), _NEXT_SEAM.search(text, end)
@@ -118,13 +128,44 @@ class Vocabulary:
         right = after.start() + 1 if after else len(text)
         offsets = list(accumulate((len(self._tokens[token]) for token in ids), initial=0))
         first, last = (bisect_left(offsets, len(text[:at].encode())) for at in (left, right))
-        middle = self.encode(text[left:start] + new + text[end:right])
-        return [*ids[:first], *middle.tolist(), *ids[last:]]
-
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = [self._ranks[data]] if data in self._ranks else self.trace(self.last_tokens(data))
-        return array("i", ids).tobytes()
+        middle = self.encode(pa.array([text[left:start] + new + text[end:right]]))
+        return [*ids[:first], *middle[0].as_py(), *ids[last:]]
+
+    def _extend(self, last: list[int], longest_tokens: Iterable[int]) -> None:
+        """Append, for each further byte, the one token that ends there and may follow the rest."""
+        valid, sizes, shorter, ids = self._valid_pairs, self._sizes, self._shorter, len(self._sizes)
+        for token in longest_tokens:
+            while not valid[last[-sizes[token]] * ids + token]:
+                token = shorter[token]
+            last.append(token)
+
+    def _packed_ids(self, pieces: Iterable[bytes]) -> Iterator[bytes]:
+        """Each piece's ids as the bytes of an array, read backwards off its last tokens."""
+        longest_tokens = iter(self._longest_tokens(pieces))
+        for piece in pieces:
+            last, ids, end = [_NONE], array("i"), len(piece)
+            self._extend(last, islice(longest_tokens, end))
+            # A piece that is a token stays whole, even if merging would not yield it.
+            last[end] = self._ranks.get(piece, last[end])
+            while end:
+                ids.append(last[end])
+                end -= self._sizes[last[end]]
+            yield ids[::-1].tobytes()
+
+    def _longest_tokens(self, pieces: Iterable[bytes]) -> list[int]:
+        """The longest token that ends at each byte of the pieces, by walks from all bytes."""
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        ends_piece = np.zeros(len(data) + 1, bool)
+        ends_piece[list(accumulate(map(len, pieces)))] = True
+        at, node = np.arange(len(data)), np.full(len(data), _NONE)
+        longest = np.empty(len(data), int)
+        while len(at):
+            node = self._edges.get_indexer(node * 256 + data[at])
+            token = self._token_at[node]
+            longest[at[token != _NONE]] = token[token != _NONE]
+            going_on = (node != _NONE) & ~ends_piece[at + 1]
+            at, node = at[going_on] + 1, node[going_on]
+        return longest.tolist()
 
     def _last_merge(self, token: bytes) -> tuple[int, int] | None:
         """The two tokens that a token is merged from, or None if merging never yields it."""
@@ -137,10 +178,10 @@ class Vocabulary:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return (self._ranks[parts[0]], self._ranks[parts[1]]) if len(parts) == 2 else None
 
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
+    def _stay_apart(self, pair: int) -> bool:
         """Undo both tokens' merges, latest first, and see if one across the gap would have won."""
-        left, right = pair
-        if left == _START:
+        left, right = divmod(pair, len(self._sizes))
+        if left == _NONE:
             return True
         halves, undone = self._halves, math.inf
         while self._ranks.get(self._tokens[left] + self._tokens[right], math.inf) >= undone:
@@ -154,24 +195,30 @@ class Vocabulary:
         return False
 
 
+def _joined(lists: pa.Array, parts: pa.Array) -> pa.Array:
+    """Concatenate, for each of the lists, as many consecutive parts as it has elements."""
+    ends = pc.list_value_length(lists).fill_null(0).to_numpy().cumsum()
+    return pc.binary_join(pa.ListArray.from_arrays(np.r_[0, ends], parts), b"")
+
+
 def encode(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
     """The token ids of a text."""
-    return per_row(vocabulary.encode, "array<int>", whole_text(text))
+    return per_slice(vocabulary.encode, "array<int>", whole_text(text))
 
 
 def decode(vocabulary: Vocabulary, ids: Column) -> Column:
     """The bytes that token ids stand for. An id outside the vocabulary is an error."""
-    return per_row(vocabulary.decode, "binary", ids)
+    return per_slice(vocabulary.decode, "binary", ids)
 
 
 def round_trip(vocabulary: Vocabulary, text: Column | str = "text") -> Column:
     """A text's ``ids`` and the bytes ``decoded`` from them, in one pass through Python."""
 
-    def both(text: str) -> tuple[np.ndarray, bytes]:
-        ids = vocabulary.encode(text)
-        return ids, vocabulary.decode(ids.tolist())
+    def both(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
 
-    return per_row(both, "struct<ids: array<int>, decoded: binary>", whole_text(text))
+    return per_slice(both, "struct<ids: array<int>, decoded: binary>", whole_text(text))
 
 
 def edit(vocabulary: Vocabulary, ids: Column, start: Column, end: Column, new: Column) -> Column:

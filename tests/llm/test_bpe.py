@@ -1,12 +1,15 @@
 import random
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from peerlake.llm import bpe
+from peerlake.llm.pieces import SPLIT_PATTERN, split_into_pieces
 from tests.llm.support import corpus, odd_rows
 
 FRAGMENTS = [*" \n\t\0\x1c\x85 'aeéß0.!😀漢", "  ", "'s", "'ll", "the", "tion", "aaaa", "Привет"]
@@ -22,11 +25,18 @@ def merged_greedily(ranks: dict[bytes, int], data: bytes) -> list[int]:
 
 
 @settings(max_examples=500, deadline=None)
-@given(text=TEXTS | st.text(st.characters(exclude_categories=["Cs", "Cn"])))
-def test_encoding_equals_tiktoken_and_decodes(vocabulary, tiktoken_encoding, text):
-    ids = vocabulary.encode(text).tolist()
-    assert ids == tiktoken_encoding.encode_ordinary(text)
-    assert vocabulary.decode(ids) == text.encode()
+@given(st.lists(TEXTS | st.text("' \nstrevmld"), max_size=5))
+def test_pieces_are_the_matches_of_the_pattern(texts):
+    expected = [list(map(str.encode, regex.findall(SPLIT_PATTERN, text))) for text in texts]
+    assert split_into_pieces(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+@settings(max_examples=500, deadline=None)
+@given(texts=st.lists(TEXTS | st.text(), min_size=1, max_size=3))
+def test_encoding_equals_tiktoken_and_decodes(vocabulary, tiktoken_encoding, texts):
+    ids = vocabulary.encode(pa.array(texts))
+    assert ids.to_pylist() == list(map(tiktoken_encoding.encode_ordinary, texts))
+    assert vocabulary.decode(ids).to_pylist() == list(map(str.encode, texts))
 
 
 @settings(max_examples=300, deadline=None)
@@ -43,7 +53,7 @@ def test_table_holds_the_last_token_of_every_prefix(data, known):
 @settings(max_examples=500, deadline=None)
 @given(text=TEXTS, new=TEXTS, start=st.integers(0, 40), length=st.integers(0, 10))
 def test_an_edit_equals_encoding_afresh(vocabulary, tiktoken_encoding, text, new, start, length):
-    edited = vocabulary.edit(vocabulary.encode(text).tolist(), start, start + length, new)
+    edited = vocabulary.edit(tiktoken_encoding.encode_ordinary(text), start, start + length, new)
     assert edited == tiktoken_encoding.encode_ordinary(text[:start] + new + text[start + length :])
 
 
