@@ -13,7 +13,7 @@ from peerlake.operators import records
 from tests.campus import GREATEST_ID, ODD_TEXTS, tsv_text
 from tests.support import by_key, frame, tuples
 
-PARTS = "object_name string, first_record long, content string"
+PARTS = "object_name string, first_record long, has_header boolean, content string"
 GOOD = "0\tC\t1\tP\t2\tA\t3.0\tR\t\tK\t004\ttext\t5\t2024-02-29"
 
 
@@ -39,7 +39,7 @@ def read_by_character(content: str) -> list[tuple[str, bool, list[str | None]]]:
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text("\\\t\n\r\x01mbtné", max_size=30), min_size=60, max_size=60))
 def test_any_text_splits_as_if_read_by_character(spark, contents):
-    parts = frame(spark, [(f"{n:02}", 0, text) for n, text in enumerate(contents)], PARTS)
+    parts = frame(spark, [(f"{n:02}", 0, False, text) for n, text in enumerate(contents)], PARTS)
     fields = F.transform(tsv.split_fields(F.col("masked")), tsv.parse_text)
     split = records.split_records(parts).orderBy("object_name", "record_no")
     expected = [record for text in contents for record in read_by_character(text)]
@@ -58,7 +58,7 @@ def test_records_are_written_as_specified_and_read_back_without_loss(spark):
     content = "\n".join([tsv.HEADER, *lines, ""])
     assert content == tsv_text(rows)
 
-    parsed = records.parse_records(frame(spark, [("x", 0, content)], PARTS), records.ANY_IDS)
+    parsed = records.parse_records(frame(spark, [("x", 0, True, content)], PARTS), records.ANY_IDS)
     read = tuples(parsed.where("reason IS NULL").select(*tsv.RECORD.names))
     assert read == [record(n, text or None, time) for n, text in enumerate(texts)]
 
@@ -83,7 +83,7 @@ def test_a_bad_record_gets_the_first_reason_that_applies(spark):
         f"{GOOD}\r": "bad_time",
         f"{GOOD} 10:00:00": "unterminated",
     }
-    parts = frame(spark, [("x", 0, "\n".join([tsv.HEADER, *lines]))], PARTS)
+    parts = frame(spark, [("x", 0, True, "\n".join([tsv.HEADER, *lines]))], PARTS)
     assert by_key(records.parse_records(parts), "raw", "reason") == lines
 
 
