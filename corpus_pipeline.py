@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder with ``labels.parquet`` and ``benchmark.parquet``. All stages but the last
 return the columns that they were given, whatever their names. An empty table gives an empty one.
-``peerlake.llm.documents`` defines how nulls, ties and repeated rows are read.
+Texts of any length are read whole. ``peerlake.llm.documents`` defines how nulls, ties and repeated
+rows are read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,19 @@ from peerlake.workspace import Iterations
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts go. Repeated rows stay or go together, and a null id changes nothing.
+    """
     rules = quality.learn_quality_rules(docs, read(spark, sf_dir, "labels"))
     return quality.drop_low_quality(docs, rules)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of line runs. A cut text gets a new ``n_chars``, or goes if blank."""
+    """Delete later copies of line runs. A cut text gets a new ``n_chars``, or goes if it is blank.
+
+    Null and empty texts stay. Repeated rows are cut alike, and documents without an id come last.
+    """
     removed = unused_name(docs, "removed_lines")
     untouched = F.size(removed) == 0
     shortened = line_runs.remove_repeated_runs(docs, name=removed)
@@ -35,17 +42,27 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that with the smallest id."""
+    """Keep one row of each group of near duplicates, that with the smallest id.
+
+    Null and empty texts form one group. Repeated rows become one, and a null id loses to any other.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, even a lightly edited one."""
+    """Drop the documents that hold a benchmark item, even a lightly edited one.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Repeated rows stay
+    or go together.
+    """
     return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, their number, and whether they decode to its text again."""
+    """Each row's ``token_ids``, their number, and whether they decode to its text again.
+
+    Null and empty texts have no tokens. Repeated rows stay repeated, and other columns are dropped.
+    """
     both = bpe.round_trip(multilingual_vocabulary()).alias("tokens")
     return docs.select("doc_id", "text", both).select(
         "doc_id",
