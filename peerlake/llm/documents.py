@@ -3,6 +3,7 @@
 A corpus is a DataFrame with an integer ``doc_id`` and a ``text``.
 
 * A null text counts as empty, and bytes that are not UTF-8 count as U+FFFD.
+* A text of any length is read whole, by one task, which needs some tens of bytes per character.
 * A document is a pair of id and text. Repeated rows are one document, and each gets its result.
   Rows that share only the id are different documents.
 * Documents are ordered by id, null ids last, and then by a hash of the text. "Earliest" and "later"

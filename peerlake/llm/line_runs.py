@@ -4,9 +4,10 @@ Everything is DataFrame operations. A line that occurs once can be part of no re
 separates the sequences of repeated lines, and only those enter the suffix array. The texts are
 shuffled once, to meet the numbers of the lines that they lose.
 
-Lines are compared without the white space around them. Blank lines belong to the line before them
-and stay or go with it. Null and empty texts come back as they are. Repeated rows are one document
-and do not make each other copies. A run may also repeat within a document, and overlap itself.
+Lines are compared without the white space around them. Blank lines belong to the line before them:
+they share its number, and stay or go with it. Null and empty texts come back as they are. Repeated
+rows are one document and do not make each other copies. A run may also repeat within a document,
+and overlap itself.
 """
 
 from pyspark.sql import Column, DataFrame, Window
