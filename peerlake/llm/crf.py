@@ -13,6 +13,7 @@ import pandas as pd
 # Keeps exp() finite. Probabilities are 0 or 1 to machine precision long before.
 _MAX_SCORE = 60
 _NEGLIGIBLE_WEIGHT = 0.01
+_TOKENS_AT_ONCE = 50_000
 
 
 class ChainCrf(NamedTuple):
@@ -27,11 +28,15 @@ class ChainCrf(NamedTuple):
 
     def marginals(self, scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Each token's probability of being marked, given its whole sequence."""
-        if not len(scores):
-            return scores
-        forward, backward = _forward_backward(_steps(scores, self.transitions, starts))
-        plain, marked = forward * backward
-        return marked / (plain + marked)
+        # Taking a few whole sequences at a time bounds the working arrays.
+        begins = np.flatnonzero(starts)
+        cuts = begins[np.diff(begins // _TOKENS_AT_ONCE, prepend=-1) > 0]
+        marginals = np.empty(len(scores))
+        for part in map(slice, cuts, [*cuts[1:], None]):
+            steps = _steps(scores[part], self.transitions, starts[part])
+            plain, marked = np.multiply(*_forward_backward(steps))
+            marginals[part] = marked / (plain + marked)
+        return marginals
 
 
 def fit_chain_crf(
