@@ -4,23 +4,27 @@ Units are normalised and hashed, equal digests are grouped, and all but the earl
 cut out. Grouping moves digests and offsets only. The earliest occurrence is a minimum that is taken
 before the shuffle, so a unit that most documents share needs no large task.
 
+A passage that was pasted into the middle of a line equals no whole line. Runs of sentences are
+therefore units too, and so are runs of words where sentences are too long. Both are chosen by the
+text nearby alone, so every copy of a passage has the same ones, wherever it stands.
+
 Null and empty texts come back as they are. Repeated rows are one document and do not make each
 other repeats. A unit that recurs within one document stays only at its first place.
 """
 
 import re
 import unicodedata
-from bisect import bisect_left
-from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, pairwise
 
+import numpy as np
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlake.llm.batches import per_row
 from peerlake.llm.documents import attach, document_key, whole_text
+from peerlake.llm.words import RangeHashes, Words
 from peerlake.operators.rows import join_summary
 from peerlake.workspace import Workspace, stage
 
@@ -29,26 +33,28 @@ _ENDS = {
     "line": re.compile(r"\n(?:[^\S\n]*+\n)*+"),
     "paragraph": re.compile(r"\n(?:[^\S\n]*+\n)++"),
 }
-_SENTENCE_END = re.compile(r"[.!?。！？](?:\s+|(?<![.!?]))")
-_WORD = re.compile(r"\w+")
+_SENTENCE_END = re.compile(rf"(?:[.!?](?=\s)|[。！？])[^\S\n]*+(?!\n)|{_ENDS['line'].pattern}")
 _UNITS = "array<struct<digest: binary, start: int, end: int>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_words: int = 25, split_over: int | None = 50
+    docs: DataFrame, unit: str = "line", min_words: int = 25, passages_over: int | None = 50
 ) -> DataFrame:
     """Cut later occurrences out of ``text``, and add the spans ``removed``, in original offsets.
 
     Units are equal if their words are, after NFKC normalisation and case folding. A unit under
     ``min_words`` words could recur by chance, so it is hashed together with as many of the next as
-    it takes. A unit over ``split_over`` words is first cut at its sentence ends, which finds
-    passages pasted into the middle of a line. With ``min_words=1`` and ``split_over=None``, every
-    line or paragraph stands alone. Offsets count code points, and ends are exclusive.
+    it takes. Every verbatim repeat of more than ``passages_over`` words is found, also inside or
+    across lines, though a part of a sentence may stay at either end. With ``min_words=1`` and
+    ``passages_over=None``, every line or paragraph stands alone. Offsets count code points, and
+    ends are exclusive.
     """
     if unit not in _ENDS or min_words < 1:
         raise ValueError(f"a unit is one of {list(_ENDS)} and has at least one word")
-    find = partial(units_of, unit=unit, min_words=min_words, split_over=split_over)
+    if passages_over is not None and passages_over < min_words:
+        raise ValueError("a passage must be longer than the shortest unit")
+    find = partial(units_of, unit=unit, min_words=min_words, passages_over=passages_over)
     units = F.inline(per_row(find, _UNITS, whole_text()))
     with Workspace(docs.sparkSession) as scratch:
         units = scratch.stage(docs.select(document_key().alias("document"), units))
@@ -62,38 +68,58 @@ def remove_repeated_units(
 
 
 def units_of(
-    text: str, unit: str, min_words: int, split_over: int | None
+    text: str, unit: str, min_words: int, passages_over: int | None
 ) -> list[tuple[bytes, int, int]]:
     """The 128-bit digest, start and end of each unit of a text."""
-    parts = [part for part in _parts(text, unit, split_over) if part[2]]
-    normal = [" ".join(words) for _, _, words in parts]
-    before = list(accumulate((len(words) for _, _, words in parts), initial=0))
-    reaches = (bisect_left(before, words + min_words) for words in before)
-    groups = [(first, end) for first, end in enumerate(reaches) if end <= len(parts)]
+    words = Words([text])
+    if len(words.hashes) < min_words:
+        return []
+    starts, ends = words.span(0, ..., ...)
+    units = _grouped_parts(text, _ENDS[unit], starts, min_words)
+    if passages_over is not None and len(starts) > passages_over:
+        sentences = _grouped_parts(text, _SENTENCE_END, starts, min_words)
+        runs = _word_runs(words.hashes, sentences, min_words, passages_over + 1)
+        units = np.vstack([np.hstack([runs, np.append(starts, len(text))[runs]]), sentences, units])
+    # Words that form a unit in several ways must not count as a repeat of themselves.
+    spans = {(first, after): span for first, after, *span in units.tolist()}
+    normal, at = _normalised(text, starts, ends)
+    return [(xxhash.xxh3_128_digest(normal[at[a] : at[b]]), *spans[a, b]) for a, b in sorted(spans)]
+
+
+def _grouped_parts(text: str, ending: re.Pattern, starts: np.ndarray, min_words: int) -> np.ndarray:
+    """Each part, with the next ones up to ``min_words``: its range of words, then of characters."""
+    cuts = np.array([0, *(match.end() for match in ending.finditer(text)), len(text)])
+    before = starts.searchsorted(cuts)
+    first = np.flatnonzero((before[1:] > before[:-1]) & (before[:-1] + min_words <= len(starts)))
     # The short parts that end a text have no next ones, and join the last full group instead.
-    if groups and groups[-1][1] < len(parts):
-        groups.append((groups[-1][0], len(parts)))
-    return [
-        (xxhash.xxh3_128_digest(" ".join(normal[a:b]).encode()), parts[a][0], parts[b - 1][1])
-        for a, b in groups
-    ]
-
-
-def _parts(text: str, unit: str, split_over: int | None) -> Iterator[tuple[int, int, list[str]]]:
-    for start, end in _cut(text, _ENDS[unit], 0, len(text)):
-        sentences = [(a, b, _words(text[a:b])) for a, b in _cut(text, _SENTENCE_END, start, end)]
-        if split_over is not None and sum(len(words) for _, _, words in sentences) > split_over:
-            yield from sentences
-        else:
-            yield start, end, [word for _, _, words in sentences for word in words]
+    last = before.searchsorted(np.append(before[first] + min_words, len(starts)))
+    groups = np.column_stack([np.append(first, first[-1]), last])
+    return np.hstack([before[groups], cuts[groups]])
 
 
-def _cut(text: str, ending: re.Pattern, start: int, end: int) -> Iterator[tuple[int, int]]:
-    return pairwise([start, *(match.end() for match in ending.finditer(text, start, end)), end])
+def _word_runs(hashes: np.ndarray, sentences: np.ndarray, length: int, window: int) -> np.ndarray:
+    """For each window of words that encloses no group of sentences, its run with the least hash.
 
-
-def _words(text: str) -> list[str]:
-    return _WORD.findall(unicodedata.normalize("NFKC", text).casefold())
+    Neighbouring windows mostly choose the same run (Schleimer et al., "Winnowing", 2003).
+    """
+    windows = np.arange(len(hashes) - window + 1)
+    following = sentences[:, 0].searchsorted(windows, "right")
+    bare = windows[np.append(sentences[:, 1], len(hashes))[following] >= windows + window]
+    if not len(bare):
+        return np.empty((0, 2), int)
+    at = np.arange(len(hashes) - length + 1)
+    keys = (RangeHashes(hashes).of(at, at + length) >> np.uint64(2)).view(np.int64)
+    # Among equal runs, as in one word said again and again, those that lie end to end win.
+    keys += at % length - keys % length
+    chosen = np.unique(bare + sliding_window_view(keys, window - length + 1)[bare].argmin(axis=1))
+    return np.column_stack([chosen, chosen + length])
+
+
+def _normalised(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, list[int]]:
+    """The words in their normal form, between line feeds, and the offset of each line feed."""
+    words = "\n".join([text[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
+    normal = unicodedata.normalize("NFKC", f"\n{words}\n").casefold().encode()
+    return normal, np.flatnonzero(np.frombuffer(normal, np.uint8) == ord("\n")).tolist()
 
 
 def _removals(units: DataFrame) -> DataFrame:

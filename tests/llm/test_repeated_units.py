@@ -1,9 +1,10 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from peerlake.llm.repeated_units import remove_repeated_units
+from peerlake.llm.repeated_units import remove_repeated_units, units_of
 from tests.llm.support import corpus, in_corpus_order, odd_rows, prose
 from tests.support import by_key
 
@@ -54,3 +55,41 @@ def test_by_default_passages_go_and_stock_phrases_stay(spark):
     found = remove_repeated_units(corpus(spark, enumerate([*texts, texts[0]])))
     expected = [texts[0], "Read more\nSecond one. Another end.", "Third\nRead more", ""]
     assert by_key(found, "doc_id", "text") == dict(enumerate(expected))
+
+
+def test_a_long_line_goes_whole_and_a_passage_needs_no_punctuation(spark):
+    rng = random.Random(20)
+    line, passage = f"{prose(rng, 30)}. {prose(rng, 30)}. Short end.\n", prose(rng, 300)
+    above, below, before, after = (prose(rng, 40) for _ in range(4))
+    texts = [f"{line}{passage}", f"{above}\n{line}{below}", f"{before} {passage} {after}"]
+    left = by_key(remove_repeated_units(corpus(spark, enumerate(texts))), "doc_id", "text")
+    assert left[0] == texts[0] and left[1] == f"{above}\n{below}"
+    assert left[2].startswith(before) and left[2].endswith(after)
+    assert len(left[2].split()) <= 80 + 2 * 26
+
+
+def punctuated(rng: random.Random, words: int, sentence_words: int) -> str:
+    ends = [". ", "! ", "\n", ".\n\n", "。", ".. \n ", " | "]
+    gaps = rng.choices([" ", *ends], [sentence_words * len(ends), *[1] * len(ends)], k=words)
+    return "".join(prose(rng, 1) + gap for gap in gaps)
+
+
+@pytest.mark.parametrize("unit", ["line", "paragraph"])
+@pytest.mark.parametrize("sentence_words", [2, 12, 30, 10_000])
+def test_all_copies_of_a_long_passage_share_a_unit(unit, sentence_words):
+    rng = random.Random(21)
+
+    def digests(middle: str) -> list[bytes]:
+        before, after = (punctuated(rng, rng.choice([0, 1, 9, 70]), sentence_words) for _ in "ab")
+        return [digest for digest, _, _ in units_of(before + middle + after, unit, 25, 50)]
+
+    for _ in range(300):
+        passage = punctuated(rng, 50, sentence_words) + "last"
+        one, other = digests(f"{passage} "), digests(f"{passage}. ")
+        assert set(one) & set(other) and len(set(one)) == len(one)
+
+
+@pytest.mark.parametrize("phrase", ["again ", "over and "])
+def test_a_chant_has_few_units(phrase):
+    units = units_of(phrase * 5000, "line", 25, 50)
+    assert len({digest for digest, _, _ in units}) == 2 and len(units) < 1000
