@@ -1,8 +1,8 @@
 """Remove repeated passages by hashing lines or paragraphs across the whole corpus.
 
 Units are normalised and hashed, equal digests are grouped, and all but the earliest occurrence are
-cut out. Grouping moves digests and offsets only. The earliest occurrence is a minimum that is taken
-before the shuffle, so a unit that most documents share needs no large task.
+cut out. Grouping moves digests and offsets only, once. Each task first settles the repeats within a
+block of its texts, so even a unit that most documents share sends one row per block to its group.
 
 A passage that was pasted into the middle of a line equals no whole line. Runs of sentences are
 therefore units too, and so are runs of words where sentences are too long. Both are chosen by the
@@ -14,19 +14,21 @@ other repeats. A unit that recurs within one document stays only at its first pl
 
 import re
 import unicodedata
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from peerlake.llm.batches import per_row
+from peerlake.llm.batches import per_row, slices
 from peerlake.llm.documents import attach, document_key, whole_text
 from peerlake.llm.words import RangeHashes, Words
-from peerlake.operators.rows import join_summary
-from peerlake.workspace import Workspace, stage
+from peerlake.workspace import stage
 
 # What ends a unit. White space belongs to the unit before it, and is removed with it.
 _ENDS = {
@@ -34,9 +36,14 @@ _ENDS = {
     "paragraph": re.compile(r"\n(?:[^\S\n]*+\n)++"),
 }
 _SENTENCE_END = re.compile(rf"(?:[.!?](?=\s)|[。！？])[^\S\n]*+(?!\n)|{_ENDS['line'].pattern}")
-_UNITS = "array<struct<digest: binary, start: int, end: int>>"
+_DOCUMENT = pa.struct({"no_id": pa.bool_(), "id": pa.int64(), "text_hash": pa.int64()})
+_UNIT = pa.struct({"digest": pa.binary(), "start": pa.int32(), "end": pa.int32()})
+_CANDIDATES = pa.schema({"document": _DOCUMENT, "units": pa.list_(_UNIT)})
 _SPANS = "array<struct<start: int, end: int>>"
 
+_BLOCK_BYTES = 16 << 20
+_DOCUMENTS_PER_BATCH = 200
+
 
 def remove_repeated_units(
     docs: DataFrame, unit: str = "line", min_words: int = 25, passages_over: int | None = 50
@@ -55,10 +62,9 @@ def remove_repeated_units(
     if passages_over is not None and passages_over < min_words:
         raise ValueError("a passage must be longer than the shortest unit")
     find = partial(units_of, unit=unit, min_words=min_words, passages_over=passages_over)
-    units = F.inline(per_row(find, _UNITS, whole_text()))
-    with Workspace(docs.sparkSession) as scratch:
-        units = scratch.stage(docs.select(document_key().alias("document"), units))
-        removals = stage(_removals(units))
+    texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
+    candidates = texts.mapInArrow(partial(_candidates, find), from_arrow_schema(_CANDIDATES))
+    removals = stage(_removals(candidates))
 
     touched = F.col("removed").isNotNull()
     shortened = per_row(_without, "string", F.when(touched, whole_text()), F.col("removed"))
@@ -122,12 +128,50 @@ def _normalised(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes,
     return normal, np.flatnonzero(np.frombuffer(normal, np.uint8) == ord("\n")).tolist()
 
 
-def _removals(units: DataFrame) -> DataFrame:
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[tuple, str]]]:
+    """A task's documents in blocks of bounded size, each in corpus order and without repeats."""
+    block, size = {}, 0
+    for part in (part for batch in batches for part in slices(batch.to_struct_array())):
+        block |= {tuple(row["document"].values()): row["text"] for row in part.to_pylist()}
+        if (size := size + part.nbytes) >= _BLOCK_BYTES:
+            yield sorted(block.items())
+            block, size = {}, 0
+    yield sorted(block.items())
+
+
+def _candidates(find: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The units that are the first of their block, and the spans of the others without a digest."""
+    for block in _blocks(batches):
+        seen = set()
+        for at in range(0, len(block), _DOCUMENTS_PER_BATCH):
+            keys, texts = zip(*block[at : at + _DOCUMENTS_PER_BATCH], strict=True)
+            units = [_settled(find(text), seen) for text in texts]
+            yield pa.record_batch([list(keys), units], schema=_CANDIDATES)
+
+
+def _settled(units: list[tuple], seen: set[bytes]) -> list[tuple]:
+    new, repeats = [], []
+    for unit in units:
+        if unit[0] in seen:
+            repeats.append(unit[1:])
+        else:
+            seen.add(unit[0])
+            new.append(unit)
+    return new + [(None, *span) for span in _merged(repeats)]
+
+
+def _removals(candidates: DataFrame) -> DataFrame:
     """The merged spans of each ``document``'s units that also occur at an earlier place."""
-    place = F.struct("document", "start")
-    groups = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    later = join_summary(units, groups.where("copies > 1"), "digest").where(place > F.col("first"))
-    spans = later.groupBy("document").agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    key, settled = _DOCUMENT.names, F.col("digest").isNull()
+    # Settled spans need no group, and are spread by their place.
+    group = Window.partitionBy("digest", F.when(settled, F.xxhash64(*key, "start")))
+    spans = (
+        candidates.select("document.*", F.inline("units"))
+        .withColumn("rank", F.rank().over(group.orderBy(*key, "start")))
+        .where(settled | (F.col("rank") > 1))
+        .groupBy(F.struct(*key).alias("document"))
+        .agg(F.collect_set(F.array("start", "end")).alias("spans"))
+    )
     return spans.select("document", per_row(_merged, _SPANS, F.col("spans")).alias("removed"))
 
 
