@@ -112,6 +112,10 @@ def _lay_out(parent: Element, flow: _Flow) -> None:
             else:
                 _lay_out(child, flow)
             flow.end_block(gap)
+        elif child.tag == "li":
+            # Items that a style puts in a row, as in a menu, stay separate words.
+            flow.write(" ", preformatted=False)
+            _lay_out(child, flow)
         else:
             _lay_out(child, flow)
 

@@ -4,6 +4,9 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
+
+from peerlake.llm.html_styles import StyleSheets
 
 
 def tags(names: str) -> frozenset[str]:
@@ -78,10 +81,11 @@ class Element:
 
 
 def build_tree(html: str) -> Element:
-    """The visible elements and texts of a page, however malformed. Style sheets are not applied."""
-    builder = _Builder()
+    """The visible elements and texts of a page, however malformed. No linked file is fetched."""
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    for token in _tokens(html):
+    tokens = list(_tokens(html))
+    builder = _Builder(_style_sheets(tokens))
+    for token in tokens:
         if isinstance(token, str):
             builder.text(token)
         elif token["end"]:
@@ -115,12 +119,26 @@ def _resolved(text: str) -> str:
     return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _styled(tag: str, source: str, parent: Element) -> Element:
-    """A new element, shown as its tag, its attributes, its inline style and its parent decide."""
-    found = reversed(_ATTRIBUTE.findall(source))
-    attributes = {name.lower(): "".join(value) for name, *value in found}
-    rules = "".join(attributes.get("style", "").lower().split()).replace("!important", "")
-    style = dict(rule.partition(":")[::2] for rule in rules.split(";"))
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
+
+
+def _style_sheets(tokens: list[str | re.Match]) -> StyleSheets:
+    """The page's own sheets, which apply wherever they stand, unless that is in a template."""
+    sheets, templates = StyleSheets(), 0
+    for token, following in pairwise(tokens):
+        tag = "" if isinstance(token, str) else token["tag"].lower()
+        if tag == "template":
+            templates = max(templates - 1, 0) if token["end"] else templates + 1
+        elif tag == "style" and not token["end"] and not templates:
+            sheets.add(following, _attributes(token["attributes"]).get("media", ""))
+    return sheets
+
+
+def _styled(tag: str, source: str, parent: Element, sheets: StyleSheets) -> Element:
+    """A new element, shown as its tag, its attributes, its style and its parent decide."""
+    attributes = _attributes(source)
+    style = sheets.style_of(tag, attributes)
     display, spacing = style.get("display"), style.get("white-space")
     hidden = (
         tag in _NEVER_SHOWN
@@ -149,8 +167,9 @@ def _is_folded(element: Element) -> bool:
 class _Builder:
     """The stack of open elements. What is not shown is tracked here but never joins the tree."""
 
-    def __init__(self):
+    def __init__(self, sheets: StyleSheets):
         self.open = [Element("body")]
+        self._sheets = sheets
 
     def text(self, text: str) -> None:
         parent = self.open[-1]
@@ -171,7 +190,7 @@ class _Builder:
             if tag in CELLS and self.open[-1].tag != "tr":
                 self.start("tr")
 
-        element = _styled(tag, attributes, self.open[-1])
+        element = _styled(tag, attributes, self.open[-1], self._sheets)
         del self.open[MAX_DEPTH:]
         if element.displayed:
             self.open[-1].children.append(element)

@@ -47,6 +47,59 @@ def test_what_is_not_shown_is_left_out(html):
     assert render(html) == "shown"
 
 
+STYLED = "<div class='tab'>a</div><div class='tab on' id=Main>b</div><nav class=on>c</nav>"
+SHEETS = {
+    ".tab { display: none }": "c",
+    "NAV.on, #Main { color: red; visibility: hidden }": "a",
+    ".Tab, #main, p.tab { display: none }": "abc",
+    "#Main { display: block } .tab { display: none }": "bc",
+    ".on { display: block } .tab { display: none }": "c",
+    "div { display: none !important } #Main { display: block }": "c",
+    "* { display: none } nav { display: block }": "c",
+    ".tab.on { display: block } .tab { display: none }": "bc",
+    "div[id] { display: block } div { display: none }": "abc",
+    "aside .tab, div[x='1,nav,2'], :not(p, nav, b), :is(:not(b), nav, i) { display: none }": "abc",
+    ".tab { display: none } .tab:hover, .tab::after { display: block }": "c",
+    "@media print { nav { display: none } } @media screen { .tab { display: none } }": "c",
+    ".on{display:none} @media (min-width: 9em) { nav.on{display:block} .tab{display:none} }": "ac",
+    ".on { display: none } @media print { .on { display: block } }": "a",
+    "@import 'x.css'; /* .tab { display: none } */ } nav { content: '}'; display: none }": "ab",
+    "aside { nav { display: none } } { display: none } .tab {": "abc",
+}
+
+
+@pytest.mark.parametrize(("css", "shown"), SHEETS.items())
+def test_style_sheets_cascade_and_in_doubt_keep_the_text(css, shown):
+    sheet = f"<style>{css}</style>"
+    assert render(sheet + STYLED) == render(STYLED + sheet) == "\n".join(shown)
+
+
+@pytest.mark.parametrize("opening", ["<!--<style>", "<template><style>", "<style media=print>"])
+def test_inert_style_sheets_hide_nothing(opening):
+    assert render(f"<p>shown</p>{opening}p {{ display: none }}</style>") == "shown"
+
+
+def test_style_sheets_shape_the_layout_and_yield_to_inline_styles():
+    sheet = "<style>li { display: inline } .code { white-space: pre } i { display: none }</style>"
+    page = "<ul><li>a<li>b</ul><div class=code>c  d</div><i style='display: inline'>e</i>"
+    assert render(sheet + page) == "a b\n\nc  d\ne"
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*"{}()[],;:.#*@>'\\ p", "/*", "@media", "display:block"])))
+def test_no_sheet_without_a_hiding_rule_loses_text(css):
+    assert render(f"<style>{''.join(css)}</style><p>shown") == "shown"
+
+
+def test_hostile_style_sheets_take_linear_time():
+    began = time.process_time()
+    many = "".join(f".c{n} p {{ display: block }}" for n in range(10_000))
+    selectors = [f"{sign * 100_000} {{ display: block }}" for sign in "([{:a'"]
+    for css in (many, "/* " * 50_000, *selectors):
+        assert render(f"<style>{css}</style>" + "<p>x" * 3000).count("x") == 3000
+    assert time.process_time() - began < 20
+
+
 TAGS = "a b blockquote br caption dd div h1 li ol option p pre select table tbody td th tr ul"
 MARKUP = st.tuples(st.sampled_from(["", "/"]), st.sampled_from(TAGS.split()))
 
