@@ -49,7 +49,10 @@ class Span(NamedTuple):
 
 
 class Detector(NamedTuple):
-    """The matches of ``pattern`` that ``confirms`` accepts start out with ``score``."""
+    """The matches of ``pattern`` that ``confirms`` accepts start out with ``score``.
+
+    A match that is refused is tried again without its last captures of the group ``optional``.
+    """
 
     kind: str
     score: float
@@ -71,7 +74,8 @@ def is_card(match: str) -> bool:
 def is_iban(match: str) -> bool:
     """An account number that passes the mod-97 check of ISO 7064."""
     plain = match.replace(" ", "")
-    return int("".join(str(int(character, 36)) for character in plain[4:] + plain[:4])) % 97 == 1
+    number = int("".join(str(int(character, 36)) for character in plain[4:] + plain[:4]))
+    return 15 <= len(plain) <= 34 and number % 97 == 1
 
 
 def is_routing_number(match: str) -> bool:
@@ -112,6 +116,9 @@ BASE_DETECTORS = (
     Detector("phone", 0.7, is_phone, r"\+[0-9][\x20().0-9-]+[0-9]"),
 )
 
+# Groups of four and a shorter rest. The last ones may be an amount or a currency that follows.
+_SPACED_IBAN = r"\b[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2}(?P<optional>(?<=\w{4}) [A-Z0-9]{1,4}\b){1,6}"
+
 # Confirmed matches of these are reported if their score, adjusted for context, is high enough.
 SCORED_DETECTORS = (
     Detector("ip", 0.6, is_ipv6, r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
@@ -120,7 +127,7 @@ SCORED_DETECTORS = (
     Detector("phone", 0.3, is_phone, r"\b[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}\b"),
     Detector("phone", 0.3, is_phone, r"\b0[0-9](?:[ ./-]?[0-9]){7,12}\b"),
     Detector("iban", 0.9, is_iban, r"\b[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}\b"),
-    Detector("iban", 0.9, is_iban, r"\b[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7} [0-9][A-Z0-9]{0,3}\b"),
+    Detector("iban", 0.9, is_iban, _SPACED_IBAN),
     Detector("ssn", 0.5, is_ssn, r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     Detector("routing", 0.3, is_routing_number, r"\b[0-9]{9}\b"),
 )
@@ -153,8 +160,10 @@ def spans_in(text: str, min_score: float = 0.5) -> list[Span]:
 
 def _confirmed(detector: Detector, text: str) -> Iterator[Span]:
     for match in regex.finditer(detector.pattern, text):
-        if detector.confirms(match[0]):
-            start, end = match.span()
+        start, ends = match.start(), [match.end()]
+        if match.lastgroup == "optional":
+            ends += reversed(match.starts("optional"))
+        if end := next((end for end in ends if detector.confirms(text[start:end])), None):
             before = text[max(start - CONTEXT_CHARS, 0) : start]
             nearby = set(_WORD.findall(f"{before} {text[end : end + CONTEXT_CHARS]}".lower()))
             votes = bool(nearby & SUPPORTING_WORDS[detector.kind]) - bool(nearby & OPPOSING_WORDS)

@@ -50,6 +50,16 @@ def test_base_spans_equal_those_of_the_plain_patterns(text):
         ("to DE89 3704 0044 0532 0130 00 now", [("iban", "DE89 3704 0044 0532 0130 00")]),
         ("to GB82WEST12345698765432.", [("iban", "GB82WEST12345698765432")]),
         ("to GB83WEST12345698765432.", []),
+        # All these digits together happen to pass the Luhn check.
+        (
+            "to BE68 5390 0754 7034 2500 EUR",
+            [("card", "68 5390 0754 7034 2500"), ("iban", "BE68 5390 0754 7034")],
+        ),
+        ("to BE69 5390 0754 7035 2500 EUR", []),
+        (
+            "SC18 SSCB 1101 0000 0000 0000 1497 USD 20",
+            [("iban", "SC18 SSCB 1101 0000 0000 0000 1497 USD")],
+        ),
         ("call 202-555-0143", [("phone", "202-555-0143")]),
         ("part 202-555-0143", []),
         ("it is 219-09-9999", [("ssn", "219-09-9999")]),
