@@ -13,8 +13,8 @@ and overlap itself.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlake.llm.documents import attach, document_key, whole_text
-from peerlake.llm.suffix_array import lcp_intervals, suffix_array
+from peerlake.llm.documents import attach, document_key, id_of, whole_text
+from peerlake.llm.suffix_array import lcp_intervals, longest_repeats, suffix_array
 from peerlake.operators.rows import join_summary
 from peerlake.workspace import Workspace, stage
 
@@ -49,6 +49,29 @@ def remove_repeated_runs(
     return attach(docs, removals).withColumns({"text": text, name: F.coalesce(removed, F.array())})
 
 
+def maximal_runs(docs: DataFrame) -> DataFrame:
+    """Where the repeats are: each run of lines that occurs twice and lies in no longer such run.
+
+    Returns ``doc_id``, ``first_line`` and ``n_lines`` for every copy, the earliest included, and
+    ``other_doc_id`` and ``other_first_line`` for one other copy, so a run with n copies has at most
+    n rows. Use it to choose the thresholds of ``remove_repeated_runs``, or to explain a deletion.
+    """
+    with Workspace(docs.sparkSession) as scratch:
+        lines = scratch.stage(_repeated_lines(scratch.stage(_numbered_lines(docs))))
+        doc_id = id_of(F.col("document")).alias("doc_id")
+        places = lines.select("position", doc_id, F.col("number").alias("first_line"), "start")
+        others = places.drop("start").toDF("other", "other_doc_id", "other_first_line")
+        previous = F.lag("length", 1, 0).over(Window.partitionBy("start").orderBy("position"))
+        return stage(
+            longest_repeats(suffix_array(lines, scratch))
+            .join(places, "position")
+            .withColumn("previous", previous)
+            .where("length >= previous")
+            .join(others, "other")
+            .selectExpr("doc_id", "first_line", "length AS n_lines", *others.columns[1:])
+        )
+
+
 def _lines() -> Column:
     return F.split(whole_text(), _BREAK_BEFORE_TEXT)
 

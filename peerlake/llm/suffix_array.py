@@ -56,6 +56,18 @@ def lcp_intervals(suffixes: DataFrame, depths: list[int], workspace: Workspace)
     return members.select("position", "first", "copies", "length")
 
 
+def longest_repeats(suffixes: DataFrame) -> DataFrame:
+    """For each ``position``, the ``length`` of its longest run that also starts at an ``other``.
+
+    That run is shared with one of the two neighbours in the suffix array.
+    """
+    before = suffixes.selectExpr("rank + 1 AS rank", "position AS other")
+    pairs = suffixes.where("lcp > 0").join(before, "rank")
+    ends = pairs.selectExpr("lcp", "stack(2, position, other, other, position) AS (mine, other)")
+    best = F.max(F.struct(F.col("lcp").alias("length"), "other")).alias("best")
+    return ends.groupBy(F.col("mine").alias("position")).agg(best).select("position", "best.*")
+
+
 def _double(symbols: DataFrame, workspace: Workspace) -> tuple[DataFrame, list[DataFrame]]:
     """Each suffix's ``key`` and ``length``, and for every doubling the halves of each ``name``."""
     size, in_order = F.col("end") - F.col("start"), Window.partitionBy("start").orderBy("position")

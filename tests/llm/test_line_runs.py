@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from peerlake.llm.line_runs import remove_repeated_runs
+from peerlake.llm.line_runs import maximal_runs, remove_repeated_runs
 from peerlake.llm.suffix_array import lcp_intervals, suffix_array
 from peerlake.workspace import Workspace
 from tests.llm.support import corpus, in_corpus_order, odd_rows
@@ -79,3 +79,22 @@ def test_blank_lines_and_surrounding_space_do_not_hide_a_run(spark):
     rows = [(1, "one\ntwo\nend"), (2, "\nown\n\n  one\r\n \n\ntwo \n\nmine\n"), (3, "x\n" * 4)]
     found = remove_repeated_runs(corpus(spark, rows), min_lines=2)
     assert by_key(found, "doc_id", "text") == {1: rows[0][1], 2: "\nown\n\nmine\n", 3: "x"}
+
+
+def test_maximal_runs_equal_those_of_counting_all_runs(spark):
+    rng = random.Random(22)
+    texts = {n: tuple(rng.choices(["a", "b", "b", "c", f"own {n}"], k=7)) for n in range(25)}
+    texts[None] = texts[0]
+    rows = [(doc_id, "\n".join(lines)) for doc_id, lines in texts.items()]
+    ranges = [(doc_id, a, b) for doc_id in texts for a in range(7) for b in range(a + 1, 8)]
+    uses = Counter(texts[doc_id][a:b] for doc_id, a, b in ranges)
+    repeats = {(doc_id, a, b) for doc_id, a, b in ranges if uses[texts[doc_id][a:b]] > 1}
+    inner = {part for n, a, b in repeats for part in ((n, a + 1, b), (n, a, b - 1))}
+    expected = [(doc_id, a, b - a) for doc_id, a, b in repeats - inner]
+
+    found = maximal_runs(corpus(spark, [*rows, rows[1], (90, None), (91, "")])).collect()
+    assert Counter(row[:3] for row in found) == Counter(expected)
+    for doc_id, first, length, other_id, other_first in found:
+        assert (doc_id, first) != (other_id, other_first)
+        assert texts[doc_id][first:][:length] == texts[other_id][other_first:][:length]
+    assert maximal_runs(corpus(spark, [])).isEmpty()
