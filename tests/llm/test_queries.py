@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -82,6 +83,24 @@ def test_exactly_the_documents_with_a_benchmark_item_are_flagged(spark, snapshot
     assert by_key(found, "doc_id", "contaminated") == expected and any(expected.values())
 
 
+def test_all_long_repeats_are_cut_and_texts_without_repeats_stay(spark, snapshot_folder):
+    texts = column(snapshot_folder, "documents", "doc_id", "text")
+
+    def repeating(length: int) -> set[int]:
+        seen, ids = set(), set()
+        for doc_id, text in sorted(texts.items()):
+            words = re.findall(r"[^\W_]+", text.casefold())
+            runs = [hash(tuple(words[at : at + length])) for at in range(len(words) - length + 1)]
+            if len(set(runs) - seen) < len(runs):
+                ids.add(doc_id)
+            seen.update(runs)
+        return ids
+
+    left = by_key(queries.repeated_passages(spark, snapshot_folder), "doc_id", "text")
+    cut = {doc_id for doc_id, text in texts.items() if left[doc_id] != text}
+    assert set() < repeating(51) <= cut <= repeating(25)
+
+
 def test_token_digests_equal_those_from_tiktoken(spark, snapshot_folder, tiktoken_encoding):
     texts = column(snapshot_folder, "documents", "doc_id", "text")
     for doc_id, *found in queries.token_round_trip(spark, snapshot_folder).collect():
