@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from peerlake.llm import queries
+from peerlake.llm import queries, queries_sql
 from peerlake.workspace import stage
 from tests.llm.support import odd_rows, prose
-from tests.support import by_key, frame
+from tests.support import assert_same_rows, by_key, frame
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -61,6 +61,16 @@ def test_empty_tables_give_no_rows(spark, no_corpus, query):
     assert query(spark, no_corpus).collect() == []
 
 
+@pytest.mark.parametrize(
+    ("name", "table"), [("archive_round_trip", "pages"), ("repeated_line_runs", "documents")]
+)
+def test_query_equals_its_sql(spark, snapshot_folder, name, table):
+    database = duckdb.connect()
+    database.execute(f"CREATE VIEW {table} AS FROM '{snapshot_folder}/{table}.parquet'")
+    expected = database.sql(getattr(queries_sql, name.upper())).to_arrow_table()
+    assert_same_rows(getattr(queries, name)(spark, snapshot_folder).toArrow(), expected)
+
+
 def test_toxicity_is_found_in_held_out_documents(spark, snapshot_folder):
     toxic = column(snapshot_folder, "labels", "doc_id", "toxic")
     rows = queries.toxicity_scores(spark, snapshot_folder).collect()
