@@ -93,3 +93,13 @@ def test_all_copies_of_a_long_passage_share_a_unit(unit, sentence_words):
 def test_a_chant_has_few_units(phrase):
     units = units_of(phrase * 5000, "line", 25, 50)
     assert len({digest for digest, _, _ in units}) == 2 and len(units) < 1000
+
+
+def test_the_earliest_copy_stays_whatever_block_it_is_in(spark, settings, monkeypatch):
+    monkeypatch.setattr("peerlake.llm.repeated_units._BLOCK_BYTES", 1000)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    line = prose(random.Random(23), 30)
+    rows = [(n * 7 % 40, f"{line}\nown {n % 40}") for n in range(20, 100)]
+    found = remove_repeated_units(corpus(spark, rows)).select("doc_id", "text").collect()
+    expected = [(doc_id, text.split("\n")[1] if doc_id else text) for doc_id, text in rows]
+    assert Counter(map(tuple, found)) == Counter(expected)
