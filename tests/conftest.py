@@ -3,7 +3,7 @@ import sys
 import uuid
 from contextlib import suppress
 from pathlib import Path
-from threading import Event, Thread
+from threading import Event, Thread, Timer
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -84,8 +84,12 @@ def lost_shuffles(spark):
                         lost.add(shuffle)
 
     saboteur = Thread(target=discard)
+    # Output that vanishes behind the scheduler's back may leave a job waiting. Fail in that case.
+    watchdog = Timer(180, context.cancelAllJobs)
     saboteur.start()
+    watchdog.start()
     yield lost
+    watchdog.cancel()
     stop.set()
     saboteur.join()
 
