@@ -23,13 +23,18 @@ _BREAK_BEFORE_TEXT = r"\n(?=[ \t\x0B\f\r]*+[^\n])"
 
 
 def remove_repeated_runs(
-    docs: DataFrame, min_lines: int = 3, min_chars: int = 200, name: str = "removed_lines"
+    docs: DataFrame,
+    min_lines: int = 3,
+    min_chars: int = 200,
+    name: str = "removed_lines",
+    min_copies: int = 3,
 ) -> DataFrame:
     """Shorten each ``text``, and add the numbers, from 0, of the lines that it lost.
 
     A line goes if it lies in a run of lines that also starts at an earlier place in the corpus, and
-    that has at least ``min_lines`` lines or ``min_chars`` characters. Shorter repeats, such as a
-    common heading, are ordinary writing and stay.
+    that has at least ``min_lines`` lines, ``min_chars`` characters or ``min_copies`` copies, the
+    earliest included. So a footer goes however short it is, while by default a short run that
+    occurs just twice is taken for chance and stays. With ``min_copies=2``, every later copy goes.
     """
     if min_lines < 1:
         raise ValueError("a run has at least one line")
@@ -38,9 +43,10 @@ def remove_repeated_runs(
         depths = list(range(1, min_lines + 1))
         members = lcp_intervals(suffix_array(lines, scratch), depths, scratch)
         copies = members.where("position > first").groupBy("position")
-        copies = lines.join(copies.agg(F.max("length").alias("length")), "position")
+        copies = copies.agg(F.max("length").alias("length"), F.max("copies").alias("copies"))
+        covered = _covered(lines.join(copies, "position"), min_lines, min_chars, min_copies)
         numbers = F.sort_array(F.collect_list("number")).alias(name)
-        removals = stage(_covered(copies, min_lines, min_chars).groupBy("document").agg(numbers))
+        removals = stage(covered.groupBy("document").agg(numbers))
 
     removed = F.col(name)
     # Passing the lines through a one-element array names them, so that they are split only once.
@@ -108,8 +114,11 @@ def _repeated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _covered(copies: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The lines in a long enough run. Each row starts a copy of ``length`` lines."""
+def _covered(copies: DataFrame, min_lines: int, min_chars: int, min_copies: int) -> DataFrame:
+    """The lines in a long or frequent enough run. Each row starts a copy of ``length`` lines.
+
+    A line has at least as many ``copies`` as any run that holds it, so its own count decides.
+    """
     in_order, length = Window.partitionBy("document").orderBy("position"), F.col("length")
     chars = sum(
         F.when(length > ahead, F.lead("chars", ahead).over(in_order)).otherwise(0)
@@ -119,7 +128,7 @@ def _covered(copies: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     return (
         copies.withColumn("run_end", run_end)
         .withColumn("reach", F.max("run_end").over(in_order))
-        .where("reach > position")
+        .where((F.col("reach") > F.col("position")) | (F.col("copies") >= min_copies))
     )
 
 

@@ -41,8 +41,9 @@ WITH split AS (
 ), copies AS (
     SELECT doc_id, number, size
     FROM (SELECT *, unnest(range(1, len(lines) + 1)) AS size FROM ahead)
-    WHERE size = 3 OR length(array_to_string(lines[:size], '')) >= 200
     QUALIFY row_number() OVER (PARTITION BY lines[:size] ORDER BY doc_id, number) > 1
+        AND (size = 3 OR length(array_to_string(lines[:size], '')) >= 200
+             OR count(*) OVER (PARTITION BY lines[:size]) >= 3)
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(number, number + size)) AS number, true AS gone FROM copies
 ), shortened AS (

@@ -2,6 +2,7 @@ import os
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from peerlake.llm.line_runs import maximal_runs, remove_repeated_runs
@@ -19,15 +20,20 @@ def symbols_of(spark, sequences: list[list[int]]):
     return frame(spark, rows, "position long, symbol long, start long, end long")
 
 
-def plain_removals(texts: list[str | None], min_lines: int, min_chars: int) -> list[set[int]]:
+def plain_removals(
+    texts: list[str | None], min_lines: int, min_chars: int, min_copies: int
+) -> list[set[int]]:
     """Try every run of lines against all the runs that start before it."""
     seen, removals = set(), []
-    for lines in (tuple(text.split("\n")) if text and text.strip() else () for text in texts):
+    split = [tuple(text.split("\n")) if text and text.strip() else () for text in texts]
+    uses = Counter(lines[a:b] for lines in split for b in range(len(lines) + 1) for a in range(b))
+    for lines in split:
         removals.append(set())
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = lines[start:end]
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+                long = len(run) >= min_lines or sum(map(len, run)) >= min_chars
+                if run in seen and (long or uses[run] >= min_copies):
                     removals[-1].update(range(start, end))
                 seen.add(run)
     return removals
@@ -57,24 +63,33 @@ def test_intervals_reveal_maximal_repeats(spark):
     assert bag(lcp_intervals(suffixes, [2], workspace)) == Counter(whole_run + its_tail)
 
 
-def test_removals_equal_brute_force_among_odd_rows(spark):
+@pytest.mark.parametrize("min_copies", [3, 60, 10**6])
+def test_removals_equal_brute_force_among_odd_rows(spark, min_copies):
     rng = random.Random(17)
     lines = ["a", "a", "a", "b", "c", "medium one", "medium two", "a line long enough on its own"]
     rows = [(n, "\n".join(rng.choices([*lines, f"own {n}"], k=n % 9))) for n in range(80)]
     rows += [(n, rows[8][1]) for n in range(100, 140)] + odd_rows(rng)
     docs = corpus(spark, rows).withColumns({n: F.lit(n) for n in ("document", "removed_lines")})
     ordered = in_corpus_order(docs)
-    gone = dict(zip(ordered, plain_removals([text for _, text in ordered], 3, 20), strict=True))
+    removals = plain_removals([text for _, text in ordered], 3, 20, min_copies)
+    gone = dict(zip(ordered, removals, strict=True))
     expected = Counter()
     for row in rows:
         kept = (line for n, line in enumerate((row[1] or "").split("\n")) if n not in gone[row])
         expected[row[0], row[1] and "\n".join(kept), "document", *sorted(gone[row])] += 1
 
-    found = remove_repeated_runs(docs, min_lines=3, min_chars=20)
+    found = remove_repeated_runs(docs, min_lines=3, min_chars=20, min_copies=min_copies)
     assert Counter((*row[:3], *row.removed_lines) for row in found.collect()) == expected
     assert "Python" not in final_plan(found)
 
 
+def test_a_frequent_short_line_goes_and_a_chance_repeat_stays(spark):
+    rows = [(n, f"own {n}" + "\nAll rights reserved." * (n % 3 == 0)) for n in range(30)]
+    chance = [(30, "Yes.\nmine"), (31, "yours\nYes.")]
+    expected = {n: f"own {n}" for n in range(30)} | dict([rows[0], *chance])
+    assert by_key(remove_repeated_runs(corpus(spark, rows + chance)), "doc_id", "text") == expected
+
+
 def test_blank_lines_and_surrounding_space_do_not_hide_a_run(spark):
     rows = [(1, "one\ntwo\nend"), (2, "\nown\n\n  one\r\n \n\ntwo \n\nmine\n"), (3, "x\n" * 4)]
     found = remove_repeated_runs(corpus(spark, rows), min_lines=2)
