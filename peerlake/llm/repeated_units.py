@@ -1,13 +1,16 @@
 """Remove repeated passages by hashing lines or paragraphs across the whole corpus.
 
 Units are normalised and hashed, equal digests are grouped, and all but the earliest occurrence are
-cut out. Grouping moves digests and offsets only, once. Each task first settles the repeats within a
-block of its texts, so even a unit that most documents share sends one row per block to its group.
+cut out. Grouping moves digests and offsets only. Each task first settles the repeats within a block
+of its texts, so even a unit that most documents share sends two rows per block to its group.
 
 A passage that was pasted into the middle of a line equals no whole line. Runs of sentences are
 therefore units too, and so are runs of words where sentences are too long. Both are chosen by the
 text nearby alone, so every copy of a passage has the same ones, wherever it stands.
 
+Those units find a passage, but need not reach its ends. A second pass hashes every window of words
+around each copy of a repeated unit, the earliest included, and cuts the later windows likewise.
+
 Null and empty texts come back as they are. Repeated rows are one document and do not make each
 other repeats. A unit that recurs within one document stays only at its first place.
 """
@@ -28,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from peerlake.llm.batches import per_row, slices
 from peerlake.llm.documents import attach, document_key, whole_text
 from peerlake.llm.words import RangeHashes, Words
-from peerlake.workspace import stage
+from peerlake.workspace import Workspace, stage
 
 # What ends a unit. White space belongs to the unit before it, and is removed with it.
 _ENDS = {
@@ -42,6 +45,8 @@ _CANDIDATES = pa.schema({"document": _DOCUMENT, "units": pa.list_(_UNIT)})
 _SPANS = "array<struct<start: int, end: int>>"
 
 _BLOCK_BYTES = 16 << 20
+# A window starts at every word, so a text has about this many times more windows than units.
+_WINDOWS_PER_UNIT = 8
 _DOCUMENTS_PER_BATCH = 200
 
 
@@ -52,10 +57,9 @@ def remove_repeated_units(
 
     Units are equal if their words are, after NFKC normalisation and case folding. A unit under
     ``min_words`` words could recur by chance, so it is hashed together with as many of the next as
-    it takes. Every verbatim repeat of more than ``passages_over`` words is found, also inside or
-    across lines, though a part of a sentence may stay at either end. With ``min_words=1`` and
-    ``passages_over=None``, every line or paragraph stands alone. Offsets count code points, and
-    ends are exclusive.
+    it takes. Every verbatim repeat of more than ``passages_over`` words is cut from its first
+    word to its last, also inside or across lines. With ``min_words=1`` and ``passages_over=None``,
+    every line or paragraph stands alone. Offsets count code points, and ends are exclusive.
     """
     if unit not in _ENDS or min_words < 1:
         raise ValueError(f"a unit is one of {list(_ENDS)} and has at least one word")
@@ -63,8 +67,15 @@ def remove_repeated_units(
         raise ValueError("a passage must be longer than the shortest unit")
     find = partial(units_of, unit=unit, min_words=min_words, passages_over=passages_over)
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    candidates = texts.mapInArrow(partial(_candidates, find), from_arrow_schema(_CANDIDATES))
-    removals = stage(_removals(candidates))
+    with Workspace(docs.sparkSession) as scratch:
+        copies = _copies(texts, find, _BLOCK_BYTES)
+        if passages_over is not None:
+            copies = scratch.stage(copies)
+            shared = _spans(copies, "shared").hint("rebalance").hint("shuffle_hash")
+            around = partial(_windows_around, overlap=min_words, window=passages_over + 1)
+            block_bytes = _BLOCK_BYTES // _WINDOWS_PER_UNIT
+            copies = copies.union(_copies(texts.join(shared, "document"), around, block_bytes))
+        removals = stage(_spans(copies.where("later"), "removed"))
 
     touched = F.col("removed").isNotNull()
     shortened = per_row(_without, "string", F.when(touched, whole_text()), F.col("removed"))
@@ -114,13 +125,37 @@ def _word_runs(hashes: np.ndarray, sentences: np.ndarray, length: int, window: i
     if not len(bare):
         return np.empty((0, 2), int)
     at = np.arange(len(hashes) - length + 1)
-    keys = (RangeHashes(hashes).of(at, at + length) >> np.uint64(2)).view(np.int64)
+    runs = RangeHashes(hashes).of(at, at + length)
+    keys = (runs >> np.uint64(2)).view(np.int64)
     # Among equal runs, as in one word said again and again, those that lie end to end win.
     keys += at % length - keys % length
     chosen = np.unique(bare + sliding_window_view(keys, window - length + 1)[bare].argmin(axis=1))
+    # Overlapping copies of a window may choose the same place. The next equal run shows the repeat.
+    near = np.minimum(chosen[:, None] + np.arange(1, window - length + 1), at[-1])
+    equal = runs[near] == runs[chosen, None]
+    chosen = np.union1d(chosen, near[equal & (equal.cumsum(axis=1) == 1)])
     return np.column_stack([chosen, chosen + length])
 
 
+def _windows_around(
+    text: str, shared: list[dict], overlap: int, window: int
+) -> list[tuple[bytes, int, int]]:
+    """The digest, start and end of each window with at least ``overlap`` words in ``shared`` spans.
+
+    All copies of a repeated window enclose a repeated unit, so all of them are among these.
+    """
+    starts, ends = Words([text]).span(0, ..., ...)
+    bounds = np.array([offset for span in shared for offset in span.values()])
+    inside = np.append(0, np.cumsum(bounds.searchsorted(starts, "right") % 2))
+    chosen = np.flatnonzero(inside[window:] - inside[:-window] >= overlap).tolist()
+    normal, at = _normalised(text, starts, ends)
+    cuts = [*starts.tolist(), len(text)]
+    return [
+        (xxhash.xxh3_128_digest(normal[at[a] : at[a + window]]), cuts[a], cuts[a + window])
+        for a in chosen
+    ]
+
+
 def _normalised(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, list[int]]:
     """The words in their normal form, between line feeds, and the offset of each line feed."""
     words = "\n".join([text[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
@@ -128,51 +163,62 @@ def _normalised(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes,
     return normal, np.flatnonzero(np.frombuffer(normal, np.uint8) == ord("\n")).tolist()
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[tuple, str]]]:
+def _blocks(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[list[tuple[tuple, dict]]]:
     """A task's documents in blocks of bounded size, each in corpus order and without repeats."""
     block, size = {}, 0
     for part in (part for batch in batches for part in slices(batch.to_struct_array())):
-        block |= {tuple(row["document"].values()): row["text"] for row in part.to_pylist()}
-        if (size := size + part.nbytes) >= _BLOCK_BYTES:
+        block |= {tuple(row.pop("document").values()): row for row in part.to_pylist()}
+        if (size := size + part.nbytes) >= limit:
             yield sorted(block.items())
             block, size = {}, 0
     yield sorted(block.items())
 
 
-def _candidates(find: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The units that are the first of their block, and the spans of the others without a digest."""
-    for block in _blocks(batches):
-        seen = set()
+def _candidates(
+    find: Callable, block_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A unit's first two copies in each block, and the spans of the others without a digest."""
+    for block in _blocks(batches, block_bytes):
+        seen = {}
         for at in range(0, len(block), _DOCUMENTS_PER_BATCH):
-            keys, texts = zip(*block[at : at + _DOCUMENTS_PER_BATCH], strict=True)
-            units = [_settled(find(text), seen) for text in texts]
+            keys, rows = zip(*block[at : at + _DOCUMENTS_PER_BATCH], strict=True)
+            units = [_settled(find(**row), seen) for row in rows]
             yield pa.record_batch([list(keys), units], schema=_CANDIDATES)
 
 
-def _settled(units: list[tuple], seen: set[bytes]) -> list[tuple]:
+def _settled(units: list[tuple], seen: dict[bytes, bool]) -> list[tuple]:
     new, repeats = [], []
     for unit in units:
-        if unit[0] in seen:
+        if seen.get(unit[0]):
             repeats.append(unit[1:])
         else:
-            seen.add(unit[0])
+            # The second copy keeps its digest, to tell the first that it is repeated.
+            seen[unit[0]] = unit[0] in seen
             new.append(unit)
     return new + [(None, *span) for span in _merged(repeats)]
 
 
-def _removals(candidates: DataFrame) -> DataFrame:
-    """The merged spans of each ``document``'s units that also occur at an earlier place."""
+def _copies(texts: DataFrame, find: Callable, block_bytes: int) -> DataFrame:
+    """The ``document`` and ``span`` of each copy of a repeated unit, and if it is ``later``."""
+    schema = from_arrow_schema(_CANDIDATES)
+    candidates = texts.mapInArrow(partial(_candidates, find, block_bytes), schema)
     key, settled = _DOCUMENT.names, F.col("digest").isNull()
     # Settled spans need no group, and are spread by their place.
     group = Window.partitionBy("digest", F.when(settled, F.xxhash64(*key, "start")))
-    spans = (
+    in_order = group.orderBy(*key, "start")
+    return (
         candidates.select("document.*", F.inline("units"))
-        .withColumn("rank", F.rank().over(group.orderBy(*key, "start")))
-        .where(settled | (F.col("rank") > 1))
-        .groupBy(F.struct(*key).alias("document"))
-        .agg(F.collect_set(F.array("start", "end")).alias("spans"))
+        .withColumns({"rank": F.rank().over(in_order), "next": F.lead("start").over(in_order)})
+        .withColumn("later", settled | (F.col("rank") > 1))
+        .where("later OR next IS NOT NULL")
+        .select(F.struct(*key).alias("document"), F.array("start", "end").alias("span"), "later")
     )
-    return spans.select("document", per_row(_merged, _SPANS, F.col("spans")).alias("removed"))
+
+
+def _spans(copies: DataFrame, name: str) -> DataFrame:
+    """The merged spans of each ``document``."""
+    spans = copies.groupBy("document").agg(F.collect_list("span").alias("spans"))
+    return spans.select("document", per_row(_merged, _SPANS, F.col("spans")).alias(name))
 
 
 def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:

@@ -89,12 +89,34 @@ def test_all_copies_of_a_long_passage_share_a_unit(unit, sentence_words):
         assert set(one) & set(other) and len(set(one)) == len(one)
 
 
+def test_a_passage_goes_from_its_first_word_to_its_last(spark):
+    rng, texts, expected = random.Random(24), [], {}
+    for sentence_words in [2, 12, 30, 10_000] * 5:
+        passage = punctuated(rng, rng.choice([51, 60, 200]), sentence_words)
+        # The earliest text has only a part of the passage.
+        texts.append(passage[: len(passage) * 2 // 3])
+        for copy in range(3):
+            n = len(texts)
+            before, after = f"{prose(rng, 30)} from{n} ", f"to{n} {prose(rng, 30)}"
+            texts.append(before + passage + after)
+            expected |= {n: before + after} if copy else {}
+    left = by_key(remove_repeated_units(corpus(spark, enumerate(texts))), "doc_id", "text")
+    assert {n: left[n] for n in expected} == expected
+
+
 @pytest.mark.parametrize("phrase", ["again ", "over and "])
 def test_a_chant_has_few_units(phrase):
     units = units_of(phrase * 5000, "line", 25, 50)
     assert len({digest for digest, _, _ in units}) == 2 and len(units) < 1000
 
 
+def test_a_passage_that_overlaps_its_own_copy_has_a_repeated_unit():
+    for words_before in range(1, 26):
+        text = f"{prose(random.Random(25), words_before)}\n{'again ' * 52}"
+        digests = [digest for digest, _, _ in units_of(text, "line", 25, 50)]
+        assert len(set(digests)) < len(digests)
+
+
 def test_the_earliest_copy_stays_whatever_block_it_is_in(spark, settings, monkeypatch):
     monkeypatch.setattr("peerlake.llm.repeated_units._BLOCK_BYTES", 1000)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
