@@ -60,6 +60,8 @@ def remove_repeated_units(
     it takes. Every verbatim repeat of more than ``passages_over`` words is cut from its first
     word to its last, also inside or across lines. With ``min_words=1`` and ``passages_over=None``,
     every line or paragraph stands alone. Offsets count code points, and ends are exclusive.
+
+    A whole text under ``min_words`` words is one unit. One without words equals only exact copies.
     """
     if unit not in _ENDS or min_words < 1:
         raise ValueError(f"a unit is one of {list(_ENDS)} and has at least one word")
@@ -89,9 +91,10 @@ def units_of(
 ) -> list[tuple[bytes, int, int]]:
     """The 128-bit digest, start and end of each unit of a text."""
     words = Words([text])
-    if len(words.hashes) < min_words:
-        return []
     starts, ends = words.span(0, ..., ...)
+    if len(starts) < min_words:
+        whole = _normalised(text, starts, ends)[0] if len(starts) else text.encode()
+        return [(xxhash.xxh3_128_digest(whole), 0, len(text))] if text else []
     units = _grouped_parts(text, _ENDS[unit], starts, min_words)
     if passages_over is not None and len(starts) > passages_over:
         sentences = _grouped_parts(text, _SENTENCE_END, starts, min_words)

@@ -106,9 +106,15 @@ def test_all_long_repeats_are_cut_and_texts_without_repeats_stay(spark, snapshot
             seen.update(runs)
         return ids
 
+    earliest, short_copies = {}, set()
+    for doc_id, text in sorted(texts.items()):
+        words = tuple(re.findall(r"[^\W_]+", text.casefold()))
+        if text and len(words) < 25 and earliest.setdefault(words or text, doc_id) != doc_id:
+            short_copies.add(doc_id)
+
     left = by_key(queries.repeated_passages(spark, snapshot_folder), "doc_id", "text")
     cut = {doc_id for doc_id, text in texts.items() if left[doc_id] != text}
-    assert set() < repeating(51) <= cut <= repeating(25)
+    assert set() < repeating(51) <= cut and cut - repeating(25) == short_copies
 
 
 def test_token_digests_equal_those_from_tiktoken(spark, snapshot_folder, tiktoken_encoding):

@@ -57,6 +57,12 @@ def test_by_default_passages_go_and_stock_phrases_stay(spark):
     assert by_key(found, "doc_id", "text") == dict(enumerate(expected))
 
 
+def test_later_copies_of_a_short_text_go(spark):
+    first, later = ["Page not found", "Page not found here", "***", "?"], ["page not found.", "***"]
+    found = remove_repeated_units(corpus(spark, enumerate([*first, *later, "", None])))
+    assert by_key(found, "doc_id", "text") == dict(enumerate([*first, "", "", "", None]))
+
+
 def test_a_long_line_goes_whole_and_a_passage_needs_no_punctuation(spark):
     rng = random.Random(20)
     line, passage = f"{prose(rng, 30)}. {prose(rng, 30)}. Short end.\n", prose(rng, 300)
