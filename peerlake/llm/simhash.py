@@ -86,7 +86,8 @@ def fingerprint_components(
     with Workspace(distinct.sparkSession) as scratch:
         tiles = scratch.stage(_tiles(distinct, masks, tile_size))
         links = tile_pairs(tiles, radius).mapInArrow(partial(_links, radius), "a long, b long")
-        components = connected_components(links.withColumn("corpus", F.lit(0)), "corpus")
+        links = links.withColumn("corpus", F.lit(0))
+        components = connected_components(links, "corpus", spread=True)
     return components.select(F.col("node").alias("fingerprint"), "component")
 
 

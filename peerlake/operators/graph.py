@@ -22,14 +22,16 @@ from peerlake.workspace import Iterations, stage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(ties: DataFrame, within: str) -> DataFrame:
+def connected_components(ties: DataFrame, within: str, spread: bool = False) -> DataFrame:
     """Label each ``node`` with the least node that it can reach, its ``component``.
 
     ``ties`` has the two ends ``a`` and ``b``, and the column ``within`` that keeps separate graphs
-    apart. All three are ids and never null.
+    apart. All three are ids and never null. With ``spread``, a graph's ties are dealt out to the
+    tasks by their end ``a``, which suits a few large graphs.
     """
-    # Rebalancing bounds the size of a task, and keeps a graph together unless it exceeds that.
-    ties = ties.select(within, "a", "b").hint("rebalance", within)
+    # Rebalancing bounds the size of a task, and keeps a key together unless it exceeds that.
+    key = [within, "a"] if spread else [within]
+    ties = ties.select(within, "a", "b").hint("rebalance", *key)
     contracted = stage(ties.mapInPandas(_contract, "graph long, high long, low long"))
     contracted = contracted.withColumnRenamed("graph", within)
 

@@ -8,6 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from peerlake.llm import simhash
+from peerlake.operators import graph
 from tests.llm.support import WORD, corpus, odd_rows, prose
 from tests.support import bag, by_key, frame
 
@@ -54,6 +55,20 @@ def test_components_equal_brute_force(spark, many_tasks, lane_size, tile_size):
     assert by_key(found, "fingerprint", "component") == expected
 
 
+def test_links_are_spread_without_skew_splitting(spark, many_tasks, settings, monkeypatch):
+    settings({"spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "false"})
+    rng, staged, stage = random.Random(6), [], graph.stage
+    monkeypatch.setattr(graph, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    least = [rng.getrandbits(60) << 2 for _ in range(100)]
+    expected = {value + step: value for value in least for step in range(3)}
+    distinct = frame(spark, [(value,) for value in expected], "fingerprint long")
+    found = simhash.fingerprint_components(distinct, 3)
+    assert by_key(found, "fingerprint", "component") == expected
+    (contracted,) = staged
+    sizes = bag(contracted.select(F.input_file_name()))
+    assert max(sizes.values()) < sizes.total() / 3
+
+
 def test_tiles_whose_counts_differ_beyond_the_radius_are_not_paired(spark):
     levels = [(10, 2, 0), (10, 2, 1), (13, 1, 0), (17, 1, 0)]
     schema = "mask int, lane long, ones int, shards long, shard long, members array<long>"
