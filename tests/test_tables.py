@@ -125,6 +125,36 @@ def test_a_catalog_table_keeps_its_own_layout_and_columns(spark, catalog_table,
     assert bag(spark.table(name)) == Counter([(7, "a", 1), (None, "new", 2)])
 
 
+def test_a_catalog_table_has_few_files_however_many_its_keys(spark, catalog_table, notes, keys):
+    catalog_table.create(spark.range(0, 60, 1, 2).selectExpr("id AS course_id", "'a' AS note"))
+    catalog_table.replace(keys(0, 1), notes((1, "new")))
+    assert len(catalog_table.read().inputFiles()) < 10
+    assert bag(catalog_table.read()) == Counter([(1, "new"), *((n, "a") for n in range(2, 60))])
+
+
+def test_a_catalog_rewrite_that_died_loses_no_rows(spark, catalog_table, notes, keys, monkeypatch):
+    name = catalog_table.create(notes(*ROWS)).location
+
+    def empty_and_die(rows, mode):
+        spark.sql(f"TRUNCATE TABLE {name}")
+        raise OSError("made-up fault")
+
+    monkeypatch.setattr(catalog_table, "_overwrite", empty_and_die)
+    with pytest.raises(OSError, match="made-up fault"):
+        catalog_table.replace(keys(1), notes((1, "new")))
+    with pytest.raises(PreflightError, match=f"rows of {name}_unfinished_write"):
+        CatalogTable(spark, name, NOTES).check_writable()
+    assert bag(spark.table(f"{name}_unfinished_write")) == Counter([(1, "new"), *ROWS[2:]])
+
+
+def test_a_catalog_table_partitioned_by_key_keeps_other_files(spark, catalog_table, notes, keys):
+    notes(*ROWS).write.partitionBy("course_id").saveAsTable(catalog_table.location)
+    untouched = {file for file in catalog_table.read().inputFiles() if "course_id=900" in file}
+    catalog_table.replace(keys(2, 500), notes((2, "new")))
+    assert bag(catalog_table.read()) == Counter([*ROWS[:2], (2, "new"), (900, "d")])
+    assert untouched and untouched < set(catalog_table.read().inputFiles())
+
+
 def test_a_swap_that_died_halfway_is_noticed(spark, blocked_table):
     root = Path(blocked_table.location)
     block, staging = root / "keys_from=900", root / ".spark-staging-1"
