@@ -7,7 +7,7 @@ from peerlake.functions.text import has_text
 from peerlake.operators import links
 from peerlake.operators.compare import DRIFT_COUNTS, content_drift, with_stored_rows
 from peerlake.operators.extract import Extractor, flat_comments, reviews_with_copies
-from peerlake.operators.rows import join_summary, of_courses, repeat_rows
+from peerlake.operators.rows import join_summary, of_courses, possible_matches, repeat_rows
 from peerlake.operators.state import (
     CHANGED,
     PRECEDENCE,
@@ -88,10 +88,12 @@ def change_feed(sources: Sources, warehouse: DataFrame, window: CourseWindow) ->
     compared = sorted(set(WAREHOUSE.columns) - set(key))
     courses = last_deadlines(sources, window)
     fresh = flat_comments(sources, courses)
+    # A join by course would sort a large course's text in one task, so it waits until that is gone.
+    stored = possible_matches(warehouse, courses.select("course_id"))
 
     # Bit i of the mask says that column i of a stored row differs from the source.
     bits = [f"IF(old.{name} <=> new.{name}, 0, {1 << i})" for i, name in enumerate(compared)]
-    stored = of_courses(warehouse, courses).alias("old").join(fresh.alias("new"), key, "left")
+    stored = stored.alias("old").join(fresh.alias("new"), key, "left")
     mask = " | ".join(bits)
     stored = stored.selectExpr(*key, "1 AS old_rows", "0 AS new_rows", f"{mask} AS mask")
     present = sources.comments.join(reviews_with_copies(sources, courses), "review_id")
@@ -114,7 +116,7 @@ def change_feed(sources: Sources, warehouse: DataFrame, window: CourseWindow) ->
     )
     names = ", ".join(f"IF(mask & {1 << i} = 0, NULL, '{name}')" for i, name in enumerate(compared))
     return (
-        comments.where("mask != 0 OR old_rows != new_rows")
+        of_courses(comments.where("mask != 0 OR old_rows != new_rows"), courses)
         .withColumn("change", change)
         .selectExpr(
             *key,

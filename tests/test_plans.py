@@ -6,14 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerlake.operators import extract
-from peerlake.operators.rows import join_summary
+from peerlake.operators.rows import join_summary, possible_matches
+from peerlake.queries.audit_sql import WAREHOUSE_CHANGE_FEED
 from peerlake.queries.catalog import QUERIES
 from peerlake.schemas import SOURCE_SCHEMAS
 from peerlake.sources.jdbc import DatabaseExtractor
 from peerlake.sources.review_data import parquet_sources
 from peerlake.workspace import Workspace
 from tests.campus import plain_campus
-from tests.support import by_key, final_plan, frame, sources_of, write_tables
+from tests.support import assert_matches_sql, by_key, final_plan, frame, sources_of, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -97,3 +98,22 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_summary(spark, early_s
 def test_no_single_task_nested_loop_or_python_is_needed(spark, odd_folder, many_tasks, name):
     plan = final_plan(QUERIES[name](spark, odd_folder))
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython", plan)
+
+
+def test_possible_matches_are_all_the_matches_and_few_others(spark):
+    keys = spark.range(0, 50_000, 10).selectExpr("int(id) AS id")
+    found = {row.id for row in possible_matches(spark.range(50_000), keys).collect()}
+    assert found >= set(range(0, 50_000, 10)) and len(found) < 5050
+
+
+def test_the_change_feed_does_not_gather_stored_text_by_course(spark, odd_folder, many_tasks):
+    feed = QUERIES["warehouse_change_feed"](spark, odd_folder)
+    plan = spark._jvm.PythonSQLUtils.explainString(feed._jdf.queryExecution(), "formatted")
+    by_course = re.findall(r"Input .*\nArguments: hashpartitioning\(course_id#\d+L, \d+\)", plan)
+    assert by_course and not any("comment#" in shuffle for shuffle in by_course)
+
+
+def test_the_change_feed_drops_chance_matches(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr("peerlake.reports.drift.possible_matches", lambda rows, keys: rows)
+    feed = QUERIES["warehouse_change_feed"](spark, odd_folder)
+    assert_matches_sql(feed, WAREHOUSE_CHANGE_FEED, odd_folder)
