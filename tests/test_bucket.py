@@ -3,6 +3,7 @@
 import hashlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from peerlake.errors import PreflightError
@@ -12,6 +13,7 @@ from peerlake.operators.window import CourseWindow
 from peerlake.plans import erasure, export
 from peerlake.schemas import BUCKET_OBJECTS, WAREHOUSE
 from peerlake.sources import bucket as bucket_module
+from peerlake.sources import named_files
 from peerlake.sources.bucket import Bucket
 from peerlake.sources.named_files import Folder
 from peerlake.sources.object_stores import PlainFolder, WholeObjects
@@ -252,3 +254,17 @@ def test_a_plain_folder_of_files_is_loaded_into_the_warehouse_once(spark, target
         report = export.load_from_bucket(store, targets.warehouse)
         assert (report.appended, report.skipped) == counts
         assert tuples(targets.warehouse.read()) == [stored_row(7, 1)]
+
+
+def test_a_task_hands_on_what_it_reads_in_small_batches(spark, tmp_path, monkeypatch):
+    (tmp_path / "object").write_bytes(b"x" * 500_000)
+    ranges = frame(spark, [("object", 0, 500_000)] * 40, "file string, start long, end long")
+    given, sizes = ranges.toArrow().to_batches(), []
+
+    def run_here(rows, task, schema):
+        sizes.extend(batch.nbytes for batch in task(given))
+        return frame(spark, [], schema)
+
+    monkeypatch.setattr(type(ranges), "mapInArrow", run_here)
+    named_files.read_ranges(str(tmp_path), ranges)
+    assert sum(sizes) >= 20_000_000 and max(sizes) < 3_000_000
