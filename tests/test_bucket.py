@@ -268,3 +268,23 @@ def test_a_task_hands_on_what_it_reads_in_small_batches(spark, tmp_path, monkeyp
     monkeypatch.setattr(type(ranges), "mapInArrow", run_here)
     named_files.read_ranges(str(tmp_path), ranges)
     assert sum(sizes) >= 20_000_000 and max(sizes) < 3_000_000
+
+
+def test_whole_objects_reach_the_writing_task_in_small_batches(spark, bucket, monkeypatch):
+    write, largest = named_files._write_task, 3_000_000
+
+    def write_small_batches(uri, most_lines, receipt, batches):
+        for batch in batches:
+            if batch.nbytes > largest:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from write(uri, most_lines, receipt, [batch])
+
+    monkeypatch.setattr(named_files, "_write_task", write_small_batches)
+    objects = spark.range(0, 40, 1, 1).selectExpr(
+        "string(id) AS object_name",
+        "'text/plain' AS content_type",
+        "timestamp_ntz'2025-03-31' AS updated_at_utc",
+        "rpad(id, 500000, 'x') AS content",
+    )
+    assert bucket.put_whole(objects).isEmpty()
+    assert bag(bucket.listing().select("size_bytes")) == {(500_000,): 40}
