@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from peerlake.operators import links
 from peerlake.operators.ordering import with_position
-from peerlake.operators.rows import repeat_rows
+from peerlake.operators.rows import possible_matches, repeat_rows
 from peerlake.operators.window import CourseWindow, active_courses
 from peerlake.schemas import WAREHOUSE
 from peerlake.sources.review_data import Sources
@@ -66,7 +66,7 @@ class StagedReviews:
     """The reviews of some courses with all that their comments have in common, stored once.
 
     If they are few, no comment has to be shuffled, and the range of their ids lets the scan skip
-    older comments.
+    older comments. If they are many, the comments of other reviews are dropped before the shuffle.
     """
 
     def __init__(self, sources: Sources, courses: DataFrame, workspace: Workspace):
@@ -77,14 +77,18 @@ class StagedReviews:
             last=F.max("review_id"),
             size=F.sum(F.octet_length(texts) + _FIXED_ROW_BYTES),
         )
-        is_large = (found["size"] or 0) > MAX_BROADCAST_BYTES
-        self._context = context.hint("merge") if is_large else context
+        self._is_large = (found["size"] or 0) > MAX_BROADCAST_BYTES
+        self._context = context.hint("merge") if self._is_large else context
+        self._ids = context.select("review_id")
         self._in_range = F.col("review_id").between(found["first"], found["last"])
         self._criteria = sources.criteria
 
     def flatten(self, comments: DataFrame) -> DataFrame:
         """The ``flat_comments`` of those comments that belong to these reviews."""
-        return _in_context(comments.where(self._in_range), self._context, self._criteria)
+        comments = comments.where(self._in_range)
+        if self._is_large:
+            comments = possible_matches(comments, self._ids)
+        return _in_context(comments, self._context, self._criteria)
 
     def unmatched(self, comments: DataFrame) -> DataFrame:
         """The comments that ``flatten`` leaves out."""

@@ -103,6 +103,22 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
     assert_same_rows(rows.toArrow(), duck(folder).sql(sql).to_arrow_table())
 
 
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """How many rows that hold the column go through a shuffle while the rows are computed."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        count = sum(below(children.apply(at)) for at in range(children.size()))
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        return count
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan that the rows end up being computed with."""
     rows.collect()

@@ -14,7 +14,15 @@ from peerlake.sources.jdbc import DatabaseExtractor
 from peerlake.sources.review_data import parquet_sources
 from peerlake.workspace import Workspace
 from tests.campus import plain_campus
-from tests.support import assert_matches_sql, by_key, final_plan, frame, sources_of, write_tables
+from tests.support import (
+    assert_matches_sql,
+    by_key,
+    final_plan,
+    frame,
+    rows_shuffled,
+    sources_of,
+    write_tables,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -117,3 +125,11 @@ def test_the_change_feed_drops_chance_matches(spark, odd_folder, monkeypatch):
     monkeypatch.setattr("peerlake.reports.drift.possible_matches", lambda rows, keys: rows)
     feed = QUERIES["warehouse_change_feed"](spark, odd_folder)
     assert_matches_sql(feed, WAREHOUSE_CHANGE_FEED, odd_folder)
+
+
+def test_a_large_load_shuffles_no_text_of_other_courses(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extract, "MAX_BROADCAST_BYTES", 100)
+    sources = parquet_sources(spark, write_tables(tmp_path, **plain_campus({1: 5, 2: 500, 3: 5})))
+    courses = frame(spark, [(1,), (3,)], "course_id long")
+    comments = extract.comments_of(sources, courses, Workspace(spark))
+    assert rows_shuffled(comments, "comment") == comments.count() == 10
