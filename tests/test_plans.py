@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerlake.operators import extract
-from peerlake.operators.rows import join_summary, possible_matches
+from peerlake.operators.rows import join_summary, possible_matches, without_keys
 from peerlake.queries.audit_sql import WAREHOUSE_CHANGE_FEED
 from peerlake.queries.catalog import QUERIES
 from peerlake.schemas import SOURCE_SCHEMAS
@@ -133,3 +133,13 @@ def test_a_large_load_shuffles_no_text_of_other_courses(spark, tmp_path, monkeyp
     courses = frame(spark, [(1,), (3,)], "course_id long")
     comments = extract.comments_of(sources, courses, Workspace(spark))
     assert rows_shuffled(comments, "comment") == comments.count() == 10
+
+
+@pytest.mark.parametrize(("most_keys", "shuffled"), [(1000, 0), (10, 11)])
+def test_replaced_rows_are_not_shuffled(spark, many_tasks, monkeypatch, most_keys, shuffled):
+    monkeypatch.setattr("peerlake.operators.rows.MOST_BROADCAST_KEYS", most_keys)
+    rows = [(1, n, f"text {n}") for n in (None, *range(1000))]
+    stored = Workspace(spark).stage(frame(spark, rows, "course long, id long, comment string"))
+    kept = without_keys(stored, spark.range(10, 1000).selectExpr("1L AS course", "id"))
+    assert rows_shuffled(kept, "comment") == shuffled
+    assert by_key(kept, "id", "comment") == {n: text for _, n, text in rows[:11]}
