@@ -117,6 +117,19 @@ def test_a_small_change_costs_the_same_in_ten_times_the_history(spark, tmp_path,
         assert table.read().count() == end
 
 
+def test_a_large_course_that_one_task_reads_is_written_by_many(spark, tmp_path, keys, many_tasks):
+    course = "IF(id < 30000, 5, id) AS course_id"
+    rows = spark.range(0, 30_100, 1, 1).selectExpr(course, "sha2(string(id), 512) AS note")
+    table = ParquetTable(spark, str(tmp_path), NOTES, block_bytes=32_000)
+    with files_written(tmp_path) as created:
+        table.create(rows)
+    with files_written(tmp_path) as replaced:
+        assert max(pq.read_metadata(path).num_rows for path in created) < 15_000
+        table.replace(keys(5), rows.where("course_id = 5"))
+    assert max(pq.read_metadata(path).num_rows for path in replaced) < 15_000
+    assert bag(table.read()) == bag(rows)
+
+
 def test_a_catalog_table_keeps_its_own_layout_and_columns(spark, catalog_table, notes, keys):
     name = catalog_table.location
     spark.sql(f"CREATE TABLE {name} (extra INT, note STRING, course_id BIGINT) USING orc")
