@@ -8,13 +8,10 @@ bounds both a document and the model however many words there are.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlake.operators.rows import join_summary
+from peerlake.models import lda
 from peerlake.operators.vocabulary import word_counts
 from peerlake.schemas import DOUBLE, INT, LONG, TEXT, no_rows, struct
 from peerlake.sources.review_data import Sources
@@ -40,75 +37,68 @@ def course_topics(
     spark = sources.comments.sparkSession
     with Workspace(spark) as workspace:
         counts = workspace.stage(word_counts(sources, "course_id", "prompt_id"))
-        weighted, found = workspace.stage_and_measure(
-            _weighted(_with_features(counts, features)), last=F.max("feature")
+        vocabulary = workspace.stage(_vocabulary(counts))
+        vocabulary, found = workspace.stage_and_measure(
+            _with_features(vocabulary, features), last=F.max("feature"), prompts=F.max("prompts")
         )
         if found["last"] is None:
             return no_rows(spark, COURSE_TOPICS)
-        documents = workspace.stage(_documents(weighted, found["last"] + 1))
-        tasks = max(documents.count() // DOCUMENTS_PER_TASK, spark.sparkContext.defaultParallelism)
-        documents = documents.repartition(tasks, "prompt_id")
-        # Every pass reads every document, and so may replace most of what was learnt before.
-        lda = LDA(k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=1.0)
-        model = lda.fit(documents.sortWithinPartitions("prompt_id"))
-        shares = _course_shares(model.transform(documents), topics)
+        tasks = max(found["prompts"] // DOCUMENTS_PER_TASK, spark.sparkContext.defaultParallelism)
+        documents = workspace.stage(_documents(counts, vocabulary, tasks))
+        in_order = documents.repartition(tasks, "prompt_id").sortWithinPartitions("prompt_id")
+        model = lda.fit(in_order, found["last"] + 1, topics, passes, seed)
+        shares = _course_shares(lda.with_mixtures(model, documents), topics)
         # There is one row of leading words per topic.
-        described = shares.join(F.broadcast(_leading_words(model, weighted)), "topic")
+        described = shares.join(F.broadcast(_leading_words(model, vocabulary)), "topic")
         return stage(described.select(*COURSE_TOPICS.fieldNames()))
 
 
-def _with_features(counts: DataFrame, features: int) -> DataFrame:
+def _vocabulary(counts: DataFrame) -> DataFrame:
+    """Each ``word`` with its ``uses``, the ``weight`` of one, and the number of all ``prompts``."""
+    spread = counts.groupBy("word").agg(F.count("*").alias("spread"), F.sum("count").alias("uses"))
+    words = spread.withColumn("prompts", counts.agg(F.count_distinct("prompt_id")).scalar())
+    is_telling = F.col("spread").between(2, F.col("prompts") * MAX_PROMPT_SHARE)
+    return words.withColumn("weight", F.when(is_telling, 1.0).otherwise(FAINT_WEIGHT))
+
+
+def _with_features(words: DataFrame, features: int) -> DataFrame:
     """Add each word's ``feature``: the number of its hash among the at most ``features`` in use."""
-    hashed = counts.withColumn("hash", F.pmod(F.xxhash64("word"), F.lit(features)))
+    hashed = words.withColumn("hash", F.pmod(F.xxhash64("word"), F.lit(features)))
     in_use = hashed.agg(F.sort_array(F.collect_set("hash")).alias("hashes"))
     numbers = in_use.select(F.posexplode("hashes").alias("feature", "hash"))
     return hashed.join(F.broadcast(numbers), "hash")
 
 
-def _weighted(counts: DataFrame) -> DataFrame:
-    """Add the ``weight`` of each word's uses on each prompt."""
-    prompts = counts.agg(F.count_distinct("prompt_id")).scalar()
-    spread = counts.groupBy("word").agg(F.count("*").alias("prompts"))
-    is_telling = F.col("prompts").between(2, prompts * MAX_PROMPT_SHARE)
-    weight = F.col("count") * F.when(is_telling, 1.0).otherwise(FAINT_WEIGHT)
-    return join_summary(counts, spread, "word").withColumn("weight", weight)
-
-
-def _documents(weighted: DataFrame, features: int) -> DataFrame:
-    """One row per prompt, with its weights as ``features`` and their sum as ``length``."""
-    summed = weighted.groupBy("course_id", "prompt_id", "feature").agg(F.sum("weight").alias("sum"))
-    entries = F.sort_array(F.collect_list(F.struct("feature", "sum"))).alias("entries")
-    pooled = summed.groupBy("course_id", "prompt_id").agg(entries, F.sum("sum").alias("length"))
-    vector = _sparse_vector(features, F.col("entries.feature"), F.col("entries.sum"))
-    return pooled.withColumn("features", vector).drop("entries")
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Spark has no function that builds a sparse vector, but reads one from its JSON form."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    vector = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
-    return F.from_json(F.to_json(F.struct(vector)), struct(vector=VectorUDT()))["vector"]
+def _documents(counts: DataFrame, vocabulary: DataFrame, tasks: int) -> DataFrame:
+    """One row per prompt, with its ``features``, their ``weights`` and the sum as ``length``."""
+    used = counts.join(vocabulary, "word").select(
+        "course_id", "prompt_id", "feature", (F.col("count") * F.col("weight")).alias("weight")
+    )
+    # Words that share a feature stay apart, since the model adds up their weights anyway.
+    entries = F.collect_list(F.struct("feature", "weight")).alias("entries")
+    prompts = used.repartition(tasks, "prompt_id").groupBy("course_id", "prompt_id")
+    pooled = prompts.agg(entries, F.sum("weight").alias("length"))
+    arrays = {"features": F.col("entries.feature"), "weights": F.col("entries.weight")}
+    return pooled.withColumns(arrays).drop("entries")
 
 
-def _course_shares(documents: DataFrame, topics: int) -> DataFrame:
+def _course_shares(mixed: DataFrame, topics: int) -> DataFrame:
     """Average the prompts' mixtures of topics per course, weighted by their numbers of words."""
-    mixed = documents.withColumn("mixture", vector_to_array("topicDistribution"))
     shares = [F.expr(f"sum(mixture[{topic}] * length) / sum(length)") for topic in range(topics)]
     courses = mixed.groupBy("course_id").agg(F.array(*shares).alias("shares"))
     return courses.select("course_id", F.posexplode("shares").alias("topic", "share"))
 
 
-def _leading_words(model: LDAModel, weighted: DataFrame) -> DataFrame:
+def _leading_words(model: lda.Model, vocabulary: DataFrame) -> DataFrame:
     """For each ``topic``, the main word of each of its heaviest features, joined by commas."""
-    uses = weighted.groupBy("feature", "word").agg(F.sum("weight").alias("weight"))
+    uses = vocabulary.withColumn("weight", F.col("uses") * F.col("weight"))
     main_words = uses.groupBy("feature").agg(F.max(F.struct("weight", "word")).alias("main"))
-    masses = model.topicsMatrix().toArray()
-    feature, topic = np.indices(masses.shape, np.int32).reshape(2, -1)
-    cells = pa.table({"feature": feature, "topic": topic, "mass": masses.ravel()})
+    topic, feature = np.indices(model.masses.shape, np.int32).reshape(2, -1)
+    cells = pa.table({"feature": feature, "topic": topic, "mass": model.masses.ravel()})
     place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("mass"), "feature"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "main.word")))["word"]
     return (
-        main_words.join(weighted.sparkSession.createDataFrame(cells), "feature")
+        main_words.join(vocabulary.sparkSession.createDataFrame(cells), "feature")
         .withColumn("place", place)
         .where(F.col("place") <= LEADING_WORDS)
         .groupBy("topic")
