@@ -3,15 +3,22 @@
 from collections.abc import Iterable
 from datetime import datetime
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlake.functions.times import time_literal
+from peerlake.functions.times import naive_utc, time_literal
 from peerlake.operators.compare import with_stored_rows
-from peerlake.operators.extract import TableExtractor, comments_of, flat_rows
+from peerlake.operators.extract import (
+    TableExtractor,
+    comments_of,
+    flat_row_counts,
+    flat_rows,
+    link_once,
+)
 from peerlake.operators.ordering import range_number
-from peerlake.operators.window import DEFAULT_MONTHS
+from peerlake.operators.window import DEFAULT_MONTHS, CourseWindow, review_deadlines
 from peerlake.plans.sync import run_sync
 from peerlake.plans.targets import Targets
 from peerlake.schemas import LONG, TableSpec, struct
@@ -68,16 +75,47 @@ def replay_schedule(
 ) -> DataFrame:
     """Run the sync as of each past moment in turn, on the comments that existed by then.
 
+    Reviews are linked and comments are counted once for the whole schedule.
+
     Returns, per run and active course, the action, the count and the rows stored after that run.
     """
     comments, time = sources.table("peer_review_comments"), F.col("commented_at_utc")
-    runs = []
-    for as_of in schedule:
-        written = comments.where(time.isNull() | (time <= time_literal(as_of)))
-        extractor = TableExtractor(sources.with_tables(peer_review_comments=written))
-        plan = run_sync(extractor, targets, as_of, months, run_time=as_of).plan
-        plan = plan.withColumn("as_of", time_literal(as_of))
-        runs.append(stage(with_stored_rows(plan, targets.warehouse.read())))
+    schedule, runs = list(schedule), []
+    courses = _ever_active(sources, schedule, months)
+    with Workspace(targets.warehouse.spark) as workspace:
+        reviews = link_once(sources, courses, workspace)
+        gains = workspace.stage(_rows_gained(sources, courses, reviews, schedule))
+        for as_of in schedule:
+            so_far = gains.where(F.col("first_seen") <= time_literal(as_of))
+            counts = so_far.groupBy("course_id").agg(F.sum("comment_count").alias("comment_count"))
+            written = comments.where(time.isNull() | (time <= time_literal(as_of)))
+            extractor = TableExtractor(
+                sources.with_tables(peer_review_comments=written), reviews, counts
+            )
+            plan = run_sync(extractor, targets, as_of, months, run_time=as_of).plan
+            plan = plan.withColumn("as_of", time_literal(as_of))
+            runs.append(stage(with_stored_rows(plan, targets.warehouse.read())))
     return reduce(DataFrame.unionByName, runs).select(
         "as_of", "course_id", "action", "comment_count", "warehouse_rows"
     )
+
+
+def _ever_active(sources: Sources, schedule: list[datetime], months: int) -> DataFrame:
+    """The courses that are in the window of at least one run."""
+    in_window = [CourseWindow(as_of, months).contains(F.col("due_utc")) for as_of in schedule]
+    return review_deadlines(sources).where(reduce(or_, in_window)).select("course_id").distinct()
+
+
+def _rows_gained(
+    sources: Sources, courses: DataFrame, reviews: DataFrame, schedule: list[datetime]
+) -> DataFrame:
+    """The courses' flat rows per ``first_seen``, the earliest run that their comment is not after.
+
+    A comment without a time is after no run. One that is after all of them has a null there.
+    """
+    moments = map(time_literal, sorted(schedule, key=naive_utc))
+    seen = [F.when(F.col("comment_time_utc") > as_of, None).otherwise(as_of) for as_of in moments]
+    first_seen = F.coalesce(*seen).alias("first_seen")
+    return flat_row_counts(
+        sources, courses, "course_id", "first_seen", traits=(first_seen,), reviews=reviews
+    )
