@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from peerlake.operators import links
 from peerlake.operators.ordering import with_position
-from peerlake.operators.rows import of_courses, possible_matches, repeat_rows
-from peerlake.operators.window import CourseWindow, active_courses
+from peerlake.operators.rows import join_ids, of_courses, possible_matches, repeat_rows
+from peerlake.operators.window import CourseWindow, active_courses, last_deadlines
 from peerlake.schemas import WAREHOUSE
 from peerlake.sources.review_data import Sources
 from peerlake.workspace import Workspace
@@ -191,3 +191,24 @@ class TableExtractor:
     def comments(self, courses: DataFrame, workspace: Workspace) -> DataFrame:
         reviews = None if self._reviews is None else of_courses(self._reviews, courses)
         return comments_of(self.sources, courses, workspace, reviews)
+
+
+def extractor_for_reruns(
+    sources: Sources, window: CourseWindow, workspace: Workspace
+) -> TableExtractor:
+    """Link and count the window's courses once, for several runs on sources that stay the same."""
+    courses = last_deadlines(sources, window)
+    reviews = link_once(sources, courses, workspace)
+    counts = workspace.stage(flat_row_counts(sources, courses, "course_id", reviews=reviews))
+    return TableExtractor(sources, reviews, counts)
+
+
+class ExtractedOnce:
+    """An extractor for repeated loads among the given courses, whose comments it stores once."""
+
+    def __init__(self, extractor: Extractor, courses: DataFrame, workspace: Workspace):
+        self.courses, self.counted = extractor.courses, extractor.counted
+        self._comments = workspace.stage(extractor.comments(courses, workspace))
+
+    def comments(self, courses: DataFrame, workspace: Workspace) -> DataFrame:
+        return join_ids(self._comments, courses.select("course_id"), "course_id", "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlake.operators.compare import stored_totals, with_stored_rows
-from peerlake.operators.extract import TableExtractor
+from peerlake.operators.extract import ExtractedOnce, TableExtractor, extractor_for_reruns
 from peerlake.operators.state import UNCHANGED, current_state, plan_sync
 from peerlake.operators.window import CourseWindow
 from peerlake.plans.sync import run_sync
@@ -14,6 +14,7 @@ from peerlake.plans.targets import Targets
 from peerlake.queries.snapshot import AS_OF, RUN_TIME, Snapshot
 from peerlake.schemas import SYNC_STATE, WAREHOUSE
 from peerlake.sources.tables import ParquetTable
+from peerlake.workspace import Workspace
 
 
 class Outage(Exception):
@@ -72,14 +73,20 @@ def warehouse_sync_restart(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_sync_failed_load(spark: SparkSession, folder: str) -> DataFrame:
     """Two syncs: the first cannot load its largest course, and the second makes up for it."""
     snapshot = Snapshot(spark, folder)
-    extractor, targets = TableExtractor(snapshot.checked_sources), snapshot.copy_targets()
-    plan = plan_sync(extractor, CourseWindow(AS_OF), snapshot.state)
-    largest = F.min_by("course_id", F.struct(-F.col("comment_count"), "course_id"))
-    refused = plan.where(F.col("action") != UNCHANGED).agg(largest).first()[0]
-
-    faulty = Targets(RefusingWarehouse(spark, targets.warehouse.location, refused), targets.state)
-    first = run_sync(extractor, faulty, AS_OF, run_time=RUN_TIME)
-    second = run_sync(extractor, targets, AS_OF, run_time=RUN_TIME)
+    sources, targets = snapshot.checked_sources, snapshot.copy_targets()
+    window = CourseWindow(AS_OF)
+    with Workspace(spark) as workspace:
+        extractor = extractor_for_reruns(sources, window, workspace)
+        plan = plan_sync(extractor, window, snapshot.state)
+        pending = workspace.stage(plan.where(F.col("action") != UNCHANGED))
+        largest = F.min_by("course_id", F.struct(-F.col("comment_count"), "course_id"))
+        refused = pending.agg(largest).first()[0]
+        # An unchanged course keeps its state row, so neither run loads it.
+        extractor = ExtractedOnce(extractor, pending, workspace)
+
+        refusing = RefusingWarehouse(spark, targets.warehouse.location, refused)
+        first = run_sync(extractor, Targets(refusing, targets.state), AS_OF, run_time=RUN_TIME)
+        second = run_sync(extractor, targets, AS_OF, run_time=RUN_TIME)
 
     # The second plan holds the state as the first run stored it.
     after = second.plan.selectExpr(

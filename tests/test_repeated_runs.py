@@ -9,11 +9,19 @@ from pyspark.sql import DataFrameWriter
 
 from peerlake.functions.times import naive_utc
 from peerlake.operators.compare import with_stored_rows
-from peerlake.operators.extract import TableExtractor
+from peerlake.operators.extract import (
+    ExtractedOnce,
+    TableExtractor,
+    extractor_for_reruns,
+    flat_rows,
+)
+from peerlake.operators.window import CourseWindow
 from peerlake.plans.history import replay_schedule
 from peerlake.plans.sync import run_sync
 from peerlake.plans.targets import Targets
+from peerlake.queries.drills import warehouse_sync_failed_load
 from peerlake.queries.sync import scheduled_sync_replay
+from peerlake.workspace import Workspace
 from tests.campus import AS_OF, plain_campus
 from tests.support import bag, sources_of, tuples, write_tables
 
@@ -91,3 +99,23 @@ def test_a_replay_equals_separate_syncs_on_untidy_rows(spark, targets, other_tar
 
 def test_a_replay_of_empty_sources_is_empty(spark, empty_folder):
     assert scheduled_sync_replay(spark, empty_folder, (AS_OF,)).isEmpty()
+
+
+def test_the_failed_load_drill_links_counts_and_extracts_once(spark, tmp_path, writes_reading):
+    runs = warehouse_sync_failed_load(spark, write_tables(tmp_path, **plain_campus({1: 1, 2: 3})))
+    assert sorted(tuples(runs)) == [(1, "new", True, "unchanged", 1), (2, "new", False, "new", 3)]
+    assert writes_reading["peer_reviews"] == writes_reading["canvas_submissions"] == 1
+    # Once to count them, and once for their text.
+    assert writes_reading["peer_review_comments"] == 2 and writes_reading["criteria"] == 1
+
+
+@pytest.mark.parametrize("tables", [untidy_campus(), {}], ids=["untidy", "empty"])
+def test_extractors_for_reruns_equal_the_plain_one(spark, tables):
+    sources, window, workspace = sources_of(spark, **tables), CourseWindow(AS_OF), Workspace(spark)
+    linked, results = extractor_for_reruns(sources, window, workspace), []
+    extracted = ExtractedOnce(linked, linked.courses(window), workspace)
+    for extractor in (TableExtractor(sources), linked, extracted):
+        courses = extractor.courses(window)
+        rows = flat_rows(extractor.comments(courses.where("course_id != 3"), workspace))
+        results.append((bag(extractor.counted(courses)), bag(rows)))
+    assert results[0] == results[1] == results[2]
