op4_repeated_passages: shuffle the texts once

Symptom: All texts were scanned and shuffled for the second pass, and again to cut the spans out.
Evidence: On 0.10 GB the two text shuffles wrote 114 MB each, of 570 MB in all.
Fix: Make both joins alike and leave them in one plan, so that Spark reuses the exchange. Only the first pass is stored now. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 999 -> 1027 s, shuffle 3.52 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.31 GB, longest task 37 -> 45 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 8415 -> 7280 s, shuffle 36.24 -> 24.14 GB, spill 0.00 -> 0.00 GB, read 19.36 -> 13.48 GB, longest task 95 -> 90 s, peak JVM execution memory of a task 201 -> 134 MB; with hot keys, at 0.6 GB of input CPU 693 -> 556 s, shuffle 1.13 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.40 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from peerlake.llm.batches import per_row, slices
 from peerlake.llm.documents import attach, document_key, whole_text
 from peerlake.llm.words import RangeHashes, Words
-from peerlake.workspace import Workspace, stage
+from peerlake.workspace import stage
 
 # What ends a unit. White space belongs to the unit before it, and is removed with it.
 _ENDS = {
@@ -62,6 +62,8 @@ def remove_repeated_units(
     every line or paragraph stands alone. Offsets count code points, and ends are exclusive.
 
     A whole text under ``min_words`` words is one unit. One without words equals only exact copies.
+
+    The second pass runs when the result is read, so store a result that is needed more than once.
     """
     if unit not in _ENDS or min_words < 1:
         raise ValueError(f"a unit is one of {list(_ENDS)} and has at least one word")
@@ -69,15 +71,16 @@ def remove_repeated_units(
         raise ValueError("a passage must be longer than the shortest unit")
     find = partial(units_of, unit=unit, min_words=min_words, passages_over=passages_over)
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    with Workspace(docs.sparkSession) as scratch:
-        copies = _copies(texts, find, _BLOCK_BYTES)
-        if passages_over is not None:
-            copies = scratch.stage(copies)
-            shared = _spans(copies, "shared").hint("rebalance").hint("shuffle_hash")
-            around = partial(_windows_around, overlap=min_words, window=passages_over + 1)
-            block_bytes = _BLOCK_BYTES // _WINDOWS_PER_UNIT
-            copies = copies.union(_copies(texts.join(shared, "document"), around, block_bytes))
-        removals = stage(_spans(copies.where("later"), "removed"))
+    copies = stage(_copies(texts, find, _BLOCK_BYTES))
+    if passages_over is not None:
+        # This join and the last one are alike and in one plan, so one shuffle of texts serves both.
+        sharing = attach(docs, _spans(copies, "shared")).where("shared IS NOT NULL")
+        sharing = sharing.select(
+            document_key().alias("document"), whole_text().alias("text"), "shared"
+        )
+        around = partial(_windows_around, overlap=min_words, window=passages_over + 1)
+        copies = copies.union(_copies(sharing, around, _BLOCK_BYTES // _WINDOWS_PER_UNIT))
+    removals = _spans(copies.where("later"), "removed")
 
     touched = F.col("removed").isNotNull()
     shortened = per_row(_without, "string", F.when(touched, whole_text()), F.col("removed"))

@@ -1,12 +1,13 @@
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from peerlake.llm.repeated_units import remove_repeated_units, units_of
-from tests.llm.support import corpus, in_corpus_order, odd_rows, prose
-from tests.support import by_key
+from tests.llm.support import DOCS, corpus, in_corpus_order, odd_rows, prose
+from tests.support import by_key, final_plan, frame, rows_shuffled
 
 
 def test_lines_equal_a_sequential_pass(spark, many_tasks):
@@ -131,3 +132,11 @@ def test_the_earliest_copy_stays_whatever_block_it_is_in(spark, settings, monkey
     found = remove_repeated_units(corpus(spark, rows)).select("doc_id", "text").collect()
     expected = [(doc_id, text.split("\n")[1] if doc_id else text) for doc_id, text in rows]
     assert Counter(map(tuple, found)) == Counter(expected)
+
+
+def test_one_shuffle_of_the_texts_serves_the_second_pass_and_the_cut(spark, many_tasks, tmp_path):
+    texts = [prose(random.Random(26), 60)] * 3
+    frame(spark, enumerate(texts), DOCS).write.parquet(f"{tmp_path}/texts")
+    found = remove_repeated_units(spark.read.parquet(f"{tmp_path}/texts"))
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", final_plan(found))
+    assert rows_shuffled(found, "text") == len(texts)
