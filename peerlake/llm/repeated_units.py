op4_repeated_passages: do not shuffle the windows of known copies

Symptom: The second pass sent a digest, and then a span, for every word of a stretch that the first pass had already shown to be a copy.
Evidence: On 0.51 GB it shuffled 27,715,215 window rows (946 MB) and 251 MB of spans.
Fix: The first pass notes where each later unit came from. Units that lie end to end in both places form one stretch, which is cut as a single span. Windows at its edges are still compared, so results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 999 -> 1027 s, shuffle 3.52 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.31 GB, longest task 37 -> 45 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 8415 -> 7280 s, shuffle 36.24 -> 24.14 GB, spill 0.00 -> 0.00 GB, read 19.36 -> 13.48 GB, longest task 95 -> 90 s, peak JVM execution memory of a task 201 -> 134 MB; with hot keys, at 0.6 GB of input CPU 693 -> 556 s, shuffle 1.13 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.40 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -10,6 +10,8 @@ text nearby alone, so every copy of a passage has the same ones, wherever it sta
 
 Those units find a passage, but need not reach its ends. A second pass hashes every window of words
 around each copy of a repeated unit, the earliest included, and cuts the later windows likewise.
+Where later units lie end to end just as their earliest copies do, the whole stretch is a copy. Its
+windows are known to be later ones, and are neither hashed nor moved.
 
 Null and empty texts come back as they are. Repeated rows are one document and do not make each
 other repeats. A unit that recurs within one document stays only at its first place.
@@ -74,9 +76,9 @@ def remove_repeated_units(
     copies = stage(_copies(texts, find, _BLOCK_BYTES))
     if passages_over is not None:
         # This join and the last one are alike and in one plan, so one shuffle of texts serves both.
-        sharing = attach(docs, _spans(copies, "shared")).where("shared IS NOT NULL")
+        sharing = attach(docs, _shared_and_copied(copies)).where("spans IS NOT NULL")
         sharing = sharing.select(
-            document_key().alias("document"), whole_text().alias("text"), "shared"
+            document_key().alias("document"), whole_text().alias("text"), "spans.*"
         )
         around = partial(_windows_around, overlap=min_words, window=passages_over + 1)
         copies = copies.union(_copies(sharing, around, _BLOCK_BYTES // _WINDOWS_PER_UNIT))
@@ -144,21 +146,28 @@ def _word_runs(hashes: np.ndarray, sentences: np.ndarray, length: int, window: i
 
 
 def _windows_around(
-    text: str, shared: list[dict], overlap: int, window: int
-) -> list[tuple[bytes, int, int]]:
+    text: str, shared: list[dict], copied: list[dict], overlap: int, window: int
+) -> list[tuple[bytes | None, int, int]]:
     """The digest, start and end of each window with at least ``overlap`` words in ``shared`` spans.
 
     All copies of a repeated window enclose a repeated unit, so all of them are among these.
+    The windows inside a ``copied`` stretch are never the earliest, and come as one span without
+    a digest.
     """
     starts, ends = Words([text]).span(0, ..., ...)
     bounds = np.array([offset for span in shared for offset in span.values()])
     inside = np.append(0, np.cumsum(bounds.searchsorted(starts, "right") % 2))
-    chosen = np.flatnonzero(inside[window:] - inside[:-window] >= overlap).tolist()
+    chosen = inside[window:] - inside[:-window] >= overlap
+    cuts, settled = [*starts.tolist(), len(text)], []
+    for stretch in copied:
+        first, after = starts.searchsorted([stretch["start"], stretch["end"]])
+        if after - first >= window:
+            chosen[first : after - window + 1] = False
+            settled.append((None, cuts[first], cuts[after]))
     normal, at = _normalised(text, starts, ends)
-    cuts = [*starts.tolist(), len(text)]
-    return [
+    return settled + [
         (xxhash.xxh3_128_digest(normal[at[a] : at[a + window]]), cuts[a], cuts[a + window])
-        for a in chosen
+        for a in np.flatnonzero(chosen).tolist()
     ]
 
 
@@ -195,7 +204,7 @@ def _candidates(
 def _settled(units: list[tuple], seen: dict[bytes, bool]) -> list[tuple]:
     new, repeats = [], []
     for unit in units:
-        if seen.get(unit[0]):
+        if unit[0] is None or seen.get(unit[0]):
             repeats.append(unit[1:])
         else:
             # The second copy keeps its digest, to tell the first that it is repeated.
@@ -205,28 +214,66 @@ def _settled(units: list[tuple], seen: dict[bytes, bool]) -> list[tuple]:
 
 
 def _copies(texts: DataFrame, find: Callable, block_bytes: int) -> DataFrame:
-    """The ``document`` and ``span`` of each copy of a repeated unit, and if it is ``later``."""
+    """Each copy of a repeated unit: its ``document``, ``start``, ``end`` and if it is ``later``.
+
+    Later copies have the same ``origin`` if one shift moves them onto their earliest copies, in
+    one document. It is null if the earliest copy is not at hand, or has another length.
+    """
     schema = from_arrow_schema(_CANDIDATES)
     candidates = texts.mapInArrow(partial(_candidates, find, block_bytes), schema)
     key, settled = _DOCUMENT.names, F.col("digest").isNull()
     # Settled spans need no group, and are spread by their place.
     group = Window.partitionBy("digest", F.when(settled, F.xxhash64(*key, "start")))
     in_order = group.orderBy(*key, "start")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earliest = {f"first_{name}": F.first(name).over(so_far) for name in [*key, "start", "end"]}
+    shift = F.col("start") - F.col("first_start")
+    shifted = ~settled & (F.col("rank") > 1) & (F.col("end") - F.col("first_end") == shift)
+    origin = F.when(shifted, F.xxhash64(*[f"first_{name}" for name in key], shift))
     return (
         candidates.select("document.*", F.inline("units"))
-        .withColumns({"rank": F.rank().over(in_order), "next": F.lead("start").over(in_order)})
+        .withColumns(
+            {"rank": F.rank().over(in_order), "next": F.lead("start").over(in_order), **earliest}
+        )
         .withColumn("later", settled | (F.col("rank") > 1))
         .where("later OR next IS NOT NULL")
-        .select(F.struct(*key).alias("document"), F.array("start", "end").alias("span"), "later")
+        .select(F.struct(*key).alias("document"), "start", "end", "later", origin.alias("origin"))
     )
 
 
 def _spans(copies: DataFrame, name: str) -> DataFrame:
     """The merged spans of each ``document``."""
-    spans = copies.groupBy("document").agg(F.collect_list("span").alias("spans"))
+    spans = copies.groupBy("document").agg(F.collect_list(F.array("start", "end")).alias("spans"))
     return spans.select("document", per_row(_merged, _SPANS, F.col("spans")).alias(name))
 
 
+def _shared_and_copied(copies: DataFrame) -> DataFrame:
+    """Each ``document`` with its ``spans``: the merged ``shared`` ones and the ``copied`` ones."""
+
+    def both(units: list[dict]) -> tuple[list, list]:
+        units = [tuple(unit.values()) for unit in units]
+        return _merged([unit[:2] for unit in units]), _copied(units)
+
+    units = F.collect_list(F.struct("start", "end", "origin")).alias("units")
+    spans = per_row(both, f"struct<shared: {_SPANS}, copied: {_SPANS}>", F.col("units"))
+    return copies.groupBy("document").agg(units).select("document", spans.alias("spans"))
+
+
+def _copied(units: list[tuple[int, int, int | None]]) -> list[tuple[int, int]]:
+    """The longest stretches of units that have one origin and lie end to end.
+
+    Stretches are not merged, since a window across two of them may be the first of its kind.
+    """
+    reach = {}
+    for start, end, origin in sorted((unit for unit in units if unit[2] is not None), reverse=True):
+        reach.setdefault((start, origin), reach.get((end, origin), end))
+    stretches = []
+    for (start, _), end in sorted(reach.items()):
+        if not stretches or end > stretches[-1][1]:
+            stretches.append((start, end))
+    return stretches
+
+
 def _merged(spans: list[list[int]]) -> list[tuple[int, int]]:
     merged = []
     for start, end in sorted(spans):

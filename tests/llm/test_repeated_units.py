@@ -140,3 +140,23 @@ def test_one_shuffle_of_the_texts_serves_the_second_pass_and_the_cut(spark, many
     found = remove_repeated_units(spark.read.parquet(f"{tmp_path}/texts"))
     assert re.search(r"ReusedExchange \[doc_id#\w+, text#", final_plan(found))
     assert rows_shuffled(found, "text") == len(texts)
+
+
+def test_the_windows_of_a_known_copy_are_not_shuffled(spark):
+    rng = random.Random(27)
+    text = "".join(f"{prose(rng, 30)}\n" for _ in range(10))
+    found = remove_repeated_units(corpus(spark, [(1, text), (None, text), (2, None), (3, "")]))
+    # The earliest copy sends its 250 windows, and the later one a single span.
+    assert rows_shuffled(found, "digest") == 250 + 1
+    assert by_key(found, "doc_id", "text") == {1: text, None: "", 2: None, 3: ""}
+
+
+def test_a_passage_across_two_copied_stretches_goes_whole(spark):
+    rng = random.Random(28)
+    one, other, between = ([f"{prose(rng, 30)}\n" for _ in range(3)] for _ in range(3))
+    # The passage starts and ends inside lines, so only windows can cut it to its ends.
+    passage = f"{one[1].split(' ', 20)[-1]}{one[2]}{other[0].rsplit(' ', 15)[0]} "
+    texts = ["".join(one + between + other), "".join(one + other), f"before {passage}after"]
+    rows = [*enumerate(texts), (1, texts[1])]
+    left = by_key(remove_repeated_units(corpus(spark, rows)), "doc_id", "text")
+    assert left == {0: texts[0], 1: "", 2: "before after"}
